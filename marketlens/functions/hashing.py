@@ -1,0 +1,59 @@
+"""Checksums and repeatable draws.
+
+A draw is a hash of a seed, a purpose and the row's own key. Unlike `rand`, it gives the same
+answer however the rows are ordered or split, and when a lost task is run again.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from marketlens.functions.columns import ColumnOrName, as_column
+
+Seed = int | Column
+
+_ADLER_MODULUS = 65521
+_SHUFFLE_PASSES = 24
+
+
+def adler32(text: ColumnOrName) -> Column:
+    """The unsigned Adler-32 checksum of a string's UTF-8 bytes, by the closed form of its sums."""
+    one_char_per_byte = F.decode(F.encode(text, "UTF-8"), "ISO-8859-1")
+    size = F.length(one_char_per_byte).cast("long")
+    chars = F.split(one_char_per_byte, "")
+    weighted = F.transform(F.reverse(chars), lambda char, index: (index + 1) * F.ascii(char))
+    low = F.aggregate(chars, F.lit(1).cast("long"), lambda total, char: total + F.ascii(char))
+    high = F.aggregate(weighted, size, lambda total, part: total + part)
+    return (high % _ADLER_MODULUS) * 65536 + low % _ADLER_MODULUS
+
+
+def crc32(text: ColumnOrName) -> Column:
+    """The unsigned CRC-32 checksum of a string's UTF-8 bytes."""
+    return F.crc32(as_column(text).cast("binary"))
+
+
+def keyed_hash(seed: Seed, purpose: str, *keys: ColumnOrName) -> Column:
+    """A signed 64-bit draw. Draws with different purposes are independent."""
+    return F.xxhash64(F.lit(seed).cast("long"), F.lit(purpose), *keys)
+
+
+def keyed_uniform(seed: Seed, purpose: str, *keys: ColumnOrName) -> Column:
+    """A draw from 0 up to but not including 1."""
+    return F.shiftrightunsigned(keyed_hash(seed, purpose, *keys), 11) / float(2**53)
+
+
+def shuffled_index(index: ColumnOrName, size: ColumnOrName, key: ColumnOrName) -> Column:
+    """Where `index` lands when 0 .. size-1 is shuffled by the permutation that `key` selects.
+
+    Distinct indexes land on distinct places, so rows can draw without replacement while knowing
+    nothing of each other, and the shuffled items never have to exist as rows. This is the
+    swap-or-not shuffle of Hoang, Morris and Rogaway (2012): each pass pairs all places up and
+    swaps every pair on the toss of its own coin.
+    """
+
+    def swap_or_not(place: Column, step: Column) -> Column:
+        partner = F.pmod(F.shiftrightunsigned(F.xxhash64(key, step), 1) - place, size)
+        heads = F.xxhash64(key, step, F.greatest(place, partner)) < 0
+        return F.when(heads, partner).otherwise(place)
+
+    passes = F.sequence(F.lit(1), F.lit(_SHUFFLE_PASSES))
+    return F.aggregate(passes, as_column(index).cast("long"), swap_or_not)
