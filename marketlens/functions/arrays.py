@@ -29,7 +29,7 @@ def count_below(
 
 
 def scan(values: ColumnOrName, start: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """The state after each element of a non-empty array, where `step(state, element)` is the next.
+    """The state after each element of an array, where `step(state, element)` gives the next.
 
     Spark's arrays are immutable, so states are gathered in short blocks. Appending each to one
     long array would copy the whole history at every step.
@@ -44,6 +44,6 @@ def scan(values: ColumnOrName, start: Column, step: Callable[[Column, Column], C
         states = F.aggregate(F.slice(values, first, _SCAN_BLOCK), carried, extend)
         return F.concat(blocks, F.array(F.slice(states, 2, _SCAN_BLOCK)))
 
-    block_starts = F.sequence(F.lit(1), F.size(values), F.lit(_SCAN_BLOCK))
+    block_starts = F.sequence(F.lit(1), F.size(values) + 1, F.lit(_SCAN_BLOCK))
     blocks = F.aggregate(block_starts, F.array(F.array(start)), add_block)
     return F.slice(F.flatten(blocks), 2, F.size(values))

@@ -68,15 +68,14 @@ def best_sellers(items: DataFrame, min_share: float = 0.002) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(product_id, {counters})").alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = sketches.agg(
+    # Grouping by a constant yields no row for an empty table, where merging nothing would fail.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("rows").alias("total_units"),
     )
     candidates = F.expr(f"approx_top_k_estimate(sketch, {int(2 / min_share)})")
-    return (
-        merged.select(F.inline(candidates).alias("product_id", "units"), "total_units")
-        .where(F.col("units") >= 0.75 * min_share * F.col("total_units"))
-    )
+    counted = merged.select(F.inline(candidates).alias("product_id", "units"), "total_units")
+    return counted.where(F.col("units") >= 0.75 * min_share * F.col("total_units"))
 
 
 def with_approximate_satisfaction(scored: DataFrame, knots: int = 1000) -> DataFrame:
