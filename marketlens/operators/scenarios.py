@@ -21,7 +21,7 @@ from marketlens.operators.click_pools import carried_parts
 from marketlens.operators.media import CHANNEL_DAY, channel_days, paid_channels
 from marketlens.operators.profiling import is_bulky
 from marketlens.operators.relational import in_period, lookup, reconcile
-from marketlens.operators.warehouse import order_rollup
+from marketlens.operators.warehouse import dim_date, order_rollup
 
 SCENARIO_PERIOD = Period(date(2017, 1, 1), date(2018, 8, 31))
 
@@ -213,7 +213,10 @@ def order_profit(
 
 
 def compare_presets(
-    orders: DataFrame, media: DataFrame, presets: Sequence[Preset] = PRESETS
+    orders: DataFrame,
+    media: DataFrame,
+    presets: Sequence[Preset] = PRESETS,
+    period: Period = SCENARIO_PERIOD,
 ) -> DataFrame:
     """Profit and unconverted spend per preset and month, from the inputs of `order_profit`."""
     costed = _costed(_with_presets(orders, presets)).withColumn("margin", money("margin"))
@@ -226,7 +229,9 @@ def compare_presets(
         (F.col("outcome") == "converted").cast("long").alias("paid_orders"),
         money("acquisition_cost").alias("acquisition_cost"),
     )
-    return reconcile([sales, media.select(*month, "spend")], ["scenario", "month_id"]).select(
+    every_month = _with_presets(dim_date(orders.sparkSession, period), presets).select(*month)
+    parts = [sales, media.select(*month, "spend"), every_month]
+    return reconcile(parts, ["scenario", "month_id"]).select(
         "scenario",
         "month_id",
         "order_count",

@@ -1,5 +1,6 @@
 """Grouping buyers by how recently, how often and how much they buy."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -50,27 +51,28 @@ def with_segment(people: DataFrame, segments: int = 5, seed: int = 42, starts: i
         .sortWithinPartitions("cell")
         .select(array_to_vector(F.col("cell")).alias("features"), "count")
     )
-    if cells.isEmpty():
-        return people.withColumn("segment", F.lit(0))
-
-    def cluster(start: int) -> KMeansModel:
-        means = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.05, seed=seed + start)
-        return means.fit(cells)
-
-    models = concurrently(people.sparkSession, cluster, range(starts))
-    best = min(models, key=lambda model: round(model.summary.trainingCost))
+    centres = sorted(centre.tolist() for centre in _centres(cells, segments, seed, starts))
     distances = F.array(
-        *(
-            sum((feature - middle) ** 2 for feature, middle in zip(features, centre))
-            for centre in sorted(centre.tolist() for centre in best.clusterCenters())
-        )
-    )
+        *(sum((one - middle) ** 2 for one, middle in zip(features, centre)) for centre in centres)
+    ).cast("array<double>")
     nearest = F.array_position("distances", F.array_min("distances")) - 1
     return people.withColumn("distances", distances).select(
         *people.columns, nearest.cast("int").alias("segment")
     )
 
 
+def _centres(cells: DataFrame, segments: int, seed: int, starts: int) -> list[np.ndarray]:
+    if len(few := cells.head(segments + 1)) <= segments:
+        return [cell.features.toArray() for cell in few]
+
+    def cluster(start: int) -> KMeansModel:
+        means = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.05, seed=seed + start)
+        return means.fit(cells)
+
+    models = concurrently(cells.sparkSession, cluster, range(starts))
+    return min(models, key=lambda model: round(model.summary.trainingCost)).clusterCenters()
+
+
 def _in_grid_units(people: DataFrame, features: list[Column]) -> list[Column]:
     """Standardise the features and scale them to the grid; a constant one becomes 0."""
     moments = people.agg(*(F.array(F.avg(one), F.stddev_pop(one)) for one in features)).first()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.arrays import count_below
+from marketlens.functions.columns import clamp
 from marketlens.functions.dates import month_id
 from marketlens.operators.profiling import QUARTILES
 from marketlens.operators.sentiment import satisfaction
@@ -86,12 +87,14 @@ def with_approximate_satisfaction(scored: DataFrame, knots: int = 1000) -> DataF
     scored = materialize(scored.withColumn("score", F.col("hybrid_score").cast("double")))
     fractions = ", ".join(f"{(step + 0.5) / knots}D" for step in range(knots))
     sketch = F.expr(f"percentile_approx(score, array({fractions}), {10 * knots})")
-    lowest, highest, grid = scored.agg(F.min("score"), F.max("score"), sketch).first()
+    summary = scored.agg(F.count("*"), F.min("score"), F.max("score"), sketch)
+    reviews, lowest, highest, grid = summary.first()
     below, through = (count_below(grid or [], "double", "score", ties) for ties in (False, True))
+    middle_rank = clamp((below + through) * (reviews / (2 * knots)) - 0.5, 1, reviews - 2)
     quantile = (
         F.when(F.col("score") == F.lit(lowest), 0.0)
         .when(F.col("score") == F.lit(highest), 1.0)
-        .otherwise((below + through + 0.5) / (2 * knots + 1))
+        .otherwise(middle_rank / max(reviews - 1, 1))
     )
     return (
         scored.withColumn("quantile", quantile)

@@ -3,7 +3,7 @@ import pytest
 from marketlens.session import build_session
 from marketlens.sources.store import TableStore
 from tests.awkward import AWKWARD_TABLES
-from tests.support import Dataset, sample_folder, write_folder
+from tests.support import Dataset, reshuffled, sample_folder, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +41,11 @@ def sample():
     return Dataset(sample_folder("sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def reshuffled_sample(sample, tmp_path_factory):
+    return Dataset(reshuffled(sample, tmp_path_factory.mktemp("reshuffled")))
+
+
 @pytest.fixture(scope="session")
 def large():
     return Dataset(sample_folder("sf0.1"))

@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
 import math
 import os
 from collections.abc import Iterable, Mapping
@@ -9,11 +10,13 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from marketlens.jobs.ingest import MANIFEST
 from marketlens.sources.schemas import SCHEMAS
 
 # What a made-up row holds in the columns that may not be null, unless a test says otherwise.
@@ -116,6 +119,31 @@ class Dataset:
         return self.sql(text, **results)[0][0].as_py()
 
 
+def write_exports(data: Dataset, folder: Path) -> str:
+    """The raw tables as a shop would export them, written without Spark."""
+    folder.mkdir()
+    for export in MANIFEST:
+        if export.table in SCHEMAS:
+            with open(folder / export.file_name, "w", encoding="utf-8-sig", newline="") as file:
+                writer = csv.DictWriter(file, SCHEMAS[export.table].names[::-1], lineterminator="\n")
+                writer.writeheader()
+                writer.writerows(data.read(export.table).to_pylist())
+    return str(folder)
+
+
+def reshuffled(data: Dataset, folder: Path, parts: int = 3) -> str:
+    """The same tables with their rows in another order and cut into several files."""
+    for name in SCHEMAS:
+        for part in shuffled_parts(data.read(name), parts):
+            add_file(folder, name, part)
+    return str(folder)
+
+
+def shuffled_parts(rows: pa.Table, parts: int) -> list[pa.Table]:
+    order = np.random.default_rng(rows.num_rows).permutation(rows.num_rows)
+    return [rows.take(part) for part in np.array_split(order, parts)]
+
+
 def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows in sorted order, with decimals as floats so that tests can spell them plainly."""
     rows = (frame.select(*columns) if columns else frame).collect()
