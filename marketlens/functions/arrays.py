@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ from marketlens.functions.columns import ColumnOrName, as_column
 _SCAN_BLOCK = 64
 
 
+def constant(value: Any, data_type: str) -> Column:
+    """A literal array, map or struct, sent in one piece where `lit` makes a call per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def count_below(
     ascending: Sequence[str | float], element_type: str, value: ColumnOrName, ties: bool = False
 ) -> Column:
@@ -18,14 +24,14 @@ def count_below(
     if not ascending:
         return F.lit(0)
     value = as_column(value)
-    constants = F.from_json(F.lit(json.dumps(list(ascending))), f"array<{element_type}>")
+    constants = constant(list(ascending), f"array<{element_type}>")
     strides = [2**power for power in reversed(range(len(ascending).bit_length()))]
 
     def advance(count: Column, stride: Column) -> Column:
         probe = F.get(constants, count + stride - 1)
         return F.when(probe <= value if ties else probe < value, count + stride).otherwise(count)
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    return F.aggregate(constant(strides, "array<int>"), F.lit(0), advance)
 
 
 def scan(values: ColumnOrName, start: Column, step: Callable[[Column, Column], Column]) -> Column:

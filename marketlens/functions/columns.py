@@ -13,6 +13,15 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def once(value: Column) -> Column:
+    """A costly column that is computed once per row, for the top level of a projection.
+
+    The optimizer copies a plain column's expression into every filter that it pushes below it,
+    even into loops over arrays. It pushes nothing through a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def first_match(rules: Iterable[tuple[Column, Any]], otherwise: Any) -> Column:
     """The value of the first `(condition, value)` rule that holds."""
     chosen = None

@@ -6,10 +6,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import ColumnOrName, as_column
+from marketlens.functions.columns import ColumnOrName, as_column, or_zero
 
 MONDAY, SATURDAY, SUNDAY = 0, 5, 6
 
+_SECONDS_PER_DAY = 86_400
+
 
 def to_date_id(moment: ColumnOrName) -> Column:
     """The yyyyMMdd key of a date or timestamp."""
@@ -56,10 +58,8 @@ def elapsed_days(start: ColumnOrName, end: ColumnOrName) -> Column:
 
     This differs from `datediff`, which counts the midnights in between.
     """
-    gap = as_column(end) - as_column(start)
-    towards_zero = F.extract(F.lit("DAY"), gap)
-    overshoots = gap < F.make_dt_interval(towards_zero)
-    return F.coalesce(towards_zero - overshoots.cast("int"), F.lit(0))
+    seconds = (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")
+    return or_zero(F.floor(seconds / _SECONDS_PER_DAY))
 
 
 @dataclass(frozen=True)

@@ -4,15 +4,20 @@ A draw is a hash of a seed, a purpose and the row's own key. Unlike `rand`, it g
 answer however the rows are ordered or split, and when a lost task is run again.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketlens.functions.arrays import constant
 from marketlens.functions.columns import ColumnOrName, as_column
 
 Seed = int | Column
 
 _ADLER_MODULUS = 65521
-_SHUFFLE_PASSES = 24
+
+# One arbitrary 56-bit number for each pass of the shuffle.
+_SHUFFLE_SALTS = [int(sha256(bytes([step])).hexdigest()[:14], 16) for step in range(24)]
 
 
 def adler32(text: ColumnOrName) -> Column:
@@ -50,10 +55,11 @@ def shuffled_index(index: ColumnOrName, size: ColumnOrName, key: ColumnOrName) -
     swaps every pair on the toss of its own coin.
     """
 
-    def swap_or_not(place: Column, step: Column) -> Column:
-        partner = F.pmod(F.shiftrightunsigned(F.xxhash64(key, step), 1) - place, size)
-        heads = F.xxhash64(key, step, F.greatest(place, partner)) < 0
+    def swap_or_not(place: Column, salt: Column) -> Column:
+        pivot = F.shiftrightunsigned(key, 2).bitwiseXOR(salt)
+        partner = F.pmod(pivot - place, size)
+        heads = F.xxhash64(pivot + F.greatest(place, partner)) < 0
         return F.when(heads, partner).otherwise(place)
 
-    passes = F.sequence(F.lit(1), F.lit(_SHUFFLE_PASSES))
-    return F.aggregate(passes, as_column(index).cast("long"), swap_or_not)
+    salts = constant(_SHUFFLE_SALTS, "array<long>")
+    return F.aggregate(salts, as_column(index).cast("long"), swap_or_not)

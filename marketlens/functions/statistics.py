@@ -1,11 +1,11 @@
 """Statistical functions that Spark lacks."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketlens.functions.arrays import constant
 from marketlens.functions.columns import ColumnOrName, as_column
 
 # Numerator and denominator coefficients, highest power first, of the three rational
@@ -33,8 +33,8 @@ _FAR_TAIL = (
 
 def _rational(coefficients: Sequence[Sequence[float]], x: Column) -> Column:
     numerator, denominator = (
-        reduce(lambda total, coefficient: total * x + coefficient, rest, F.lit(leading))
-        for leading, *rest in coefficients
+        F.aggregate(constant(polynomial, "array<double>"), F.lit(0.0), lambda y, c: y * x + c)
+        for polynomial in coefficients
     )
     return numerator / denominator
 

@@ -12,6 +12,8 @@ from marketlens.operators.attribution import (
     daily_position,
     tracked_channels,
 )
+from marketlens.operators.relational import broadcast_if_small
+from marketlens.session import materialize
 from marketlens.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -31,17 +33,17 @@ def attribute_stored_orders(warehouse: TableStore, media: DataFrame, seed: int =
     return attribution
 
 
-def update_channels(warehouse: TableStore, channels: DataFrame) -> DataFrame:
-    """Apply one keyed update to `fact_orders`, noting replaced values in `previous_channel`."""
-    with warehouse.transaction() as changes:
-        updated = apply_channels(changes["fact_orders"], channels, history="previous_channel")
-        return changes.replace("fact_orders", updated)
+def update_channels(store: TableStore, table: str, channels: DataFrame) -> DataFrame:
+    """Apply one keyed update to stored order facts, with old values in `previous_channel`."""
+    with store.transaction() as changes:
+        updated = apply_channels(changes[table], channels, history="previous_channel")
+        return changes.replace(table, updated)
 
 
-def merge_tracked_channels(warehouse: TableStore, ledger: DataFrame) -> DataFrame:
+def merge_tracked_channels(store: TableStore, table: str, ledger: DataFrame) -> DataFrame:
     """Set each order's first tracked channel, then apply the later corrections to it."""
-    tracked = tracked_channels(ledger)
+    tracked = materialize(tracked_channels(ledger))
     first_tags = tracked.select("order_id", F.col("first_channel").alias("marketing_channel"))
     corrections = tracked.where(F.col("marketing_channel") != F.col("first_channel"))
-    update_channels(warehouse, first_tags)
-    return update_channels(warehouse, corrections)
+    update_channels(store, table, first_tags)
+    return update_channels(store, table, broadcast_if_small(corrections))

@@ -34,14 +34,10 @@ def dimensions(raw: Tables) -> dict[str, DataFrame]:
     }
 
 
-def order_fact(raw: Tables) -> DataFrame:
-    return by_month(model.fact_orders(raw["raw_orders"], raw["raw_order_items"]))
-
-
 def build_warehouse(warehouse: TableStore, raw: Tables, namespace: str = NAMESPACE) -> None:
     """Replace all dimensions and facts together, and expose them in the catalog's `namespace`."""
     facts = {
-        "fact_orders": order_fact(raw),
+        "fact_orders": by_month(model.fact_orders(raw["raw_orders"], raw["raw_order_items"])),
         "fact_payments": model.fact_payments(raw["raw_payments"]),
         "fact_reviews": model.fact_reviews(raw["raw_reviews"]),
     }

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import or_zero
+from marketlens.functions.columns import once, or_zero
 from marketlens.functions.dates import month_id
 from marketlens.functions.hashing import Seed, keyed_hash, keyed_uniform, shuffled_index
 from marketlens.functions.money import whole_quotient
@@ -164,10 +164,11 @@ def attribute_from_inventory(
     bucket = F.floor(F.col("ticket") * bucket_count(orders.sparkSession))
     queued = running_count(drawn, day, ["ticket", "order_id"], bucket, wants_click.cast("int"))
     served = wants_click & (F.col("rows_before") < F.col("slot_count"))
+    slot = F.when(served, shuffled_index("rows_before", "slot_count", "deck"))
     dealt = (
         queued.join(_slots(pool, day, "pool_clicks", ["unit_cost"]), day, "left")
         .withColumn("deck", keyed_hash(seed, "deck", "date_id"))
-        .withColumn("slot", F.when(served, shuffled_index("rows_before", "slot_count", "deck")))
+        .withColumn("slot", once(slot))
         .withColumn("click", _slot_owner())
     )
     outcome = (

@@ -3,19 +3,22 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import at_least_zero
+from marketlens.functions.dates import day_number
 from marketlens.functions.money import money, money_sum
 from marketlens.functions.seasonality import MEDIA_SEASONALITY, Seasonality
 from marketlens.operators.media import bought_impressions, paid_channels, saturated_ctr
 from marketlens.operators.relational import totals
 from marketlens.operators.timeseries import (
     adstock,
+    adstock_intake,
     collect_series,
     fill_days,
-    next_stock,
     period_deltas,
     trailing_sum,
 )
@@ -84,47 +87,66 @@ def media_response(feed: DataFrame, params: DataFrame) -> DataFrame:
     )
 
 
-def fit_decay(feed: DataFrame, decays: Sequence[float] = DECAY_GRID) -> DataFrame:
-    """The decay under which carried-over spend best explains each series' reported clicks.
+def latest_stock(feed: DataFrame, params: DataFrame) -> DataFrame:
+    """Each paid series' first and last day, and the stock that `media_response` ends on.
 
-    The fit is the share of squared clicks that a line through the origin explains, and
-    `clicks_per_spend` is that line's slope. Ties go to the smaller decay. Series that never had
-    spend and clicks on the same day say nothing about decay and are left out.
+    That is a weighted sum of the reported days, so the days in between need no rows.
     """
-    daily = totals(feed, SERIES_DAY, ["spend", "clicks"]).withColumns(
-        {name: at_least_zero(name).cast("double") for name in ("spend", "clicks")}
-    )
-    series = collect_series(fill_days(daily, SERIES, ["spend", "clicks"]), SERIES).where(
-        F.exists("days", lambda day: (day.spend > 0) & (day.clicks > 0))
-    )
-    squared_clicks = F.aggregate("days", F.lit(0.0), lambda total, day: total + day.clicks**2)
-    best = F.array_max(F.transform(F.lit([float(decay) for decay in decays]), _line_at))
-    return series.withColumn("best", best).select(
-        *SERIES,
-        F.size("days").alias("day_count"),
-        (F.col("best.explained") / squared_clicks).alias("best_fit"),
-        F.abs("best.negated_decay").alias("adstock_decay"),
-        F.col("best.slope").alias("clicks_per_spend"),
+    series, intake = Window.partitionBy(*SERIES), adstock_intake("adstock_decay")
+    age = F.max(day_number()).over(series) - day_number()
+    is_first = F.col("date_id") == F.min("date_id").over(series)
+    remaining = F.when(is_first, 1.0).otherwise(intake) * F.pow(1 - intake, age)
+    return (
+        totals(feed, SERIES_DAY, ["spend"])
+        .join(paid_channels(params, "cpm"), "channel")
+        .withColumn("part", remaining * bought_impressions("spend"))
+        .groupBy(*SERIES)
+        .agg(
+            F.min("date_id").alias("first_date_id"),
+            F.max("date_id").alias("last_date_id"),
+            F.sum("part").alias("ad_stock"),
+        )
     )
 
 
-def _line_at(decay: Column) -> Column:
-    """Regress the clicks of the row's `days` on the spend carried over at one decay."""
-
-    def sums(stock: Column, products: Column, squares: Column) -> Column:
-        return F.struct(stock.alias("stock"), products.alias("products"), squares.alias("squares"))
-
-    def add_day(so_far: Column, day: Column) -> Column:
-        stock = next_stock(so_far.stock, day.spend, decay)
-        return sums(stock, so_far.products + stock * day.clicks, so_far.squares + stock**2)
-
-    def line(total: Column) -> Column:
-        slope = total.products / total.squares
-        return F.struct(
-            (slope * total.products).alias("explained"),
-            (-decay).alias("negated_decay"),
-            slope.alias("slope"),
-        )
+def fit_decay(feed: DataFrame, decays: Sequence[float] = DECAY_GRID) -> DataFrame:
+    """Which of the `decays`, all below 1, makes carried-over spend explain a series' clicks best.
 
-    start = sums(F.lit(None).cast("double"), F.lit(0.0), F.lit(0.0))
-    return F.aggregate("days", start, add_day, line)
+    The fit is the share of squared clicks that a line through the origin explains, and
+    `clicks_per_spend` is that line's slope. Ties go to the smaller decay. Series that never had
+    spend and clicks on the same day say nothing about decay and are left out.
+    """
+    amounts = {name: at_least_zero(name).cast("double") for name in ("spend", "clicks")}
+    daily = totals(feed, SERIES_DAY, list(amounts)).withColumns({"day": day_number(), **amounts})
+    informative = F.exists("days", lambda day: (day.spend > 0) & (day.clicks > 0))
+    grid = np.array(sorted(decays), float)
+
+    @F.arrow_udf("day_count int, best_fit double, adstock_decay double, clicks_per_spend double")
+    def best_line(series: pa.Array) -> pa.Array:
+        """Walks through the days once for a whole batch of series and all decays together."""
+        reports, first = series.flatten(), series.offsets.to_numpy() - series.offsets[0].as_py()
+        day, spend, clicks = (reports.field(name).to_numpy() for name in ("day", "spend", "clicks"))
+        counts, first = np.diff(first), first[:-1]
+        stock = np.tile(spend[first, None], len(grid))
+        products, squares = stock * clicks[first, None], stock**2
+        for step in range(1, counts.max(initial=0)):
+            live = np.flatnonzero(counts > step)
+            now = first[live] + step
+            # In the days without a report the stock fades, and its squares form a geometric series.
+            faded = grid ** (day[now] - day[now - 1])[:, None]
+            squares[live] += stock[live] ** 2 * (grid**2 - faded**2) / (1 - grid**2)
+            stock[live] = stock[live] * faded + (1 - grid) * spend[now, None]
+            squares[live] += stock[live] ** 2
+            products[live] += stock[live] * clicks[now, None]
+        fits = products**2 / (squares * np.add.reduceat(clicks**2, first)[:, None])
+        best = np.arange(len(fits)), fits.round(12).argmax(axis=1)
+        fitted = {
+            "day_count": day[first + counts - 1] - day[first] + 1,
+            "best_fit": fits[best],
+            "adstock_decay": grid[best[1]],
+            "clicks_per_spend": products[best] / squares[best],
+        }
+        return pa.record_batch(fitted).to_struct_array()
+
+    series = collect_series(daily, SERIES).where(informative)
+    return series.select(*SERIES, best_line("days").alias("fitted")).select(*SERIES, "fitted.*")

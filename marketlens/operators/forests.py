@@ -8,13 +8,14 @@ part, in a single aggregation, and the many passes of tree growing never touch t
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.arrays import constant
 from marketlens.functions.columns import at_least_zero, clamp
-from marketlens.operators.relational import broadcast_if_small
+from marketlens.operators.relational import broadcast_if_small, lookup
 from marketlens.operators.warehouse import WEIGHT
 from marketlens.session import materialize
 
@@ -70,10 +71,12 @@ def fit_weight_model(known: DataFrame, seed: int = 42) -> Predictor:
     examples = with_features(cells).withColumn(
         "label", F.round(F.col("density") / F.col("products"))
     )
-    model = forest.fit(_in_fixed_order(examples, ["category", "volume_cell"]))
+    keys = ["category", "volume_cell"]
+    model = forest.fit(_in_fixed_order(examples, keys))
 
     def predict(products: DataFrame, name: str) -> DataFrame:
-        scored = model.transform(with_features(products.withColumn("volume_cell", _cell(VOLUME))))
+        placed = products.withColumn("volume_cell", _cell(VOLUME))
+        scored = _per_cell(placed, keys, lambda cells: model.transform(with_features(cells)))
         weight = F.exp(F.col("prediction") / _LOG_STEPS + _log(VOLUME))
         return _keep(scored.withColumn(name, clamp(weight, lightest, heaviest)), products, name)
 
@@ -97,11 +100,12 @@ def fit_category_model(known: DataFrame, seed: int = 42) -> Predictor:
     forest = RandomForestClassifier(maxDepth=CATEGORY_DEPTH, **_forest_settings(seed))
     model = forest.fit(_in_fixed_order(codes.transform(with_features(cells)), ["category", *grid]))
     model.setRawPredictionCol("").setProbabilityCol("")
-    names = IndexToString(inputCol="prediction", outputCol="decoded", labels=codes.labels)
+    category = F.get(constant(codes.labels, "array<string>"), F.col("prediction").cast("int"))
 
     def predict(products: DataFrame, name: str) -> DataFrame:
-        scored = names.transform(model.transform(with_features(products.withColumns(grid))))
-        return _keep(scored.withColumn(name, F.col("decoded")), products, name)
+        placed = products.withColumns(grid)
+        scored = _per_cell(placed, list(grid), lambda cells: model.transform(with_features(cells)))
+        return _keep(scored.withColumn(name, category), products, name)
 
     return predict
 
@@ -136,6 +140,14 @@ def _in_fixed_order(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(cells.repartition(_TRAINING_PARTITIONS, *keys).sortWithinPartitions(*keys))
 
 
+def _per_cell(
+    products: DataFrame, keys: Sequence[str], score: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add the `prediction`, for which the trees are walked once per cell and not per product."""
+    cells = products.select(*keys).distinct().repartition(_TRAINING_PARTITIONS)
+    return lookup(products, broadcast_if_small(score(cells).select(*keys, "prediction")), keys)
+
+
 def _keep(scored: DataFrame, products: DataFrame, name: str) -> DataFrame:
     return scored.select(*dict.fromkeys([*products.columns, name]))
 

@@ -111,12 +111,13 @@ def histogram(rows: DataFrame, column: str, low: float, high: float, bins: int)
     """Rows per occupied bin of equal width; the outer bins take the values at and past the ends."""
     width = (high - low) / bins
     index = clamp(F.floor((F.col(column) - low) / width), 0, bins - 1).cast("int")
-    return value_counts(rows.select(index.alias("bin")), "bin", keep_null=False).select(
+    counts = rows.groupBy(index.alias("bin")).agg(F.count(column).alias("row_count"))
+    return counts.where(F.col("row_count") > 0).select(
         "bin",
         (low + F.col("bin") * width).alias("bin_start"),
         (low + (F.col("bin") + 1) * width).alias("bin_end"),
         "row_count",
-        "share",
+        ratio("row_count", F.sum("row_count").over(Window.partitionBy())).alias("share"),
     )
 
 

@@ -2,14 +2,18 @@
 
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import ColumnOrName, first_match
+from marketlens.functions.columns import ColumnOrName, first_match, once
 from marketlens.functions.text import matches_keywords, words
 from marketlens.operators.ranking import top_per_group
 from marketlens.operators.sentiment import MESSAGE
 from marketlens.operators.warehouse import REVIEW_KEY
+from marketlens.session import materialize
 
 DOCUMENT = (*REVIEW_KEY, "cohort")
 
@@ -17,6 +21,8 @@ MIN_MESSAGE_LENGTH = 4
 MIN_TERM_LENGTH = 2
 TOP_TERMS = 5
 
+_TERMS = "array<struct<term:string, term_id:int, theme:string, term_count:long, weight:double>>"
+
 # Per cohort: the reasons in order of priority with the lexicon themes that point to them, and the
 # reason given when none applies.
 REASONS = {
@@ -61,67 +67,78 @@ def vocabulary(
     min_documents: int = 2,
     max_share: Decimal = Decimal("0.95"),
     max_terms: int = 1000,
-) -> DataFrame:
-    """Each cohort's most used terms, with their `idf`, `theme`, and `term_id` from 0 by use.
+) -> pa.Table:
+    """Each cohort's `max_terms` most used terms, with `idf`, `theme` and `term_id` from 0 by use.
 
     Stop words, terms in fewer than `min_documents` reviews and terms in more than `max_share` of
     them are left out.
     """
+    # Listing a review's distinct words ahead of all its words counts reviews and uses in one go.
+    is_use = F.col("place") >= F.col("distinct_words")
     usage = (
-        _occurrences(documents)
-        .groupBy(*DOCUMENT, "term")
-        .agg(F.count("*").alias("uses"))
+        documents.select("cohort", _words().alias("words"))
+        .withColumn("distinct", F.array_distinct("words"))
+        .select(
+            "cohort",
+            F.size("distinct").alias("distinct_words"),
+            F.concat("distinct", "words").alias("listed"),
+        )
+        .select("cohort", "distinct_words", F.posexplode_outer("listed").alias("place", "term"))
         .groupBy("cohort", "term")
-        .agg(F.count("*").alias("documents"), F.sum("uses").alias("uses"))
+        .agg(F.count_if(~is_use).alias("documents"), F.count_if(is_use).alias("uses"))
     )
     eligible = (
-        usage.join(cohort_sizes(documents), "cohort")
+        usage.join(F.broadcast(cohort_sizes(documents)), "cohort")
         .join(lexicon.select("term", "is_stop_word", "theme"), "term", "left")
         .where(F.col("term").isNotNull() & ~F.coalesce("is_stop_word", F.lit(False)))
         .where(F.col("documents").between(min_documents, F.col("cohort_size") * max_share))
     )
     idf = F.log((1 + F.col("cohort_size")) / (1 + F.col("documents"))) + 1
-    return top_per_group(eligible, ["cohort"], [F.desc("uses"), "term"], max_terms).select(
+    chosen = top_per_group(eligible, ["cohort"], [F.desc("uses"), "term"], max_terms).select(
         "cohort", "term", (F.col("position") - 1).alias("term_id"), idf.alias("idf"), "theme"
     )
+    return chosen.toArrow()
 
 
 def cohort_sizes(documents: DataFrame) -> DataFrame:
+    """At most two rows: the number of documents in each cohort."""
     return documents.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
 
 
-def term_vectors(documents: DataFrame, known_terms: DataFrame) -> DataFrame:
+def term_vectors(documents: DataFrame, known: pa.Table) -> DataFrame:
     """One row per document with `terms`: its `vocabulary` entries, heaviest first, maybe none.
 
     Each has its `term_count` and a TF-IDF `weight`, scaled to unit length within the document.
+    The vocabulary is bounded and travels with the tasks, so no document is taken apart into rows
+    and shuffled back together.
     """
-    described = ("term", "term_id", "theme")
-    entry = F.struct(
-        (-F.col("term_count") * F.col("idf")).alias("negated"), *described, "term_count"
-    )
-    entries = F.sort_array(F.collect_list(F.when(F.col("term").isNotNull(), entry)))
-    length = F.sqrt(F.aggregate("entries", F.lit(0.0), lambda total, e: total + e.negated**2))
-
-    def weighted(found: Column) -> Column:
-        return found.withField("weight", -found.negated / F.col("length")).dropFields("negated")
+    known = known.sort_by("term")
+    keys = pc.binary_join_element_wise(known["cohort"], known["term"], " ").combine_chunks()
+    idf, size = known["idf"].to_numpy(), known.num_rows
+
+    @F.arrow_udf(_TERMS)
+    def weigh(cohorts: pa.Array, texts: pa.Array) -> pa.Array:
+        owners = pc.list_parent_indices(texts)
+        used = pc.binary_join_element_wise(cohorts.take(owners), texts.flatten(), " ")
+        pairs = pc.add(pc.multiply(owners, size), pc.index_in(used, keys)).drop_null()
+        pairs, counts = np.unique(pairs.to_numpy(), return_counts=True)
+        document, entry = np.divmod(pairs, size)
+        raw = counts * idf[entry]
+        weights = raw / np.sqrt(np.bincount(document, raw * raw))[document]
+        order = np.lexsort((entry, -raw, document))
+        described = known.select(["term", "term_id", "theme"]).take(entry[order])
+        terms = pa.StructArray.from_arrays(
+            [*(column.combine_chunks() for column in described), counts[order], weights[order]],
+            [*described.column_names, "term_count", "weight"],
+        )
+        return pa.ListArray.from_arrays(document.searchsorted(np.arange(len(texts) + 1)), terms)
 
-    # The vocabulary's own limit bounds both the broadcast and each document's array.
-    return (
-        _occurrences(documents)
-        .join(F.broadcast(known_terms), ["cohort", "term"], "left")
-        .withColumn("term", F.when(F.col("term_id").isNotNull(), F.col("term")))
-        .groupBy(*DOCUMENT, *described, "idf")
-        .agg(F.count("*").alias("term_count"))
-        .groupBy(*DOCUMENT)
-        .agg(entries.alias("entries"))
-        .withColumn("length", length)
-        .select(*DOCUMENT, F.transform("entries", weighted).alias("terms"))
-    )
+    return documents.select(*DOCUMENT, once(weigh("cohort", _words())).alias("terms"))
 
 
 def review_vectors(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The `term_vectors` of both rating cohorts, each over its own vocabulary."""
-    documents = rating_cohorts(reviews)
+    documents = materialize(rating_cohorts(reviews))
     return term_vectors(documents, vocabulary(documents, lexicon))
 
 
@@ -154,7 +171,5 @@ def keyword_reasons(vectors: DataFrame, count: int = TOP_TERMS) -> DataFrame:
     )
 
 
-def _occurrences(documents: DataFrame) -> DataFrame:
-    """One row per word of each document, or a single null `term` if it has none."""
-    term = F.explode_outer(words(MESSAGE, MIN_TERM_LENGTH)).alias("term")
-    return documents.select(*DOCUMENT, term)
+def _words() -> Column:
+    return words(MESSAGE, MIN_TERM_LENGTH)

@@ -121,10 +121,9 @@ def running_state(
     )
 
 
-def next_stock(stock: Column, exposure: Column, decay: ColumnOrName) -> Column:
-    """One day of carry-over. The stock is null before a series' first day, and starts there."""
-    intake = F.greatest(F.lit(MIN_ADSTOCK_INTAKE), 1 - as_column(decay))
-    return F.coalesce(intake * exposure + (1 - intake) * stock, exposure)
+def adstock_intake(decay: ColumnOrName) -> Column:
+    """The weight of a day's own exposure in its stock; yesterday's stock has the rest."""
+    return F.greatest(F.lit(MIN_ADSTOCK_INTAKE), 1 - as_column(decay))
 
 
 def adstock(
@@ -132,12 +131,13 @@ def adstock(
 ) -> DataFrame:
     """Add the exposure that is carried over from day to day: an exponential moving average.
 
-    The series must have no gaps, and `decay` is a column that is constant within each.
+    A stock starts at its first day's exposure. The series must have no gaps, and `decay` is a
+    column that is constant within each.
     """
-    return running_state(
-        daily,
-        [*by, decay],
-        name,
-        start=F.lit(None).cast("double"),
-        step=lambda stock, day: next_stock(stock, day[exposure].cast("double"), decay),
-    )
+    intake = adstock_intake(decay)
+
+    def next_stock(stock: Column, day: Column) -> Column:
+        today = day[exposure].cast("double")
+        return F.coalesce(intake * today + (1 - intake) * stock, today)
+
+    return running_state(daily, [*by, decay], name, F.lit(None).cast("double"), next_stock)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.factorization import factorize, with_loadings
-from marketlens.operators.relational import broadcast_if_small
 from marketlens.operators.terms import (
     DOCUMENT,
     TOP_TERMS,
@@ -97,10 +96,10 @@ def fit_topics(
     reviews: DataFrame, lexicon: DataFrame, topic_count: int = 4, min_cohort_size: int = 10
 ) -> TopicModel:
     """Factorise the term weights of every review in each cohort of at least the given size."""
-    documents = rating_cohorts(reviews)
-    known_terms = broadcast_if_small(vocabulary(documents, lexicon))
+    documents = materialize(rating_cohorts(reviews))
+    known = vocabulary(documents, lexicon)
     vectors = materialize(
-        term_vectors(documents, known_terms).select(
+        term_vectors(documents, known).select(
             *DOCUMENT,
             F.col("cohort").alias("matrix"),
             F.col("terms.term_id").alias("columns"),
@@ -109,6 +108,6 @@ def fit_topics(
     )
     large = cohort_sizes(vectors).where(F.col("cohort_size") >= min_cohort_size)
     cohorts = sorted(row.cohort for row in large.collect())
-    terms = known_terms.toArrow().to_pandas()
+    terms = known.to_pandas()
     widths = terms.loc[terms["cohort"].isin(cohorts), "cohort"].value_counts().to_dict()
     return TopicModel(vectors, terms, factorize(vectors, widths, topic_count), cohorts, topic_count)

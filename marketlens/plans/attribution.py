@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.jobs.attribution import attribute_stored_orders, merge_tracked_channels
-from marketlens.jobs.warehouse import order_fact
 from marketlens.operators import attribution, click_pools
 from marketlens.operators.scenarios import EASY
-from marketlens.operators.warehouse import ITEM_KEY, order_rollup
+from marketlens.operators.warehouse import ITEM_KEY, fact_orders, order_rollup
 from marketlens.plans.inputs import Inputs, open_store
-from marketlens.sources.store import TableStore
+
+TRACKED_FACTS = "tracked_order_facts"
 
 
 def decayed_click_pool(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +29,10 @@ def click_inventory_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_orders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Draw every order's channel from the decayed pool, and write it into the order fact."""
-    data = Inputs(spark, data_dir)
-    return attribute_stored_orders(_store_with_order_fact(data, store_dir), data.feed)
+    data, store = Inputs(spark, data_dir), open_store(spark, store_dir)
+    if "fact_orders" not in store:
+        store.replace({"fact_orders": fact_orders(data.orders, data.items)})
+    return attribute_stored_orders(store, data.feed)
 
 
 def attribution_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +68,8 @@ def attribute_with_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_order_channels(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Update the stored order fact with the ledger's first tags, then with its corrections."""
-    data = Inputs(spark, data_dir)
-    facts = merge_tracked_channels(_store_with_order_fact(data, store_dir), data.ledger)
-    return facts.select(*ITEM_KEY, "date_id", "price", "marketing_channel", "previous_channel")
-
-
-def _store_with_order_fact(data: Inputs, store_dir: str | None) -> TableStore:
-    store = open_store(data.spark, store_dir)
-    if "fact_orders" not in store:
-        store.replace({"fact_orders": order_fact(data)})
-    return store
+    """Store the order facts, then update them with the ledger's first tags and its corrections."""
+    data, store = Inputs(spark, data_dir), open_store(spark, store_dir)
+    facts = fact_orders(data.orders, data.items)
+    store.replace({TRACKED_FACTS: facts.select(*ITEM_KEY, "date_id", "price", "marketing_channel")})
+    return merge_tracked_channels(store, TRACKED_FACTS, data.ledger)

@@ -8,7 +8,7 @@ from marketlens.functions.columns import or_zero
 from marketlens.functions.dates import from_date_id
 from marketlens.functions.money import money_sum
 from marketlens.operators.audits import daily_balance, drift_category, is_balanced
-from marketlens.operators.campaigns import SERIES, media_response
+from marketlens.operators.campaigns import SERIES, latest_stock
 from marketlens.operators.media import CHANNEL_DAY
 from marketlens.sources.store import TableStore, Transaction
 from marketlens.streaming.history import add_to_history
@@ -66,15 +66,6 @@ def follow_campaign_stocks(
 
     def apply(changes: Transaction, reports: DataFrame) -> None:
         history = add_to_history(changes, CAMPAIGN_SPEND, reports, SERIES, "spend")
-        stocks = (
-            media_response(history, params)
-            .groupBy(*SERIES)
-            .agg(
-                F.min("date_id").alias("first_date_id"),
-                F.max("date_id").alias("last_date_id"),
-                F.max_by("ad_stock", "date_id").alias("ad_stock"),
-            )
-        )
-        changes.upsert(CAMPAIGN_STOCKS, stocks, SERIES)
+        changes.upsert(CAMPAIGN_STOCKS, latest_stock(history, params), SERIES)
 
     return maintain(store, CAMPAIGN_STOCKS, feed.select(*SERIES, "date_id", "spend"), apply, every)

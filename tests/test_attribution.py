@@ -157,8 +157,8 @@ def test_rollover_matches_a_queue_of_single_clicks(spark, dataset):
 
 def test_repeating_a_channel_correction_changes_nothing(spark, store, awkward):
     plans.merge_order_channels(spark, awkward.folder, store.root)
-    merged = store["fact_orders"]
+    merged = store[plans.TRACKED_FACTS]
     corrected = merged.where("previous_channel IS NOT NULL")
     corrections = corrected.select("order_id", "marketing_channel").distinct()
     assert tuples(corrections) == [("o1", "A")]
-    assert_same_rows(update_channels(store, corrections), merged)
+    assert_same_rows(update_channels(store, plans.TRACKED_FACTS, corrections), merged)
