@@ -13,7 +13,7 @@ from marketlens.functions.columns import or_zero
 from marketlens.operators.relational import stack
 from marketlens.operators.warehouse import fact_reviews
 from marketlens.session import concurrently
-from marketlens.sources.csv import MissingColumnsError, read_csv
+from marketlens.sources.csv import MissingColumnsError, has_quoted_line_breaks, read_csv
 from marketlens.sources.files import FileSystem
 from marketlens.sources.formats import JSON
 from marketlens.sources.schemas import SCHEMAS
@@ -26,7 +26,10 @@ LOADED, MISSING, FAILED = "loaded", "missing", "failed"
 
 @dataclass(frozen=True)
 class Export:
-    """A CSV file, or a folder of them, that fills `table`. Free text may hold line breaks."""
+    """A CSV file, or a folder of them, that fills `table`.
+
+    Files are split over many tasks, unless they have `free_text` that turns out to span lines.
+    """
 
     table: str
     file_name: str
@@ -34,7 +37,8 @@ class Export:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         path = f"{folder}/{self.file_name}"
-        return read_csv(spark, path, SCHEMAS.get(self.table), multi_line=self.free_text)
+        multi_line = self.free_text and has_quoted_line_breaks(spark, path)
+        return read_csv(spark, path, SCHEMAS.get(self.table), multi_line)
 
 
 REVIEW_EXPORT = Export("raw_reviews", "reviews.csv")

@@ -1,4 +1,8 @@
-"""Checks on the keys of the raw tables and on the links between them."""
+"""Checks on the keys of the raw tables and on the links between them.
+
+Failures are rare, so a check first finds the failing keys from the key columns alone and then
+fetches their rows. While those keys are few enough to broadcast, no whole row is shuffled.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,7 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.relational import lookup, reconcile, stack
+from marketlens.operators.relational import broadcast_if_small, lookup, reconcile, stack
+from marketlens.operators.warehouse import ITEM_KEY, PAYMENT_KEY, REVIEW_KEY
+from marketlens.session import concurrently, materialize
 from marketlens.sources.tables import Tables
 
 
@@ -20,9 +26,10 @@ class LinkCheck:
     target: str
 
     def failures(self, tables: Tables) -> DataFrame:
-        linked = tables[self.table].where(F.col(self.key).isNotNull())
-        known = tables[self.target].select(self.key).distinct()
-        return lookup(linked, known, self.key, "left_anti").withColumn("occurrences", F.lit(1))
+        rows = tables[self.table]
+        listed = tables[self.target].select(self.key, F.lit(1).alias("listings"))
+        dangling = reconcile([rows.select(self.key), listed], [self.key]).where("listings = 0")
+        return _rows_with(rows, dangling.select(self.key)).withColumn("occurrences", F.lit(1))
 
 
 @dataclass(frozen=True)
@@ -31,11 +38,13 @@ class RepeatCheck:
 
     name: str
     table: str
+    keys: tuple[str, ...]
 
     def failures(self, tables: Tables) -> DataFrame:
         rows = tables[self.table]
+        repeated = rows.groupBy(*self.keys).count().where("count > 1").select(*self.keys)
         surplus = (F.count("*") - 1).alias("occurrences")
-        return rows.groupBy(*rows.columns).agg(surplus).where(F.col("occurrences") > 0)
+        return _rows_with(rows, repeated).groupBy(*rows.columns).agg(surplus)
 
 
 Check = LinkCheck | RepeatCheck
@@ -54,23 +63,24 @@ CHECKS = (
         "product_category_name",
         "raw_category_translation",
     ),
-    RepeatCheck("repeated_items", "raw_order_items"),
-    RepeatCheck("repeated_payments", "raw_payments"),
-    RepeatCheck("repeated_reviews", "raw_reviews"),
+    RepeatCheck("repeated_items", "raw_order_items", ITEM_KEY),
+    RepeatCheck("repeated_payments", "raw_payments", PAYMENT_KEY),
+    RepeatCheck("repeated_reviews", "raw_reviews", REVIEW_KEY),
 )
 
 
 def rejected_rows(tables: Tables, checks: Sequence[Check] = CHECKS) -> DataFrame:
     """Each failing row as a JSON `record`, with its check and how many rows it stands for."""
-    return stack(
-        check.failures(tables).select(
+
+    def rejected(check: Check) -> DataFrame:
+        return check.failures(tables).select(
             F.lit(check.name).alias("check_name"),
             F.lit(check.table).alias("table_name"),
             F.to_json(F.struct(*tables[check.table].columns)).alias("record"),
             F.col("occurrences").cast("long"),
         )
-        for check in checks
-    )
+
+    return stack(concurrently(tables[checks[0].table].sparkSession, rejected, checks))
 
 
 def integrity_summary(
@@ -85,3 +95,7 @@ def integrity_summary(
     ]
     failed = rejected.select("check_name", F.col("occurrences").alias("rows_failed"))
     return reconcile([*sizes, failed], ["check_name"])
+
+
+def _rows_with(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return lookup(rows, broadcast_if_small(materialize(keys)), keys.columns, "left_semi")

@@ -156,7 +156,10 @@ def scenario_orders(
     products: DataFrame,
     period: Period = SCENARIO_PERIOD,
 ) -> DataFrame:
-    """The period's orders with what no preset changes: totals, commission and bulkiness."""
+    """The period's orders with all that no preset changes, such as totals and commission.
+
+    A checksum of the order id stands in for the distance, which the tables do not record.
+    """
     rolled_up = order_rollup(orders.where(period.holds_moment("order_purchase_timestamp")), items)
     rates = sellers.select("seller_id", region_rate().alias("rate"))
     bulky = products.where(is_bulky()).select(
@@ -170,22 +173,22 @@ def scenario_orders(
         "freight_value",
         "items_count",
         "is_bulky",
+        is_weekend(from_date_id()).alias("is_weekend"),
+        ((crc32("order_id") % 100).cast("int") * DISTANCE_FEE_STEP).alias("distance_fee"),
         (F.col("price") * F.col("rate")).alias("commission_revenue"),
     )
 
 
 def carrier_cost() -> Column:
-    """What the carrier charges. A checksum of the order id stands in for the distance."""
     freight = F.col("freight_value")
-    distance_fee = (crc32("order_id") % 100).cast("int") * DISTANCE_FEE_STEP
     return F.when(F.col("is_bulky"), freight * BULKY_FREIGHT_MARKUP).otherwise(
-        freight * F.col("freight_markup") + distance_fee
+        freight * F.col("freight_markup") + F.col("distance_fee")
     )
 
 
 def handling_cost() -> Column:
     usual = F.col("ops_base") + F.col("items_count") * F.col("ops_item")
-    return usual * F.when(is_weekend(from_date_id()), F.col("weekend_tax")).otherwise(Decimal(1))
+    return usual * F.when(F.col("is_weekend"), F.col("weekend_tax")).otherwise(Decimal(1))
 
 
 def order_costs(orders: DataFrame, presets: Sequence[Preset] = PRESETS) -> DataFrame:
@@ -201,13 +204,13 @@ def order_profit(
 ) -> DataFrame:
     """Attribute the `scenario_orders` from the pools of `scenario_media`, and cost them."""
     costed = _costed(_with_presets(orders, presets))
+    amounts = ("price", "acquisition_cost", "carrier_cost", "ops_cost")
     return _attributed(costed, media).select(
         "scenario",
         "order_id",
         "date_id",
         "marketing_channel",
-        *(money(name).alias(name) for name in ("price", "acquisition_cost")),
-        *(money(name).alias(name) for name in ("carrier_cost", "ops_cost")),
+        *(money(name).alias(name) for name in amounts),
         money(F.col("margin") - F.col("acquisition_cost")).alias("net_profit"),
     )
 

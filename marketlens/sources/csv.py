@@ -1,6 +1,7 @@
 """Reading CSV exports by header name."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlens.sources.formats import CSV_DIALECT
@@ -35,3 +36,9 @@ def read_csv(
     )
     rows = spark.read.options(**options).schema(in_file_order).csv(path).toDF(*names)
     return rows.select(*types) if types else rows
+
+
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any line ends inside quotes. The search runs in parallel and stops at the first."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()

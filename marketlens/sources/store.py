@@ -30,6 +30,8 @@ from marketlens.sources.formats import PARQUET, FileFormat, file_format
 
 MONTH = "partition_month"
 
+_FOLDERS_PER_FOLD = 8
+
 
 def by_month(rows: DataFrame, date_id: str = "date_id") -> DataFrame:
     """Have a table stored in one partition per month of a day key that is never null."""
@@ -122,14 +124,7 @@ class Transaction:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.tables:
             raise KeyError(f"no table {name} in {self._store.root}")
-        table = self.tables[name]
-        schema = StructType.fromJson(table["schema"])
-        form = file_format(table["format"])
-        parts = []
-        for version, months in table["versions"].items():
-            part = form.read(self._store.spark, self._folder(name, version), schema)
-            parts.append(part if months is None else part.where(F.col(MONTH).isin(months)))
-        return reduce(DataFrame.unionByName, parts)
+        return self._read(name, self._versions(name))
 
     def get(self, name: str, like: DataFrame) -> DataFrame:
         """The table, or before its first write an empty frame with the columns of `like`."""
@@ -149,8 +144,20 @@ class Transaction:
         return self[name]
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows without touching the stored ones."""
-        self._write(name, rows, PARQUET, kept=self._versions(name))
+        """Add rows to the stored ones.
+
+        Every 8th append takes in the 7 folders before it, every 64th also the 7 before those, and
+        so on, so that a stream leaves few folders and rewrites each row only a few times.
+        """
+        versions = list(self._versions(name).items())
+        appends = self.tables.get(name, {}).get("appends", 0) + 1
+        folded, remaining = 0, appends
+        while remaining % _FOLDERS_PER_FOLD == 0:
+            folded, remaining = folded + _FOLDERS_PER_FOLD - 1, remaining // _FOLDERS_PER_FOLD
+        if folded:
+            rows = rows.unionByName(self._read(name, dict(versions[-folded:])))
+        self._write(name, rows, PARQUET, kept=dict(versions[: len(versions) - folded]))
+        self.tables[name]["appends"] = appends
 
     def replace_months(self, name: str, rows: DataFrame, months: Sequence[int]) -> None:
         """Make `rows` the content of the given months, and leave the other months' files alone."""
@@ -189,6 +196,15 @@ class Transaction:
     def _folder(self, name: str, version: str) -> str:
         return f"{self._store.root}/{name}/{version}"
 
+    def _read(self, name: str, versions: Mapping[str, list[int] | None]) -> DataFrame:
+        schema = StructType.fromJson(self.tables[name]["schema"])
+        form = file_format(self.tables[name]["format"])
+        parts = []
+        for version, months in versions.items():
+            part = form.read(self._store.spark, self._folder(name, version), schema)
+            parts.append(part if months is None else part.where(F.col(MONTH).isin(months)))
+        return reduce(DataFrame.unionByName, parts)
+
     def _write(self, name: str, rows: DataFrame, form: FileFormat, kept: Mapping) -> None:
         version = f"{self._number:09d}-{uuid.uuid4().hex[:8]}"
         folder = self._folder(name, version)

@@ -64,3 +64,12 @@ def empty(tmp_path_factory):
 @pytest.fixture(params=["sample", "awkward"])
 def dataset(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(frame):
+        frame.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain

@@ -72,6 +72,14 @@ def test_the_catalog_sees_appended_and_empty_tables(spark, store, dated):
     assert spark.table("trial.bare").columns == ["k", "date_id", MONTH]
 
 
+def test_many_appends_leave_few_folders(spark, store):
+    for number in range(67):
+        with store.transaction() as changes:
+            changes.append("log", spark.range(number, number + 1, numPartitions=1))
+    assert tuples(store["log"]) == [(number,) for number in range(67)]
+    assert len(store.folders("log")) == 4
+
+
 def test_a_month_filter_prunes_partitions(store, dated, capsys):
     store.replace({"t": dated(("a", 20180101), ("b", 20180201))})
     store["t"].where(F.col(MONTH) == 201802).explain("formatted")
