@@ -1 +1 @@
-"""Column expressions, all built from Spark's own functions and evaluated in the JVM."""
+"""Column expressions that the operators are written in."""

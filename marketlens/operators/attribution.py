@@ -9,10 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import once, or_zero
+from marketlens.functions.columns import or_zero
 from marketlens.functions.dates import month_id
-from marketlens.functions.hashing import Seed, keyed_hash, keyed_uniform, shuffled_index
 from marketlens.functions.money import whole_quotient
+from marketlens.functions.sampling import (
+    Seed,
+    draw_without_replacement,
+    keyed_hash,
+    keyed_uniform,
+)
 from marketlens.labels import ORGANIC
 from marketlens.operators.click_pools import (
     LOOKBACK_DAYS,
@@ -22,7 +27,7 @@ from marketlens.operators.click_pools import (
 )
 from marketlens.operators.media import days_with_clicks
 from marketlens.operators.ranking import bucket_count, key_range_bucket, running_count
-from marketlens.operators.relational import broadcast_if_small, lookup, reconcile
+from marketlens.operators.relational import broadcast_if_small, lookup, reconcile, totals
 from marketlens.operators.warehouse import daily_order_counts
 
 
@@ -76,20 +81,26 @@ def attribute_to_pool(
     As many of a day's orders are attributed as its pool holds whole clicks, and the rest are
     organic. Draws do not use the pool up.
     """
-    covered = _with_pool(positioned, media, days)
-    slot = F.pmod(keyed_hash(seed, "channel", "order_id"), "slot_count")
-    return covered.withColumn("slot", F.when(F.col("is_attributed"), slot)).select(
+    slot = F.when(
+        _within_pool("slot_count", days),
+        F.pmod(keyed_hash(seed, "channel", "order_id"), "slot_count"),
+    )
+    drawn = _join_slot_owner(positioned, decayed_units(media, days), ["date_id"], "units", slot)
+    return drawn.select(
         *positioned.columns,
-        "is_attributed",
-        F.coalesce(_slot_owner().channel, F.lit(ORGANIC)).alias("marketing_channel"),
+        F.col("owner").isNotNull().alias("is_attributed"),
+        F.coalesce("owner.channel", F.lit(ORGANIC)).alias("marketing_channel"),
     )
 
 
-def expected_credit(positioned: DataFrame, media: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+def expected_credit(
+    positioned: DataFrame, media: DataFrame, days: int = LOOKBACK_DAYS
+) -> DataFrame:
     """Monthly orders and sales per channel that `attribute_to_pool` gives on average."""
+    day_units = broadcast_if_small(totals(decayed_units(media, days), ["date_id"], ["units"]))
     daily = (
-        _with_pool(positioned, media, days)
-        .groupBy("date_id", "is_attributed")
+        positioned.join(day_units, "date_id", "left")
+        .groupBy("date_id", _within_pool("units", days).alias("is_attributed"))
         .agg(F.count("*").alias("orders"), F.sum("price").cast("double").alias("gmv"))
     )
     shares = decayed_pool(media, days).withColumn("is_attributed", F.lit(True))
@@ -150,8 +161,8 @@ def attribute_from_inventory(
     takes one of the remaining clicks, or finds 'no_click'. A click is then 'bounced' with chance
     `funnel_loss`, which wastes it, or 'converted'. `by` names further keys of separate pools.
 
-    Taking clicks one after another is the same as shuffling the day's clicks and handing the
-    n-th to the n-th order in the queue, and that needs no loop.
+    Because the queue is random, it does not matter who takes which click, only how many of each
+    channel's are taken. That is drawn once per day, and the queue is then served in channel order.
     """
     day = [*by, "date_id"]
     wants_click = F.col("wants_click")
@@ -161,57 +172,63 @@ def attribute_from_inventory(
             "ticket": keyed_uniform(seed, "queue", "order_id"),
         }
     )
+    demand = drawn.groupBy(*day, keyed_hash(seed, "clicks", "date_id").alias("day_key")).agg(
+        F.count_if(wants_click).alias("wanted")
+    )
     bucket = F.floor(F.col("ticket") * bucket_count(orders.sparkSession))
     queued = running_count(drawn, day, ["ticket", "order_id"], bucket, wants_click.cast("int"))
-    served = wants_click & (F.col("rows_before") < F.col("slot_count"))
-    slot = F.when(served, shuffled_index("rows_before", "slot_count", "deck"))
-    dealt = (
-        queued.join(_slots(pool, day, "pool_clicks", ["unit_cost"]), day, "left")
-        .withColumn("deck", keyed_hash(seed, "deck", "date_id"))
-        .withColumn("slot", once(slot))
-        .withColumn("click", _slot_owner())
-    )
+    place = F.when(wants_click, F.col("rows_before"))
+    served = _join_slot_owner(queued, _clicks_taken(pool, demand, day), day, "taken", place)
     outcome = (
         F.when(~wants_click, "organic")
-        .when(F.col("click").isNull(), "no_click")
+        .when(F.col("owner").isNull(), "no_click")
         .when(keyed_uniform(seed, "funnel", "order_id") < funnel_loss, "bounced")
         .otherwise("converted")
     )
-    kept_click = F.when(F.col("outcome") == "converted", F.col("click"))
-    return dealt.withColumn("outcome", outcome).select(
+    kept_click = F.when(F.col("outcome") == "converted", F.col("owner"))
+    return served.withColumn("outcome", outcome).select(
         *orders.columns,
         "outcome",
-        F.col("click.channel").alias("click_channel"),
+        F.col("owner.channel").alias("click_channel"),
         F.coalesce(kept_click.channel, F.lit(ORGANIC)).alias("marketing_channel"),
         or_zero(kept_click.unit_cost).alias("acquisition_cost"),
     )
 
 
-def _with_pool(positioned: DataFrame, media: DataFrame, days: int) -> DataFrame:
-    """Add the day's slots and `is_attributed`, whether the pool reaches the order's position."""
-    slots = _slots(decayed_units(media, days), ["date_id"], "units")
-    reached = F.col("position") * units_per_click(days) <= or_zero("slot_count")
-    return positioned.join(slots, "date_id", "left").withColumn("is_attributed", reached)
+def _within_pool(day_units: str, days: int) -> Column:
+    """Whether the day's decayed pool holds a whole click for the order at this `position`."""
+    return F.col("position") * units_per_click(days) <= or_zero(day_units)
 
 
-def _slots(pool: DataFrame, day: Sequence[str], size: str, extra: Sequence[str] = ()) -> DataFrame:
-    """Number each day's pool from 0, channel after channel, in one row per day."""
-    channels_so_far = (
-        Window.partitionBy(*day)
-        .orderBy("channel")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    owners = F.sort_array(F.collect_list(F.struct("slot_end", "channel", *extra)))
-    return broadcast_if_small(
-        pool.where(F.col(size) > 0)
-        .withColumn("slot_end", F.sum(size).over(channels_so_far))
-        .groupBy(*day)
-        .agg(F.max("slot_end").alias("slot_count"), owners.alias("slot_owners"))
+def _clicks_taken(pool: DataFrame, demand: DataFrame, day: Sequence[str]) -> DataFrame:
+    """How many of each channel's clicks are `taken` by the orders that want one that day."""
+    offers = F.sort_array(F.collect_list(F.struct("channel", "unit_cost", "pool_clicks")))
+    taken = draw_without_replacement("offer.pool_clicks", "wanted", "day_key").alias("taken")
+    return (
+        pool.groupBy(*day)
+        .agg(offers.alias("offer"))
+        .join(demand, list(day))
+        .select(*day, F.inline(F.arrays_zip("offer", taken)))
+        .select(*day, "offer.channel", "offer.unit_cost", "taken")
     )
 
 
-def _slot_owner() -> Column:
-    """The entry of `slot_owners` that holds the row's `slot`; null without a slot."""
-    slot = F.col("slot")
-    later_owners = F.filter("slot_owners", lambda owner: owner.slot_end > slot)
-    return F.when(slot.isNotNull(), F.get(later_owners, 0))
+def _join_slot_owner(
+    orders: DataFrame, channels: DataFrame, day: Sequence[str], size: str, slot: Column
+) -> DataFrame:
+    """Add as `owner` the row of `channels` that holds each order's `slot`, or null if none does.
+
+    A day's slots are numbered from 0, channel after channel, and each has `size` of them. `slot`
+    may refer to the day's `slot_count`.
+    """
+    whole_day = Window.partitionBy(*day)
+    slot_end = F.sum(size).over(whole_day.orderBy("channel"))
+    ranges = channels.where(F.col(size) > 0).select(
+        F.struct(*channels.columns).alias("owner"),
+        (slot_end - F.col(size)).alias("slot_start"),
+        slot_end.alias("slot_end"),
+        F.sum(size).over(whole_day).alias("slot_count"),
+    )
+    same_day = [F.col(key) == F.col("owner")[key] for key in day]
+    holds_slot = [slot >= F.col("slot_start"), slot < F.col("slot_end")]
+    return orders.join(broadcast_if_small(ranges), same_day + holds_slot, "left")

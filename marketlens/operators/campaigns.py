@@ -12,7 +12,12 @@ from marketlens.functions.columns import at_least_zero
 from marketlens.functions.dates import day_number
 from marketlens.functions.money import money, money_sum
 from marketlens.functions.seasonality import MEDIA_SEASONALITY, Seasonality
-from marketlens.operators.media import bought_impressions, paid_channels, saturated_ctr
+from marketlens.operators.media import (
+    bought_impressions,
+    paced_spend,
+    paid_channels,
+    saturated_ctr,
+)
 from marketlens.operators.relational import totals
 from marketlens.operators.timeseries import (
     adstock,
@@ -39,17 +44,15 @@ def budget_plan(
         .withColumn("budget", F.max("budget").over(Window.partitionBy(*SERIES)))
         .where(F.col("budget").isNotNull())
     )
-    planned = money(at_least_zero(F.col("budget") * multiplier * F.col("season")))
     return (
         fill_days(budgeted, SERIES, ["actual_spend"])
-        .withColumn("season", seasonality.factor())
         .select(
             *SERIES_DAY,
-            F.col("season").cast("double"),
-            planned.alias("planned_spend"),
+            seasonality.factor().cast("double").alias("season"),
+            paced_spend("budget", multiplier, seasonality).alias("planned_spend"),
             "actual_spend",
-            money(F.col("actual_spend") - planned).alias("overspend"),
         )
+        .withColumn("overspend", money(F.col("actual_spend") - F.col("planned_spend")))
     )
 
 

@@ -12,9 +12,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.checksums import adler32
 from marketlens.functions.columns import ColumnOrName, as_column, first_match, or_zero, ratio
 from marketlens.functions.dates import elapsed_days
-from marketlens.functions.hashing import adler32
 from marketlens.functions.money import CENT, money, rounded_quotient
 from marketlens.labels import DELIVERED, ORGANIC
 from marketlens.operators.media import CHANNEL_DAY, channel_days

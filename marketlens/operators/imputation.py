@@ -7,7 +7,7 @@ from operator import add, mul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.hashing import keyed_hash
+from marketlens.functions.sampling import keyed_hash
 from marketlens.labels import UNKNOWN
 from marketlens.operators.forests import VOLUME, Predictor, fit_category_model, fit_weight_model
 from marketlens.operators.ranking import exact_quantiles

@@ -11,9 +11,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import ColumnOrName, at_least_zero, or_zero, ratio
+from marketlens.functions.columns import ColumnOrName, as_column, at_least_zero, or_zero, ratio
 from marketlens.functions.dates import Period, month_id
-from marketlens.functions.money import money, money_sum, whole_quotient
+from marketlens.functions.money import money, money_sum, rounded_quotient, whole_quotient
 from marketlens.functions.seasonality import MEDIA_SEASONALITY, Seasonality
 from marketlens.labels import UNPAID_CHANNELS
 from marketlens.operators.relational import exclude_days, in_period, select_channels, totals
@@ -58,6 +58,36 @@ def paid_channels(params: DataFrame, price: str) -> DataFrame:
     return params.where(~F.col("is_organic") & (F.col(price) > 0))
 
 
+def paced_spend(
+    budget: ColumnOrName,
+    multiplier: Decimal = Decimal(1),
+    seasonality: Seasonality = MEDIA_SEASONALITY,
+) -> Column:
+    """What a daily budget calls for on the row's day, when spend follows the season."""
+    return money(at_least_zero(as_column(budget) * multiplier * seasonality.factor()))
+
+
+def pace_budgets(
+    budgets: DataFrame,
+    period: Period = MEDIA_PERIOD,
+    multiplier: Decimal = Decimal(1),
+    seasonality: Seasonality = MEDIA_SEASONALITY,
+) -> DataFrame:
+    """Expand rows with a `daily_budget` into the planned `spend` of every day of a period.
+
+    With one row per channel, the result can stand in for a feed that does not exist yet.
+    """
+    return budgets.withColumn("date_id", F.explode(period.date_ids())).withColumn(
+        "spend", paced_spend("daily_budget", multiplier, seasonality)
+    )
+
+
+def mean_daily_budgets(media: DataFrame, period: Period = MEDIA_PERIOD) -> DataFrame:
+    """The `daily_budget` of each channel that adds up to what it spent in the period."""
+    daily_budget = rounded_quotient("spend", F.lit(period.length)).alias("daily_budget")
+    return totals(in_period(media, period), ["channel"], ["spend"]).select("channel", daily_budget)
+
+
 def bought_impressions(spend: ColumnOrName) -> Column:
     """What spend buys at the row's `cpm`. A net credit buys nothing."""
     return F.when(F.col("cpm") > 0, ratio(at_least_zero(spend), "cpm") * 1000).otherwise(0.0)

@@ -12,9 +12,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.checksums import crc32
 from marketlens.functions.columns import at_least_zero
 from marketlens.functions.dates import Period, from_date_id, is_weekend, month_id
-from marketlens.functions.hashing import crc32
 from marketlens.functions.money import money, rounded_quotient, whole_quotient
 from marketlens.operators.attribution import attribute_from_inventory
 from marketlens.operators.click_pools import carried_parts

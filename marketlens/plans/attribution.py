@@ -7,6 +7,7 @@ from marketlens.operators import attribution, click_pools
 from marketlens.operators.scenarios import EASY
 from marketlens.operators.warehouse import ITEM_KEY, fact_orders, order_rollup
 from marketlens.plans.inputs import Inputs, open_store
+from marketlens.session import materialize
 
 TRACKED_FACTS = "tracked_order_facts"
 
@@ -61,7 +62,7 @@ def attribute_with_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     pool = click_pools.carryover_pool(data.feed)
     return attribution.attribute_from_inventory(
-        data.sold_orders, pool, EASY.organic_share, EASY.funnel_loss, EASY.seed
+        materialize(data.sold_orders), pool, EASY.organic_share, EASY.funnel_loss, EASY.seed
     )
 
 

@@ -2,6 +2,7 @@
 
 from marketlens.plans.inputs_sql import (
     CHANNEL_DAYS,
+    cents_fraction,
     date_id,
     day,
     days,
@@ -44,6 +45,17 @@ SELECT {date_id("d")} AS date_id, channel, spend, CAST(impressions AS BIGINT) AS
 FROM stocked
 """
 
+PLANNED_MARKETING_DAILY = f"""
+WITH planned AS MATERIALIZED (
+    SELECT channel, {date_id("d")} AS date_id, 0 AS clicks,
+           {money(f"greatest(0, budget * {media_season('d')})")} AS spend
+    FROM (SELECT channel, {cents_fraction(scaled(money_sum("spend")), "791")} AS budget,
+                 {days("DATE '2016-09-01'", "DATE '2018-10-31'")} AS d
+          FROM media_feed WHERE date_id BETWEEN 20160901 AND 20181031 GROUP BY channel)
+)
+SELECT * FROM (WITH media_feed AS (FROM planned) SELECT * FROM ({MARKETING_DAILY}))
+"""
+
 CHANNEL_PERFORMANCE = f"""
 SELECT channel, {money_sum("spend")} AS total_spend, {whole_sum("clicks")} AS total_clicks,
        avg(effective_ctr) AS avg_ctr

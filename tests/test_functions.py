@@ -4,17 +4,17 @@ import math
 import random
 import zlib
 from bisect import bisect_left, bisect_right
-from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
 from itertools import accumulate
 from statistics import NormalDist
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.functions import dates, hashing
+from marketlens.functions import checksums, dates, sampling
 from marketlens.functions.arrays import count_below, scan
 from marketlens.functions.columns import clamp, first_match, ratio
 from marketlens.functions.money import money, rounded_quotient
@@ -34,19 +34,19 @@ def evaluate(spark):
 
 def test_checksums_match_zlib(evaluate):
     texts = ["", "a", "s1", "vendedor-é", "😀\x00\x7f\x80", "ÿ" * 6000]
-    assert evaluate(hashing.adler32("t"), "t string", texts) == [
+    assert evaluate(checksums.adler32("t"), "t string", texts) == [
         zlib.adler32(text.encode()) for text in texts
     ]
-    assert evaluate(hashing.crc32("t"), "t string", texts) == [
+    assert evaluate(checksums.crc32("t"), "t string", texts) == [
         zlib.crc32(text.encode()) for text in texts
     ]
 
 
 def test_draws_are_uniform_and_independent_between_purposes_and_seeds(spark):
     draws = spark.range(100_000).select(
-        hashing.keyed_uniform(1, "one", "id").alias("a"),
-        hashing.keyed_uniform(1, "other", "id").alias("b"),
-        hashing.keyed_uniform(2, "one", "id").alias("c"),
+        sampling.keyed_uniform(1, "one", "id").alias("a"),
+        sampling.keyed_uniform(1, "other", "id").alias("b"),
+        sampling.keyed_uniform(2, "one", "id").alias("c"),
     )
     low, high, mean, variance, *correlations = draws.agg(
         F.min("a"), F.max("a"), F.avg("a"), F.var_pop("a"), F.corr("a", "b"), F.corr("a", "c")
@@ -56,17 +56,20 @@ def test_draws_are_uniform_and_independent_between_purposes_and_seeds(spark):
     assert correlations == pytest.approx([0, 0], abs=0.015)
 
 
-@pytest.mark.parametrize("size", [1, 2, 7, 1000])
-def test_shuffled_index_is_a_permutation(spark, size):
-    places = spark.range(size).select(hashing.shuffled_index("id", F.lit(size), F.lit(5)))
-    assert sorted(row[0] for row in places.collect()) == list(range(size))
+def test_a_draw_takes_everything_or_nothing_at_the_extremes(evaluate):
+    taken = sampling.draw_without_replacement(F.lit([3, 0, 4]), "n", F.lit(-1).cast("long"))
+    assert evaluate(taken, "n int", [0, 7, 99]) == [[0, 0, 0], [3, 0, 4], [3, 0, 4]]
 
 
-def test_shuffled_index_picks_every_ordered_pair_equally_often(spark):
-    first_two = [hashing.shuffled_index(F.lit(index), F.lit(5), "id") for index in (0, 1)]
-    counts = Counter(map(tuple, spark.range(20_000).select(*first_two).collect()))
-    assert len(counts) == 20
-    assert all(abs(count - 1000) < 5 * math.sqrt(950) for count in counts.values())
+@pytest.mark.parametrize("scale", [1, 10**10])
+def test_draws_without_replacement_are_hypergeometric_at_any_size(spark, scale):
+    stocks, wanted, total = [15 * scale, 25 * scale], 30 * scale, 40 * scale
+    draw = sampling.draw_without_replacement(F.lit(stocks), F.lit(wanted), F.xxhash64("id"))
+    taken = np.array([row[0] for row in spark.range(4000).select(draw).collect()])
+    spread = math.sqrt(wanted * (15 / 40) * (25 / 40) * (total - wanted) / (total - 1))
+    assert (taken.sum(axis=1) == wanted).all() and (taken <= stocks).all()
+    assert taken[:, 0].mean() == pytest.approx(wanted * 15 / 40, abs=0.1 * spread)
+    assert taken[:, 0].std() == pytest.approx(spread, rel=0.05)
 
 
 def test_rounded_quotient_is_exact_on_and_next_to_half_cents(evaluate):
