@@ -100,7 +100,7 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     for namespace in (RAW, WAREHOUSE, AUDIT):
-        _store(spark, args, namespace).register(namespace)
+        _store(spark, args, namespace).register()
     if audit.BOOKS in (snapshots := _store(spark, args, AUDIT)):
         audit.judge(snapshots)
         audit.judge_dynamics(snapshots)

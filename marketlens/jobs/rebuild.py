@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from marketlens.jobs import attribution, closing, enrichment, ingest, marketing
-from marketlens.jobs.warehouse import NAMESPACE, build_warehouse
+from marketlens.jobs.warehouse import build_warehouse
 from marketlens.operators.warehouse import order_headers, order_items
 from marketlens.sources.store import TableStore
 from marketlens.sources.tables import Tables
@@ -81,7 +81,7 @@ class Rebuild:
             finally:
                 results.append(StageResult(name, outcome, time.monotonic() - started))
                 log.info("run %s: %s %s in %.1f s", run_id, name, outcome, results[-1].seconds)
-        self.warehouse.register(NAMESPACE)
+        self.warehouse.register()
         return results
 
     def ingest_exports(self) -> None:

@@ -44,19 +44,26 @@ def run_scenario(
     new, and replace the exports in `latest`, where the dimensions join them.
     """
     presets = [scenarios.preset_named(preset) if isinstance(preset, str) else preset]
-    media = scenarios.scenario_media(tables["media_feed"], tables["channel_params"], presets, period)
-    orders, media = concurrently(latest.spark, materialize, [scenario_orders(tables, period), media])
+    feed, params = tables["media_feed"], tables["channel_params"]
+    orders, media = concurrently(
+        latest.spark,
+        materialize,
+        [scenario_orders(tables, period), scenarios.scenario_media(feed, params, presets, period)],
+    )
     financials = materialize(scenarios.order_profit(orders, media, presets).drop("scenario"))
-    facts = {
-        "fact_marketing_daily": media.select("date_id", "channel", "spend", "clicks"),
-        "fact_financials": financials,
-    }
-    concurrently(latest.spark, lambda name: CSV.write(facts[name], f"{run_folder}/{name}"), facts)
-    latest.replace(facts, CSV)
+    marketing = media.select("date_id", "channel", "spend", "clicks")
+    facts = {"fact_marketing_daily": marketing, "fact_financials": financials}
+    export_facts(latest, facts, run_folder)
     export_dimensions(latest, dimensions(tables), period)
     return financials
 
 
+def export_facts(latest: TableStore, tables: Mapping[str, DataFrame], run_folder: str) -> None:
+    """Export tables as CSV to the run's own folder, then in place of those in `latest`."""
+    concurrently(latest.spark, lambda name: CSV.write(tables[name], f"{run_folder}/{name}"), tables)
+    latest.replace(tables, CSV)
+
+
 def export_dimensions(
     latest: TableStore, tables: Mapping[str, DataFrame], period: Period
 ) -> list[str]:

@@ -10,8 +10,6 @@ from marketlens.operators.relational import stack
 from marketlens.sources.store import TableStore, by_month
 from marketlens.sources.tables import Tables
 
-NAMESPACE = "dwh"
-
 KEYS = {
     "dim_sellers": ("seller_id",),
     "dim_customers": ("customer_id",),
@@ -34,15 +32,15 @@ def dimensions(raw: Tables) -> dict[str, DataFrame]:
     }
 
 
-def build_warehouse(warehouse: TableStore, raw: Tables, namespace: str = NAMESPACE) -> None:
-    """Replace all dimensions and facts together, and expose them in the catalog's `namespace`."""
+def build_warehouse(warehouse: TableStore, raw: Tables) -> None:
+    """Replace all dimensions and facts together, and expose them in the catalog."""
     facts = {
         "fact_orders": by_month(model.fact_orders(raw["raw_orders"], raw["raw_order_items"])),
         "fact_payments": model.fact_payments(raw["raw_payments"]),
         "fact_reviews": model.fact_reviews(raw["raw_reviews"]),
     }
     warehouse.replace({**facts, **dimensions(raw)})
-    warehouse.register(namespace)
+    warehouse.register()
 
 
 def warehouse_report(warehouse: Tables) -> DataFrame:

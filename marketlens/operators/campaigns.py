@@ -1,14 +1,10 @@
 """Planning, tracking and modelling single campaigns. A series is a campaign on one channel."""
 
-from collections.abc import Sequence
 from decimal import Decimal
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import at_least_zero
 from marketlens.functions.dates import day_number
 from marketlens.functions.money import money, money_sum
 from marketlens.functions.seasonality import MEDIA_SEASONALITY, Seasonality
@@ -22,7 +18,6 @@ from marketlens.operators.relational import totals
 from marketlens.operators.timeseries import (
     adstock,
     adstock_intake,
-    collect_series,
     fill_days,
     period_deltas,
     trailing_sum,
@@ -31,8 +26,6 @@ from marketlens.operators.timeseries import (
 SERIES = ("campaign_id", "channel")
 SERIES_DAY = (*SERIES, "date_id")
 
-DECAY_GRID = tuple(step / 20 for step in range(20))
-
 
 def budget_plan(
     feed: DataFrame, multiplier: Decimal = Decimal(1), seasonality: Seasonality = MEDIA_SEASONALITY
@@ -110,46 +103,3 @@ def latest_stock(feed: DataFrame, params: DataFrame) -> DataFrame:
             F.sum("part").alias("ad_stock"),
         )
     )
-
-
-def fit_decay(feed: DataFrame, decays: Sequence[float] = DECAY_GRID) -> DataFrame:
-    """Which of the `decays`, all below 1, makes carried-over spend explain a series' clicks best.
-
-    The fit is the share of squared clicks that a line through the origin explains, and
-    `clicks_per_spend` is that line's slope. Ties go to the smaller decay. Series that never had
-    spend and clicks on the same day say nothing about decay and are left out.
-    """
-    amounts = {name: at_least_zero(name).cast("double") for name in ("spend", "clicks")}
-    daily = totals(feed, SERIES_DAY, list(amounts)).withColumns({"day": day_number(), **amounts})
-    informative = F.exists("days", lambda day: (day.spend > 0) & (day.clicks > 0))
-    grid = np.array(sorted(decays), float)
-
-    @F.arrow_udf("day_count int, best_fit double, adstock_decay double, clicks_per_spend double")
-    def best_line(series: pa.Array) -> pa.Array:
-        """Walks through the days once for a whole batch of series and all decays together."""
-        reports, first = series.flatten(), series.offsets.to_numpy() - series.offsets[0].as_py()
-        day, spend, clicks = (reports.field(name).to_numpy() for name in ("day", "spend", "clicks"))
-        counts, first = np.diff(first), first[:-1]
-        stock = np.tile(spend[first, None], len(grid))
-        products, squares = stock * clicks[first, None], stock**2
-        for step in range(1, counts.max(initial=0)):
-            live = np.flatnonzero(counts > step)
-            now = first[live] + step
-            # In the days without a report the stock fades, and its squares form a geometric series.
-            faded = grid ** (day[now] - day[now - 1])[:, None]
-            squares[live] += stock[live] ** 2 * (grid**2 - faded**2) / (1 - grid**2)
-            stock[live] = stock[live] * faded + (1 - grid) * spend[now, None]
-            squares[live] += stock[live] ** 2
-            products[live] += stock[live] * clicks[now, None]
-        fits = products**2 / (squares * np.add.reduceat(clicks**2, first)[:, None])
-        best = np.arange(len(fits)), fits.round(12).argmax(axis=1)
-        fitted = {
-            "day_count": day[first + counts - 1] - day[first] + 1,
-            "best_fit": fits[best],
-            "adstock_decay": grid[best[1]],
-            "clicks_per_spend": products[best] / squares[best],
-        }
-        return pa.record_batch(fitted).to_struct_array()
-
-    series = collect_series(daily, SERIES).where(informative)
-    return series.select(*SERIES, best_line("days").alias("fitted")).select(*SERIES, "fitted.*")

@@ -83,7 +83,7 @@ def inventory_rollover(orders: DataFrame, media: DataFrame) -> DataFrame:
     clicks. Each day depends on the one before, so the inputs are first reduced to one short row
     per calendar day, and only those rows are walked in order.
     """
-    supply = days_with_clicks(media).select("date_id", F.col("clicks").alias("new_clicks"))
+    supply = channel_days(media).select("date_id", at_least_zero("clicks").alias("new_clicks"))
     daily = reconcile([supply, daily_order_counts(orders)], ["date_id"])
 
     def shelf(**counts: Column) -> Column:

@@ -9,19 +9,18 @@ Frames hold one matrix row each: `matrix` names the matrix, so that several shar
 `columns` and `values` are its non-zero entries.
 """
 
-import sys
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-# Tasks carry the few functions they need, so executors do not have to have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from marketlens.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 Factors = Mapping[str, np.ndarray]
 

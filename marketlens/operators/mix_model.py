@@ -33,7 +33,8 @@ DECAYS = tuple(step / 10 for step in range(10))
 SATURATIONS = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0)
 
 _HELD_OUT_WEEK = 5
-_MAX_SEARCH_SWEEPS = 10
+_SEARCH_SWEEPS = 6
+_NOISE = 1e-12
 
 _RESULT_SCHEMA = pa.schema(
     {
@@ -148,31 +149,23 @@ class _Regression:
     baseline: np.ndarray
     orders: np.ndarray
 
-    def fit(self, shown: np.ndarray) -> tuple[list[int], np.ndarray, np.ndarray]:
+    def fit(self, shown: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """From the `shown` days: each channel's curve and ceiling, and a forecast for all days."""
         series = np.column_stack([self.responses, self.orders])
         usual = self.baseline @ np.linalg.lstsq(self.baseline[shown], series[shown], rcond=None)[0]
         unusual = series - usual
         products = unusual[shown].T @ unusual[shown]
         # A curve that the baseline explains entirely leaves only floating-point noise.
-        products[np.abs(products) < 1e-12] = 0
-
-        def ceilings_of(curves: list[int]) -> np.ndarray:
-            return nonnegative_least_squares(products[np.ix_(curves, curves)], products[curves, -1])
-
-        def explained(curves: list[int]) -> float:
-            weights = ceilings_of(curves)
-            return weights @ (2 * products[curves, -1] - products[np.ix_(curves, curves)] @ weights)
-
-        chosen = [options[0] for options in self.candidates]
-        for _ in range(_MAX_SEARCH_SWEEPS):
-            before = chosen
-            for at, options in enumerate(self.candidates):
-                swaps = ([*chosen[:at], option, *chosen[at + 1 :]] for option in options)
-                chosen = max(swaps, key=explained)
-            if chosen == before:
-                break
-        ceilings = ceilings_of(chosen)
+        products[np.abs(products) < _NOISE] = 0
+
+        chosen = np.array([options[0] for options in self.candidates])
+        ceilings = np.zeros(len(chosen))
+        for _ in range(_SEARCH_SWEEPS):
+            for channel, options in enumerate(self.candidates):
+                ceilings[channel] = 0
+                chosen[channel] = _best_addition(products, chosen[ceilings > 0], options)
+                gram, cross = products[np.ix_(chosen, chosen)], products[chosen, -1]
+                ceilings = nonnegative_least_squares(gram, cross, start=ceilings)
         return chosen, ceilings, usual[:, -1] + unusual[:, chosen] @ ceilings
 
     def holdout_r2(self) -> float:
@@ -181,3 +174,15 @@ class _Regression:
             return np.nan
         errors = (self.orders - self.fit(~hidden)[2])[hidden]
         return 1 - np.mean(errors**2) / self.orders[hidden].var()
+
+
+def _best_addition(products: np.ndarray, given: np.ndarray, options: np.ndarray) -> int:
+    """The option that, with a positive weight, explains most of what the `given` curves do not.
+
+    `products` holds the inner products of all curves and, last, the orders.
+    """
+    overlap = products[np.ix_(options, given)]
+    through_given = overlap @ np.linalg.pinv(products[np.ix_(given, given)])
+    with_orders = products[options, -1] - through_given @ products[given, -1]
+    with_itself = products[options, options] - (through_given * overlap).sum(axis=1)
+    return options[np.argmax(np.maximum(with_orders, 0) ** 2 / np.maximum(with_itself, _NOISE))]

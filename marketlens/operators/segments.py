@@ -34,7 +34,9 @@ def buyer_history(orders: DataFrame, items: DataFrame, customers: DataFrame) ->
     return people.select("customer_unique_id", recency, "order_count", "gmv")
 
 
-def with_segment(people: DataFrame, segments: int = 5, seed: int = 42, starts: int = 3) -> DataFrame:
+def with_segment(
+    people: DataFrame, segments: int = 5, seed: int = 42, starts: int = 3
+) -> DataFrame:
     """Add a k-means `segment` to `buyer_history`, numbered from the lowest sales up.
 
     The iterations run on a fine grid of head counts instead of on every person, and the best of

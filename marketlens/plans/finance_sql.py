@@ -11,7 +11,6 @@ from marketlens.plans.inputs_sql import (
     money,
     money_sum,
     scaled,
-    whole_sum,
 )
 
 SELLER_COMMISSION_RATES = """

@@ -13,14 +13,15 @@ WITH tokens AS (
           FROM {_REVIEWS})
 ), sums AS (
     SELECT review_id, order_id,
-           sum(valence * if(previous IN (SELECT term FROM review_lexicon WHERE is_negator), -0.74, 1))
-           AS s
+           sum(if(previous IN (SELECT term FROM review_lexicon WHERE is_negator), -0.74, 1)
+               * valence) AS s
     FROM tokens JOIN review_lexicon USING (term) GROUP BY review_id, order_id
 )
 SELECT review_id, order_id, review_score,
        CAST(round(coalesce(s / sqrt(s * s + 15), 0), 4) AS DECIMAL(5, 4)) AS sentiment,
        CAST(if(coalesce(review_comment_message, '') = '', (review_score - 1) * 0.25,
-               (review_score - 1) * 0.125 + (sentiment + 1) * 0.25) AS DECIMAL(7, 6)) AS hybrid_score
+               (review_score - 1) * 0.125 + (sentiment + 1) * 0.25)
+            AS DECIMAL(7, 6)) AS hybrid_score
 FROM {_REVIEWS} LEFT JOIN sums USING (review_id, order_id)
 """
 

@@ -51,7 +51,8 @@ WITH bought AS (
     LEFT JOIN ({PRODUCT_QUALITY_FLAGS}) ON product_id = main_product_id
     WHERE date_id BETWEEN 20170101 AND 20180831
 ), costed AS (
-    SELECT *, if(is_bulky, 2.5 * freight_value, markup * freight_value + 0.02 * distance) AS carrier,
+    SELECT *,
+           if(is_bulky, 2.5 * freight_value, markup * freight_value + 0.02 * distance) AS carrier,
            (ops_base + items_count * ops_item) * if(is_weekend, weekend_tax, 1.0) AS handling
     FROM (SELECT *, {_PRESETS} FROM bought)
 )

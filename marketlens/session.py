@@ -1,12 +1,13 @@
-"""Session defaults, shared scratch space and concurrent job submission."""
+"""Working with the cluster: session defaults, shared scratch space and submitting work."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -65,6 +66,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def ship_with_tasks(module: str) -> None:
+    """Send a module's functions along with the tasks that use them, so executors need no copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -13,6 +13,7 @@ takes one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -49,7 +50,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.files = FileSystem(spark, self.root)
+        self.files = FileSystem(spark, root)
 
     def __getitem__(self, name: str) -> DataFrame:
         return Transaction(self)[name]
@@ -90,12 +91,18 @@ class TableStore:
         with self.transaction() as changes:
             concurrently(self.spark, lambda name: changes.replace(name, tables[name], form), tables)
 
-    def register(self, namespace: str) -> None:
+    @property
+    def namespace(self) -> str:
+        """The store's name in the catalog, which is that of its folder."""
+        return re.sub(r"\W", "_", self.root.rpartition("/")[2])
+
+    def register(self) -> None:
         """Create the catalog namespace if absent, with a view of each current Parquet table."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {{at}}", at=self.root)
+        create = f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION {{folder}}"
+        self.spark.sql(create, folder=self.files.absolute(self.root))
         current = Transaction(self)
         statements = [
-            f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS {current.sql_text(name)}"
+            f"CREATE OR REPLACE VIEW `{self.namespace}`.`{name}` AS {current.sql_text(name)}"
             for name, table in current.tables.items()
             if table["format"] == PARQUET.name
         ]
@@ -132,10 +139,12 @@ class Transaction:
 
     def sql_text(self, name: str) -> str:
         """A SELECT statement over the files of a Parquet table."""
+        columns = ", ".join(f"`{column}`" for column in self._schema(name).names)
         selects = []
         for version, months in self._versions(name).items():
             where = f" WHERE {MONTH} IN ({', '.join(map(str, months))})" if months else ""
-            selects.append(f"SELECT * FROM parquet.`{self._folder(name, version)}`{where}")
+            folder = self._store.files.absolute(self._folder(name, version))
+            selects.append(f"SELECT {columns} FROM parquet.`{folder}`{where}")
         return " UNION ALL ".join(selects)
 
     def replace(self, name: str, rows: DataFrame, form: FileFormat = PARQUET) -> DataFrame:
@@ -149,6 +158,7 @@ class Transaction:
         Every 8th append takes in the 7 folders before it, every 64th also the 7 before those, and
         so on, so that a stream leaves few folders and rewrites each row only a few times.
         """
+        self._require_same_columns(name, rows)
         versions = list(self._versions(name).items())
         appends = self.tables.get(name, {}).get("appends", 0) + 1
         folded, remaining = 0, appends
@@ -161,6 +171,7 @@ class Transaction:
 
     def replace_months(self, name: str, rows: DataFrame, months: Sequence[int]) -> None:
         """Make `rows` the content of the given months, and leave the other months' files alone."""
+        self._require_same_columns(name, rows)
         kept = {}
         for version, held in self._versions(name).items():
             if untouched := [month for month in held or () if month not in months]:
@@ -190,6 +201,16 @@ class Transaction:
         path = f"{self._manifests}/{self._number:09d}.json"
         self._store.files.publish_text(path, json.dumps(manifest))
 
+    def _require_same_columns(self, name: str, rows: DataFrame) -> None:
+        """New files must fit beside the stored ones."""
+        if name in self:
+            stored = {field.name: field.dataType for field in self._schema(name)}
+            if stored != {field.name: field.dataType for field in rows.schema}:
+                raise ValueError(f"{name} is stored as {self._schema(name).simpleString()}")
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.tables[name]["schema"])
+
     def _versions(self, name: str) -> dict[str, list[int] | None]:
         return self.tables[name]["versions"] if name in self else {}
 
@@ -197,8 +218,7 @@ class Transaction:
         return f"{self._store.root}/{name}/{version}"
 
     def _read(self, name: str, versions: Mapping[str, list[int] | None]) -> DataFrame:
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        form = file_format(self.tables[name]["format"])
+        schema, form = self._schema(name), file_format(self.tables[name]["format"])
         parts = []
         for version, months in versions.items():
             part = form.read(self._store.spark, self._folder(name, version), schema)

@@ -12,7 +12,7 @@ from marketlens.operators.campaigns import SERIES, latest_stock
 from marketlens.operators.media import CHANNEL_DAY
 from marketlens.sources.store import TableStore, Transaction
 from marketlens.streaming.history import add_to_history
-from marketlens.streaming.sink import maintain
+from marketlens.streaming.sink import maintain, mirror
 
 CHANNEL_DAYS = "channel_daily_media"
 DRIFT = "daily_drift"
@@ -35,11 +35,7 @@ def follow_channel_days(
         F.count_if(is_late).alias("late_rows"),
         F.max("reported_at").alias("last_reported_at"),
     )
-
-    def apply(changes: Transaction, changed: DataFrame) -> None:
-        changes.upsert(CHANNEL_DAYS, changed, CHANNEL_DAY)
-
-    return maintain(store, CHANNEL_DAYS, days, apply, every)
+    return mirror(store, CHANNEL_DAYS, days, CHANNEL_DAY, every)
 
 
 def follow_drift(
@@ -48,11 +44,7 @@ def follow_drift(
     """Keep each day's gap between spend and booked cost current; a late row can clear an alert."""
     status = F.when(is_balanced(), "Balanced").otherwise(drift_category())
     days = daily_balance(ledger, feed).withColumn("status", status)
-
-    def apply(changes: Transaction, changed: DataFrame) -> None:
-        changes.upsert(DRIFT, changed, ["date_id"])
-
-    return maintain(store, DRIFT, days, apply, every)
+    return mirror(store, DRIFT, days, ["date_id"], every)
 
 
 def follow_campaign_stocks(

@@ -13,7 +13,7 @@ from marketlens.operators.warehouse import ITEM_KEY, with_purchase_day
 from marketlens.session import materialize
 from marketlens.sources.store import TableStore, Transaction, by_month
 from marketlens.streaming.history import add_to_history, append_unseen
-from marketlens.streaming.sink import maintain
+from marketlens.streaming.sink import maintain, mirror
 
 ORDER_FACTS = "live_order_facts"
 KNOWN_ORDERS = "known_orders"
@@ -71,11 +71,7 @@ def follow_order_channels(
         F.size(F.collect_set("marketing_channel")).alias("channels_seen"),
         F.min("date_id").alias("first_date_id"),
     )
-
-    def apply(changes: Transaction, changed: DataFrame) -> None:
-        changes.upsert(ORDER_CHANNELS, by_month(changed, "first_date_id"), ["order_id"])
-
-    return maintain(store, ORDER_CHANNELS, channels, apply, every)
+    return mirror(store, ORDER_CHANNELS, by_month(channels, "first_date_id"), ["order_id"], every)
 
 
 def follow_seller_plans(

@@ -1,6 +1,6 @@
 """Applying micro-batches to a table store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -20,17 +20,19 @@ def maintain(
 
     It runs at the interval `every`, such as '5 minutes', or without one works through what has
     arrived and stops. Its checkpoint lies in the store, and a batch's number is committed along
-    with the batch's changes, so one that Spark delivers again after a crash is skipped.
+    with the batch's changes, so one that Spark delivers again after a crash is skipped. Queries
+    that run at the same time each need a store of their own.
     """
     mark = f"{name}.last_batch"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        # Computing the batch, once, is also what saves the state of an aggregation upstream.
-        rows = materialize(batch)
-        if batch_id > store.marks().get(mark, -1):
-            with TableStore(batch.sparkSession, store.root).transaction() as changes:
-                apply(changes, rows)
-                changes.marks[mark] = batch_id
+        if batch_id <= store.marks().get(mark, -1):
+            # An aggregation upstream saves its state only when the batch is computed.
+            batch.write.save(format="noop", mode="append")
+            return
+        with store.transaction() as changes:
+            apply(changes, batch)
+            changes.marks[mark] = batch_id
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -40,3 +42,18 @@ def maintain(
         .trigger(**trigger)
         .start()
     )
+
+
+def mirror(
+    store: TableStore,
+    table: str,
+    aggregate: DataFrame,
+    keys: Sequence[str],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep a table equal to a streaming aggregate, by upserting the groups that changed."""
+
+    def apply(changes: Transaction, changed: DataFrame) -> None:
+        changes.upsert(table, materialize(changed), keys)
+
+    return maintain(store, table, aggregate, apply, every)

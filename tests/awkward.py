@@ -109,6 +109,7 @@ _FEED = _rows(
     (5, "Referral", 20180105, None, -5, 0, "2018-01-09"),
     (6, "Social_Ads", 20160229, 3, 9, 19, "2016-03-01"),
     (6, "Social_Ads", 20171013, 3, 9, 2, "2017-10-15 00:30"),
+    (7, "a", 20150220, None, None, None, "2015-02-21"),
     (7, "a", 20180101, 3, 12.34, 1, "2018-01-02"),
 )
 

@@ -125,7 +125,8 @@ def write_exports(data: Dataset, folder: Path) -> str:
     for export in MANIFEST:
         if export.table in SCHEMAS:
             with open(folder / export.file_name, "w", encoding="utf-8-sig", newline="") as file:
-                writer = csv.DictWriter(file, SCHEMAS[export.table].names[::-1], lineterminator="\n")
+                reversed_columns = SCHEMAS[export.table].names[::-1]
+                writer = csv.DictWriter(file, reversed_columns, lineterminator="\n")
                 writer.writeheader()
                 writer.writerows(data.read(export.table).to_pylist())
     return str(folder)

@@ -62,7 +62,9 @@ def test_organic_channels_may_not_spend(feed):
     assert tuples(audits.organic_spend(rows), "channel") == [("Organic_SEO",)]
 
 
-@pytest.mark.parametrize(("orders", "clicks", "rates"), [(5, 10, [0.5]), (1, 0, [None]), (4, 10, [])])
+@pytest.mark.parametrize(
+    ("orders", "clicks", "rates"), [(5, 10, [0.5]), (1, 0, [None]), (4, 10, [])]
+)
 def test_conversion_has_a_ceiling(feed, books, orders, clicks, rates):
     found = audits.demand_overflow(books(*[{}] * orders), feed({"clicks": clicks}))
     assert [row.conversion_rate for row in found.collect()] == rates

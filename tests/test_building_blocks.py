@@ -48,7 +48,8 @@ def test_exact_quantiles_match_numpy(lopsided):
 
 def test_rank_descending_equals_sql_rank(lopsided):
     rank = F.rank().over(Window.orderBy(F.desc("value"))).cast("long")
-    assert_same_rows(ranking.rank_descending(lopsided, "value", "r"), lopsided.withColumn("r", rank))
+    ranked = ranking.rank_descending(lopsided, "value", "rank")
+    assert_same_rows(ranked, lopsided.withColumn("rank", rank))
 
 
 def test_a_summary_is_broadcast_only_within_the_limit(lopsided):

@@ -51,7 +51,8 @@ def test_item_economics(spark, one_day):
 
 
 def test_the_day_bears_all_spend_and_shows_the_waste(spark, one_day):
-    assert tuples(plans.daily_pnl(spark, one_day)) == [(20180105, 50, 25.5, -4.5, 6, 15, 30, 20, -50)]
+    pnl = plans.daily_pnl(spark, one_day)
+    assert tuples(pnl) == [(20180105, 50, 25.5, -4.5, 6, 15, 30, 20, -50)]
 
 
 def test_another_tariff_changes_the_result(spark, one_day):
@@ -67,7 +68,9 @@ def test_days_come_in_calendar_order(spark, small):
 
 
 def test_callers_can_ask_their_own_sql(spark, one_day):
-    text = "SELECT count(*), max(marketing_waste) FROM fact_financials JOIN fact_daily_pnl USING (date_id)"
+    text = """
+        SELECT count(*), max(marketing_waste)
+        FROM fact_financials JOIN fact_daily_pnl USING (date_id)"""
     assert tuples(plans.sql_order_economics(spark, one_day, text)) == [(4, 20)]
 
 

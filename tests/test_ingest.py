@@ -54,8 +54,8 @@ def test_unreadable_exports_are_reported_and_keep_their_earlier_table(spark, sto
 @pytest.mark.parametrize("first", ["seller_city", '"seller_city"'])
 def test_columns_are_found_by_name_behind_a_byte_order_mark(spark, tmp_path, multi_line, first):
     path = tmp_path / "sellers.csv"
-    lines = [f"{first},extra,seller_id,seller_state,seller_zip_code_prefix", '"a, ""b""",x,#1,NA,007']
-    path.write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    header = f"{first},extra,seller_id,seller_state,seller_zip_code_prefix"
+    path.write_bytes(f'{header}\r\n"a, ""b""",x,#1,NA,007'.encode("utf-8-sig"))
     rows = read_csv(spark, str(path), SCHEMAS["raw_sellers"], multi_line)
     assert tuples(rows) == [("#1", "007", "NA", 'a, "b"')]
 
@@ -77,7 +77,8 @@ def test_reviews_load_with_one_line_per_message(spark, store, awkward, tmp_path)
 
 
 def test_written_csv_reads_back_exactly(spark, store, awkward):
-    tables = {name: DataFolder(spark, awkward.folder)[name] for name in ("raw_reviews", "raw_orders")}
+    data = DataFolder(spark, awkward.folder)
+    tables = {name: data[name] for name in ("raw_reviews", "raw_orders")}
     store.replace(tables, CSV)
     for name, rows in tables.items():
         assert_same_rows(store[name], empty_as_null(rows))

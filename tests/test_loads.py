@@ -20,7 +20,7 @@ def test_a_failed_build_leaves_the_earlier_warehouse(spark, store, awkward, smal
     with pytest.raises(PySparkException):
         warehouse.build_warehouse(store, newer)
     assert_same_rows(warehouse.warehouse_report(store), before)
-    assert spark.table("dwh.fact_orders").count() == 16
+    assert spark.table(f"{store.namespace}.fact_orders").count() == 16
 
 
 def test_rejected_rows_are_kept_with_their_check(spark, store, awkward):

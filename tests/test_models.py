@@ -30,7 +30,8 @@ def test_fitted_decay_is_the_best_of_a_brute_force_search(spark, dataset):
         fits = {d: (s @ clicks) ** 2 / ((s @ s) * (clicks @ clicks)) for d, s in stocks.items()}
         stock = stocks[fitted.adstock_decay]
         assert fitted.day_count == len(days)
-        assert [fitted.best_fit, fits[fitted.adstock_decay]] == pytest.approx([max(fits.values())] * 2)
+        assert fitted.best_fit == pytest.approx(max(fits.values()))
+        assert fitted.best_fit == pytest.approx(fits[fitted.adstock_decay])
         assert fitted.clicks_per_spend == pytest.approx(stock @ clicks / (stock @ stock))
     assert not found
 
@@ -57,8 +58,10 @@ def test_segments_are_tight_and_stable(spark, request, size):
 
 
 def test_segments_do_not_depend_on_row_order(spark, sample, reshuffled_sample):
-    first, second = (profiles.customer_segments(spark, d.folder) for d in (sample, reshuffled_sample))
-    assert_same_rows(first, second)
+    assert_same_rows(
+        profiles.customer_segments(spark, sample.folder),
+        profiles.customer_segments(spark, reshuffled_sample.folder),
+    )
 
 
 def test_a_single_buyer_forms_one_segment(spark, tmp_path):

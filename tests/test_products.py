@@ -58,7 +58,8 @@ def test_enrichment_fills_every_gap_plausibly_and_touches_nothing_else(spark, st
     assert after.weight_imputed.equals(~weighed) and after.category_imputed.equals(~labelled)
     assert after.product_weight_g[weighed].equals(before.product_weight_g[weighed])
     assert after.category[labelled].equals(before.category[labelled])
-    pd.testing.assert_frame_equal(after[[*MEASURED, "volume_cm3"]], before[[*MEASURED, "volume_cm3"]])
+    sizes = [*MEASURED, "volume_cm3"]
+    pd.testing.assert_frame_equal(after[sizes], before[sizes])
 
     known = before[weighed]
     assert after.product_weight_g.between(*known.product_weight_g.agg(["min", "max"])).all()
@@ -69,7 +70,8 @@ def test_enrichment_fills_every_gap_plausibly_and_touches_nothing_else(spark, st
     features = ["product_weight_g", "volume_cm3"]
     ranges, relabelled = after[labelled].groupby("category")[features], after[~labelled]
     low, high = (ranges.agg(end).loc[relabelled.category].to_numpy() for end in ("min", "max"))
-    assert ((low <= relabelled[features]) & (relabelled[features] <= high)).all(axis=1).mean() >= 0.8
+    within = (low <= relabelled[features]) & (relabelled[features] <= high)
+    assert within.all(axis=1).mean() >= 0.8
 
 
 def test_enrichment_repeats_exactly_whatever_the_row_order(spark, sample, reshuffled_sample):

@@ -12,6 +12,10 @@ from marketlens.sources.tables import DataFolder
 from tests.support import assert_same_rows, tuples, write_exports
 
 
+def run(*arguments):
+    return cli.main([str(argument) for argument in arguments])
+
+
 @pytest.fixture(scope="module")
 def exports(small, tmp_path_factory):
     return write_exports(small, tmp_path_factory.mktemp("shop") / "exports")
@@ -21,7 +25,7 @@ def exports(small, tmp_path_factory):
 def root(spark, small, exports, tmp_path_factory):
     """The tables of one unbroken run."""
     folder = str(tmp_path_factory.mktemp("root"))
-    assert cli.main(["rebuild", "--exports", exports, "--data", small.folder, "--root", folder]) == 0
+    assert run("rebuild", "--exports", exports, "--data", small.folder, "--root", folder) == 0
     return folder
 
 
@@ -37,7 +41,9 @@ def test_the_result_follows_the_modelled_spend_and_the_drawn_channels(spark, sma
     assert_same_rows(warehouse["fact_daily_pnl"], expected)
 
 
-def test_a_stopped_run_resumes_to_the_same_tables(spark, small, exports, root, tmp_path, monkeypatch):
+def test_a_stopped_run_resumes_to_the_same_tables(
+    spark, small, exports, root, tmp_path, monkeypatch
+):
     raw, warehouse = (TableStore(spark, str(tmp_path / name)) for name in ("raw", "dwh"))
     rebuild = Rebuild(exports, DataFolder(spark, small.folder), raw, warehouse)
     with monkeypatch.context() as patch, pytest.raises(RebuildError, match="close_books") as stop:
@@ -55,26 +61,28 @@ def test_a_stopped_run_resumes_to_the_same_tables(spark, small, exports, root, t
 
 def test_a_rebuild_without_exports_signals_failure(spark, small, tmp_path):
     folder = str(tmp_path)
-    assert cli.main(["rebuild", "--exports", folder, "--data", small.folder, "--root", folder]) == 1
+    assert run("rebuild", "--exports", folder, "--data", small.folder, "--root", folder) == 1
 
 
 def test_stored_books_can_be_audited_and_queried(root, capsys):
-    assert cli.main(["audit", "--root", root]) == 0
+    assert run("audit", "--root", root) == 0
     assert "Deduplicate Source" in capsys.readouterr().out
-    text = "SELECT min(frequency) FROM violation_grain_duplication JOIN dwh.fact_orders USING (order_id)"
-    assert cli.main(["sql", "--root", root, text]) == 0
+    text = """
+        SELECT min(frequency)
+        FROM violation_grain_duplication JOIN dwh.fact_orders USING (order_id)"""
+    assert run("sql", "--root", root, text) == 0
     assert "|2 " in capsys.readouterr().out
 
 
 def test_a_scenario_runs_on_the_stored_raw_tables(small, root, tmp_path, capsys):
-    assert cli.main(["scenario", "Easy", str(tmp_path), "--root", root, "--data", small.folder]) == 0
+    assert run("scenario", "Easy", tmp_path, "--root", root, "--data", small.folder) == 0
     assert f"{root}/latest/fact_financials/" in capsys.readouterr().out
     assert list(tmp_path.glob("fact_financials/*.csv"))
 
 
 def test_queries_are_listed_and_written_to_files(spark, small, tmp_path, capsys):
-    assert cli.main(["list"]) == 0
+    assert run("list") == 0
     assert "top_categories" in capsys.readouterr().out
     output = str(tmp_path / "top")
-    assert cli.main(["query", "top_categories", "--data", small.folder, "--output", output]) == 0
+    assert run("query", "top_categories", "--data", small.folder, "--output", output) == 0
     assert tuples(spark.read.parquet(output), "position") == [(n,) for n in range(1, 11)]

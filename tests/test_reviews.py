@@ -1,4 +1,4 @@
-"""Sentiment, the satisfaction scale and learned topics. All review text is made up for the tests."""
+"""Sentiment, satisfaction and learned topics. All review text is made up for the tests."""
 
 import math
 from decimal import Decimal
@@ -42,7 +42,8 @@ def best_explained(matrix, topics):
 
 
 def test_words_negation_and_stars_blend(spark, lexicon):
-    messages = [(5, None), (5, ""), (5, " "), (3, "BOM"), (3, "não... bom"), (1, "x " * 9999 + "ruim")]
+    long_text = "x " * 9999 + "ruim"
+    messages = [(5, None), (5, ""), (5, " "), (3, "BOM"), (3, "não... bom"), (1, long_text)]
     valences = [0, 0, 0, 1.8, -0.3 - 0.74 * 1.8, -2.4]
     tones = [round(valence / math.sqrt(valence**2 + 15), 4) for valence in valences]
     scored = sentiment.score_reviews(reviews_of(spark, messages), lexicon)
@@ -84,7 +85,8 @@ def test_cohorts_with_one_term_or_none_still_get_reasons(spark, lexicon):
     messages = [(1, "entrega")] * 5 + [(1, "!!!!")] * 5 + [(5, f"only{n}") for n in range(10)]
     model = fit_topics(reviews_of(spark, messages), lexicon)
     assert tuples(model.topic_terms()) == [("low", topic, "entrega", 1, 1) for topic in range(4)]
-    assert tuples(model.assignments().groupBy("cohort", "topic", "top_terms", "reason").count()) == [
+    groups = model.assignments().groupBy("cohort", "topic", "top_terms", "reason")
+    assert tuples(groups.count()) == [
         ("high", 0, [], "General Satisfaction", 10),
         ("low", 0, ["entrega"], "Delivery Delay / Issues", 10),
     ]
@@ -125,8 +127,9 @@ def test_reviews_are_assigned_topics_that_they_mention(spark, sample):
                         AND reason = {reviews_sql.REASON_FROM_THEMES}) AS consistent,
                avg(list_has_any(words, top_terms)::INT) FILTER (has_terms) AS mentioned
         FROM (SELECT *, (SELECT list(theme) FROM review_lexicon WHERE term IN top_terms) AS themes,
-                     review_id || order_id IN (SELECT review_id || order_id
-                                               FROM ({reviews_sql.REVIEW_TERM_WEIGHTS})) AS has_terms
+                     review_id || order_id IN (
+                         SELECT review_id || order_id FROM ({reviews_sql.REVIEW_TERM_WEIGHTS})
+                     ) AS has_terms
               FROM assigned JOIN ({reviews_sql.RATING_COHORTS}) USING (review_id, order_id, cohort))
         GROUP BY cohort""",
         assigned=assigned,

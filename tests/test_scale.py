@@ -54,7 +54,8 @@ def lopsided(spark, tmp_path_factory):
     day = F.date_add(F.lit("2018-01-01"), hot_or(number % 28).cast("int"))
     fill("raw_orders", ORDERS, order_id=key(number), order_purchase_timestamp=day)
     fill("raw_sellers", 1000, seller_id=key(number))
-    fill("order_ledger", ORDERS, order_id=key(number), entry_id=number, marketing_channel=F.lit("A"))
+    tag = F.lit("A")
+    fill("order_ledger", ORDERS, order_id=key(number), entry_id=number, marketing_channel=tag)
     fill(
         "raw_order_items",
         ITEMS,
@@ -95,8 +96,9 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(lopsided, name):
     assert max(rows_per_task) < sum(rows_per_task) / 5
 
 
-def test_the_daily_result_reads_each_table_once_and_only_the_columns_it_needs(spark, small, plan_of):
-    columns_read = re.findall("ReadSchema: (.*)", plan_of(finance_plans.daily_pnl(spark, small.folder)))
+def test_the_daily_result_reads_only_the_columns_it_needs_once(spark, small, plan_of):
+    plan = plan_of(finance_plans.daily_pnl(spark, small.folder))
+    columns_read = re.findall("ReadSchema: (.*)", plan)
     assert len(columns_read) == 5
     assert not re.search("product_id|customer_id|seller_city|reported_at", str(columns_read))
 
@@ -104,7 +106,8 @@ def test_the_daily_result_reads_each_table_once_and_only_the_columns_it_needs(sp
 def test_the_scenario_period_reaches_the_scans(spark, small, plan_of):
     orders = plan_of(scenarios.scenario_order_costs(spark, small.folder))
     assert "GreaterThanOrEqual(order_purchase_timestamp,2017-01-01" in orders
-    assert "LessThanOrEqual(date_id,20180831)" in plan_of(scenarios.scenario_media(spark, small.folder))
+    media = plan_of(scenarios.scenario_media(spark, small.folder))
+    assert "LessThanOrEqual(date_id,20180831)" in media
 
 
 def test_top_products_are_cut_down_before_they_are_shuffled(spark, small, plan_of):

@@ -32,7 +32,10 @@ def test_an_unknown_preset_is_refused():
 
 @pytest.mark.parametrize(
     ("bought", "weight", "expected"),
-    [("2018-01-05", 5000, (22.5, 48.58, 5.5, -1.58)), ("2018-01-06", 5001, (22.5, 75, 8.25, -30.75))],
+    [
+        ("2018-01-05", 5000, (22.5, 48.58, 5.5, -1.58)),
+        ("2018-01-06", 5001, (22.5, 75, 8.25, -30.75)),
+    ],
 )
 def test_hard_costs_of_a_two_item_order(spark, tmp_path, bought, weight, expected):
     tables = {
@@ -54,12 +57,14 @@ def test_a_run_keeps_within_its_pools_and_charges_each_click(spark, dataset):
 
     pools = dataset.sql(f"FROM ({SCENARIO_MEDIA}) WHERE scenario = 'Hard'").to_pandas()
     orders = run.to_pandas().merge(costs.select(["order_id", "margin"]).to_pandas())
-    assert (abs(orders.margin - orders.acquisition_cost - orders.net_profit) <= Decimal("0.01")).all()
+    rounding = orders.margin - orders.acquisition_cost - orders.net_profit
+    assert (abs(rounding) <= Decimal("0.01")).all()
     is_paid = orders.marketing_channel != "Direct/Organic"
     assert (orders.acquisition_cost[~is_paid] == 0).all()
     paid = orders[is_paid].rename(columns={"marketing_channel": "channel"}).merge(pools)
     assert len(paid) == is_paid.sum() and (paid.acquisition_cost == paid.unit_cost).all()
-    assert (paid.groupby(["date_id", "channel"]).order_id.transform("size") <= paid.pool_clicks).all()
+    won = paid.groupby(["date_id", "channel"]).order_id.transform("size")
+    assert (won <= paid.pool_clicks).all()
     supply = orders.date_id.map(pools.groupby("date_id").pool_clicks.sum())
     covered = is_paid[supply >= orders.groupby("date_id").order_id.transform("size")]
     assert abs(covered.sum() - 0.315 * len(covered)) <= 5 * math.sqrt(len(covered) * 0.315 * 0.685)
@@ -88,7 +93,8 @@ def test_a_failed_dimension_export_does_not_stop_the_others(spark, store):
 
 
 def test_the_comparison_adds_up_the_single_runs(spark, sample, reshuffled_sample):
-    runs = {p.name: plans.scenario_run(spark, sample.folder, preset=p.name) for p in scenarios.PRESETS}
+    names = [preset.name for preset in scenarios.PRESETS]
+    runs = {name: plans.scenario_run(spark, sample.folder, preset=name) for name in names}
     drawn = " UNION ALL ".join(
         f"SELECT '{name}' AS scenario, date_id, marketing_channel, acquisition_cost FROM {name}"
         for name in runs

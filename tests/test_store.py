@@ -67,9 +67,16 @@ def test_the_catalog_sees_appended_and_empty_tables(spark, store, dated):
     with store.transaction() as changes:
         changes.append("grown", dated(("b", 20180102)))
         changes.append("grown", dated())
-    store.register("trial")
-    assert tuples(spark.sql("SELECT k FROM trial.grown")) == [("a",), ("b",)]
-    assert spark.table("trial.bare").columns == ["k", "date_id", MONTH]
+    store.register()
+    assert tuples(spark.sql("SELECT k FROM store.grown")) == [("a",), ("b",)]
+    assert spark.table("store.bare").columns == ["k", "date_id", MONTH]
+
+
+def test_rows_that_do_not_fit_the_stored_table_are_refused(store, dated):
+    store.replace({"flat": dated(("a", 20180101)).drop(MONTH)})
+    with pytest.raises(ValueError, match="flat is stored as"), store.transaction() as changes:
+        changes.replace_months("flat", dated(("b", 20180201)), [201802])
+    assert tuples(store["flat"]) == [("a", 20180101)]
 
 
 def test_many_appends_leave_few_folders(spark, store):
