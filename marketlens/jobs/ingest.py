@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import or_zero
+from marketlens.operators.records import whole_records
 from marketlens.operators.relational import stack
 from marketlens.operators.warehouse import fact_reviews
 from marketlens.session import concurrently
-from marketlens.sources.csv import MissingColumnsError, has_quoted_line_breaks, read_csv
+from marketlens.sources import csv
 from marketlens.sources.files import FileSystem
 from marketlens.sources.formats import JSON
 from marketlens.sources.schemas import SCHEMAS
@@ -28,17 +29,21 @@ LOADED, MISSING, FAILED = "loaded", "missing", "failed"
 class Export:
     """A CSV file, or a folder of them, that fills `table`.
 
-    Files are split over many tasks, unless they have `free_text` that turns out to span lines.
+    Spark splits files over tasks unless `free_text` turns out to span lines. Such a file is read
+    by one task, or, if it comes alone and has over `max_task_bytes`, stitched from its lines.
     """
 
     table: str
     file_name: str
     free_text: bool = True
+    max_task_bytes: int = 256 * 2**20
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        path = f"{folder}/{self.file_name}"
-        multi_line = self.free_text and has_quoted_line_breaks(spark, path)
-        return read_csv(spark, path, SCHEMAS.get(self.table), multi_line)
+        path, schema = f"{folder}/{self.file_name}", SCHEMAS.get(self.table)
+        multi_line = self.free_text and csv.has_quoted_line_breaks(spark, path)
+        if multi_line and FileSystem(spark, folder).file_size(path) > self.max_task_bytes:
+            return csv.parse_records(whole_records(csv.read_lines(spark, path)), path, schema)
+        return csv.read_csv(spark, path, schema, multi_line)
 
 
 REVIEW_EXPORT = Export("raw_reviews", "reviews.csv")
@@ -71,7 +76,7 @@ def ingest(raw: TableStore, folder: str, manifest: Sequence[Export] = MANIFEST)
                 return MISSING
             try:
                 changes.replace(export.table, export.read(raw.spark, folder))
-            except (MissingColumnsError, PySparkException, Py4JJavaError):
+            except (csv.MissingColumnsError, PySparkException, Py4JJavaError):
                 log.exception("%s: %s cannot be read", export.table, export.file_name)
                 return FAILED
             return LOADED

@@ -1,0 +1,31 @@
+"""Putting CSV records that span lines back together, so that a huge file needs no single reader.
+
+A line break lies inside a quoted field exactly when an odd number of quotes comes before it. That
+is a running count, which Spark can take over all pieces of a file at once.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketlens.functions.text import has_odd_quotes
+from marketlens.operators.ranking import running_count
+
+
+def whole_records(lines: DataFrame) -> DataFrame:
+    """One row with the `text` of each record. Quotes inside fields must be doubled.
+
+    `lines` has the `text` of each line of one file, the `piece` of the file that it lies in, and
+    a `line` number that rises within the piece.
+    """
+    toggles = has_odd_quotes("text")
+    counted = running_count(lines, [], ["line"], F.col("piece"), weight=toggles.cast("int"))
+    toggles_before = F.col("rows_before")
+    # A record that spans lines runs from one toggling line to the next, so each pair is one record.
+    spans_lines = toggles | (toggles_before % 2 == 1)
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "line", "text")))
+    joined = (
+        counted.where(spans_lines)
+        .groupBy(F.floor(toggles_before / 2))
+        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+    )
+    return counted.where(~spans_lines).select("text").union(joined.select("text"))

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from marketlens.functions.text import has_odd_quotes
 from marketlens.sources.formats import CSV_DIALECT
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+_STRICT = {**CSV_DIALECT, "mode": "FAILFAST", "enforceSchema": False}
+
 
 class MissingColumnsError(ValueError):
     """The header of an export lacks columns that its table declares."""
@@ -22,23 +25,51 @@ def read_csv(
     schema every column is text. Only empty fields become null. A malformed record, or a file
     whose header differs from the others, fails the read instead of yielding wrong values.
 
-    Set `multi_line` only where quoted fields hold line breaks: Spark cannot split such a file,
-    so a large export of this kind should come as many files.
+    Set `multi_line` only where quoted fields hold line breaks, as Spark then splits no file.
     """
-    options = {**CSV_DIALECT, "multiLine": multi_line, "mode": "FAILFAST", "enforceSchema": False}
-    header = spark.read.options(**options).csv(path).columns
-    names = [name.removeprefix(BYTE_ORDER_MARK).strip('"') for name in header]
-    types = {field.name: field.dataType for field in schema or ()}
-    if missing := [name for name in types if name not in names]:
-        raise MissingColumnsError(f"{path} has no column {', '.join(missing)}")
-    in_file_order = StructType(
-        [StructField(typed, types.get(name, StringType())) for typed, name in zip(header, names)]
-    )
-    rows = spark.read.options(**options).schema(in_file_order).csv(path).toDF(*names)
-    return rows.select(*types) if types else rows
+    layout = _layout(spark, path, schema, multi_line)
+    return _declared(spark.read.csv(path, layout, multiLine=multi_line, **_STRICT), schema)
 
 
 def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
     """Whether any line ends inside quotes. The search runs in parallel and stops at the first."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    return not spark.read.text(path).where(has_odd_quotes("value")).isEmpty()
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The `text` of each line of a file, ordered by the `piece` it was read in and its `line`."""
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+    )
+
+
+def parse_records(records: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
+    """Like `read_csv`, from the `text` of all records of the file at `path`, header included."""
+    spark = records.sparkSession
+    header = spark.read.text(path).first().value
+    text = F.regexp_replace("text", r"\r\z", "")
+    parsed = F.from_csv(text, _layout(spark, path, schema).toDDL(), _STRICT)
+    rows = records.where(~text.isin(header, "")).select(parsed.alias("row")).select("row.*")
+    return _declared(rows, schema)
+
+
+def _layout(
+    spark: SparkSession, path: str, schema: StructType | None, multi_line: bool = False
+) -> StructType:
+    """The file's columns, in its own order and spelling, with their declared types."""
+    header = spark.read.csv(path, multiLine=multi_line, **CSV_DIALECT).columns
+    types = {field.name: field.dataType for field in schema or ()}
+    if missing := [name for name in types if name not in map(_plain, header)]:
+        raise MissingColumnsError(f"{path} has no column {', '.join(missing)}")
+    return StructType([StructField(name, types.get(_plain(name), StringType())) for name in header])
+
+
+def _declared(rows: DataFrame, schema: StructType | None) -> DataFrame:
+    named = rows.toDF(*map(_plain, rows.columns))
+    return named.select(schema.names) if schema else named
+
+
+def _plain(header_name: str) -> str:
+    return header_name.removeprefix(BYTE_ORDER_MARK).strip('"')

@@ -18,6 +18,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def file_size(self, path: str) -> int:
+        """The bytes in a file; 0 for a folder, or a pattern that matches several."""
+        matches = self._matches(path)
+        return matches[0].getLen() if len(matches) == 1 and matches[0].isFile() else 0
+
     def names(self, pattern: str) -> list[str]:
         """The names of the files and folders that match a glob pattern, in order."""
         return [match.getPath().getName() for match in self._matches(pattern)]

@@ -119,14 +119,14 @@ class Dataset:
         return self.sql(text, **results)[0][0].as_py()
 
 
-def write_exports(data: Dataset, folder: Path) -> str:
+def write_exports(data: Dataset, folder: Path, line_end: str = "\n") -> str:
     """The raw tables as a shop would export them, written without Spark."""
     folder.mkdir()
     for export in MANIFEST:
         if export.table in SCHEMAS:
             with open(folder / export.file_name, "w", encoding="utf-8-sig", newline="") as file:
                 reversed_columns = SCHEMAS[export.table].names[::-1]
-                writer = csv.DictWriter(file, reversed_columns, lineterminator="\n")
+                writer = csv.DictWriter(file, reversed_columns, lineterminator=line_end)
                 writer.writeheader()
                 writer.writerows(data.read(export.table).to_pylist())
     return str(folder)

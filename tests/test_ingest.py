@@ -2,13 +2,15 @@
 
 import json
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marketlens.jobs import ingest, marketing
-from marketlens.sources.csv import read_csv
+from marketlens.sources.csv import read_csv, read_lines
 from marketlens.sources.database import Database
 from marketlens.sources.formats import CSV
 from marketlens.sources.schemas import SCHEMAS
@@ -76,6 +78,16 @@ def test_reviews_load_with_one_line_per_message(spark, store, awkward, tmp_path)
     assert store["fact_reviews"].count() == len(messages)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_file_of_multi_line_records_is_read_in_pieces(spark, dataset, tmp_path, line_end):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    folder = write_exports(dataset, tmp_path / "exports", line_end)
+    assert read_lines(session, f"{folder}/reviews.csv").select("piece").distinct().count() > 3
+    rows = replace(ingest.REVIEW_EXPORT, max_task_bytes=3000).read(session, folder)
+    assert_same_rows(rows, empty_as_null(DataFolder(spark, dataset.folder)["raw_reviews"]))
+
+
 def test_written_csv_reads_back_exactly(spark, store, awkward):
     data = DataFolder(spark, awkward.folder)
     tables = {name: data[name] for name in ("raw_reviews", "raw_orders")}
@@ -95,3 +107,13 @@ def test_a_database_table_is_replaced_appended_to_and_read_in_parts(spark):
     stored = database.read_table(spark, marketing.DATABASE_TABLE, ("date_id", 20180000, 20200000))
     assert tuples(stored) == [(20180105, "ação 😀 ", 1234567890123.45, 0), (20190101, "A", 0, 2**40)]
     assert dict(stored.dtypes)["spend"] == "decimal(18,2)"
+
+
+def test_a_staged_append_survives_repeated_and_failed_tasks(spark):
+    database = Database.in_process(spark, f"trial_{uuid.uuid4().hex}")
+    database.replace("numbers", spark.range(1))
+    failing = spark.range(5, 9, numPartitions=4).where("if(id = 8, raise_error('lost'), true)")
+    with pytest.raises(PySparkException):
+        database.append_distinct("numbers", failing)
+    database.append_distinct("numbers", spark.range(1, 3).union(spark.range(1, 3)))
+    assert tuples(database.read_table(spark, "numbers")) == [(0,), (1,), (2,)]
