@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from marketlens.operators.finance import STANDARD_TARIFF, Tariff, daily_pnl, item_financials
 from marketlens.operators.reports import monthly_statement
 from marketlens.operators.subscriptions import seller_subscriptions
-from marketlens.session import concurrently
+from marketlens.session import together
 from marketlens.sources.store import TableStore, by_month
 
 
@@ -28,7 +28,7 @@ def close_books(
         def write_days() -> None:
             changes.replace("fact_daily_pnl", daily_pnl(orders, items, sellers, media, tariff))
 
-        concurrently(warehouse.spark, lambda write: write(), [write_items_and_bills, write_days])
+        together(warehouse.spark, write_items_and_bills, write_days)
     return monthly_statement(
         changes["fact_financials"], changes["fact_daily_pnl"], changes["fact_seller_subscriptions"]
     )

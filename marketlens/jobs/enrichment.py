@@ -16,7 +16,7 @@ from marketlens.operators.profiling import (
 from marketlens.operators.sentiment import MESSAGE, score_reviews, with_satisfaction
 from marketlens.operators.topics import fit_topics
 from marketlens.operators.warehouse import REVIEW_KEY, review_context
-from marketlens.session import concurrently, materialize
+from marketlens.session import concurrently, together
 from marketlens.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ def enrich_products(warehouse: TableStore, products: DataFrame, seed: int = 42)
 
 def score_satisfaction(warehouse: TableStore, reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Store every review's place on the satisfaction scale as `review_scores`, and return it."""
-    scored = materialize(score_reviews(reviews, lexicon).select(*REVIEW_KEY, "hybrid_score"))
+    scored = score_reviews(reviews, lexicon).select(*REVIEW_KEY, "hybrid_score")
     with warehouse.transaction() as changes:
         scores = changes.replace("review_scores", with_satisfaction(scored))
     _report(
@@ -59,12 +59,12 @@ def enrich_reviews(
     Scores and topics are learned from distinct reviews before the items are joined, so that a
     large order weighs no more than a small one.
     """
-    scored, topics = concurrently(
+    scored, topics = together(
         warehouse.spark,
-        lambda learn: learn(reviews, lexicon),
-        [lambda *inputs: materialize(score_reviews(*inputs)), fit_topics],
+        lambda: with_satisfaction(score_reviews(reviews, lexicon)),
+        lambda: fit_topics(reviews, lexicon),
     )
-    explained = topics.with_reason(with_satisfaction(scored))
+    explained = topics.with_reason(scored)
     bought = items.select("order_id", "order_item_id", "product_id").distinct()
     rows = review_context(explained, orders, bought, products, customers).select(
         *REVIEW_KEY,

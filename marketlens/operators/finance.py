@@ -18,7 +18,8 @@ from marketlens.functions.dates import elapsed_days
 from marketlens.functions.money import CENT, money, rounded_quotient
 from marketlens.labels import DELIVERED, ORGANIC
 from marketlens.operators.media import CHANNEL_DAY, channel_days
-from marketlens.operators.relational import lookup, reconcile, totals
+from marketlens.operators.relational import broadcast_if_small, lookup, reconcile, totals
+from marketlens.session import materialize
 
 
 @dataclass(frozen=True)
@@ -101,14 +102,14 @@ def item_financials(
     sums = items.groupBy("order_id").agg(
         money(F.sum("price")).alias("order_price"), F.count("*").alias("order_rows")
     )
-    sold = _order_terms(orders, tariff).join(sums, "order_id")
+    sold = materialize(_order_terms(orders, tariff).join(sums, "order_id"))
     won = (
         channel_days(media, ["spend"])
         .where(F.col("channel") != ORGANIC)
         .join(orders_per_channel_day(sold), list(CHANNEL_DAY))
         .withColumnRenamed("channel", "marketing_channel")
     )
-    charged = lookup(sold, won, ["date_id", "marketing_channel"])
+    charged = sold.join(broadcast_if_small(won), ["date_id", "marketing_channel"], "left")
     rows = lookup(_with_rate(items, sellers, tariff), charged, "order_id", "inner")
 
     is_free = F.col("order_price") == 0

@@ -13,6 +13,7 @@ from marketlens.labels import UNKNOWN
 from marketlens.operators.ranking import distribution
 from marketlens.operators.relational import lookup
 from marketlens.operators.warehouse import REVIEW_KEY
+from marketlens.session import materialize
 
 MESSAGE = "review_comment_message"
 
@@ -67,6 +68,7 @@ def with_satisfaction(scored: DataFrame, mean: float = 50, spread: float = 15) -
 
     Tied scores take their middle rank. The lowest score is at 0 and the highest at 1.
     """
+    scored = materialize(scored)
     before, ties, everyone = F.col("rows_before"), F.col("ties"), F.col("group_rows")
     quantile = (
         F.when(before == 0, 0.0)

@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             # A zone that skips midnights, to catch any result that depends on it.
