@@ -66,8 +66,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("marketlens").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.set))
     try:
-        args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+        args.run(spark, args)
     except RebuildError:
         log.exception("the rebuild failed; give its --run-id to resume it")
         return 1
@@ -135,6 +136,14 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="marketlens")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
+    parser.add_argument(
+        "--set",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("SETTING", "VALUE"),
+        help="a Spark setting, which also overrides the recommended ones",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable | None, summary: str, *shared) -> argparse.ArgumentParser:

@@ -7,6 +7,7 @@ part, in a single aggregation, and the many passes of tree growing never touch t
 
 from collections.abc import Callable, Sequence
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -65,14 +66,10 @@ def fit_weight_model(known: DataFrame, seed: int = 42) -> Predictor:
         coded = rows.join(categories, "category", "left").fillna({"typical": usual or 0})
         return _assemble(coded, ["volume_cell", "typical"])
 
-    forest = RandomForestRegressor(
-        maxDepth=WEIGHT_DEPTH, maxBins=64, featureSubsetStrategy="all", **_forest_settings(seed)
-    )
-    examples = with_features(cells).withColumn(
-        "label", F.round(F.col("density") / F.col("products"))
-    )
     keys = ["category", "volume_cell"]
-    model = forest.fit(_in_fixed_order(examples, keys))
+    mean_density = F.round(F.col("density") / F.col("products"))
+    forest = RandomForestRegressor(maxDepth=WEIGHT_DEPTH, maxBins=64, featureSubsetStrategy="all")
+    model = _grow(forest, with_features(cells).withColumn("label", mean_density), keys, seed)
 
     def predict(products: DataFrame, name: str) -> DataFrame:
         placed = products.withColumn("volume_cell", _cell(VOLUME))
@@ -97,8 +94,8 @@ def fit_category_model(known: DataFrame, seed: int = 42) -> Predictor:
         return _assemble(rows.withColumn("density_cell", density), [*grid, "density_cell"])
 
     codes = label_codes(cells, "category", "label")
-    forest = RandomForestClassifier(maxDepth=CATEGORY_DEPTH, **_forest_settings(seed))
-    model = forest.fit(_in_fixed_order(codes.transform(with_features(cells)), ["category", *grid]))
+    forest = RandomForestClassifier(maxDepth=CATEGORY_DEPTH)
+    model = _grow(forest, codes.transform(with_features(cells)), ["category", *grid], seed)
     model.setRawPredictionCol("").setProbabilityCol("")
     category = F.get(constant(codes.labels, "array<string>"), F.col("prediction").cast("int"))
 
@@ -123,21 +120,17 @@ def _cell(measurement: str) -> Column:
     return F.round(_log(measurement) * _CELLS_PER_E_FOLD)
 
 
-def _forest_settings(seed: int) -> dict:
-    return {
-        "numTrees": TREES,
-        "minInstancesPerNode": _MIN_CELLS_PER_LEAF,
-        "weightCol": "products",
-        "seed": seed,
-    }
-
-
 def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
-def _in_fixed_order(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return materialize(cells.repartition(_TRAINING_PARTITIONS, *keys).sortWithinPartitions(*keys))
+def _grow(forest: Estimator, cells: DataFrame, keys: Sequence[str], seed: int) -> Model:
+    """Fit a forest to weighted cells. When they are few, a leaf may hold a single one."""
+    cells = materialize(cells.repartition(_TRAINING_PARTITIONS, *keys).sortWithinPartitions(*keys))
+    cells_per_leaf = min(1 + cells.count() // 100, _MIN_CELLS_PER_LEAF)
+    return forest.setParams(
+        numTrees=TREES, minInstancesPerNode=cells_per_leaf, weightCol="products", seed=seed
+    ).fit(cells)
 
 
 def _per_cell(

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import clamp, or_zero
@@ -58,11 +58,6 @@ def score_reviews(reviews: DataFrame, lexicon: DataFrame, keep: Sequence[str] =
     )
 
 
-def satisfaction(mean: float = 50, spread: float = 15) -> Column:
-    """The row's `quantile` as a normally distributed score from 0 to 100."""
-    return clamp(mean + spread * normal_quantile("quantile"), 0.0, 100.0)
-
-
 def with_satisfaction(scored: DataFrame, mean: float = 50, spread: float = 15) -> DataFrame:
     """Add the exact `quantile` of each hybrid score among all, and its `satisfaction_score`.
 
@@ -75,11 +70,16 @@ def with_satisfaction(scored: DataFrame, mean: float = 50, spread: float = 15) -
         .when(before + ties == everyone, 1.0)
         .otherwise((before + (ties - 1) / 2) / (everyone - 1))
     )
-    scale = (
-        distribution(scored, "hybrid_score")
-        .select("hybrid_score", quantile.alias("quantile"))
-        .withColumn("satisfaction_score", satisfaction(mean, spread))
-    )
+    quantiles = distribution(scored, "hybrid_score").withColumn("quantile", quantile)
+    return on_satisfaction_scale(scored, quantiles, mean, spread)
+
+
+def on_satisfaction_scale(
+    scored: DataFrame, quantiles: DataFrame, mean: float = 50, spread: float = 15
+) -> DataFrame:
+    """Given the `quantile` of each distinct hybrid score, add its normal score from 0 to 100."""
+    score = clamp(mean + spread * normal_quantile("quantile"), 0.0, 100.0)
+    scale = quantiles.select("hybrid_score", "quantile", score.alias("satisfaction_score"))
     # Hybrid scores are multiples of 0.000025 from 0 to 1, so the scale has at most 40,001 rows.
     return scored.join(F.broadcast(scale), "hybrid_score", "left").select(
         *scored.columns, "quantile", "satisfaction_score"

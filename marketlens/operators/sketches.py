@@ -7,7 +7,7 @@ from marketlens.functions.arrays import count_below
 from marketlens.functions.columns import clamp
 from marketlens.functions.dates import month_id
 from marketlens.operators.profiling import QUARTILES
-from marketlens.operators.sentiment import satisfaction
+from marketlens.operators.sentiment import on_satisfaction_scale
 from marketlens.operators.warehouse import with_category
 from marketlens.session import materialize
 
@@ -80,24 +80,19 @@ def best_sellers(items: DataFrame, min_share: float = 0.002) -> DataFrame:
 
 
 def with_approximate_satisfaction(scored: DataFrame, knots: int = 1000) -> DataFrame:
-    """Like `with_satisfaction`, from a sketch of the scores: within about 1/knots in quantile.
-
-    Each row finds its place among the knots by itself, so no ranking or join is needed.
-    """
-    scored = materialize(scored.withColumn("score", F.col("hybrid_score").cast("double")))
+    """Like `with_satisfaction`, from a sketch of the scores: within about 1/knots in quantile."""
+    scored = materialize(scored)
+    score = F.col("hybrid_score").cast("double")
     fractions = ", ".join(f"{(step + 0.5) / knots}D" for step in range(knots))
-    sketch = F.expr(f"percentile_approx(score, array({fractions}), {10 * knots})")
-    summary = scored.agg(F.count("*"), F.min("score"), F.max("score"), sketch)
+    sketch = F.percentile_approx(score, F.expr(f"array({fractions})"), 10 * knots)
+    summary = scored.agg(F.count("*"), F.min(score), F.max(score), sketch)
     reviews, lowest, highest, grid = summary.first()
-    below, through = (count_below(grid or [], "double", "score", ties) for ties in (False, True))
+    below, through = (count_below(grid or [], "double", score, ties) for ties in (False, True))
     middle_rank = clamp((below + through) * (reviews / (2 * knots)) - 0.5, 1, reviews - 2)
     quantile = (
-        F.when(F.col("score") == F.lit(lowest), 0.0)
-        .when(F.col("score") == F.lit(highest), 1.0)
+        F.when(score == F.lit(lowest), 0.0)
+        .when(score == F.lit(highest), 1.0)
         .otherwise(middle_rank / max(reviews - 1, 1))
     )
-    return (
-        scored.withColumn("quantile", quantile)
-        .withColumn("satisfaction_score", satisfaction())
-        .drop("score")
-    )
+    quantiles = scored.select("hybrid_score").distinct().withColumn("quantile", quantile)
+    return on_satisfaction_scale(scored, quantiles)

@@ -13,7 +13,9 @@ from marketlens.functions.text import matches_keywords, words
 from marketlens.operators.ranking import top_per_group
 from marketlens.operators.sentiment import MESSAGE
 from marketlens.operators.warehouse import REVIEW_KEY
-from marketlens.session import materialize
+from marketlens.session import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 DOCUMENT = (*REVIEW_KEY, "cohort")
 
@@ -113,25 +115,10 @@ def term_vectors(documents: DataFrame, known: pa.Table) -> DataFrame:
     and shuffled back together.
     """
     known = known.sort_by("term")
-    keys = pc.binary_join_element_wise(known["cohort"], known["term"], " ").combine_chunks()
-    idf, size = known["idf"].to_numpy(), known.num_rows
 
     @F.arrow_udf(_TERMS)
     def weigh(cohorts: pa.Array, texts: pa.Array) -> pa.Array:
-        owners = pc.list_parent_indices(texts)
-        used = pc.binary_join_element_wise(cohorts.take(owners), texts.flatten(), " ")
-        pairs = pc.add(pc.multiply(owners, size), pc.index_in(used, keys)).drop_null()
-        pairs, counts = np.unique(pairs.to_numpy(), return_counts=True)
-        document, entry = np.divmod(pairs, size)
-        raw = counts * idf[entry]
-        weights = raw / np.sqrt(np.bincount(document, raw * raw))[document]
-        order = np.lexsort((entry, -raw, document))
-        described = known.select(["term", "term_id", "theme"]).take(entry[order])
-        terms = pa.StructArray.from_arrays(
-            [*(column.combine_chunks() for column in described), counts[order], weights[order]],
-            [*described.column_names, "term_count", "weight"],
-        )
-        return pa.ListArray.from_arrays(document.searchsorted(np.arange(len(texts) + 1)), terms)
+        return _weighted_terms(cohorts, texts, known)
 
     return documents.select(*DOCUMENT, once(weigh("cohort", _words())).alias("terms"))
 
@@ -173,3 +160,26 @@ def keyword_reasons(vectors: DataFrame, count: int = TOP_TERMS) -> DataFrame:
 
 def _words() -> Column:
     return words(MESSAGE, MIN_TERM_LENGTH)
+
+
+def _weighted_terms(cohorts: pa.Array, texts: pa.ListArray, known: pa.Table) -> pa.ListArray:
+    """The `terms` of a batch of documents. Equal weights come in the order of `known`."""
+    owners = pc.list_parent_indices(texts)
+    entries = pc.index_in(
+        pc.binary_join_element_wise(cohorts.take(owners), texts.flatten(), " "),
+        pc.binary_join_element_wise(known["cohort"], known["term"], " "),
+    )
+    # One number for each pair of a document and an entry lets a single sort count them all.
+    pairs = pc.add(pc.multiply(owners, known.num_rows), entries).drop_null()
+    pairs, counts = np.unique(pairs.to_numpy(), return_counts=True)
+    document, entry = np.divmod(pairs, known.num_rows)
+
+    raw = counts * known["idf"].to_numpy()[entry]
+    weights = raw / np.sqrt(np.bincount(document, raw * raw))[document]
+    order = np.lexsort((entry, -raw, document))
+    described = known.select(["term", "term_id", "theme"]).take(entry[order])
+    terms = pa.StructArray.from_arrays(
+        [*(column.combine_chunks() for column in described), counts[order], weights[order]],
+        [*described.column_names, "term_count", "weight"],
+    )
+    return pa.ListArray.from_arrays(document.searchsorted(np.arange(len(texts) + 1)), terms)

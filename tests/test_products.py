@@ -85,6 +85,25 @@ def test_odd_measurements_still_get_a_prediction(spark, awkward):
     assert len(enriched) == 9 and "Unknown" not in set(enriched.category)
 
 
+def test_a_catalogue_of_a_few_standard_sizes_is_learned_too(spark, tmp_path):
+    kinds = {"pins": (10, 1), "books": (600, 90), "desks": (30_000, 9000)}
+    products = [
+        {
+            **MEASURED,
+            "product_id": f"{kind}-{number}",
+            "product_length_cm": length,
+            "product_weight_g": None if number == 0 else weight,
+            "product_category_name": None if number == 1 else kind,
+        }
+        for kind, (weight, length) in kinds.items()
+        for number in range(200)
+    ]
+    enriched = plans.enrich_products(spark, write_folder(tmp_path, {"raw_products": products}))
+    for product_id, category, weight in tuples(enriched, *enriched.columns[:3]):
+        assert product_id.startswith(category)
+        assert weight == pytest.approx(kinds[category][0], rel=0.4)
+
+
 @pytest.mark.parametrize("known", [{"product_category_name": "a", "product_weight_g": 5}, {}])
 def test_no_model_is_fitted_when_all_or_nothing_is_known(spark, tmp_path, monkeypatch, known):
     monkeypatch.setattr(imputation, "fit_weight_model", pytest.fail)
