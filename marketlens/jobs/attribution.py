@@ -12,8 +12,7 @@ from marketlens.operators.attribution import (
     daily_position,
     tracked_channels,
 )
-from marketlens.operators.relational import broadcast_if_small
-from marketlens.session import materialize
+from marketlens.session import broadcast_if_small, materialize
 from marketlens.sources.store import TableStore
 
 log = logging.getLogger(__name__)

@@ -27,8 +27,9 @@ from marketlens.operators.click_pools import (
 )
 from marketlens.operators.media import days_with_clicks
 from marketlens.operators.ranking import bucket_count, key_range_bucket, running_count
-from marketlens.operators.relational import broadcast_if_small, lookup, reconcile, totals
+from marketlens.operators.relational import lookup, reconcile, totals
 from marketlens.operators.warehouse import daily_order_counts
+from marketlens.session import broadcast_if_small
 
 
 def tracked_channels(ledger: DataFrame) -> DataFrame:

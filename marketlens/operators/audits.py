@@ -15,9 +15,10 @@ from marketlens.functions.columns import ratio
 from marketlens.functions.money import CENT, money, money_sum, rounded_quotient
 from marketlens.labels import ORGANIC, SELF_EXPLAINING_CHANNELS, UNKNOWN, UNPAID_CHANNELS
 from marketlens.operators.media import CHANNEL_DAY, channel_days, days_with_spend
-from marketlens.operators.relational import broadcast_if_small, reconcile, select_channels, stack
+from marketlens.operators.relational import reconcile, select_channels, stack
 from marketlens.operators.timeseries import period_deltas, spread_forward
 from marketlens.operators.warehouse import ITEM_KEY
+from marketlens.session import broadcast_if_small
 
 SPEND_MEMORY_DAYS = 30
 

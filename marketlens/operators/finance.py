@@ -18,8 +18,8 @@ from marketlens.functions.dates import elapsed_days
 from marketlens.functions.money import CENT, money, rounded_quotient
 from marketlens.labels import DELIVERED, ORGANIC
 from marketlens.operators.media import CHANNEL_DAY, channel_days
-from marketlens.operators.relational import broadcast_if_small, lookup, reconcile, totals
-from marketlens.session import materialize
+from marketlens.operators.relational import lookup, reconcile, totals
+from marketlens.session import broadcast_if_small, materialize
 
 
 @dataclass(frozen=True)

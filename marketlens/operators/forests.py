@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.arrays import constant
 from marketlens.functions.columns import at_least_zero, clamp
-from marketlens.operators.relational import broadcast_if_small, lookup
+from marketlens.operators.relational import lookup
 from marketlens.operators.warehouse import WEIGHT
-from marketlens.session import materialize
+from marketlens.session import broadcast_if_small, materialize
 
 VOLUME = "volume_cm3"
 

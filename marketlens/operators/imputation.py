@@ -11,9 +11,9 @@ from marketlens.functions.sampling import keyed_hash
 from marketlens.labels import UNKNOWN
 from marketlens.operators.forests import VOLUME, Predictor, fit_category_model, fit_weight_model
 from marketlens.operators.ranking import exact_quantiles
-from marketlens.operators.relational import broadcast_if_small, stack
+from marketlens.operators.relational import stack
 from marketlens.operators.warehouse import SIZES, WEIGHT
-from marketlens.session import concurrently, materialize
+from marketlens.session import broadcast_if_small, concurrently, materialize
 
 Fit = Callable[[DataFrame, int], Predictor]
 

@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.relational import broadcast_if_small, lookup, reconcile, stack
+from marketlens.operators.relational import lookup, reconcile, stack
 from marketlens.operators.warehouse import ITEM_KEY, PAYMENT_KEY, REVIEW_KEY
-from marketlens.session import concurrently, materialize
+from marketlens.session import broadcast_if_small, concurrently, materialize
 from marketlens.sources.tables import Tables
 
 

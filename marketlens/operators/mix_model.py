@@ -23,9 +23,9 @@ from marketlens.functions.money import money, money_sum
 from marketlens.functions.seasonality import MEDIA_SEASONALITY, Seasonality
 from marketlens.operators.factorization import nonnegative_least_squares
 from marketlens.operators.media import CHANNEL_DAY, channel_days
-from marketlens.operators.relational import broadcast_if_small
 from marketlens.operators.timeseries import adstock
 from marketlens.operators.warehouse import daily_order_counts, dim_date
+from marketlens.session import broadcast_if_small
 
 DECAYS = tuple(step / 10 for step in range(10))
 

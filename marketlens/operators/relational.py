@@ -10,22 +10,6 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import or_zero, ratio
 from marketlens.functions.dates import Period
 
-MAX_BROADCAST_ROWS = 100_000
-MAX_BROADCAST_BYTES = 16 * 2**20
-
-
-def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a summary now, and mark it for broadcast if it measures small.
-
-    Spark sizes an aggregate by its input, so it would shuffle a fact table before finding that
-    the other side is one row per day and channel. A summary over the limit is returned as it
-    was, and its joins shuffle.
-    """
-    measured = summary.limit(max_rows + 1).toArrow()
-    if measured.num_rows > max_rows or measured.nbytes > MAX_BROADCAST_BYTES:
-        return summary
-    return F.broadcast(summary.sparkSession.createDataFrame(measured, summary.schema))
-
 
 def lookup(
     rows: DataFrame,

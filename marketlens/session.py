@@ -1,4 +1,4 @@
-"""Working with the cluster: session defaults, shared scratch space and submitting work."""
+"""Working with the cluster: session defaults, intermediate results and submitting work."""
 
 import sys
 import tempfile
@@ -9,12 +9,16 @@ from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 16 * 2**20
+
 # No result depends on these settings; they only make large runs faster.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -66,6 +70,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute a summary now, and mark it for broadcast if it measures small.
+
+    Spark sizes an aggregate by its input, so it would shuffle a fact table before finding that
+    the other side is one row per day and channel. A summary over the limit is returned as it
+    was, and its joins shuffle.
+    """
+    measured = summary.limit(max_rows + 1).toArrow()
+    if measured.num_rows > max_rows or measured.nbytes > MAX_BROADCAST_BYTES:
+        return summary
+    return F.broadcast(summary.sparkSession.createDataFrame(measured, summary.schema))
+
+
 def ship_with_tasks(module: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors need no copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module])

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlens.functions.dates import month_id
-from marketlens.session import concurrently
+from marketlens.session import broadcast_if_small, concurrently
 from marketlens.sources.files import FileSystem
 from marketlens.sources.formats import PARQUET, FileFormat, file_format
 
@@ -186,7 +186,7 @@ class Transaction:
         if name not in self:
             self.replace(name, rows)
             return
-        stored, changed_keys = self[name], rows.select(*keys)
+        stored, changed_keys = self[name], broadcast_if_small(rows.select(*keys))
         unchanged = stored.join(changed_keys, list(keys), "left_anti")
         if MONTH not in rows.columns:
             self.replace(name, rows.unionByName(unchanged))

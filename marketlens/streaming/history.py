@@ -10,10 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.relational import totals
-from marketlens.session import materialize
+from marketlens.session import broadcast_if_small, materialize
 from marketlens.sources.store import MONTH, Transaction, by_month, months_in
 
 
+def recall(changes: Transaction, table: str, keys: DataFrame, like: DataFrame) -> DataFrame:
+    """The stored rows with any of the `keys`, or at first none with the columns of `like`.
+
+    For a batch of ordinary size the keys are broadcast, so the table is scanned but not shuffled.
+    """
+    if table not in changes:
+        return like.limit(0)
+    return changes[table].join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
+
+
 def add_to_history(
     changes: Transaction, table: str, rows: DataFrame, by: Sequence[str], measure: str
 ) -> DataFrame:
@@ -22,7 +32,7 @@ def add_to_history(
     A period has one row for each batch that touched it, so readers add them up.
     """
     added = materialize(totals(rows, [*by, "date_id"], [measure]))
-    earlier = changes.get(table, like=added).join(added.select(*by).distinct(), list(by), "semi")
+    earlier = recall(changes, table, added.select(*by), like=added)
     changes.append(table, added)
     return added.unionByName(earlier)
 
@@ -36,6 +46,6 @@ def append_unseen(
     """
     rows = by_month(rows)
     months = months_in(rows)
-    seen = changes.get(table, like=rows).where(F.col(MONTH).isin(months))
+    seen = recall(changes, table, rows.select(*keys), like=rows).where(F.col(MONTH).isin(months))
     changes.append(table, rows.join(seen.select(*keys), list(keys), "left_anti"))
     return months

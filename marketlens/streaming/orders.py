@@ -12,7 +12,7 @@ from marketlens.operators.subscriptions import seller_subscriptions
 from marketlens.operators.warehouse import ITEM_KEY, with_purchase_day
 from marketlens.session import materialize
 from marketlens.sources.store import TableStore, Transaction, by_month
-from marketlens.streaming.history import add_to_history, append_unseen
+from marketlens.streaming.history import add_to_history, append_unseen, recall
 from marketlens.streaming.sink import maintain, mirror
 
 ORDER_FACTS = "live_order_facts"
@@ -38,10 +38,13 @@ def follow_order_facts(
     has_order = F.col("date_id").isNotNull()
 
     def apply(changes: Transaction, arrived: DataFrame) -> None:
-        changes.append(KNOWN_ORDERS, arrived.where(has_order).select(headers.columns))
+        new_orders = arrived.where(has_order).select(headers.columns)
         new_items = arrived.where(~has_order).select(lines.columns)
-        candidates = new_items.unionByName(changes.get(WAITING_ITEMS, like=new_items)).distinct()
-        joined = materialize(lookup(candidates, changes[KNOWN_ORDERS], "order_id"))
+        open_items = new_items.unionByName(changes.get(WAITING_ITEMS, like=new_items))
+        earlier = recall(changes, KNOWN_ORDERS, open_items.select("order_id"), like=new_orders)
+        known = new_orders.unionByName(earlier)
+        joined = materialize(lookup(open_items.distinct(), known, "order_id"))
+        changes.append(KNOWN_ORDERS, new_orders)
         changes.replace(WAITING_ITEMS, joined.where(~has_order).select(lines.columns))
         facts = joined.where(has_order).select(
             *ITEM_KEY,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import shift_date_id
 from marketlens.operators import profiling, ranking, relational, timeseries
+from marketlens.session import broadcast_if_small
 from tests.support import assert_same_rows, tuples
 
 
@@ -54,8 +55,8 @@ def test_rank_descending_equals_sql_rank(lopsided):
 
 def test_a_summary_is_broadcast_only_within_the_limit(lopsided):
     summary = lopsided.groupBy("group").count()
-    assert relational.broadcast_if_small(summary, max_rows=6) is summary
-    checked = relational.broadcast_if_small(summary, max_rows=7)
+    assert broadcast_if_small(summary, max_rows=6) is summary
+    checked = broadcast_if_small(summary, max_rows=7)
     assert checked is not summary
     assert_same_rows(checked, summary)
 

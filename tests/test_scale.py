@@ -10,6 +10,8 @@ from marketlens.operators.click_pools import carryover_pool
 from marketlens.plans import finance as finance_plans
 from marketlens.plans import scenarios
 from marketlens.plans.inputs import Inputs
+from marketlens.sources.store import TableStore
+from marketlens.streaming.history import recall
 from tests.support import write_folder
 
 ORDERS, ITEMS = 30_000, 90_000
@@ -96,6 +98,16 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(lopsided, name):
     assert max(rows_per_task) < sum(rows_per_task) / 5
 
 
+def test_a_small_batch_does_not_shuffle_what_a_stream_has_stored(lopsided, tmp_path, plan_of):
+    store = TableStore(lopsided.spark, str(tmp_path))
+    store.replace({"history": lopsided.orders})
+    batch = lopsided.items.where("order_item_id < 30").select("order_id")
+    with store.transaction() as changes:
+        recalled = recall(changes, "history", batch, like=lopsided.orders)
+    assert recalled.count() == 10
+    assert "hashpartitioning" not in plan_of(recalled)
+
+
 def test_the_daily_result_reads_only_the_columns_it_needs_once(spark, small, plan_of):
     plan = plan_of(finance_plans.daily_pnl(spark, small.folder))
     columns_read = re.findall("ReadSchema: (.*)", plan)
