@@ -85,6 +85,7 @@ class Rebuild:
         return results
 
     def ingest_exports(self) -> None:
+        """A missing or unreadable export is logged, and later stages use its last good load."""
         ingest.ingest(self.raw, self.export_folder, self.manifest)
 
     def build_warehouse(self) -> None:

@@ -1 +1,5 @@
-"""Transformations from frames to frames. They name no paths and publish no tables."""
+"""Transformations from frames to frames. They name no paths and publish no tables.
+
+Most are lazy. Those that fit a model, measure a broadcast or share an intermediate result between
+several readers run Spark jobs when they are called.
+"""

@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens import session
+from marketlens.cli import named_queries
 from marketlens.operators import attribution, finance, warehouse
 from marketlens.operators.click_pools import carryover_pool
 from marketlens.plans import finance as finance_plans
@@ -12,7 +14,7 @@ from marketlens.plans import scenarios
 from marketlens.plans.inputs import Inputs
 from marketlens.sources.store import TableStore
 from marketlens.streaming.history import recall
-from tests.support import write_folder
+from tests.support import assert_same_rows, write_folder
 
 ORDERS, ITEMS = 30_000, 90_000
 
@@ -98,6 +100,24 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(lopsided, name):
     assert max(rows_per_task) < sum(rows_per_task) / 5
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "attribute_orders",
+        "attribute_with_inventory",
+        "audit_closed_books",
+        "impute_dimension_medians",
+        "raw_integrity_report",
+        "repair_ledger",
+    ],
+)
+def test_results_stay_the_same_when_no_summary_fits_a_broadcast(spark, small, monkeypatch, name):
+    query = named_queries()[name]
+    with_broadcasts = query(spark, small.folder).toArrow()
+    monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", -1)
+    assert_same_rows(query(spark, small.folder), with_broadcasts)
+
+
 def test_a_small_batch_does_not_shuffle_what_a_stream_has_stored(lopsided, tmp_path, plan_of):
     store = TableStore(lopsided.spark, str(tmp_path))
     store.replace({"history": lopsided.orders})
