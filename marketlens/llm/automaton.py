@@ -44,7 +44,8 @@ class SuffixAutomaton:
         for end, length, state in self.matches(words):
             state = self._nearest_window[state]
             while state != ROOT:
-                yield from ((end, width, state) for width in self._windows[state] if width <= length)
+                widths = self._windows[state]
+                yield from ((end, width, state) for width in widths if width <= length)
                 state = self._nearest_window[self._link[state]]
 
     def items_with(self, width: int, state: int) -> set[int]:

@@ -1,10 +1,13 @@
 """Running NumPy code on Arrow batches of a bounded size."""
 
 from collections.abc import Callable
+from functools import cached_property
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +15,29 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 * 2**20
 
 
-def batch_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """A column function that calls `compute` with one Arrow array per argument.
+class Shared:
+    """A broadcast model. It travels with its classes, so executors need no copy of the package."""
+
+    def __init__(self, spark: SparkSession, model: Any) -> None:
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+
+    @cached_property
+    def value(self) -> Any:
+        return cloudpickle.loads(self._pickled.value)
+
 
-    Work on text takes many times the text's own memory, so batches are held to `BATCH_BYTES`
-    unless the session names a size. A longer text is a batch of its own.
+def bound_batches(spark: SparkSession) -> None:
+    """Hold Arrow batches to `BATCH_BYTES`, unless the session names a size.
+
+    Work on text takes many times the text's own memory. A longer text is a batch of its own.
     """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def batch_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+    """A column function that calls `compute` with one bounded Arrow array per argument."""
+    bound_batches(SparkSession.active())
 
     def on_batch(*columns: pa.Array) -> pa.Array:
         return compute(*columns)

@@ -184,7 +184,7 @@ def _piece_offsets(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
     """
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = is_among(data, _ASCII_LETTERS)[:-1] & is_among(data, _OTHER_ASCII)[1:]
-    cuts[1:-1] |= is_among(data, b" ")[:-1] & ~is_among(data, _MAY_BEGIN_SPACE)[1:]
+    cuts[:-2] |= is_among(data, b" ")[:-1] & ~is_among(data, _MAY_BEGIN_SPACE)[1:]
     cuts[text_offsets] = True
     return np.flatnonzero(cuts)
 

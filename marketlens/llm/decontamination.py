@@ -5,21 +5,19 @@ documents through that automaton, so the corpus is never shuffled.
 """
 
 import math
-import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.automaton import SuffixAutomaton
-from marketlens.llm.batches import batch_function, cut_lists, struct_of, text_bytes
+from marketlens.llm.batches import Shared, batch_function, cut_lists, struct_of, text_bytes
 from marketlens.llm.joins import pack, unpack
 from marketlens.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
 from marketlens.session import materialize
@@ -98,8 +96,8 @@ def _search(rows: DataFrame, items: DataFrame, limits: Limits) -> DataFrame:
     for number, group in enumerate(_item_groups(items, limits.automaton_bytes)):
         if number:
             rows = materialize(rows)
-        shared = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(_Items(group, limits)))
-        rows = rows.withColumn("found", batch_function(_Scan(shared), _FINDINGS)("text", "found"))
+        scan = partial(_scan, Shared(rows.sparkSession, _Items(group, limits)))
+        rows = rows.withColumn("found", batch_function(scan, _FINDINGS)("text", "found"))
     return rows
 
 
@@ -152,7 +150,8 @@ class _Items:
         # A word that no item has resets the automaton, so each run of known words starts afresh.
         runs = np.column_stack(_runs(numbers >= 0, words.offsets))
         windows = set()
-        for text, start, stop in runs[runs[:, 2] - runs[:, 1] >= self._automaton.narrowest].tolist():
+        long_enough = runs[:, 2] - runs[:, 1] >= self._automaton.narrowest
+        for text, start, stop in runs[long_enough].tolist():
             for end, width, state in self._automaton.occurrences(numbers[start:stop].tolist()):
                 hit[start + end - width : start + end] = True
                 windows.add((text, width, state))
@@ -160,38 +159,29 @@ class _Items:
             item_ids[text].update(self._ids[i] for i in self._automaton.items_with(width, state))
 
 
-class _Scan:
-    """Searches batches of texts for a group of items, which it unpacks once per task."""
-
-    def __init__(self, pickled_items: Broadcast) -> None:
-        self._pickled_items = pickled_items
-
-    @cached_property
-    def _items(self) -> _Items:
-        return pickle.loads(self._pickled_items.value)
-
-    def __call__(self, texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        words, byte_offsets = _normalised_words(texts)
-        hit = np.zeros(len(words.starts), bool)
-        item_ids = [set() for _ in range(len(texts))]
-        for text, found in enumerate(earlier.to_pylist()):
-            if found:
-                item_ids[text].update(found["item_ids"])
-                for span in found["spans"]:
-                    first = words.offsets[text] + span["first_word"]
-                    hit[first : first + span["n_words"]] = True
-        self._items.search(words, hit, item_ids)
-
-        text, starts, ends = _runs(hit, words.offsets)
-        spans = struct_of(
-            first_word=starts - words.offsets[text],
-            n_words=ends - starts,
-            start_byte=words.starts[starts] - byte_offsets[text],
-            end_byte=words.ends[ends - 1] - byte_offsets[text],
-        )
-        return struct_of(
-            n_words=words.counts,
-            n_hit=np.bincount(text, ends - starts, len(texts)).astype(np.int64),
-            item_ids=pa.array([sorted(ids - {None}) for ids in item_ids], pa.list_(pa.string())),
-            spans=cut_lists(spans, np.searchsorted(starts, words.offsets)),
-        )
+def _scan(items: Shared, texts: pa.Array, earlier: pa.Array) -> pa.Array:
+    """Search a batch of texts for a group of items, on top of the `earlier` findings."""
+    words, byte_offsets = _normalised_words(texts)
+    hit = np.zeros(len(words.starts), bool)
+    item_ids = [set() for _ in range(len(texts))]
+    for text, found in enumerate(earlier.to_pylist()):
+        if found:
+            item_ids[text].update(found["item_ids"])
+            for span in found["spans"]:
+                first = words.offsets[text] + span["first_word"]
+                hit[first : first + span["n_words"]] = True
+    items.value.search(words, hit, item_ids)
+
+    text, starts, ends = _runs(hit, words.offsets)
+    spans = struct_of(
+        first_word=starts - words.offsets[text],
+        n_words=ends - starts,
+        start_byte=words.starts[starts] - byte_offsets[text],
+        end_byte=words.ends[ends - 1] - byte_offsets[text],
+    )
+    return struct_of(
+        n_words=words.counts,
+        n_hit=np.bincount(text, ends - starts, len(texts)).astype(np.int64),
+        item_ids=pa.array([sorted(ids - {None}) for ids in item_ids], pa.list_(pa.string())),
+        spans=cut_lists(spans, np.searchsorted(starts, words.offsets)),
+    )

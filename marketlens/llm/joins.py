@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import ColumnOrName
 
 
-def pack(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """The given columns and `row`, a struct of the whole row, so that no name of it can clash."""
-    return rows.select(*columns, F.struct("*").alias("row"))
+def pack(rows: DataFrame, *columns: ColumnOrName, blank: str | None = None) -> DataFrame:
+    """The given columns and `row`, a struct of the whole row, so that no name of it can clash.
+
+    `blank` names a column that `unpack` will replace, and that the struct need not carry.
+    """
+    row = F.struct("*")
+    if blank:
+        row = row.withField(blank, F.lit(None).cast(rows.schema[blank].dataType))
+    return rows.select(*columns, row.alias("row"))
 
 
 def unpack(packed: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:

@@ -37,8 +37,8 @@ def drop_repeated_lines(
     """
     spark = documents.sparkSession
     runs = runs or LineRuns(spark, scratch_folder(spark, "line-runs"))
-    fractions = [number / batches for number in range(1, batches)]
-    cuts = documents.select("doc_id").approxQuantile("doc_id", fractions, 0.01)
+    fractions = [number / batches for number in range(batches)]
+    cuts = documents.select("doc_id").approxQuantile("doc_id", fractions, 0.01)[1:]
     batch = count_below(cuts, "double", "doc_id")
     lines = _stored(_line_hashes(documents, min_key_length, batch))
     keepers = [runs.add(number, lines.where(lines.batch == number)) for number in range(batches)]

@@ -1,7 +1,7 @@
 """The lines seen so far, kept as levelled sorted runs of their hashes.
 
 A run is a Parquet folder of `hash` and `doc_id`, the document that keeps the line, bucketed and
-sorted by hash. Spark merge-joins a batch to it bucket by bucket, so history is never shuffled.
+sorted by hash. Spark merge-joins a batch to it bucket by bucket, without shuffling the history.
 
 Batch `n` adds run `n` of level 0, and `fanout` neighbouring runs of a level are compacted into one
 of the next. Which runs cover the batches before `n` thus follows from the digits of `n`, and
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from marketlens.sources.files import FileSystem
 
+_COLUMNS = "hash BINARY, doc_id BIGINT"
+
 
 class LineRuns:
     """The runs in `folder`, for one writer at a time.
@@ -56,8 +58,7 @@ class LineRuns:
 
     def unseen(self, batch: int, lines: DataFrame) -> DataFrame:
         """The hashes that no earlier batch had, partitioned like a run."""
-        firsts = lines.groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
-        firsts = firsts.repartition(self.buckets, "hash")
+        firsts = self._as_run(lines)
         for level, number in self.runs_before(batch):
             firsts = firsts.join(self._read(level, number).hint("merge"), "hash", "left_anti")
         return firsts
@@ -71,23 +72,30 @@ class LineRuns:
         return runs
 
     def _read(self, level: int, number: int) -> DataFrame:
-        if not self._is_written(level, number):
-            self._compact(level, number)
+        path = self._complete_run(level, number)
         with self._passing_table() as table:
             self._spark.sql(
-                f"CREATE TABLE {table} (hash BINARY, doc_id BIGINT) USING parquet"
+                f"CREATE TABLE {table} ({_COLUMNS}) USING parquet"
                 f" CLUSTERED BY (hash) SORTED BY (hash) INTO {self.buckets} BUCKETS"
                 " LOCATION {path}",
-                path=self._path(level, number),
+                path=path,
             )
             return self._spark.table(table)
 
-    def _compact(self, level: int, number: int) -> None:
-        if level == 0:
-            raise ValueError(f"batch {number} has not been added")
-        below = range(number * self.fanout, (number + 1) * self.fanout)
-        merged = reduce(DataFrame.union, [self._read(level - 1, part) for part in below])
-        self._write(merged.repartition(self.buckets, "hash"), level, number)
+    def _complete_run(self, level: int, number: int) -> str:
+        """The path of a run, which is compacted from the level below when it is first needed."""
+        if not self._is_written(level, number):
+            if level == 0:
+                raise ValueError(f"batch {number} has not been added")
+            below = range(number * self.fanout, (number + 1) * self.fanout)
+            parts = [self._complete_run(level - 1, part) for part in below]
+            merged = self._spark.read.schema(_COLUMNS).parquet(*parts)
+            self._write(self._as_run(merged), level, number)
+        return self._path(level, number)
+
+    def _as_run(self, lines: DataFrame) -> DataFrame:
+        firsts = lines.groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
+        return firsts.repartition(self.buckets, "hash")
 
     def _write(self, run: DataFrame, level: int, number: int) -> None:
         # Appending to what a crashed attempt left can only repeat rows, which no anti-join minds.

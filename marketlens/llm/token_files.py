@@ -63,7 +63,8 @@ def write_corpus(
     ids_before = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
     shards = broadcast_if_small(sizes.select("shard", ids_before.alias("ids_before")))
     start = (F.col("ids_before") + F.col("shard_start")).alias("start")
-    index = written.join(shards, "shard").select("doc_id", start, "n_tokens", "shard", "shard_start")
+    placed = written.join(shards, "shard")
+    index = placed.select("doc_id", start, "n_tokens", "shard", "shard_start")
     index.sortWithinPartitions("start").write.parquet(f"{folder}/index")
 
 
