@@ -7,7 +7,7 @@ printable character, and decoding undoes that spelling.
 import base64
 import codecs
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -34,8 +34,8 @@ from marketlens.llm.words import is_among
 # Bounds the broadcast of a vocabulary, at about 50 MB.
 MAX_VOCABULARY = 1_000_000
 
-_REMEMBERED_PIECES = 400_000
-_REMEMBERED_BYTES = 32 * 2**20
+# What a worker process may spend on remembering the ids of pieces; about a million words.
+_REMEMBERED_BYTES = 40 * 2**20
 _PIECES_PER_CALL = 5_000
 
 _ASCII_LETTERS = bytes(code for code in range(128) if chr(code).isalpha())
@@ -87,8 +87,9 @@ class ByteBpe:
             raise ValueError(f"a vocabulary may have {MAX_VOCABULARY} tokens at most")
         plain = Tokenizer(tokenizer.model)
         plain.pre_tokenizer = tokenizer.pre_tokenizer
-        self._tokenizer = spark.sparkContext.broadcast(plain)
-        self._token_bytes = spark.sparkContext.broadcast(_token_bytes(tokenizer))
+        broadcast = spark.sparkContext.broadcast
+        self._token_bytes = broadcast(_token_bytes(tokenizer))
+        self._encoder = _Encoder(broadcast(plain), self._token_bytes, broadcast({}))
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "ByteBpe":
@@ -98,17 +99,20 @@ class ByteBpe:
 
     def encode(self, text: ColumnOrName) -> Column:
         """The token ids of the whole text."""
-        encoder = _Encoder(self._tokenizer, self._token_bytes)
-        return batch_function(encoder.ids, "array<int>")(F.make_valid_utf8(text))
+        return batch_function(self._encoder.ids, "array<int>")(F.make_valid_utf8(text))
+
+    @property
+    def encode_batch(self) -> Callable[[pa.Array], pa.Array]:
+        """`encode` for code that already holds an Arrow batch of valid texts."""
+        return self._encoder.ids
 
     def encode_with_offsets(self, text: ColumnOrName) -> Column:
         """A struct of `ids`, `starts` and `ends`: each token's range of code points in the text.
 
         Tokens that share a character each have all of it in their range.
         """
-        encoder = _Encoder(self._tokenizer, self._token_bytes)
         returns = "struct<ids: array<int>, starts: array<int>, ends: array<int>>"
-        return batch_function(encoder.ids_and_offsets, returns)(F.make_valid_utf8(text))
+        return batch_function(self._encoder.ids_and_offsets, returns)(F.make_valid_utf8(text))
 
     def decode_bytes(self, ids: ColumnOrName) -> Column:
         """The exact bytes behind the ids. An id outside the vocabulary is an error."""
@@ -190,11 +194,13 @@ def _piece_offsets(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
 
 
 class _Encoder:
-    """Encodes the batches of one task. Words repeat, so each distinct piece is encoded once."""
+    """Encodes batches of texts. Words repeat, so each distinct piece is encoded only once.
+
+    A worker process keeps its copy of a broadcast from task to task, and so what is in `memory`.
+    """
 
-    def __init__(self, tokenizer: Broadcast, token_bytes: Broadcast) -> None:
-        self._tokenizer, self._token_bytes = tokenizer, token_bytes
-        self._forget()
+    def __init__(self, tokenizer: Broadcast, token_bytes: Broadcast, memory: Broadcast) -> None:
+        self._tokenizer, self._token_bytes, self._memory = tokenizer, token_bytes, memory
 
     def ids(self, texts: pa.Array) -> pa.Array:
         data, text_offsets = text_bytes(texts)
@@ -219,16 +225,24 @@ class _Encoder:
         )
 
     def _recall(self, pieces: pa.Array) -> pa.Array:
-        """The ids of distinct pieces, encoding those that are new to this task."""
-        if len(self._pieces) > _REMEMBERED_PIECES or self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().copy()
+        """The ids of distinct pieces, encoding those that this worker does not remember."""
+        memory = self._memory.value
+        known = memory.get("pieces", pa.array([], pa.large_binary()))
+        ids = memory.get("ids", pa.array([], pa.list_(pa.int32())))
+        if known.nbytes + ids.nbytes > _REMEMBERED_BYTES:
+            # Common words are met early, so the later half is the one to forget.
+            known, ids = known[: len(known) // 2], ids[: len(ids) // 2]
+
+        # The batch is the smaller side, so it is the one to hash.
+        in_batch = pc.index_in(known, pieces).fill_null(-1).to_numpy()
+        places = np.full(len(pieces), -1)
+        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
         new = pieces.filter(places < 0)
-        places[places < 0] = len(self._pieces) + np.arange(len(new))
+        places[places < 0] = len(known) + np.arange(len(new))
         calls = pairwise([*range(0, len(new), _PIECES_PER_CALL), len(new)])
-        self._ids = pa.concat_arrays([self._ids, *(self._encode(new[a:b]) for a, b in calls)])
-        self._pieces = pa.concat_arrays([self._pieces, new])
-        return self._ids.take(places)
+        ids = pa.concat_arrays([ids, *(self._encode(new[a:b]) for a, b in calls)])
+        memory.update(pieces=pa.concat_arrays([known, new]), ids=ids)
+        return ids.take(places)
 
     def _encode(self, pieces: pa.Array) -> pa.Array:
         strings = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
@@ -240,7 +254,3 @@ class _Encoder:
 
     def _byte_offsets(self, ids: Sequence[int]) -> np.ndarray:
         return offsets_of(pc.binary_length(self._token_bytes.value).to_numpy()[ids])
-
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))

@@ -90,7 +90,8 @@ def token_file_contents(
     """Write the documents as token files, and report on each as it is read back from them."""
     vocabulary = load_vocabulary(spark, ENGLISH_VOCABULARY, tokenizer_dir)
     folder = scratch_folder(spark, "token-files")
-    token_files.write_corpus(read_table(spark, data_dir, "documents"), vocabulary.encode, folder)
+    documents = read_table(spark, data_dir, "documents")
+    token_files.write_corpus(documents, vocabulary.encode_batch, folder)
     return token_files.read_corpus(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32(little_endian("ids")).alias("ids_crc32")
     )

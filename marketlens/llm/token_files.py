@@ -20,22 +20,25 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.batches import cut_lists, list_values, offsets_of
+from marketlens.llm.batches import bound_batches, cut_lists, list_values, offsets_of
 from marketlens.llm.planes import Layout, PlaneReader, PlaneWriter
 from marketlens.session import broadcast_if_small, materialize
 from marketlens.sources.files import FileSystem
 
 _IDS_PER_BATCH = 2**19
 
+# From a batch of texts to a list of ids for each, such as `ByteBpe.encode_batch`.
+Encoder = Callable[[pa.Array], pa.Array]
+
 
 def write_corpus(
     documents: DataFrame,
-    encode: Callable[[Column], Column],
+    encode: Encoder,
     folder: str,
     end_id: int = 0,
     layout: Layout = Layout(),
 ) -> None:
-    """Write `encode(text)` and `end_id` for every row, by ascending `doc_id`, to a new folder.
+    """Write the ids of every `text`, then `end_id`, by ascending `doc_id`, to a new folder.
 
     The folder must be one that executors can reach through PyArrow: a shared mount, HDFS, S3 or
     GCS. Texts are sorted before they are encoded, since they take less room than their ids.
@@ -47,14 +50,15 @@ def write_corpus(
     folder = files.absolute(folder)
     if files.exists(f"{folder}/index"):
         raise FileExistsError(f"{folder} already holds a corpus")
+    bound_batches(documents.sparkSession)
     order = [F.col("doc_id"), F.xxhash64("text")]
     written = materialize(
         documents.select(F.col("doc_id").cast("long"), "text")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select("doc_id", encode(F.col("text")).alias("ids"))
+        .select("doc_id", F.make_valid_utf8("text").alias("text"))
         .mapInArrow(
-            partial(_write_shard, f"{folder}/shards", end_id, layout),
+            partial(_write_shard, f"{folder}/shards", encode, end_id, layout),
             "doc_id long, n_tokens long, shard string, shard_start long",
         )
     )
@@ -99,7 +103,7 @@ def _reach(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _write_shard(
-    folder: str, end_id: int, layout: Layout, batches: Iterator[pa.RecordBatch]
+    folder: str, encode: Encoder, end_id: int, layout: Layout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     first = next(batches, None)
     if first is None:
@@ -110,7 +114,7 @@ def _write_shard(
     with files.open_output_stream(f"{folder}/{name}") as file:
         writer = PlaneWriter(file, layout)
         for batch in chain([first], batches):
-            ids, offsets = list_values(batch["ids"])
+            ids, offsets = list_values(encode(batch["text"]))
             counts = np.diff(offsets) + 1
             starts = writer.count + offsets_of(counts)[:-1]
             writer.append(np.insert(ids, offsets[1:], end_id))

@@ -1,7 +1,9 @@
 import io
+import json
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from hypothesis import given
@@ -25,8 +27,11 @@ def written(parts, layout):
     return file
 
 
-def numbers(text):
-    return F.regexp_extract_all(text, F.lit(r"(\d+)")).cast("array<int>")
+@pytest.fixture
+def numbers():
+    """An encoder for texts that spell out their ids."""
+    id_lists = pa.list_(pa.int32())
+    return lambda texts: pa.array([json.loads(t or "[]") for t in texts.to_pylist()], id_lists)
 
 
 @given(
@@ -57,7 +62,7 @@ def test_damage_is_noticed():
         PlaneReader(io.BytesIO(data)).read(0, 1000)
 
 
-def test_documents_follow_each_other_across_shards(spark, tmp_path):
+def test_documents_follow_each_other_across_shards(spark, tmp_path, numbers):
     lists = {doc_id: list(range(1, doc_id % 9)) for doc_id in range(-5, 200)}
     lists[77] = list(range(300_000))
     ordered = [(None, [5]), *sorted([*lists.items(), (3, lists[3])]), (500, [])]
@@ -76,7 +81,7 @@ def test_documents_follow_each_other_across_shards(spark, tmp_path):
         write_corpus(wide, numbers, str(tmp_path))
 
 
-def test_an_empty_table_gives_an_empty_corpus(spark, tmp_path):
+def test_an_empty_table_gives_an_empty_corpus(spark, tmp_path, numbers):
     write_corpus(documents(spark, []), numbers, str(tmp_path))
     assert read_corpus(spark, str(tmp_path)).collect() == []
 
