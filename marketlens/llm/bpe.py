@@ -180,15 +180,21 @@ def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
     return pa.array([by_id.get(number, b"") for number in range(max(by_id) + 1)], pa.large_binary())
 
 
+def _leading_spaces(data: bytes) -> np.ndarray:
+    """For each offset, whether a space and then a visible character begin there."""
+    found = np.zeros(len(data) + 1, bool)
+    found[:-2] = is_among(data, b" ")[:-1] & ~is_among(data, _MAY_BEGIN_SPACE)[1:]
+    return found
+
+
 def _piece_offsets(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
     """Places where the split pattern cuts whatever else stands around them.
 
     It does where ASCII letters end at another ASCII character, and before a space that a visible
     character follows. The pieces between such places can be encoded each on its own.
     """
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = is_among(data, _ASCII_LETTERS)[:-1] & is_among(data, _OTHER_ASCII)[1:]
-    cuts[:-2] |= is_among(data, b" ")[:-1] & ~is_among(data, _MAY_BEGIN_SPACE)[1:]
+    cuts = _leading_spaces(data)
+    cuts[1:-1] |= is_among(data, _ASCII_LETTERS)[:-1] & is_among(data, _OTHER_ASCII)[1:]
     cuts[text_offsets] = True
     return np.flatnonzero(cuts)
 
@@ -245,12 +251,15 @@ class _Encoder:
         return ids.take(places)
 
     def _encode(self, pieces: pa.Array) -> pa.Array:
-        strings = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.value.encode(
-            strings, is_pretokenized=True, add_special_tokens=False
+        """Each string costs the library extra, so pieces that it will cut apart stay joined."""
+        data, offsets = text_bytes(pieces)
+        joined = _leading_spaces(data)[offsets] & (np.diff(offsets, append=0) > 1) & (offsets > 0)
+        strings = cut_bytes(data, offsets[~joined]).cast(pa.large_string()).to_pylist()
+        (encoding,) = self._tokenizer.value.encode_batch_fast(
+            [strings], is_pretokenized=True, add_special_tokens=False
         )
         ids = np.array(encoding.ids, np.int32)
-        return cut_lists(ids, np.searchsorted(self._byte_offsets(ids), text_bytes(pieces)[1]))
+        return cut_lists(ids, np.searchsorted(self._byte_offsets(ids), offsets))
 
     def _byte_offsets(self, ids: Sequence[int]) -> np.ndarray:
         return offsets_of(pc.binary_length(self._token_bytes.value).to_numpy()[ids])
