@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import once
 from marketlens.sources.files import FileSystem
 
 _COLUMNS = "hash BINARY, doc_id BIGINT"
@@ -95,7 +96,9 @@ class LineRuns:
 
     def _as_run(self, lines: DataFrame) -> DataFrame:
         firsts = lines.groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
-        return firsts.repartition(self.buckets, "hash")
+        # Without this fence, a join could move below the aggregation and meet all copies of a line.
+        fenced = firsts.select(once(F.col("hash")).alias("hash"), "doc_id")
+        return fenced.repartition(self.buckets, "hash")
 
     def _write(self, run: DataFrame, level: int, number: int) -> None:
         # Appending to what a crashed attempt left can only repeat rows, which no anti-join minds.
