@@ -8,6 +8,7 @@ import base64
 import codecs
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -116,14 +117,7 @@ class ByteBpe:
 
     def decode_bytes(self, ids: ColumnOrName) -> Column:
         """The exact bytes behind the ids. An id outside the vocabulary is an error."""
-        token_bytes = self._token_bytes
-
-        def decode(lists: pa.Array) -> pa.Array:
-            values, offsets = list_values(lists)
-            data, token_offsets = text_bytes(token_bytes.value.take(values))
-            return cut_bytes(data, token_offsets[offsets]).cast(pa.binary())
-
-        return batch_function(decode, "binary")(ids)
+        return batch_function(partial(_decoded, self._token_bytes), "binary")(ids)
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The text behind the ids. A character of which they hold only a part becomes U+FFFD."""
@@ -142,15 +136,36 @@ class ByteBpe:
 
         return batch_function(decode, "array<string>")(ids)
 
+    def round_trip(self, text: ColumnOrName) -> Column:
+        """A struct of the `ids`, the same as `little_endian`, and the bytes `decoded` from them.
+
+        One Python worker does all of it, where nesting the other functions would take two.
+        """
+        encode, token_bytes = self._encoder.ids, self._token_bytes
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            decoded = _decoded(token_bytes, ids)
+            return struct_of(ids=ids, little_endian=_little_endian(ids), decoded=decoded)
+
+        returns = "struct<ids: array<int>, little_endian: binary, decoded: binary>"
+        return batch_function(there_and_back, returns)(F.make_valid_utf8(text))
+
 
 def little_endian(ids: ColumnOrName) -> Column:
     """The ids as unsigned 32-bit integers end to end, for checksums and flat exports."""
+    return batch_function(_little_endian, "binary")(ids)
+
+
+def _little_endian(lists: pa.Array) -> pa.Array:
+    values, offsets = list_values(lists)
+    return cut_bytes(values.astype("<u4"), 4 * offsets).cast(pa.binary())
 
-    def as_bytes(lists: pa.Array) -> pa.Array:
-        values, offsets = list_values(lists)
-        return cut_bytes(values.astype("<u4"), 4 * offsets).cast(pa.binary())
 
-    return batch_function(as_bytes, "binary")(ids)
+def _decoded(token_bytes: Broadcast, lists: pa.Array) -> pa.Array:
+    values, offsets = list_values(lists)
+    data, token_offsets = text_bytes(token_bytes.value.take(values))
+    return cut_bytes(data, token_offsets[offsets]).cast(pa.binary())
 
 
 def _require_plain_byte_level(definition: dict) -> None:

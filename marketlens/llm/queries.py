@@ -155,11 +155,11 @@ def token_round_trips(
     """Digests of each document's token ids, and of the bytes that they decode to."""
     vocabulary = load_vocabulary(spark, MULTILINGUAL_VOCABULARY, tokenizer_dir)
     documents = read_table(spark, data_dir, "documents")
-    return documents.select("doc_id", vocabulary.encode("text").alias("ids")).select(
+    return documents.select("doc_id", vocabulary.round_trip("text").alias("tokens")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _sha256(little_endian("ids")).alias("ids_sha256"),
-        _sha256(vocabulary.decode_bytes("ids")).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        _sha256("tokens.little_endian").alias("ids_sha256"),
+        _sha256("tokens.decoded").alias("decoded_sha256"),
     )
 
 
