@@ -44,11 +44,13 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     A null text has no tokens.
     """
     vocabulary = queries.load_vocabulary(spark, queries.MULTILINGUAL_VOCABULARY)
-    checks = {
-        "n_tokens": F.size("ids").cast("long"),
-        "round_trip": vocabulary.decode("ids") == F.coalesce("text", F.lit("")),
+    encoded = pack(docs, vocabulary.round_trip("text").alias("tokens"))
+    results = {
+        "ids": F.col("tokens.ids"),
+        "n_tokens": F.size("tokens.ids").cast("long"),
+        "round_trip": F.col("tokens.decoded") == F.coalesce("row.text", F.lit("")).cast("binary"),
     }
-    return docs.withColumn("ids", vocabulary.encode("text")).withColumns(checks).drop("text")
+    return unpack(encoded, results).drop("text")
 
 
 STAGES = [
