@@ -6,16 +6,21 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.jobs import audit, ingest
+from marketlens.functions.dates import Period
+from marketlens.jobs import audit, ingest, publishing
 from marketlens.jobs.rebuild import Rebuild, RebuildError
 from marketlens.jobs.scenario import run_scenario
-from marketlens.operators.scenarios import PRESETS
+from marketlens.operators.media import MEDIA_PERIOD
+from marketlens.operators.scenarios import PRESETS, SCENARIO_PERIOD
+from marketlens.operators.warehouse import CALENDAR
 from marketlens.plans import (
     attribution,
     audits,
+    deliveries,
     finance,
     media,
     products,
@@ -26,6 +31,8 @@ from marketlens.plans import (
     warehouse,
 )
 from marketlens.session import build_session
+from marketlens.sources.database import Database
+from marketlens.sources.exports import ExportFolder
 from marketlens.sources.formats import file_format
 from marketlens.sources.store import TableStore
 from marketlens.sources.tables import DataFolder
@@ -44,6 +51,7 @@ _QUERY_MODULES = (
     scenarios,
     reviews,
     audits,
+    deliveries,
     streams,
 )
 
@@ -79,22 +87,35 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     names = dict(args.file)
     manifest = [replace(e, file_name=names.get(e.table, e.file_name)) for e in ingest.MANIFEST]
     stores = _store(spark, args, RAW), _store(spark, args, WAREHOUSE)
-    Rebuild(args.exports, DataFolder(spark, args.data), *stores, manifest).run(args.run_id)
+    data = DataFolder(spark, args.data)
+    periods = {"media_period": Period(*args.period), "calendar": Period(*args.calendar)}
+    Rebuild(args.exports, data, *stores, manifest, **periods).run(args.run_id)
 
 
 def _scenario(spark: SparkSession, args: argparse.Namespace) -> None:
-    raw, latest = _store(spark, args, RAW), _store(spark, args, LATEST)
+    raw, latest = _store(spark, args, RAW), ExportFolder(spark, f"{args.root}/{LATEST}")
     data = DataFolder(spark, args.data)
     tables = {name: raw[name] for name in raw.names()}
     tables.update({name: data[name] for name in ("media_feed", "channel_params")})
-    run_scenario(latest, tables, args.preset, args.run_folder)
-    for name in latest.names():
-        print(name, *latest.folders(name))
+    completed = _store(spark, args, WAREHOUSE)["products_enriched"] if args.completed else None
+    run_scenario(latest, tables, args.preset, args.run_folder, Period(*args.period), completed)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    stored = _store(spark, args, WAREHOUSE)
+    tables = {name: stored[table] for name, table in publishing.ANALYSIS_EXPORTS.items()}
+    publishing.export_tables(ExportFolder(spark, args.folder), tables)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    stored = _store(spark, args, WAREHOUSE)
+    publishing.publish_tables(Database(args.url), {name: stored[name] for name in publishing.BOOKS})
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     books, snapshots = _store(spark, args, WAREHOUSE), _store(spark, args, AUDIT)
-    audit.take_snapshots(snapshots, books["fact_financials"], books["fact_marketing_daily"])
+    facts = ("fact_financials", "fact_marketing_daily", "fact_orders")
+    audit.take_snapshots(snapshots, *(books[name] for name in facts))
     audit.judge(snapshots).show(truncate=False)
     audit.judge_dynamics(snapshots).show(truncate=False)
 
@@ -151,6 +172,16 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    def period(owner: argparse.ArgumentParser, flag: str, default: Period, summary: str) -> None:
+        owner.add_argument(
+            flag,
+            nargs=2,
+            type=date.fromisoformat,
+            default=(default.start, default.end),
+            metavar=("FIRST", "LAST"),
+            help=f"{summary} (default: {default.start} {default.end})",
+        )
+
     rebuild = command("rebuild", _rebuild, "rebuild all tables from CSV exports", root, data)
     rebuild.add_argument("--exports", required=True, help="folder of the shop's CSV exports")
     rebuild.add_argument("--run-id", help="name of this run; repeat it to resume after a stop")
@@ -162,10 +193,19 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("TABLE", "NAME"),
         help="read a raw table from a file of another name",
     )
+    period(rebuild, "--period", MEDIA_PERIOD, "the days whose advertising is booked")
+    period(rebuild, "--calendar", CALENDAR, "the days of the date dimension")
 
     scenario = command("scenario", _scenario, "replay the orders under a preset", root, data)
     scenario.add_argument("preset", choices=[preset.name for preset in PRESETS])
     scenario.add_argument("run_folder", help="new folder for this run's CSV exports")
+    scenario.add_argument("--completed", action="store_true", help="cost by the enriched products")
+    period(scenario, "--period", SCENARIO_PERIOD, "the days to replay")
+
+    export = command("export", _export, "export the warehouse as CSV to fixed paths", root)
+    export.add_argument("folder", help="the analysis folder")
+    publish = command("publish", _publish, "publish the books to a database", root)
+    publish.add_argument("url", help="the database's JDBC URL")
 
     command("audit", _audit, "freeze the stored books and audit them", root)
     command("sql", _sql, "run SQL over the stored tables", root, result).add_argument("text")

@@ -24,11 +24,6 @@ def single_line(text: ColumnOrName) -> Column:
     return F.replace(text, F.lit("\n"), F.lit(" "))
 
 
-def has_odd_quotes(text: ColumnOrName) -> Column:
-    """Whether a line of CSV opens a quoted field without closing it, or the reverse."""
-    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
-
-
 def matches_keywords(terms: ColumnOrName, keywords: Iterable[str]) -> Column:
     """Whether an array of terms holds any of the keywords; never null."""
     wanted = F.lit(list(keywords)).cast("array<string>")

@@ -1,7 +1,5 @@
 """Writing marketing channels into the stored order fact."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,23 +10,26 @@ from marketlens.operators.attribution import (
     daily_position,
     tracked_channels,
 )
-from marketlens.session import broadcast_if_small, materialize
+from marketlens.session import broadcast_if_small, materialize, together
 from marketlens.sources.store import TableStore
 
-log = logging.getLogger(__name__)
-
 
 def attribute_stored_orders(warehouse: TableStore, media: DataFrame, seed: int = 42) -> DataFrame:
     """Draw a channel for every order of `fact_orders`, and set it on all the order's rows.
 
-    The draws are stored as `order_attribution`, and returned. Both tables change together.
+    The draws are stored as `order_attribution` and returned, and the counts of clicks and orders
+    as `attribution_totals`. All three tables change together.
     """
     with warehouse.transaction() as changes:
         facts = changes["fact_orders"]
-        orders = daily_position(facts.select("order_id", "date_id").distinct(), ids=facts)
-        attribution = changes.replace("order_attribution", attribute_to_pool(orders, media, seed))
-        changes.replace("fact_orders", apply_channels(facts, attribution))
-    log.info("attribution: %s", attribution_totals(attribution, media).first().asDict())
+        orders = materialize(facts.select("order_id", "date_id").distinct())
+        drawn = attribute_to_pool(daily_position(orders), media, seed)
+        attribution = changes.replace("order_attribution", drawn)
+        together(
+            warehouse.spark,
+            lambda: changes.replace("fact_orders", apply_channels(facts, attribution)),
+            lambda: changes.replace("attribution_totals", attribution_totals(orders, media)),
+        )
     return attribution
 
 

@@ -7,19 +7,34 @@ from marketlens.operators.repair import quarantined_bookings, repaired_ledger
 from marketlens.sources.store import MONTH, TableStore
 from marketlens.sources.views import register_views
 
-BOOKS, MEDIA = "snapshot_books", "snapshot_media"
+BOOKS, MEDIA, ORDERS = "snapshot_books", "snapshot_media", "snapshot_orders"
 
 
-def take_snapshots(store: TableStore, books: DataFrame, media: DataFrame) -> None:
-    """Freeze both sides together, so that all audits judge the same rows whatever comes later."""
-    store.replace({BOOKS: books.drop(MONTH), MEDIA: media})
+def take_snapshots(
+    store: TableStore, books: DataFrame, media: DataFrame, orders: DataFrame | None = None
+) -> None:
+    """Freeze all sides together, so that all audits judge the same rows whatever comes later.
+
+    Without separate order facts, the books stand for the orders too.
+    """
+    tables = {BOOKS: books, MEDIA: media} | ({} if orders is None else {ORDERS: orders})
+    with store.transaction() as changes:
+        changes.replace_all({name: rows.drop(MONTH) for name, rows in tables.items()})
+        changes.marks["order_snapshot"] = BOOKS if orders is None else ORDERS
 
 
 def judge(store: TableStore) -> DataFrame:
     """Publish the snapshots' causal, financial and structural violations, and report on them."""
-    found = audits.integrity_audits(store[BOOKS], store[MEDIA])
-    register_views(found)
-    return audits.judgment_report(found)
+    found = audits.integrity_audits(*_snapshots(store))
+    report = audits.judgment_report(found)
+    register_views({**found, "judgment_report": report})
+    return report
+
+
+def judge_days(store: TableStore) -> DataFrame:
+    """Publish what `judge` does, and say for each day whether its figures can be trusted."""
+    judge(store)
+    return audits.daily_verdicts(*_snapshots(store))
 
 
 def judge_dynamics(store: TableStore) -> DataFrame:
@@ -35,3 +50,7 @@ def repair_ledger(store: TableStore, ledger: DataFrame, media: DataFrame) -> Dat
         repaired = changes.replace("ledger_repaired", repaired_ledger(ledger, media))
         changes.replace("ledger_quarantine", quarantined_bookings(ledger, repaired))
     return repaired
+
+
+def _snapshots(store: TableStore) -> list[DataFrame]:
+    return [store[name] for name in (BOOKS, MEDIA, store.marks()["order_snapshot"])]

@@ -2,31 +2,22 @@
 
 from pyspark.sql import DataFrame
 
-from marketlens.operators.finance import STANDARD_TARIFF, Tariff, daily_pnl, item_financials
 from marketlens.operators.reports import monthly_statement
 from marketlens.operators.subscriptions import seller_subscriptions
 from marketlens.session import together
 from marketlens.sources.store import TableStore, by_month
 
 
-def close_books(
-    warehouse: TableStore,
-    orders: DataFrame,
-    items: DataFrame,
-    sellers: DataFrame,
-    media: DataFrame,
-    tariff: Tariff = STANDARD_TARIFF,
-) -> DataFrame:
+def close_books(warehouse: TableStore, financials: DataFrame, pnl: DataFrame) -> DataFrame:
     """Replace the three financial facts together, and return their monthly statement."""
     with warehouse.transaction() as changes:
 
         def write_items_and_bills() -> None:
-            financials = by_month(item_financials(orders, items, sellers, media, tariff))
-            stored = changes.replace("fact_financials", financials)
+            stored = changes.replace("fact_financials", by_month(financials))
             changes.replace("fact_seller_subscriptions", seller_subscriptions(stored))
 
         def write_days() -> None:
-            changes.replace("fact_daily_pnl", daily_pnl(orders, items, sellers, media, tariff))
+            changes.replace("fact_daily_pnl", pnl)
 
         together(warehouse.spark, write_items_and_bills, write_days)
     return monthly_statement(

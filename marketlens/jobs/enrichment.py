@@ -1,6 +1,7 @@
-"""Writing completed products and scored reviews as tables of their own, beside their sources."""
+"""Writing completed products and scored reviews as tables of their own, beside their sources.
 
-import logging
+Each job also stores its reports as small tables, which change together with the main one.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,23 +14,22 @@ from marketlens.operators.profiling import (
     preview,
     top_values,
 )
-from marketlens.operators.sentiment import MESSAGE, score_reviews, with_satisfaction
+from marketlens.operators.sentiment import MESSAGE, score_reviews, with_satisfaction, with_words
 from marketlens.operators.topics import fit_topics
-from marketlens.operators.warehouse import REVIEW_KEY, review_context
-from marketlens.session import concurrently, together
+from marketlens.operators.warehouse import ITEM_KEY, REVIEW_KEY, review_context
+from marketlens.session import materialize, together
 from marketlens.sources.store import TableStore
 
-log = logging.getLogger(__name__)
-
 
 def enrich_products(warehouse: TableStore, products: DataFrame, seed: int = 42) -> DataFrame:
     """Store the completed product dimension as `products_enriched`, and return it."""
     with warehouse.transaction() as changes:
         enriched = changes.replace("products_enriched", complete_products(products, seed))
-    _report(
-        most_predicted_categories=top_values(enriched.where("category_imputed"), "category"),
-        still_unknown=enriched.agg(F.count_if(lacks_category()).alias("products")),
-    )
+        reports = {
+            "most_predicted_categories": top_values(enriched.where("category_imputed"), "category"),
+            "products_still_unknown": enriched.agg(F.count_if(lacks_category()).alias("products")),
+        }
+        changes.replace_all(reports)
     return enriched
 
 
@@ -38,10 +38,11 @@ def score_satisfaction(warehouse: TableStore, reviews: DataFrame, lexicon: DataF
     scored = score_reviews(reviews, lexicon).select(*REVIEW_KEY, "hybrid_score")
     with warehouse.transaction() as changes:
         scores = changes.replace("review_scores", with_satisfaction(scored))
-    _report(
-        first_reviews=preview(scores, REVIEW_KEY),
-        satisfaction=describe(scores.select("satisfaction_score")),
-    )
+        reports = {
+            "review_score_preview": preview(scores, REVIEW_KEY),
+            "satisfaction_summary": describe(scores.select("satisfaction_score")),
+        }
+        changes.replace_all(reports)
     return scores
 
 
@@ -49,8 +50,7 @@ def enrich_reviews(
     warehouse: TableStore,
     reviews: DataFrame,
     lexicon: DataFrame,
-    orders: DataFrame,
-    items: DataFrame,
+    facts: DataFrame,
     products: DataFrame,
     customers: DataFrame,
 ) -> DataFrame:
@@ -59,14 +59,15 @@ def enrich_reviews(
     Scores and topics are learned from distinct reviews before the items are joined, so that a
     large order weighs no more than a small one.
     """
+    reviews = materialize(with_words(reviews.select(*REVIEW_KEY, "review_score", MESSAGE)))
     scored, topics = together(
         warehouse.spark,
         lambda: with_satisfaction(score_reviews(reviews, lexicon)),
         lambda: fit_topics(reviews, lexicon),
     )
     explained = topics.with_reason(scored)
-    bought = items.select("order_id", "order_item_id", "product_id").distinct()
-    rows = review_context(explained, orders, bought, products, customers).select(
+    bought = facts.select(*ITEM_KEY, "product_id", "customer_id").distinct()
+    rows = review_context(explained, bought, products, customers).select(
         *REVIEW_KEY,
         "order_item_id",
         "review_score",
@@ -80,16 +81,9 @@ def enrich_reviews(
     )
     with warehouse.transaction() as changes:
         enriched = changes.replace("reviews_enriched", rows)
-    _report(
-        comment_rate=completeness(reviews.select(MESSAGE)).select("filled_share"),
-        reasons=distinct_values("satisfaction_reason", enriched),
-    )
+        reports = {
+            "comment_rate": completeness(reviews.select(MESSAGE)).select("filled_share"),
+            "satisfaction_reasons": distinct_values("satisfaction_reason", enriched),
+        }
+        changes.replace_all(reports)
     return enriched
-
-
-def _report(**summaries: DataFrame) -> None:
-    """Log summaries of a few rows each."""
-    frames = list(summaries.values())
-    results = concurrently(frames[0].sparkSession, DataFrame.collect, frames)
-    for title, rows in zip(summaries, results):
-        log.info("%s: %s", title.replace("_", " "), [row.asDict() for row in rows])

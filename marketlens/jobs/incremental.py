@@ -26,7 +26,7 @@ def upsert_batches(store: TableStore, rows: DataFrame, table: str = TABLE) -> No
     values = [name for name in arrived.columns if name not in (*ITEM_KEY, "batch", MONTH)]
     versions = arrived.withColumns(dict.fromkeys(["first_batch", "last_batch"], F.col("batch")))
     with store.transaction() as changes:
-        stored = changes.get(table, like=versions).where(F.col(MONTH).isin(months))
+        stored = changes.get(table, like=versions, partitions=months)
         merged = (
             versions.unionByName(stored, allowMissingColumns=True)
             .groupBy(*ITEM_KEY, MONTH)
@@ -37,7 +37,7 @@ def upsert_batches(store: TableStore, rows: DataFrame, table: str = TABLE) -> No
             )
             .select(*ITEM_KEY, "latest.*", "first_batch", "last_batch", MONTH)
         )
-        changes.replace_months(table, merged, months)
+        changes.replace_partitions(table, merged, months)
         changes.marks[f"{table}.batches"] = sorted({*applied_batches(store, table), *batches})
 
 

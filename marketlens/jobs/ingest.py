@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import or_zero
-from marketlens.operators.records import whole_records
 from marketlens.operators.relational import stack
 from marketlens.operators.warehouse import fact_reviews
 from marketlens.session import concurrently
 from marketlens.sources import csv
 from marketlens.sources.files import FileSystem
 from marketlens.sources.formats import JSON
-from marketlens.sources.schemas import SCHEMAS
+from marketlens.sources.schemas import EXPORT_SCHEMAS
 from marketlens.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -29,23 +28,21 @@ LOADED, MISSING, FAILED = "loaded", "missing", "failed"
 class Export:
     """A CSV file, or a folder of them, that fills `table`.
 
-    Spark splits files over tasks unless `free_text` turns out to span lines. Such a file is read
-    by one task, or, if it comes alone and has over `max_task_bytes`, stitched from its lines.
+    Only the fields of a `free_text` export may hold line breaks. The warehouse can be built
+    without an export that is not `required`.
     """
 
     table: str
     file_name: str
     free_text: bool = True
-    max_task_bytes: int = 256 * 2**20
+    required: bool = True
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        path, schema = f"{folder}/{self.file_name}", SCHEMAS.get(self.table)
-        multi_line = self.free_text and csv.has_quoted_line_breaks(spark, path)
-        if multi_line and FileSystem(spark, folder).file_size(path) > self.max_task_bytes:
-            return csv.parse_records(whole_records(csv.read_lines(spark, path)), path, schema)
-        return csv.read_csv(spark, path, schema, multi_line)
+        schema = EXPORT_SCHEMAS.get(self.table)
+        return csv.read_csv(spark, f"{folder}/{self.file_name}", schema, self.free_text)
 
 
+LOCATION_EXPORT = Export("raw_geolocation", "geolocation.csv", required=False)
 REVIEW_EXPORT = Export("raw_reviews", "reviews.csv")
 
 MANIFEST = (
@@ -54,7 +51,7 @@ MANIFEST = (
     Export("raw_customers", "customers.csv"),
     Export("raw_sellers", "sellers.csv"),
     Export("raw_products", "products.csv"),
-    Export("raw_geolocation", "geolocation.csv"),
+    LOCATION_EXPORT,
     Export("raw_category_translation", "category_translation.csv"),
     Export("raw_payments", "payments.csv", free_text=False),
     REVIEW_EXPORT,
@@ -71,7 +68,7 @@ def ingest(raw: TableStore, folder: str, manifest: Sequence[Export] = MANIFEST)
     with raw.transaction() as changes:
 
         def load(export: Export) -> str:
-            if not files.last_name(f"{folder}/{export.file_name}"):
+            if not files.names(f"{folder}/{export.file_name}"):
                 log.warning("%s: there is no %s in %s", export.table, export.file_name, folder)
                 return MISSING
             try:
@@ -110,3 +107,9 @@ def load_reviews(warehouse: TableStore, folder: str, export: Export = REVIEW_EXP
     """Refresh `fact_reviews` straight from the review export, and return it."""
     with warehouse.transaction() as changes:
         return changes.replace("fact_reviews", fact_reviews(export.read(warehouse.spark, folder)))
+
+
+def load_export(raw: TableStore, folder: str, export: Export) -> DataFrame:
+    """Replace a single raw table by its export, and return it. An unreadable file is an error."""
+    with raw.transaction() as changes:
+        return changes.replace(export.table, export.read(raw.spark, folder))

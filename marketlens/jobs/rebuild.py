@@ -3,14 +3,16 @@
 import logging
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
-
+from marketlens.functions.dates import Period
 from marketlens.jobs import attribution, closing, enrichment, ingest, marketing
 from marketlens.jobs.warehouse import build_warehouse
-from marketlens.operators.warehouse import order_headers, order_items
+from marketlens.operators.finance import daily_pnl_of_facts, item_financials_of_facts
+from marketlens.operators.media import MEDIA_PERIOD
+from marketlens.operators.warehouse import CALENDAR
 from marketlens.sources.store import TableStore
 from marketlens.sources.tables import Tables
 
@@ -19,11 +21,23 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StageResult:
-    """`outcome` is 'done', 'failed', or 'skipped' if an earlier attempt of the run finished it."""
+    """`outcome` is 'done', 'failed', or 'skipped' if an earlier attempt of the run finished it.
+
+    `details` holds each export's status, or the number of rows that a period leaves out.
+    """
 
     stage: str
     outcome: str
     seconds: float
+    details: Mapping[str, Any]
+
+
+class IncompleteLoadError(RuntimeError):
+    """A required export is missing or unreadable."""
+
+    def __init__(self, tables: Sequence[str], statuses: Mapping[str, str]) -> None:
+        super().__init__(f"not loaded: {', '.join(tables)}")
+        self.statuses = statuses
 
 
 class RebuildError(RuntimeError):
@@ -39,6 +53,7 @@ class Rebuild:
     """The stages of a rebuild. Each reads what the ones before it stored.
 
     `inputs` supplies what the shop does not export: media_feed, channel_params, review_lexicon.
+    Spend is modelled and booked only within `media_period`, and `dim_date` spans `calendar`.
     """
 
     export_folder: str
@@ -47,6 +62,8 @@ class Rebuild:
     warehouse: TableStore
     manifest: Sequence[ingest.Export] = ingest.MANIFEST
     seed: int = 42
+    media_period: Period = MEDIA_PERIOD
+    calendar: Period = CALENDAR
 
     def run(self, run_id: str | None = None) -> list[StageResult]:
         """Run all stages in order. Giving the `run_id` of a stopped run resumes it.
@@ -68,40 +85,49 @@ class Rebuild:
         )
         results = []
         for stage in stages:
-            name, started, outcome = stage.__name__, time.monotonic(), "skipped"
+            name, started, outcome, details = stage.__name__, time.monotonic(), "skipped", {}
             try:
                 if name not in finished:
-                    stage()
+                    details = stage() or {}
                     finished, outcome = [*finished, name], "done"
                     with self.warehouse.transaction() as changes:
                         changes.marks["rebuild"] = {"run_id": run_id, "finished": finished}
             except Exception as error:
                 outcome = "failed"
+                details = error.statuses if isinstance(error, IncompleteLoadError) else {}
                 raise RebuildError(run_id, name, results) from error
             finally:
-                results.append(StageResult(name, outcome, time.monotonic() - started))
+                results.append(StageResult(name, outcome, time.monotonic() - started, details))
                 log.info("run %s: %s %s in %.1f s", run_id, name, outcome, results[-1].seconds)
         self.warehouse.register()
         return results
 
-    def ingest_exports(self) -> None:
-        """A missing or unreadable export is logged, and later stages use its last good load."""
-        ingest.ingest(self.raw, self.export_folder, self.manifest)
+    def ingest_exports(self) -> dict[str, str]:
+        """Load all exports that can be loaded, but fail if the books would rest on a stale one."""
+        statuses = ingest.ingest(self.raw, self.export_folder, self.manifest)
+        required = [export.table for export in self.manifest if export.required]
+        if lacking := [table for table in required if statuses[table] != ingest.LOADED]:
+            raise IncompleteLoadError(lacking, statuses)
+        return statuses
 
-    def build_warehouse(self) -> None:
-        build_warehouse(self.warehouse, self.raw)
+    def build_warehouse(self) -> dict[str, int]:
+        build_warehouse(self.warehouse, self.raw, self.calendar)
+        return _rows_outside(self.warehouse, "fact_orders", self.calendar)
 
-    def model_marketing(self) -> None:
+    def model_marketing(self) -> dict[str, int]:
         feed, params = self.inputs["media_feed"], self.inputs["channel_params"]
-        marketing.build_marketing_fact(self.warehouse, feed, params)
+        marketing.build_marketing_fact(self.warehouse, feed, params, self.media_period)
+        return _rows_outside(self.inputs, "media_feed", self.media_period)
 
     def attribute_orders(self) -> None:
         media = self.warehouse["fact_marketing_daily"]
         attribution.attribute_stored_orders(self.warehouse, media, self.seed)
 
     def close_books(self) -> None:
-        sellers, media = self.warehouse["dim_sellers"], self.warehouse["fact_marketing_daily"]
-        closing.close_books(self.warehouse, *self._orders_and_items(), sellers, media)
+        names = ("fact_orders", "dim_sellers", "fact_marketing_daily")
+        sales = [self.warehouse[name] for name in names]
+        financials, pnl = item_financials_of_facts(*sales), daily_pnl_of_facts(*sales)
+        closing.close_books(self.warehouse, financials, pnl)
 
     def enrich_products(self) -> None:
         enrichment.enrich_products(self.warehouse, self.warehouse["dim_products"], self.seed)
@@ -111,11 +137,14 @@ class Rebuild:
             self.warehouse,
             self.warehouse["fact_reviews"],
             self.inputs["review_lexicon"],
-            *self._orders_and_items(),
+            self.warehouse["fact_orders"],
             self.warehouse["dim_products"],
             self.warehouse["dim_customers"],
         )
 
-    def _orders_and_items(self) -> tuple[DataFrame, DataFrame]:
-        facts = self.warehouse["fact_orders"]
-        return order_headers(facts), order_items(facts)
+
+def _rows_outside(tables: Tables, name: str, period: Period) -> dict[str, int]:
+    count = tables[name].where(~period.holds()).count()
+    if count:
+        log.warning("%d rows of %s lie outside %s to %s", count, name, period.start, period.end)
+    return {f"{name}_rows_outside": count}

@@ -8,76 +8,79 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from marketlens.functions.dates import Period
+from marketlens.jobs.publishing import export_tables
 from marketlens.jobs.warehouse import dimensions
 from marketlens.operators import scenarios
-from marketlens.operators.relational import in_period
 from marketlens.operators.warehouse import dim_products, with_purchase_day
 from marketlens.session import concurrently, materialize
+from marketlens.sources.exports import ExportFolder
 from marketlens.sources.formats import CSV
-from marketlens.sources.store import TableStore
 from marketlens.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 
-def scenario_orders(tables: Tables, period: Period = scenarios.SCENARIO_PERIOD) -> DataFrame:
-    """The orders that scenarios start from, out of the raw tables."""
+def scenario_orders(
+    tables: Tables, period: Period = scenarios.SCENARIO_PERIOD, products: DataFrame | None = None
+) -> DataFrame:
+    """The orders that scenarios start from, out of the raw tables or with other `products`."""
+    if products is None:
+        products = dim_products(tables["raw_products"], tables["raw_category_translation"])
     return scenarios.scenario_orders(
         with_purchase_day(tables["raw_orders"]),
         tables["raw_order_items"],
         tables["raw_sellers"],
-        dim_products(tables["raw_products"], tables["raw_category_translation"]),
+        products,
         period,
     )
 
 
 def run_scenario(
-    latest: TableStore,
+    latest: ExportFolder,
     tables: Tables,
     preset: scenarios.Preset | str,
     run_folder: str,
     period: Period = scenarios.SCENARIO_PERIOD,
+    products: DataFrame | None = None,
 ) -> DataFrame:
     """Attribute and cost the orders under a preset, and return their financials.
 
     The marketing and financial facts go to `run_folder`, which keeps the history and so must be
-    new, and replace the exports in `latest`, where the dimensions join them.
+    new, and replace the exports in `latest`, where the dimensions join them. `products` takes
+    the place of the plain product dimension; pass `products_enriched` to cost by predicted sizes.
     """
     presets = [scenarios.preset_named(preset) if isinstance(preset, str) else preset]
     feed, params = tables["media_feed"], tables["channel_params"]
-    orders, media = concurrently(
-        latest.spark,
-        materialize,
-        [scenario_orders(tables, period), scenarios.scenario_media(feed, params, presets, period)],
-    )
+    described = dimensions(tables, calendar=period)
+    if products is not None:
+        described["dim_products"] = products
+    orders = scenario_orders(tables, period, products)
+    media = scenarios.scenario_media(feed, params, presets, period)
+    orders, media = concurrently(latest.spark, materialize, [orders, media])
     financials = materialize(scenarios.order_profit(orders, media, presets).drop("scenario"))
     marketing = media.select("date_id", "channel", "spend", "clicks")
     facts = {"fact_marketing_daily": marketing, "fact_financials": financials}
     export_facts(latest, facts, run_folder)
-    export_dimensions(latest, dimensions(tables), period)
+    export_dimensions(latest, described)
     return financials
 
 
-def export_facts(latest: TableStore, tables: Mapping[str, DataFrame], run_folder: str) -> None:
+def export_facts(latest: ExportFolder, tables: Mapping[str, DataFrame], run_folder: str) -> None:
     """Export tables as CSV to the run's own folder, then in place of those in `latest`."""
     concurrently(latest.spark, lambda name: CSV.write(tables[name], f"{run_folder}/{name}"), tables)
-    latest.replace(tables, CSV)
+    export_tables(latest, tables)
 
 
-def export_dimensions(
-    latest: TableStore, tables: Mapping[str, DataFrame], period: Period
-) -> list[str]:
-    """Export dimensions as CSV, the calendar cut to `period`, and return those that failed."""
-    with latest.transaction() as changes:
+def export_dimensions(latest: ExportFolder, tables: Mapping[str, DataFrame]) -> list[str]:
+    """Export dimensions as CSV, and return those that failed and so kept their earlier export."""
 
-        def export(name: str) -> bool:
-            try:
-                rows = in_period(tables[name], period) if name == "dim_date" else tables[name]
-                changes.replace(name, rows, CSV)
-            except (PySparkException, Py4JJavaError):
-                log.exception("%s was not exported", name)
-                return False
-            return True
+    def export(name: str) -> bool:
+        try:
+            latest.replace(name, tables[name])
+        except (PySparkException, Py4JJavaError):
+            log.exception("%s was not exported", name)
+            return False
+        return True
 
-        exported = concurrently(latest.spark, export, tables)
+    exported = concurrently(latest.spark, export, tables)
     return [name for name, done in zip(tables, exported) if not done]

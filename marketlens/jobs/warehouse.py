@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.dates import Period
 from marketlens.functions.money import money, money_sum
 from marketlens.operators import warehouse as model
 from marketlens.operators.integrity import integrity_summary, rejected_rows
@@ -22,24 +23,24 @@ KEYS = {
 AMOUNTS = {"fact_orders": "total_value", "fact_payments": "payment_value"}
 
 
-def dimensions(raw: Tables) -> dict[str, DataFrame]:
+def dimensions(raw: Tables, calendar: Period = model.CALENDAR) -> dict[str, DataFrame]:
     products = model.dim_products(raw["raw_products"], raw["raw_category_translation"])
     return {
         "dim_sellers": model.dim_sellers(raw["raw_sellers"]),
         "dim_customers": model.dim_customers(raw["raw_customers"]),
         "dim_products": products,
-        "dim_date": model.dim_date(products.sparkSession),
+        "dim_date": model.dim_date(products.sparkSession, calendar),
     }
 
 
-def build_warehouse(warehouse: TableStore, raw: Tables) -> None:
+def build_warehouse(warehouse: TableStore, raw: Tables, calendar: Period = model.CALENDAR) -> None:
     """Replace all dimensions and facts together, and expose them in the catalog."""
     facts = {
         "fact_orders": by_month(model.fact_orders(raw["raw_orders"], raw["raw_order_items"])),
         "fact_payments": model.fact_payments(raw["raw_payments"]),
         "fact_reviews": model.fact_reviews(raw["raw_reviews"]),
     }
-    warehouse.replace({**facts, **dimensions(raw)})
+    warehouse.replace({**facts, **dimensions(raw, calendar)})
     warehouse.register()
 
 

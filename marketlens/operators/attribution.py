@@ -136,14 +136,11 @@ def daily_coverage(orders: DataFrame, media: DataFrame, days: int = LOOKBACK_DAY
     )
 
 
-def attribution_totals(attribution: DataFrame, media: DataFrame) -> DataFrame:
-    """One row: all clicks and orders, and how many orders were attributed or left organic."""
-    attributed = F.col("is_attributed").cast("long")
+def attribution_totals(orders: DataFrame, media: DataFrame) -> DataFrame:
+    """One row: all clicks and orders, and how many orders are attributed or left organic."""
     clicks = days_with_clicks(media).select(F.col("clicks").alias("total_clicks"))
-    orders = attribution.select(
-        F.lit(1).cast("long").alias("total_orders"),
-        attributed.alias("attributed_orders"),
-        (1 - attributed).alias("organic_orders"),
+    orders = daily_coverage(orders, media).select(
+        F.col("order_count").alias("total_orders"), "attributed_orders", "organic_orders"
     )
     return reconcile([clicks, orders], by=[])
 

@@ -189,17 +189,53 @@ def attribution_skew(
     )
 
 
-def integrity_audits(books: DataFrame, media: DataFrame) -> dict[str, DataFrame]:
-    """The causal, financial and structural audits, by the names they are published under."""
+def integrity_audits(
+    books: DataFrame, media: DataFrame, orders: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The causal, financial and structural audits, by the names they are published under.
+
+    Given separate order facts in `orders`, only the financial audit reads the `books`.
+    """
+    orders = books if orders is None else orders
     return {
-        "violation_causal_impossible_orders": impossible_orders(books, media),
-        "violation_temporal_future_leakage": future_leakage(books, media),
+        "violation_causal_impossible_orders": impossible_orders(orders, media),
+        "violation_temporal_future_leakage": future_leakage(orders, media),
         "violation_financial_drift_analysis": financial_drift(books, media),
-        "violation_grain_duplication": grain_duplicates(books),
+        "violation_grain_duplication": grain_duplicates(orders),
         "violation_organic_spend": organic_spend(media),
     }
 
 
+def daily_verdicts(books: DataFrame, media: DataFrame, orders: DataFrame) -> DataFrame:
+    """For each day in any of the three: its violations, and whether its figures can be trusted.
+
+    Rounding noise and spend that won no order are 'accepted', a duplicate item is 'structural',
+    and orders or costs that the advertising cannot explain are 'critical'.
+    """
+    one = F.lit(1).cast("long")
+    counts = [
+        orders.select("date_id"),
+        impossible_orders(orders, media).selectExpr("date_id", "order_count AS impossible_orders"),
+        future_leakage(orders, media).select(
+            F.col("order_date").alias("date_id"), one.alias("leaked_orders")
+        ),
+        grain_duplicates(orders, [*ITEM_KEY, "date_id"]).select(
+            "date_id", one.alias("duplicate_items")
+        ),
+        daily_balance(books, media),
+    ]
+    category = F.when(~is_balanced(), drift_category())
+    is_critical = (F.col("impossible_orders") + F.col("leaked_orders") > 0) | category.isin(
+        "Phantom Cost (Critical)", "Allocation Logic Error"
+    )
+    verdict = F.when(is_critical, "critical").when(F.col("duplicate_items") > 0, "structural")
+    return (
+        reconcile(counts, ["date_id"])
+        .withColumns({"drift_category": category, "verdict": verdict.otherwise("accepted")})
+        .drop("platform_spend", "ledger_cost")
+    )
+
+
 def judgment_report(audits: Mapping[str, DataFrame]) -> DataFrame:
     """Incidents, money at stake and the action to take, from the `integrity_audits`."""
 

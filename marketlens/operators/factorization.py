@@ -9,6 +9,7 @@ Frames hold one matrix row each: `matrix` names the matrix, so that several shar
 `columns` and `values` are its non-zero entries.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
@@ -22,6 +23,8 @@ from marketlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+log = logging.getLogger(__name__)
+
 Factors = Mapping[str, np.ndarray]
 
 _PROBE_COLUMNS = 24
@@ -37,9 +40,9 @@ def factorize(
 ) -> dict[str, np.ndarray]:
     """H, with rows of unit length, for each matrix whose number of columns `widths` gives.
 
-    Stops once a pass improves the explained sum of squares by less than the share `tolerance`.
-    `rows` is read once per pass, so it should be materialized. Columns should be numbered from
-    the densest down, which makes the starting point more accurate.
+    Stops once a pass improves the explained sum of squares by less than the share `tolerance`,
+    or with a warning after `max_passes`. `rows` is read once per pass, so it should be
+    materialized. Numbering the columns from the densest down makes the starting point better.
     """
     if not widths:
         return {}
@@ -53,6 +56,8 @@ def factorize(
             factors[name] = _unit_rows(improved, fallback=factors[name])
         if all(explained[name] - before[name] <= tolerance * explained[name] for name in widths):
             break
+    else:
+        log.warning("the factors did not converge in %d passes", max_passes)
     return factors
 
 
@@ -158,10 +163,11 @@ def _starting_factors(rows: DataFrame, widths: Mapping[str, int], rank: int) ->
         return projected
 
     probes = {name: np.eye(min(_PROBE_COLUMNS + rank, n), n) for name, n in widths.items()}
-    bases = {
-        name: np.linalg.qr(cross.T)[0].T
-        for name, (cross, _) in _products(rows, probes, unconstrained).items()
-    }
+    bases = {}
+    for name, (cross, _) in _products(rows, probes, unconstrained).items():
+        # Columns that always occur together leave directions that only rounding error sets.
+        _, strengths, directions = np.linalg.svd(cross, full_matrices=False)
+        bases[name] = directions[strengths >= 1e-9 * strengths[0]]
     factors = {}
     for name, (_, gram) in _products(rows, bases, unconstrained).items():
         singular = np.linalg.eigh(gram)[1].T[::-1] @ bases[name]

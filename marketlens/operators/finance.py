@@ -19,6 +19,7 @@ from marketlens.functions.money import CENT, money, rounded_quotient
 from marketlens.labels import DELIVERED, ORGANIC
 from marketlens.operators.media import CHANNEL_DAY, channel_days
 from marketlens.operators.relational import lookup, reconcile, totals
+from marketlens.operators.warehouse import ITEM_KEY
 from marketlens.session import broadcast_if_small, materialize
 
 
@@ -99,10 +100,29 @@ def item_financials(
     A channel's spend for a day is shared equally by the orders it won, and within an order by
     price, or equally if the order was free. `keep` names further item columns to return.
     """
-    sums = items.groupBy("order_id").agg(
-        money(F.sum("price")).alias("order_price"), F.count("*").alias("order_rows")
-    )
-    sold = materialize(_order_terms(orders, tariff).join(sums, "order_id"))
+    sums = items.groupBy("order_id").agg(*_order_sums())
+    sold = orders.select(_order_terms(tariff)).join(sums, "order_id")
+    return _item_results(sold, items, sellers, media, tariff, keep)
+
+
+def item_financials_of_facts(
+    facts: DataFrame, sellers: DataFrame, media: DataFrame, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
+    """`item_financials` from the order fact, whose rows already carry their order's columns."""
+    sold = facts.groupBy(_order_terms(tariff)).agg(*_order_sums())
+    items = facts.select(*ITEM_KEY, "seller_id", "price", "freight_value")
+    return _item_results(sold, items, sellers, media, tariff)
+
+
+def _item_results(
+    sold: DataFrame,
+    items: DataFrame,
+    sellers: DataFrame,
+    media: DataFrame,
+    tariff: Tariff,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    sold = materialize(sold)
     won = (
         channel_days(media, ["spend"])
         .where(F.col("channel") != ORGANIC)
@@ -174,8 +194,26 @@ def daily_pnl(
             F.count("*").alias("order_rows"),
         )
     )
+    return _daily_results(orders.select(_order_terms(tariff)).join(sums, "order_id"), media, tariff)
+
+
+def daily_pnl_of_facts(
+    facts: DataFrame, sellers: DataFrame, media: DataFrame, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
+    """`daily_pnl` summed straight from the order fact, with no shuffle by order."""
+    sold = _with_rate(facts, sellers, tariff).select(
+        *_order_terms(tariff),
+        (F.col("price") * F.col("tier_rate")).alias("commission"),
+        F.col("freight_value").alias("freight"),
+        F.lit(1).alias("order_rows"),
+    )
+    return _daily_results(sold, media, tariff)
+
+
+def _daily_results(sold: DataFrame, media: DataFrame, tariff: Tariff) -> DataFrame:
+    """The daily result from rows that each sum up an order, or any part of one."""
     channel_orders = orders_per_channel_day(
-        _order_terms(orders, tariff).join(sums, "order_id"),
+        sold,
         F.sum(F.when(F.col("is_delivered"), F.col("commission"))).alias("commission_revenue"),
         tariff.logistics_margin(F.sum("freight")).alias("logistics_margin"),
         (F.sum("order_rows") * tariff.ops_cost_per_item).alias("ops_cost"),
@@ -199,14 +237,18 @@ def daily_pnl(
     )
 
 
-def _order_terms(orders: DataFrame, tariff: Tariff) -> DataFrame:
-    return orders.select(
+def _order_sums() -> list[Column]:
+    return [money(F.sum("price")).alias("order_price"), F.count("*").alias("order_rows")]
+
+
+def _order_terms(tariff: Tariff) -> list[ColumnOrName]:
+    return [
         "order_id",
         "date_id",
         "marketing_channel",
         is_delivered().alias("is_delivered"),
         tariff.is_late().alias("is_late"),
-    )
+    ]
 
 
 def _with_rate(items: DataFrame, sellers: DataFrame, tariff: Tariff) -> DataFrame:

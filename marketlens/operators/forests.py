@@ -1,24 +1,19 @@
-"""Random forests that predict a product's weight and its category.
+"""Random forests that predict a product's weight and its category, learned from every product."""
 
-A tree only ever sees binned features, so products are first counted into narrow cells of weight
-and volume, and the forest learns from the cells, weighted by their counts. Every product takes
-part, in a single aggregation, and the many passes of tree growing never touch the full table.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import StringIndexer, StringIndexerModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.arrays import constant
 from marketlens.functions.columns import at_least_zero, clamp
-from marketlens.operators.relational import lookup
 from marketlens.operators.warehouse import WEIGHT
-from marketlens.session import broadcast_if_small, materialize
+from marketlens.session import broadcast_if_small, training_rows
 
 VOLUME = "volume_cm3"
 
@@ -26,85 +21,57 @@ VOLUME = "volume_cm3"
 Predictor = Callable[[DataFrame, str], DataFrame]
 
 TREES = 100
-WEIGHT_DEPTH = 10
-CATEGORY_DEPTH = 7
 
-# A cell spans about a tenth in weight and in volume.
-_CELLS_PER_E_FOLD = 10
-_MIN_CELLS_PER_LEAF = 5
+# The fewest products in a leaf, so that no single wrong entry decides a prediction.
+LEAF_PRODUCTS = 5
 
-# Logarithms are summed as whole thousandths, which add up the same in any order.
+# Labels are whole thousandths of a logarithm, whose sums do not depend on the order of tasks.
 _LOG_STEPS = 1000
 
-# Bootstrap samples depend on the partitioning, so it is fixed.
-_TRAINING_PARTITIONS = 4
-
 
-def fit_weight_model(known: DataFrame, seed: int = 42) -> Predictor:
+def fit_weight_model(known: DataFrame, seed: int = 42, depth: int = 10) -> Predictor:
     """Learn weight from volume and category. Predictions stay within the known weights' range.
 
     The trees predict the logarithm of weight per volume, which carries over to sizes they have
     not seen. A category enters as its mean of that, so there can be any number of categories.
     """
-    density = F.round((F.log(WEIGHT) - _log(VOLUME)) * _LOG_STEPS).cast("long")
-    cells = materialize(
-        known.groupBy("category", _cell(VOLUME).alias("volume_cell")).agg(
-            F.count("*").alias("products"),
-            F.sum(density).alias("density"),
-            F.min(WEIGHT).alias("lightest"),
-            F.max(WEIGHT).alias("heaviest"),
-        )
-    )
-    measured = [F.when(F.col("volume_cell") > 0, F.col(name)) for name in ("density", "products")]
-    typical = F.round(F.try_divide(*map(F.sum, measured)))
-    lightest, heaviest, usual = cells.agg(F.min("lightest"), F.max("heaviest"), typical).first()
+    labelled = known.withColumn("label", F.round((F.log(WEIGHT) - _log(VOLUME)) * _LOG_STEPS))
+    typical = F.avg(F.when(F.col(VOLUME) > 0, F.col("label")))
+    lightest, heaviest, usual = labelled.agg(F.min(WEIGHT), F.max(WEIGHT), typical).first()
     if lightest is None:
         return _no_prediction("double")
-    categories = broadcast_if_small(cells.groupBy("category").agg(typical.alias("typical")))
+    categories = broadcast_if_small(labelled.groupBy("category").agg(typical.alias("typical")))
 
     def with_features(rows: DataFrame) -> DataFrame:
-        coded = rows.join(categories, "category", "left").fillna({"typical": usual or 0})
-        return _assemble(coded, ["volume_cell", "typical"])
+        features = _vector(_log(VOLUME), F.coalesce("typical", F.lit(usual or 0.0)))
+        return rows.join(categories, "category", "left").withColumn("features", features)
 
-    keys = ["category", "volume_cell"]
-    mean_density = F.round(F.col("density") / F.col("products"))
-    forest = RandomForestRegressor(maxDepth=WEIGHT_DEPTH, maxBins=64, featureSubsetStrategy="all")
-    model = _grow(forest, with_features(cells).withColumn("label", mean_density), keys, seed)
-
-    def predict(products: DataFrame, name: str) -> DataFrame:
-        placed = products.withColumn("volume_cell", _cell(VOLUME))
-        scored = _per_cell(placed, keys, lambda cells: model.transform(with_features(cells)))
-        weight = F.exp(F.col("prediction") / _LOG_STEPS + _log(VOLUME))
-        return _keep(scored.withColumn(name, clamp(weight, lightest, heaviest)), products, name)
+    forest = RandomForestRegressor(maxDepth=depth, maxBins=64, featureSubsetStrategy="all")
+    model = _grow(forest, with_features(labelled), seed)
+    weight = clamp(F.exp(F.col("prediction") / _LOG_STEPS + _log(VOLUME)), lightest, heaviest)
+    return _predictor(model, with_features, weight)
 
-    return predict
 
+def fit_category_model(
+    known: DataFrame, seed: int = 42, depth: int = 12, bins: int = 32
+) -> Predictor:
+    """Learn category from weight, volume and their ratio, which no axis-parallel split shows.
 
-def fit_category_model(known: DataFrame, seed: int = 42) -> Predictor:
-    """Learn category from weight, volume and their ratio, which no axis-parallel split shows."""
-    grid = {"weight_cell": _cell(WEIGHT), "volume_cell": _cell(VOLUME)}
-    cells = materialize(
-        known.withColumns(grid).groupBy("category", *grid).agg(F.count("*").alias("products"))
-    )
-    if cells.isEmpty():
+    Spark allows a `depth` of up to 30, and tries splits at `bins` quantiles of each feature.
+    """
+    if known.isEmpty():
         return _no_prediction("string")
 
     def with_features(rows: DataFrame) -> DataFrame:
-        density = F.col("weight_cell") - F.col("volume_cell")
-        return _assemble(rows.withColumn("density_cell", density), [*grid, "density_cell"])
+        weight, volume = _log(WEIGHT), _log(VOLUME)
+        return rows.withColumn("features", _vector(weight, volume, weight - volume))
 
-    codes = label_codes(cells, "category", "label")
-    forest = RandomForestClassifier(maxDepth=CATEGORY_DEPTH)
-    model = _grow(forest, codes.transform(with_features(cells)), ["category", *grid], seed)
+    codes = label_codes(known, "category", "label")
+    forest = RandomForestClassifier(maxDepth=depth, maxBins=bins)
+    model = _grow(forest, codes.transform(with_features(known)), seed)
     model.setRawPredictionCol("").setProbabilityCol("")
     category = F.get(constant(codes.labels, "array<string>"), F.col("prediction").cast("int"))
-
-    def predict(products: DataFrame, name: str) -> DataFrame:
-        placed = products.withColumns(grid)
-        scored = _per_cell(placed, list(grid), lambda cells: model.transform(with_features(cells)))
-        return _keep(scored.withColumn(name, category), products, name)
-
-    return predict
+    return _predictor(model, with_features, category)
 
 
 def label_codes(rows: DataFrame, column: str, name: str) -> StringIndexerModel:
@@ -116,33 +83,23 @@ def _log(measurement: str) -> Column:
     return F.log1p(at_least_zero(measurement))
 
 
-def _cell(measurement: str) -> Column:
-    return F.round(_log(measurement) * _CELLS_PER_E_FOLD)
-
-
-def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+def _vector(*features: Column) -> Column:
+    return array_to_vector(F.array(*features))
 
 
-def _grow(forest: Estimator, cells: DataFrame, keys: Sequence[str], seed: int) -> Model:
-    """Fit a forest to weighted cells. When they are few, a leaf may hold a single one."""
-    cells = materialize(cells.repartition(_TRAINING_PARTITIONS, *keys).sortWithinPartitions(*keys))
-    cells_per_leaf = min(1 + cells.count() // 100, _MIN_CELLS_PER_LEAF)
-    return forest.setParams(
-        numTrees=TREES, minInstancesPerNode=cells_per_leaf, weightCol="products", seed=seed
-    ).fit(cells)
+def _grow(forest: Estimator, products: DataFrame, seed: int) -> Model:
+    rows = training_rows(products.select("product_id", "features", "label"), "product_id")
+    return forest.setParams(numTrees=TREES, minInstancesPerNode=LEAF_PRODUCTS, seed=seed).fit(rows)
 
 
-def _per_cell(
-    products: DataFrame, keys: Sequence[str], score: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Add the `prediction`, for which the trees are walked once per cell and not per product."""
-    cells = products.select(*keys).distinct().repartition(_TRAINING_PARTITIONS)
-    return lookup(products, broadcast_if_small(score(cells).select(*keys, "prediction")), keys)
-
+def _predictor(
+    model: Model, with_features: Callable[[DataFrame], DataFrame], value: Column
+) -> Predictor:
+    def predict(products: DataFrame, name: str) -> DataFrame:
+        scored = model.transform(with_features(products)).withColumn(name, value)
+        return scored.select(*dict.fromkeys([*products.columns, name]))
 
-def _keep(scored: DataFrame, products: DataFrame, name: str) -> DataFrame:
-    return scored.select(*dict.fromkeys([*products.columns, name]))
+    return predict
 
 
 def _no_prediction(kind: str) -> Predictor:

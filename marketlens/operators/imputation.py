@@ -11,7 +11,7 @@ from marketlens.functions.sampling import keyed_hash
 from marketlens.labels import UNKNOWN
 from marketlens.operators.forests import VOLUME, Predictor, fit_category_model, fit_weight_model
 from marketlens.operators.ranking import exact_quantiles
-from marketlens.operators.relational import stack
+from marketlens.operators.relational import reconcile, stack
 from marketlens.operators.warehouse import SIZES, WEIGHT
 from marketlens.session import broadcast_if_small, concurrently, materialize
 
@@ -58,11 +58,20 @@ def lacks_category() -> Column:
 def complete_products(products: DataFrame, seed: int = 42) -> DataFrame:
     """Fill sizes, then predict missing weights, then predict 'Unknown' categories."""
     flags = {"weight_imputed": lacks_weight(), "category_imputed": lacks_category()}
-    sized = complete_sizes(products).drop("filled_sizes").withColumns(flags)
+    sized = materialize(complete_sizes(products).drop("filled_sizes").withColumns(flags))
     weighed = _predict_missing(sized, WEIGHT, "weight_imputed", fit_weight_model, seed)
     return _predict_missing(weighed, "category", "category_imputed", fit_category_model, seed)
 
 
+def category_coverage(known: DataFrame, missing: DataFrame) -> DataFrame:
+    """Every category of either frame, with the products to learn from and those to predict."""
+    counts = [
+        known.select("category", F.lit(1).cast("long").alias("known_products")),
+        missing.select("category", F.lit(1).cast("long").alias("products_to_predict")),
+    ]
+    return reconcile(counts, ["category"]).withColumn("is_unseen", F.col("known_products") == 0)
+
+
 def cross_predict(
     products: DataFrame, fit: Fit, name: str, folds: int = 2, seed: int = 42
 ) -> DataFrame:
@@ -83,8 +92,7 @@ def _medians(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _predict_missing(rows: DataFrame, column: str, flag: str, fit: Fit, seed: int) -> DataFrame:
     """Predict the flagged rows from all the others, unless either side is empty."""
-    rows = materialize(rows)
     known, missing = rows.where(~F.col(flag)), rows.where(flag)
     if missing.isEmpty() or known.isEmpty():
         return rows
-    return known.unionByName(fit(known, seed)(missing, column))
+    return known.unionByName(materialize(fit(known, seed)(missing, column)))

@@ -1,188 +1,208 @@
 """A marketing mix model: how many of the orders did advertising add?
 
-    orders(day) = baseline(day) + sum over channels of ceiling * stock / (stock + half_saturation)
+    orders = baseline + sum over channels of ceiling * stock / (stock + half_saturation)
 
-The stock is the channel's carried-over spend, and the baseline follows growth, season and
-weekday. Spark reduces the orders and the feed to daily series and works out every candidate
-response curve. The search then runs on those curves, whose size depends on the calendar and the
-number of channels only. The result is an association: spend that follows demand looks effective.
+The stock is a channel's carried-over spend in a market, and the baseline follows that market's own
+growth, season and weekdays. Channel by channel, executors score all candidate curves against the
+curves chosen for the others, and return only the best. The result is an association: spend that
+follows demand looks effective.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import at_least_zero, or_zero, ratio
-from marketlens.functions.dates import Period, from_date_id
-from marketlens.functions.money import money, money_sum
+from marketlens.functions.arrays import constant
+from marketlens.functions.columns import or_zero, ratio
+from marketlens.functions.dates import Period, day_number, from_date_id
 from marketlens.functions.seasonality import MEDIA_SEASONALITY, Seasonality
 from marketlens.operators.factorization import nonnegative_least_squares
-from marketlens.operators.media import CHANNEL_DAY, channel_days
-from marketlens.operators.timeseries import adstock
+from marketlens.operators.relational import totals
+from marketlens.operators.response_curves import (
+    ALL,
+    HIDDEN,
+    ORDERS,
+    SHOWN,
+    SPREAD,
+    Grid,
+    inner_products,
+)
 from marketlens.operators.warehouse import daily_order_counts, dim_date
-from marketlens.session import broadcast_if_small
+from marketlens.session import broadcast_if_small, concurrently, materialize
 
 DECAYS = tuple(step / 10 for step in range(10))
 
 # Candidate half-saturation points, as multiples of the channel's mean daily spend.
-SATURATIONS = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0)
-
-_HELD_OUT_WEEK = 5
-_SEARCH_SWEEPS = 6
-_NOISE = 1e-12
-
-_RESULT_SCHEMA = pa.schema(
-    {
-        "channel": pa.string(),
-        "adstock_decay": pa.float64(),
-        "half_saturation": pa.float64(),
-        "daily_order_ceiling": pa.float64(),
-        "spend": pa.decimal128(18, 2),
-        "added_orders": pa.float64(),
-        "order_share": pa.float64(),
-        "holdout_r2": pa.float64(),
-    }
-)
+SATURATIONS = (0.125, 0.25, 0.5, 1.0, 2.0, 4.0, 8.0)
+
+# Bounds the sums that a task holds, at about 100 MB.
+MAX_CURVES = 2_000
+
+_NOISE = 1e-9
+_RESULT = """
+    channel string, adstock_decay double, half_saturation double, daily_order_ceiling double,
+    spend decimal(18,2), added_orders double, order_share double, on_grid_edge boolean,
+    converged boolean, holdout_r2 double, baseline_holdout_r2 double"""
 
 
 def fit_mix_model(
-    orders: DataFrame,
-    media: DataFrame,
+    demand: DataFrame,
+    spend: DataFrame,
     params: DataFrame,
     decays: Sequence[float] = DECAYS,
     saturations: Sequence[float] = SATURATIONS,
     seasonality: Seasonality = MEDIA_SEASONALITY,
+    max_sweeps: int = 20,
 ) -> DataFrame:
-    """One row per paid channel that spent while orders came in, with its fitted response.
-
-    `added_orders` and `order_share` are its estimated effect. `holdout_r2` is the share of the
-    variation in daily orders that the same method explains in weeks it was not shown.
+    """One row per paid channel that spent, with its response in a market of average size.
+
+    `demand` has the `order_count` per `market_id` and `date_id`; null or no row means not counted.
+    `added_orders` and `order_share` are a channel's estimated effect. Judge them by the rest:
+    `on_grid_edge` says that a curve beyond the candidates might fit better, and `converged` that
+    the search came to rest. `holdout_r2` is the share of the variation in daily orders that the
+    method explains in weeks it was not shown, and `baseline_holdout_r2` the share explained without
+    advertising. `cost_per_added_order` is null unless all of these speak for the fit.
     """
-    spark = orders.sparkSession
+    days, charges = _counted_days(demand, spend, params)
+    on_counted_days = charges.join(days, ["market_id", "date_id"], "left_semi")
+    channels = totals(on_counted_days, ["channel"], ["spend"]).orderBy("channel").head(MAX_CURVES)
+    orders, size = days.agg(F.sum("order_count"), F.avg("order_count")).first()
+    grid = Grid([float(row.spend) / orders for row in channels], decays, saturations)
+    if math.prod(grid.shape) >= MAX_CURVES:
+        raise ValueError(f"channels x decays x saturations must be under {MAX_CURVES}")
+
+    rows = []
+    if channels:
+        markets = _market_rows(days, charges, [row.channel for row in channels], seasonality)
+        products = materialize(inner_products(markets, grid))
+        whole, shown = concurrently(
+            days.sparkSession, lambda part: _search(products, part, grid, max_sweeps), (ALL, SHOWN)
+        )
+        quality = (whole.converged, *_holdout_r2(products, shown, grid))
+        for (channel, spent), curve, share in zip(channels, whole.curves, whole.shares.tolist()):
+            number, decay, saturation = np.unravel_index(curve.series, grid.shape)
+            half = saturations[saturation] * grid.spend_per_order[number] * size
+            on_edge = decay == len(decays) - 1 or saturation in (0, len(saturations) - 1)
+            added = share * curve.total
+            effect = (share * size, spent, added, added / orders, bool(on_edge))
+            rows.append((channel, float(decays[decay]), half, *effect, *quality))
+    explains = F.col("holdout_r2") > F.col("baseline_holdout_r2")
+    is_sound = explains & F.col("converged") & ~F.col("on_grid_edge")
+    return days.sparkSession.createDataFrame(rows, _RESULT).withColumn(
+        "cost_per_added_order", F.when(is_sound, ratio("spend", "added_orders"))
+    )
+
+
+def as_one_market(orders: DataFrame, media: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The demand and spend of a whole marketplace. A day between orders counts as 0."""
     demand = broadcast_if_small(daily_order_counts(orders))
     first, last = demand.agg(F.min(from_date_id()), F.max(from_date_id())).first()
-    result = _RESULT_SCHEMA.empty_table()
     if first is not None:
-        period = Period(first, last)
-        curves = _response_curves(media, params, period, decays, saturations).toArrow().to_pandas()
-        days = _daily_demand(demand, period, seasonality).toArrow().sort_by("date_id").to_pandas()
-        if not curves.empty:
-            result = pa.Table.from_pandas(_channel_effects(curves, days), _RESULT_SCHEMA, False)
-    return spark.createDataFrame(result).withColumn(
-        "cost_per_added_order", ratio("spend", "added_orders")
+        demand = dim_date(orders.sparkSession, Period(first, last)).join(demand, "date_id", "left")
+    market = F.lit(0).alias("market_id")
+    return (
+        demand.select(market, "date_id", or_zero("order_count").alias("order_count")),
+        media.select(market, "date_id", "channel", "spend"),
     )
 
 
-def _response_curves(
-    media: DataFrame,
-    params: DataFrame,
-    period: Period,
-    decays: Sequence[float],
-    saturations: Sequence[float],
+def _counted_days(
+    demand: DataFrame, spend: DataFrame, params: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The counted days of markets with orders, and their net paid charges up to the last one."""
+    days = demand.select("market_id", "date_id", "order_count").dropna().distinct()
+    markets = days.groupBy("market_id").agg(F.max("date_id").alias("last"), F.sum("order_count"))
+    markets = broadcast_if_small(markets.where(markets[2] > 0).select("market_id", "last"))
+    paid = spend.join(params.where(~F.col("is_organic")), "channel", "left_semi")
+    charges = totals(paid, ["market_id", "channel", "date_id"], ["spend"]).join(markets, "market_id")
+    charges = charges.where((F.col("spend") > 0) & (F.col("date_id") <= F.col("last")))
+    return materialize(days.join(markets, "market_id", "left_semi")), materialize(charges)
+
+
+def _market_rows(
+    days: DataFrame, charges: DataFrame, channels: list[str], seasonality: Seasonality
 ) -> DataFrame:
-    """One row per channel, decay and half-saturation point, with its `response` on every day."""
-    daily = (
-        params.where(~F.col("is_organic"))
-        .select("channel", F.explode(period.date_ids()).alias("date_id"))
-        .join(channel_days(media, ["spend"]), list(CHANNEL_DAY), "left")
-        .withColumn("spend", money(at_least_zero("spend")))
-        .withColumn("usual", F.avg("spend").over(Window.partitionBy("channel")).cast("double"))
-        .where(F.col("usual") > 0)
-        .withColumn("adstock_decay", F.explode(F.lit(list(decays))))
-    )
-    stock = F.col("ad_stock")
-    point = F.struct("date_id", (stock / (stock + F.col("half_saturation"))).alias("response"))
+    day = day_number().alias("day")
+    counted = F.struct(day, "order_count", seasonality.factor().cast("double").alias("season"))
+    number = F.array_position(constant(channels, "array<string>"), F.col("channel")) - 1
+    charge = F.struct(day, number.alias("channel_number"), F.col("spend").cast("double"))
     return (
-        adstock(daily, ["channel"], "spend", "adstock_decay")
-        .withColumn("multiple", F.explode(F.lit(list(saturations))))
-        .withColumn("half_saturation", F.col("multiple") * F.col("usual"))
-        .groupBy("channel", "adstock_decay", "half_saturation")
+        days.unionByName(charges.where(number >= 0), allowMissingColumns=True)
+        .withColumn("date", from_date_id())
+        .groupBy("market_id")
         .agg(
-            money_sum("spend").alias("spend"),
-            F.sort_array(F.collect_list(point)).response.alias("response"),
+            F.collect_list(F.when(F.col("channel").isNull(), counted)).alias("days"),
+            F.collect_list(F.when(F.col("channel").isNotNull(), charge)).alias("charges"),
         )
     )
 
 
-def _daily_demand(demand: DataFrame, period: Period, seasonality: Seasonality) -> DataFrame:
-    """Every day's `order_count`, and the `baseline` terms that explain it without advertising."""
-    growth, steps = period.ramp("date_id", 0, 1)
-    trend, season = growth / steps, seasonality.factor().cast("double")
-    weekdays = [(F.weekday("date") == day).cast("double") for day in range(7)]
-    baseline = F.array(trend, trend**2, season, season * trend, *weekdays)
-    return (
-        dim_date(demand.sparkSession, period)
-        .join(demand, "date_id", "left")
-        .select("date_id", or_zero("order_count").alias("order_count"), baseline.alias("baseline"))
-    )
-
-
-def _channel_effects(curves: pd.DataFrame, days: pd.DataFrame) -> pd.DataFrame:
-    curves = curves.sort_values(["channel", "adstock_decay", "half_saturation"], ignore_index=True)
-    problem = _Regression(
-        responses=np.column_stack(curves["response"]),
-        candidates=list(curves.groupby("channel").indices.values()),
-        baseline=np.vstack(days["baseline"]),
-        orders=days["order_count"].to_numpy(float),
-    )
-    chosen, ceilings, _ = problem.fit(np.ones(len(days), bool))
-    added = ceilings * problem.responses[:, chosen].sum(axis=0)
-    return curves.loc[chosen].assign(
-        daily_order_ceiling=ceilings,
-        added_orders=added,
-        order_share=added / problem.orders.sum(),
-        holdout_r2=problem.holdout_r2(),
-    )
-
-
 @dataclass(frozen=True)
-class _Regression:
-    """Daily orders against baseline terms and one of each channel's candidate `responses`."""
-
-    responses: np.ndarray
-    candidates: list[np.ndarray]
-    baseline: np.ndarray
-    orders: np.ndarray
-
-    def fit(self, shown: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """From the `shown` days: each channel's curve and ceiling, and a forecast for all days."""
-        series = np.column_stack([self.responses, self.orders])
-        usual = self.baseline @ np.linalg.lstsq(self.baseline[shown], series[shown], rcond=None)[0]
-        unusual = series - usual
-        products = unusual[shown].T @ unusual[shown]
-        # A curve that the baseline explains entirely leaves only floating-point noise.
-        products[np.abs(products) < _NOISE] = 0
-
-        chosen = np.array([options[0] for options in self.candidates])
-        ceilings = np.zeros(len(chosen))
-        for _ in range(_SEARCH_SWEEPS):
-            for channel, options in enumerate(self.candidates):
-                ceilings[channel] = 0
-                chosen[channel] = _best_addition(products, chosen[ceilings > 0], options)
-                gram, cross = products[np.ix_(chosen, chosen)], products[chosen, -1]
-                ceilings = nonnegative_least_squares(gram, cross, start=ceilings)
-        return chosen, ceilings, usual[:, -1] + unusual[:, chosen] @ ceilings
-
-    def holdout_r2(self) -> float:
-        hidden = (np.arange(len(self.orders)) // 7 + 1) % _HELD_OUT_WEEK == 0
-        if not hidden.any() or self.orders[hidden].var() == 0:
-            return np.nan
-        errors = (self.orders - self.fit(~hidden)[2])[hidden]
-        return 1 - np.mean(errors**2) / self.orders[hidden].var()
-
-
-def _best_addition(products: np.ndarray, given: np.ndarray, options: np.ndarray) -> int:
-    """The option that, with a positive weight, explains most of what the `given` curves do not.
-
-    `products` holds the inner products of all curves and, last, the orders.
-    """
-    overlap = products[np.ix_(options, given)]
-    through_given = overlap @ np.linalg.pinv(products[np.ix_(given, given)])
-    with_orders = products[options, -1] - through_given @ products[given, -1]
-    with_itself = products[options, options] - (through_given * overlap).sum(axis=1)
-    return options[np.argmax(np.maximum(with_orders, 0) ** 2 / np.maximum(with_itself, _NOISE))]
+class _Fit:
+    """Each channel's row of `inner_products`, and its ceiling as a share of a market's size."""
+
+    curves: list[Row]
+    shares: np.ndarray
+    converged: bool
+
+
+def _search(products: DataFrame, part: int, grid: Grid, max_sweeps: int) -> _Fit:
+    """Go round the channels until a whole round changes no choice."""
+    channels, per_channel = grid.shape[0], math.prod(grid.shape[1:])
+    curves, shares, unchanged = {}, [], 0
+    for step in range(max_sweeps * channels):
+        channel = step % channels
+        others = [curves[n] for n, share in enumerate(shares) if share > 0 and n != channel]
+        is_candidate = (F.col("part") == part) & (F.floor(F.col("series") / per_channel) == channel)
+        best = _best_addition(products.where(is_candidate), others)
+        unchanged = unchanged + 1 if best == curves.get(channel) else 0
+        curves[channel] = best
+        shares = nonnegative_least_squares(*_normal_equations(list(curves.values())), sweeps=1000)
+        if unchanged == channels:
+            break
+    return _Fit(list(curves.values()), shares, unchanged == channels)
+
+
+def _normal_equations(curves: list[Row]) -> tuple[np.ndarray, np.ndarray]:
+    columns = [*(curve.series for curve in curves), ORDERS]
+    rows = np.array([np.take(curve.products, columns) for curve in curves])
+    # A curve that the baseline explains entirely leaves only floating-point noise.
+    rows = np.where(np.abs(rows) < _NOISE, 0, rows).reshape(len(curves), len(columns))
+    return rows[:, :-1], rows[:, -1]
+
+
+def _best_addition(candidates: DataFrame, given: list[Row]) -> Row:
+    """The candidate that, with a positive weight, explains most of what `given` curves do not."""
+    gram, given_with_orders = _normal_equations(given)
+    inverse, numbers = np.linalg.pinv(gram), [curve.series for curve in given]
+
+    @F.arrow_udf("double")
+    def gain(series: pa.Array, products: pa.Array) -> pa.Array:
+        products = products.flatten().to_numpy().reshape(len(series), -1)
+        through_given = products[:, numbers] @ inverse
+        with_orders = products[:, ORDERS] - through_given @ given_with_orders
+        with_itself = products[np.arange(len(series)), series.to_numpy()]
+        with_itself -= (through_given * products[:, numbers]).sum(axis=1)
+        return pa.array(np.maximum(with_orders, 0) ** 2 / np.maximum(with_itself, _NOISE))
+
+    scored = candidates.withColumn("gain", gain("series", "products"))
+    return scored.orderBy(F.desc("gain"), "series").drop("gain").first()
+
+
+def _holdout_r2(products: DataFrame, fit: _Fit, grid: Grid) -> tuple[float | None, float | None]:
+    """In the hidden weeks: with the fitted curves, and with the baseline alone."""
+    curves = math.prod(grid.shape)
+    is_needed = F.col("series").isin([c.series for c in fit.curves]) | (F.col("series") >= curves)
+    rows = products.where((F.col("part") == HIDDEN) & is_needed).collect()
+    *chosen, orders, spread = sorted(rows, key=lambda row: row.series)
+    baseline_error, variation = orders.products[ORDERS], spread.products[SPREAD]
+    if variation < _NOISE:
+        return None, None
+    gram, with_orders = _normal_equations(chosen)
+    error = baseline_error + fit.shares @ (gram @ fit.shares - 2 * with_orders)
+    return float(1 - error / variation), 1 - baseline_error / variation

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from marketlens.functions.checksums import crc32
 from marketlens.functions.columns import at_least_zero
 from marketlens.functions.dates import Period, from_date_id, is_weekend, month_id
-from marketlens.functions.money import money, rounded_quotient, whole_quotient
+from marketlens.functions.money import money, whole_quotient
 from marketlens.operators.attribution import attribute_from_inventory
 from marketlens.operators.click_pools import carried_parts
 from marketlens.operators.media import CHANNEL_DAY, channel_days, paid_channels
 from marketlens.operators.profiling import is_bulky
 from marketlens.operators.relational import in_period, lookup, reconcile
-from marketlens.operators.warehouse import dim_date, order_rollup
+from marketlens.operators.warehouse import WEIGHT, dim_date, order_rollup
 
 SCENARIO_PERIOD = Period(date(2017, 1, 1), date(2018, 8, 31))
 
@@ -36,6 +36,7 @@ DISTANCE_FEE_STEP = Decimal("0.02")
 MAX_FUNNEL_LOSS = 0.9
 
 _RATE = "decimal(6,3)"
+_UNROUNDED = "decimal(26,10)"
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,10 @@ def scenario_media(
     presets: Sequence[Preset] = PRESETS,
     period: Period = SCENARIO_PERIOD,
 ) -> DataFrame:
-    """Spend, bought clicks and click inventory per preset, paid channel and day of `period`."""
+    """Spend, bought clicks and click inventory per preset, paid channel and day of `period`.
+
+    `unit_cost`, the price of a click, is not rounded to cents.
+    """
     base = (
         paid_channels(params, "cpc")
         .select("channel", "cpc", F.explode(period.date_ids()).alias("date_id"))
@@ -135,7 +139,7 @@ def scenario_media(
         "scenario",
         *CHANNEL_DAY,
         money(spend).alias("spend"),
-        rounded_quotient("cpc", "ad_eff").alias("unit_cost"),
+        (F.col("cpc").cast(_UNROUNDED) / F.col("ad_eff")).cast(_UNROUNDED).alias("unit_cost"),
         whole_quotient(spend * F.col("ad_eff"), "cpc").alias("clicks"),
     )
     own_day = [
@@ -172,6 +176,7 @@ def scenario_orders(
         "price",
         "freight_value",
         "items_count",
+        "main_product_id",
         "is_bulky",
         is_weekend(from_date_id()).alias("is_weekend"),
         ((crc32("order_id") % 100).cast("int") * DISTANCE_FEE_STEP).alias("distance_fee"),
@@ -199,6 +204,31 @@ def order_costs(orders: DataFrame, presets: Sequence[Preset] = PRESETS) -> DataF
     )
 
 
+def recosted_orders(
+    orders: DataFrame, completed: DataFrame, presets: Sequence[Preset] = PRESETS
+) -> DataFrame:
+    """Cost the `scenario_orders` again with completed products, and give the change in margin."""
+    products = completed.select(
+        F.col("product_id").alias("main_product_id"),
+        "category",
+        WEIGHT,
+        (F.col("weight_imputed") | F.col("category_imputed")).alias("was_completed"),
+        is_bulky().alias("is_now_bulky"),
+    )
+    unlisted = {"was_completed": False, "is_now_bulky": False}
+    described = lookup(orders, products, "main_product_id", defaults=unlisted)
+    before = _costed(_with_presets(described, presets)).withColumn("old_margin", money("margin"))
+    return _costed(before.withColumn("is_bulky", F.col("is_now_bulky"))).select(
+        "scenario",
+        "order_id",
+        *products.columns[:-1],
+        "is_bulky",
+        money("carrier_cost").alias("carrier_cost"),
+        money("margin").alias("margin"),
+        money(money("margin") - F.col("old_margin")).alias("margin_change"),
+    )
+
+
 def order_profit(
     orders: DataFrame, media: DataFrame, presets: Sequence[Preset] = PRESETS
 ) -> DataFrame:
@@ -230,7 +260,7 @@ def compare_presets(
         F.col("price").alias("gmv"),
         "margin",
         (F.col("outcome") == "converted").cast("long").alias("paid_orders"),
-        money("acquisition_cost").alias("acquisition_cost"),
+        "acquisition_cost",
     )
     every_month = _with_presets(dim_date(orders.sparkSession, period), presets).select(*month)
     parts = [sales, media.select(*month, "spend"), every_month]
@@ -243,7 +273,7 @@ def compare_presets(
         "spend",
         money(F.col("margin") - F.col("spend")).alias("net_after_spend"),
         "paid_orders",
-        "acquisition_cost",
+        money("acquisition_cost").alias("acquisition_cost"),
         money(F.col("spend") - F.col("acquisition_cost")).alias("unconverted_spend"),
     )
 

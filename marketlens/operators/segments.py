@@ -1,6 +1,7 @@
 """Grouping buyers by how recently, how often and how much they buy."""
 
-import numpy as np
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,11 +11,9 @@ from marketlens.functions.columns import at_least_zero
 from marketlens.functions.dates import day_number
 from marketlens.functions.money import money_sum
 from marketlens.operators.relational import totals
-from marketlens.session import concurrently, materialize
+from marketlens.session import concurrently, materialize, training_rows
 
-# People are counted on a grid with this many cells per standard deviation of each feature.
-_CELLS_PER_DEVIATION = 8
-_TRAINING_PARTITIONS = 2
+log = logging.getLogger(__name__)
 
 
 def buyer_history(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
@@ -35,50 +34,40 @@ def buyer_history(orders: DataFrame, items: DataFrame, customers: DataFrame) ->
 
 
 def with_segment(
-    people: DataFrame, segments: int = 5, seed: int = 42, starts: int = 3
+    people: DataFrame, segments: int = 5, seed: int = 42, starts: int = 3, max_passes: int = 100
 ) -> DataFrame:
     """Add a k-means `segment` to `buyer_history`, numbered from the lowest sales up.
 
-    The iterations run on a fine grid of head counts instead of on every person, and the best of
-    several `starts` is kept. Whole-number cells also make the result repeat exactly.
+    Every person takes part in every pass, and the best of several `starts` is kept. A warning is
+    logged if its centres were still moving after `max_passes`.
     """
-    features = _in_grid_units(
+    features = _standardised(
         people,
         [F.log1p(at_least_zero("gmv")), F.log("order_count"), F.col("recency_days").cast("double")],
     )
-    cells = materialize(
-        people.groupBy(F.array(*map(F.round, features)).alias("cell"))
-        .count()
-        .repartition(_TRAINING_PARTITIONS, "cell")
-        .sortWithinPartitions("cell")
-        .select(array_to_vector(F.col("cell")).alias("features"), "count")
-    )
-    centres = sorted(centre.tolist() for centre in _centres(cells, segments, seed, starts))
-    distances = F.array(
-        *(sum((one - middle) ** 2 for one, middle in zip(features, centre)) for centre in centres)
-    ).cast("array<double>")
-    nearest = F.array_position("distances", F.array_min("distances")) - 1
-    return people.withColumn("distances", distances).select(
-        *people.columns, nearest.cast("int").alias("segment")
-    )
-
-
-def _centres(cells: DataFrame, segments: int, seed: int, starts: int) -> list[np.ndarray]:
-    if len(few := cells.head(segments + 1)) <= segments:
-        return [cell.features.toArray() for cell in few]
+    described = people.withColumn("features", array_to_vector(F.array(*features)))
+    described = training_rows(described, "customer_unique_id")
+    segments = described.select("features").distinct().limit(segments).count()
+    if segments < 2:
+        return people.withColumn("segment", F.lit(0))
 
     def cluster(start: int) -> KMeansModel:
-        means = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.05, seed=seed + start)
-        return means.fit(cells)
+        return KMeans(k=segments, maxIter=max_passes, tol=0.005, seed=seed + start).fit(described)
 
-    models = concurrently(cells.sparkSession, cluster, range(starts))
-    return min(models, key=lambda model: round(model.summary.trainingCost)).clusterCenters()
+    models = concurrently(people.sparkSession, cluster, range(starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_passes:
+        log.warning("the segments did not converge in %d passes", max_passes)
+    centres = [centre.tolist() for centre in best.clusterCenters()]
+    ranks = F.lit([sorted(centres).index(centre) for centre in centres])
+    segment = ranks[F.col("prediction")].alias("segment")
+    return best.transform(described).select(*people.columns, segment)
 
 
-def _in_grid_units(people: DataFrame, features: list[Column]) -> list[Column]:
-    """Standardise the features and scale them to the grid; a constant one becomes 0."""
+def _standardised(people: DataFrame, features: list[Column]) -> list[Column]:
+    """The features with mean 0 and variance 1; a constant one becomes 0."""
     moments = people.agg(*(F.array(F.avg(one), F.stddev_pop(one)) for one in features)).first()
     return [
-        (feature - mean) * (_CELLS_PER_DEVIATION / deviation) if deviation else F.lit(0.0)
+        (feature - mean) / deviation if deviation else F.lit(0.0)
         for feature, (mean, deviation) in zip(features, moments)
     ]

@@ -24,6 +24,11 @@ NEGATION_FACTOR = -0.74
 VALENCE_DAMPING = 15
 
 
+def with_words(reviews: DataFrame) -> DataFrame:
+    """Add the message's `words`, unless the reviews have been tokenised already."""
+    return reviews if "words" in reviews.columns else reviews.withColumn("words", words(MESSAGE))
+
+
 def score_reviews(reviews: DataFrame, lexicon: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per distinct review with `has_text`, `sentiment` (-1 to 1) and `hybrid_score`.
 
@@ -34,8 +39,9 @@ def score_reviews(reviews: DataFrame, lexicon: DataFrame, keep: Sequence[str] =
     preceding = F.array_prepend("term", F.lit(None)).alias("preceding")
     # The shifted array is one longer, so each row ends in one null term, which counts its copies.
     tokens = (
-        reviews.withColumn("has_text", or_zero(F.octet_length(MESSAGE)) > 0)
-        .withColumn("term", words(MESSAGE))
+        with_words(reviews)
+        .withColumn("has_text", or_zero(F.octet_length(MESSAGE)) > 0)
+        .withColumnRenamed("words", "term")
         .select(*review, F.inline_outer(F.arrays_zip("term", preceding)))
     )
     valences = lexicon.select("term", "valence")

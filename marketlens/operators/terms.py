@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ColumnOrName, first_match, once
-from marketlens.functions.text import matches_keywords, words
+from marketlens.functions.text import matches_keywords
 from marketlens.operators.ranking import top_per_group
-from marketlens.operators.sentiment import MESSAGE
+from marketlens.operators.sentiment import MESSAGE, with_words
 from marketlens.operators.warehouse import REVIEW_KEY
 from marketlens.session import materialize, ship_with_tasks
 
@@ -51,15 +51,17 @@ REASONS = {
 
 
 def rating_cohorts(reviews: DataFrame) -> DataFrame:
-    """The distinct commented reviews rated below ('low') or above ('high') the mean of all."""
+    """The `words` of distinct commented reviews rated below ('low') or above ('high') the mean."""
     ratings = reviews.select(*REVIEW_KEY, "review_score").distinct()
     mean = F.lit(ratings.agg(F.avg("review_score")).first()[0])
     stars = F.col("review_score")
+    cohort = F.when(stars < mean, "low").otherwise("high")
+    long_enough = F.filter("words", lambda word: F.length(word) >= MIN_TERM_LENGTH)
     return (
         reviews.where((stars != mean) & (F.length(F.lower(MESSAGE)) >= MIN_MESSAGE_LENGTH))
-        .select(*REVIEW_KEY, "review_score", MESSAGE)
-        .dropDuplicates(list(REVIEW_KEY))
-        .select(*REVIEW_KEY, F.when(stars < mean, "low").otherwise("high").alias("cohort"), MESSAGE)
+        .transform(with_words)
+        .select(*REVIEW_KEY, cohort.alias("cohort"), long_enough.alias("words"))
+        .distinct()
     )
 
 
@@ -78,8 +80,7 @@ def vocabulary(
     # Listing a review's distinct words ahead of all its words counts reviews and uses in one go.
     is_use = F.col("place") >= F.col("distinct_words")
     usage = (
-        documents.select("cohort", _words().alias("words"))
-        .withColumn("distinct", F.array_distinct("words"))
+        documents.withColumn("distinct", F.array_distinct("words"))
         .select(
             "cohort",
             F.size("distinct").alias("distinct_words"),
@@ -120,7 +121,7 @@ def term_vectors(documents: DataFrame, known: pa.Table) -> DataFrame:
     def weigh(cohorts: pa.Array, texts: pa.Array) -> pa.Array:
         return _weighted_terms(cohorts, texts, known)
 
-    return documents.select(*DOCUMENT, once(weigh("cohort", _words())).alias("terms"))
+    return documents.select(*DOCUMENT, once(weigh("cohort", "words")).alias("terms"))
 
 
 def review_vectors(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -158,10 +159,6 @@ def keyword_reasons(vectors: DataFrame, count: int = TOP_TERMS) -> DataFrame:
     )
 
 
-def _words() -> Column:
-    return words(MESSAGE, MIN_TERM_LENGTH)
-
-
 def _weighted_terms(cohorts: pa.Array, texts: pa.ListArray, known: pa.Table) -> pa.ListArray:
     """The `terms` of a batch of documents. Equal weights come in the order of `known`."""
     owners = pc.list_parent_indices(texts)

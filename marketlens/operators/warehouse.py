@@ -108,17 +108,6 @@ def fact_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def order_headers(facts: DataFrame) -> DataFrame:
-    """One row per order of the order fact, with the columns that its items share."""
-    shared = ("customer_id", "order_status", *ORDER_TIMES, "date_id", "marketing_channel")
-    return facts.select("order_id", *shared).distinct()
-
-
-def order_items(facts: DataFrame) -> DataFrame:
-    """The rows of the order fact without the columns of `order_headers`."""
-    return facts.select(*ITEM_KEY, "product_id", "seller_id", "price", "freight_value")
-
-
 def sold_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The orders that have item rows, each once."""
     return orders.join(items.select("order_id").distinct(), "order_id", "left_semi")
@@ -150,22 +139,16 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def review_context(
-    reviews: DataFrame,
-    orders: DataFrame,
-    items: DataFrame,
-    products: DataFrame,
-    customers: DataFrame,
+    reviews: DataFrame, facts: DataFrame, products: DataFrame, customers: DataFrame
 ) -> DataFrame:
-    """Each review once per item of its order, with the category and the customer's location.
+    """Each review once per fact row of its order, with the category and the buyer's location.
 
     Reviews whose order, product or customer is not listed drop out. The reviews join last, so
     that their text is shuffled once and before it is multiplied.
     """
-    located = orders.select("order_id", "customer_id").join(customers, "customer_id")
-    bought = (
-        items.join(products.select("product_id", "category"), "product_id")
-        .join(located, "order_id")
-        .select(*ITEM_KEY, "product_id", "category", "customer_state", "customer_city")
+    described = facts.join(products.select("product_id", "category"), "product_id")
+    bought = described.join(customers, "customer_id").select(
+        *ITEM_KEY, "product_id", "category", "customer_state", "customer_city"
     )
     return lookup(bought, reviews, "order_id", "inner")
 

@@ -8,6 +8,7 @@ from marketlens.operators.scenarios import EASY
 from marketlens.operators.warehouse import ITEM_KEY, fact_orders, order_rollup
 from marketlens.plans.inputs import Inputs, open_store
 from marketlens.session import materialize
+from marketlens.sources.store import by_month
 
 TRACKED_FACTS = "tracked_order_facts"
 
@@ -32,7 +33,7 @@ def attribute_orders(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Draw every order's channel from the decayed pool, and write it into the order fact."""
     data, store = Inputs(spark, data_dir), open_store(spark, store_dir)
     if "fact_orders" not in store:
-        store.replace({"fact_orders": fact_orders(data.orders, data.items)})
+        store.replace({"fact_orders": by_month(fact_orders(data.orders, data.items))})
     return attribute_stored_orders(store, data.feed)
 
 
@@ -45,9 +46,7 @@ def attribution_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All clicks and orders, and how many of the orders attribution gives a channel."""
     data = Inputs(spark, data_dir)
-    orders = attribution.daily_position(data.sold_orders, ids=data.orders)
-    drawn = attribution.attribute_to_pool(orders, data.feed)
-    return attribution.attribution_totals(drawn, data.feed)
+    return attribution.attribution_totals(data.sold_orders, data.feed)
 
 
 def expected_channel_credit(spark: SparkSession, data_dir: str) -> DataFrame:

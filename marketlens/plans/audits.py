@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.jobs import audit as jobs
 from marketlens.operators import audits
+from marketlens.operators.warehouse import ITEM_KEY
 from marketlens.plans import finance
 from marketlens.plans.inputs import Inputs, open_store
 
@@ -87,6 +88,17 @@ def audit_closed_books(
     return jobs.judge(store)
 
 
+def audit_warehouse_by_day(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Freeze order facts, ledger and feed separately, and say which days can be trusted."""
+    data, store = Inputs(spark, data_dir), open_store(spark, store_dir)
+    orders = data.items.join(data.tracked_orders, "order_id")
+    orders = orders.select(*ITEM_KEY, "date_id", "price", "marketing_channel")
+    jobs.take_snapshots(store, data.ledger, data.feed, orders)
+    return jobs.judge_days(store)
+
+
 def repair_ledger(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Remove duplicate bookings and revoke impossible attributions, keeping what was removed."""
     data = Inputs(spark, data_dir)

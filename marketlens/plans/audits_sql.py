@@ -1,5 +1,6 @@
 """The results of the audits, stated in DuckDB SQL."""
 
+from marketlens.plans.attribution_sql import MERGED_ORDER_CHANNELS
 from marketlens.plans.finance_sql import ITEM_FINANCIALS
 from marketlens.plans.inputs_sql import CHANNEL_DAYS, cents_fraction, day, money, money_sum, scaled
 
@@ -10,23 +11,32 @@ SELECT {money_sum("spend")} FROM {CHANNEL_DAYS} m
 WHERE m.channel = b.marketing_channel
   AND {day("b.date_id")} - {day("m.date_id")} BETWEEN 0 AND 30)"""
 
-IMPOSSIBLE_ORDERS = f"""
+
+def _impossible_orders(bookings: str) -> str:
+    return f"""
 SELECT * FROM (
     SELECT *, {_RECENT_SPEND} AS historical_spend_pool
     FROM (SELECT date_id, marketing_channel, count(DISTINCT order_id) AS order_count,
                  {money_sum("price")} AS revenue_at_risk
-          FROM order_ledger WHERE {_IS_PAID} GROUP BY date_id, marketing_channel) b
+          FROM {bookings} WHERE {_IS_PAID} GROUP BY date_id, marketing_channel) b
 ) WHERE historical_spend_pool = 0
 """
 
-FUTURE_LEAKAGE = f"""
+
+def _future_leakage(bookings: str) -> str:
+    return f"""
 SELECT DISTINCT order_id, date_id AS order_date, marketing_channel, first_channel_activity_date
-FROM order_ledger
+FROM {bookings}
 JOIN (SELECT channel, min(date_id) AS first_channel_activity_date FROM media_feed GROUP BY channel)
   ON channel = marketing_channel
 WHERE {_IS_PAID} AND date_id < first_channel_activity_date
 """
 
+
+IMPOSSIBLE_ORDERS = _impossible_orders("order_ledger")
+
+FUTURE_LEAKAGE = _future_leakage("order_ledger")
+
 DAILY_DRIFT = f"""
 SELECT date_id, {money_sum("spend")} AS platform_spend,
        {money_sum("acquisition_cost")} AS ledger_cost,
@@ -136,3 +146,26 @@ SELECT order_id, order_item_id, entry_id, date_id,
        {money("if(revoked, 0, acquisition_cost)")} AS acquisition_cost, revoked, removed_rows
 FROM judged
 """
+
+DAILY_VERDICTS = f"""
+WITH facts AS ({MERGED_ORDER_CHANNELS}), days AS (
+    SELECT date_id, CAST(coalesce(impossible, 0) AS BIGINT) AS impossible_orders,
+           coalesce(leaked, 0) AS leaked_orders, coalesce(doubled, 0) AS duplicate_items,
+           {money("coalesce(drift_amount, 0)")} AS drift_amount,
+           nullif(status, 'Balanced') AS drift_category
+    FROM (SELECT date_id, count(*) FILTER (copies > 1) AS doubled
+          FROM (SELECT date_id, count(*) AS copies FROM facts
+                GROUP BY date_id, order_id, order_item_id)
+          GROUP BY date_id)
+    FULL JOIN ({DAILY_DRIFT}) USING (date_id)
+    LEFT JOIN (SELECT date_id, sum(order_count) AS impossible
+               FROM ({_impossible_orders("facts")}) GROUP BY date_id) USING (date_id)
+    LEFT JOIN (SELECT order_date AS date_id, count(*) AS leaked
+               FROM ({_future_leakage("facts")}) GROUP BY order_date) USING (date_id)
+)
+SELECT *, CASE WHEN impossible_orders > 0 OR leaked_orders > 0
+                 OR drift_category IN ('Phantom Cost (Critical)', 'Allocation Logic Error')
+               THEN 'critical' WHEN duplicate_items > 0 THEN 'structural' ELSE 'accepted'
+          END AS verdict
+FROM days
+"""

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.jobs.closing import close_books
+from marketlens.jobs.plan_history import load_history
 from marketlens.operators import finance, reports, subscriptions
+from marketlens.operators.cohorts import cohort_payback
 from marketlens.operators.scenarios import region_rate
 from marketlens.operators.warehouse import fact_orders, sold_orders
 from marketlens.plans.inputs import Inputs, open_store
@@ -41,7 +43,8 @@ def pnl_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def close_financials(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store item economics, the daily result and seller bills; return the monthly statement."""
     data, store = Inputs(spark, data_dir), open_store(spark, store_dir)
-    return close_books(store, data.tracked_orders, data.items, data.sellers, data.feed)
+    sales = data.tracked_orders, data.items, data.sellers, data.feed
+    return close_books(store, finance.item_financials(*sales), finance.daily_pnl(*sales))
 
 
 def sql_order_economics(
@@ -110,3 +113,16 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose payments do not match the value of their items."""
     data = Inputs(spark, data_dir)
     return reports.payment_mismatches(data.items, data.payments)
+
+
+def acquisition_cohort_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether and when the buyers that each channel won in a month repay what they cost."""
+    data = Inputs(spark, data_dir)
+    return cohort_payback(item_financials(spark, data_dir), data.orders, data.customers)
+
+
+def seller_plan_history(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Store and return the periods in which each seller was on each subscription plan."""
+    return load_history(open_store(spark, store_dir), seller_subscriptions(spark, data_dir))

@@ -8,6 +8,7 @@ from marketlens.plans.inputs_sql import (
     TRACKED_CHANNELS,
     cents_fraction,
     date_id,
+    day,
     money,
     money_sum,
     scaled,
@@ -216,3 +217,49 @@ FULL JOIN (SELECT order_id, sum(payment_value) AS received
            FROM (SELECT DISTINCT * FROM raw_payments) GROUP BY order_id) USING (order_id)
 WHERE abs(difference) > 0.01
 """
+
+COHORT_PAYBACK = f"""
+WITH bought AS (
+    SELECT f.*, customer_unique_id AS person,
+           date_trunc('month', order_purchase_timestamp) AS month,
+           dense_rank() OVER (PARTITION BY customer_unique_id
+                              ORDER BY order_purchase_timestamp, order_id) AS nth
+    FROM ({ITEM_FINANCIALS}) f
+    JOIN raw_orders USING (order_id) JOIN raw_customers USING (customer_id)
+), people AS (
+    SELECT person, month AS start, coalesce(marketing_channel, 'Unknown') AS channel,
+           sum(acquisition_cost) AS cost
+    FROM bought WHERE nth = 1 GROUP BY ALL
+), cohorts AS (
+    SELECT start, channel, count(*) AS cohort_size, {money_sum("cost")} AS cohort_cost
+    FROM people GROUP BY ALL
+), activity AS (
+    SELECT start, channel, month, count(DISTINCT person) AS buyers, sum(net_contribution) AS net
+    FROM bought JOIN people USING (person) GROUP BY ALL
+)
+SELECT CAST(strftime(start, '%Y%m') AS INTEGER) AS cohort_month, channel,
+       CAST(date_diff('month', start, month) AS INTEGER) AS months_since, cohort_size, cohort_cost,
+       coalesce(buyers, 0) AS active_buyers, {money("coalesce(net, 0)")} AS contribution,
+       {money("sum(net) OVER so_far")} AS cumulative_contribution,
+       sum(net) OVER so_far >= 0 AS paid_back
+FROM (SELECT *, unnest(generate_series(start, (SELECT max(month) FROM bought), INTERVAL 1 MONTH))
+                AS month FROM cohorts)
+LEFT JOIN activity USING (start, channel, month)
+WINDOW so_far AS (PARTITION BY start, channel ORDER BY month)
+"""
+
+SELLER_PLAN_HISTORY = f"""
+WITH bills AS (
+    SELECT *, date_id = max(date_id) OVER () AS is_latest,
+           row_number() OVER (PARTITION BY seller_id ORDER BY date_id)
+           - row_number() OVER (PARTITION BY seller_id, plan_type ORDER BY date_id) AS run
+    FROM ({SELLER_SUBSCRIPTIONS})
+)
+SELECT seller_id, min(date_id) AS valid_from,
+       if(bool_or(is_latest), NULL, {date_id(day("max(date_id)") + " + INTERVAL 1 MONTH")})
+           AS valid_to,
+       plan_type,
+       lag(plan_type) OVER (PARTITION BY seller_id ORDER BY min(date_id)) AS previous_plan,
+       bool_or(is_latest) AS is_current, {money_sum("subscription_fee")} AS fees
+FROM bills GROUP BY seller_id, plan_type, run
+"""

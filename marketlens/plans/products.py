@@ -35,6 +35,12 @@ def enrich_products(spark: SparkSession, data_dir: str, store_dir: str | None =
     return enrichment.enrich_products(store, Inputs(spark, data_dir).products)
 
 
+def weight_model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories that the weight model learns from or predicts for, and those it never sees."""
+    products, lacks_weight = Inputs(spark, data_dir).products, imputation.lacks_weight()
+    return imputation.category_coverage(products.where(~lacks_weight), products.where(lacks_weight))
+
+
 def weight_model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known weight beside its prediction by a model that never saw the product."""
     name = "predicted_weight_g"

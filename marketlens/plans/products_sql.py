@@ -41,3 +41,9 @@ SELECT product_id, category, l AS product_length_cm, h AS product_height_cm, w A
        l * h * w AS volume_cm3, filled_sizes
 FROM overall
 """
+
+WEIGHT_MODEL_COVERAGE = f"""
+SELECT category, count(*) FILTER (product_weight_g > 0) AS known_products,
+       count(*) - known_products AS products_to_predict, known_products = 0 AS is_unseen
+FROM {PRODUCTS} GROUP BY category
+"""

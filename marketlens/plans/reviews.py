@@ -8,7 +8,7 @@ from marketlens.operators import sentiment, terms
 from marketlens.operators.profiling import histogram
 from marketlens.operators.sketches import with_approximate_satisfaction
 from marketlens.operators.topics import fit_topics
-from marketlens.operators.warehouse import REVIEW_KEY
+from marketlens.operators.warehouse import REVIEW_KEY, fact_orders
 from marketlens.plans.inputs import Inputs, open_store
 
 
@@ -74,6 +74,7 @@ def review_topic_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_reviews(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store and return reviews with satisfaction, learned reason, products and location."""
     data, store = Inputs(spark, data_dir), open_store(spark, store_dir)
+    facts = fact_orders(data.orders, data.items)
     return enrichment.enrich_reviews(
-        store, data.reviews, data.lexicon, data.orders, data.items, data.products, data.customers
+        store, data.reviews, data.lexicon, facts, data.products, data.customers
     )

@@ -2,16 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.functions.money import money
+from marketlens.jobs.enrichment import enrich_products
 from marketlens.jobs.scenario import run_scenario, scenario_orders
 from marketlens.operators import scenarios
 from marketlens.plans.inputs import Inputs, open_store
-from marketlens.session import concurrently, materialize, scratch_folder
+from marketlens.session import concurrently, materialize, scratch_folder, shared_folder
+from marketlens.sources.exports import ExportFolder
 
 
 def scenario_media(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend, bought clicks and click inventory of each paid channel under each preset."""
     data = Inputs(spark, data_dir)
-    return scenarios.scenario_media(data.feed, data.params)
+    media = scenarios.scenario_media(data.feed, data.params)
+    return media.withColumn("unit_cost", money("unit_cost"))
 
 
 def scenario_order_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,16 +26,27 @@ def scenario_order_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenario_run(
     spark: SparkSession,
     data_dir: str,
-    store_dir: str | None = None,
+    latest_dir: str | None = None,
     preset: str = "Hard",
     run_folder: str | None = None,
 ) -> DataFrame:
     """Attribute and cost the orders under one preset, and export the results as CSV."""
     run_folder = run_folder or scratch_folder(spark, "scenario")
-    return run_scenario(open_store(spark, store_dir), Inputs(spark, data_dir), preset, run_folder)
+    latest = ExportFolder(spark, latest_dir or f"{shared_folder(spark)}/latest")
+    return run_scenario(latest, Inputs(spark, data_dir), preset, run_folder)
 
 
 def compare_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly profit and unconverted spend under all presets, side by side."""
-    inputs = [scenario_orders(Inputs(spark, data_dir)), scenario_media(spark, data_dir)]
+    data = Inputs(spark, data_dir)
+    inputs = [scenario_orders(data), scenarios.scenario_media(data.feed, data.params)]
     return scenarios.compare_presets(*concurrently(spark, materialize, inputs))
+
+
+def recost_with_completed_products(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """What predicted weights and categories change in each order's margin, under each preset."""
+    data = Inputs(spark, data_dir)
+    completed = enrich_products(open_store(spark, store_dir), data.products)
+    return scenarios.recosted_orders(scenario_orders(data), completed)

@@ -5,6 +5,7 @@ so calling it again with the same store picks up where it stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.plans.inputs import Inputs, open_store
 from marketlens.sources.store import MONTH
@@ -27,7 +28,8 @@ def stream_order_channels(
     """Each order's current marketing channel, from the stream of bookings."""
     data, store = Inputs(spark, data_dir), open_store(spark, store_dir)
     orders.follow_order_channels(store, data.stream("order_ledger")).awaitTermination()
-    return store[orders.ORDER_CHANNELS].drop("first_date_id", MONTH)
+    current = store[orders.ORDER_CHANNELS]
+    return current.withColumn("channels_seen", F.size("channels")).drop("channels")
 
 
 def stream_seller_plans(

@@ -67,7 +67,8 @@ def review_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review beside the products it concerns and the customer's location."""
     data = Inputs(spark, data_dir)
     reviews = warehouse.fact_reviews(data.reviews)
-    rows = warehouse.review_context(reviews, data.orders, data.items, data.products, data.customers)
+    facts = warehouse.fact_orders(data.orders, data.items)
+    rows = warehouse.review_context(reviews, facts, data.products, data.customers)
     return rows.select(
         "review_id",
         "review_score",

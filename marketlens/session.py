@@ -1,5 +1,6 @@
 """Working with the cluster: session defaults, intermediate results and submitting work."""
 
+import math
 import sys
 import tempfile
 import uuid
@@ -49,14 +50,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="marketlens-")
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        if not named and not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="marketlens-"))
+    return named or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -70,17 +69,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def training_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Rows in an arrangement that depends on nothing but their unique keys.
+
+    MLlib draws by partition and position, so this makes a fit repeat on any cluster. Every task
+    adds a fixed cost to each pass, so their number grows with the root of the number of rows.
+    """
+    tasks = math.isqrt(rows.count() // 1000) + 1
+    return materialize(rows.repartition(tasks, key).sortWithinPartitions(key))
+
+
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a summary now, and mark it for broadcast if it measures small.
 
     Spark sizes an aggregate by its input, so it would shuffle a fact table before finding that
-    the other side is one row per day and channel. A summary over the limit is returned as it
-    was, and its joins shuffle.
+    the other side is one row per day and channel. Joins to a summary over the limits shuffle.
     """
-    measured = summary.limit(max_rows + 1).toArrow()
-    if measured.num_rows > max_rows or measured.nbytes > MAX_BROADCAST_BYTES:
-        return summary
-    return F.broadcast(summary.sparkSession.createDataFrame(measured, summary.schema))
+    summary = materialize(summary)
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    rows, total = summary.coalesce(1).limit(max_rows + 1).agg(F.count("*"), size).first()
+    is_small = rows <= max_rows and (total or 0) <= MAX_BROADCAST_BYTES
+    return F.broadcast(summary) if is_small else summary
 
 
 def ship_with_tasks(module: str) -> None:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from marketlens.functions.text import has_odd_quotes
+from marketlens.functions.columns import once
 from marketlens.sources.formats import CSV_DIALECT
+from marketlens.sources.records import read_lines, whole_records
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -25,41 +26,31 @@ def read_csv(
     schema every column is text. Only empty fields become null. A malformed record, or a file
     whose header differs from the others, fails the read instead of yielding wrong values.
 
-    Set `multi_line` only where quoted fields hold line breaks, as Spark then splits no file.
+    Files are split over tasks either way. With `multi_line`, quoted fields may hold line breaks,
+    and the lines are shuffled once to find the records.
     """
-    layout = _layout(spark, path, schema, multi_line)
-    return _declared(spark.read.csv(path, layout, multiLine=multi_line, **_STRICT), schema)
+    layout = _layout(spark, path, schema)
+    if multi_line:
+        return _declared(_parsed(whole_records(read_lines(spark, path)), layout), schema)
+    return _declared(spark.read.csv(path, layout, **_STRICT), schema)
 
 
-def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether any line ends inside quotes. The search runs in parallel and stops at the first."""
-    return not spark.read.text(path).where(has_odd_quotes("value")).isEmpty()
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The `text` of each line of a file, ordered by the `piece` it was read in and its `line`."""
-    return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_block_start").alias("piece"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-    )
-
-
-def parse_records(records: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
-    """Like `read_csv`, from the `text` of all records of the file at `path`, header included."""
-    spark = records.sparkSession
-    header = spark.read.text(path).first().value
+def _parsed(records: DataFrame, layout: StructType) -> DataFrame:
     text = F.regexp_replace("text", r"\r\z", "")
-    parsed = F.from_csv(text, _layout(spark, path, schema).toDDL(), _STRICT)
-    rows = records.where(~text.isin(header, "")).select(parsed.alias("row")).select("row.*")
-    return _declared(rows, schema)
+    header = ",".join(map(_plain, layout.names))
+    is_expected = F.translate(text, f'{BYTE_ORDER_MARK}"', "") == header
+    is_data = (
+        F.when(F.col("record") > 1, F.trim(text) != "")
+        .when(is_expected, False)
+        .otherwise(F.raise_error(f"a file does not begin with the header {header}"))
+    )
+    parsed = once(F.from_csv(text, layout.toDDL(), _STRICT))
+    return records.where(is_data).select(parsed.alias("row")).select("row.*")
 
 
-def _layout(
-    spark: SparkSession, path: str, schema: StructType | None, multi_line: bool = False
-) -> StructType:
+def _layout(spark: SparkSession, path: str, schema: StructType | None) -> StructType:
     """The file's columns, in its own order and spelling, with their declared types."""
-    header = spark.read.csv(path, multiLine=multi_line, **CSV_DIALECT).columns
+    header = spark.read.csv(path, **CSV_DIALECT).columns
     types = {field.name: field.dataType for field in schema or ()}
     if missing := [name for name in types if name not in map(_plain, header)]:
         raise MissingColumnsError(f"{path} has no column {', '.join(missing)}")

@@ -18,18 +18,20 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def file_size(self, path: str) -> int:
-        """The bytes in a file; 0 for a folder, or a pattern that matches several."""
-        matches = self._matches(path)
-        return matches[0].getLen() if len(matches) == 1 and matches[0].isFile() else 0
-
     def names(self, pattern: str) -> list[str]:
         """The names of the files and folders that match a glob pattern, in order."""
-        return [match.getPath().getName() for match in self._matches(pattern)]
+        matches = self._hadoop.globStatus(self._path(pattern)) or []
+        return [match.getPath().getName() for match in matches]
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that is not taken.
 
-    def last_name(self, pattern: str) -> str | None:
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
+        HDFS refuses a taken path atomically. Elsewhere it is looked for first, so two writers that
+        race for one path can both succeed.
+        """
+        self._hadoop.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
+            raise FileExistsError(target)
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
@@ -40,14 +42,10 @@ class FileSystem:
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._hadoop.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._hadoop.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
-            raise FileExistsError(path)
-
-    def _matches(self, pattern: str):
-        return self._hadoop.globStatus(self._path(pattern)) or []
+        self.move(draft, path)

@@ -26,8 +26,10 @@ class FileFormat:
     read_options: Mapping[str, Any] = field(default_factory=dict)
     write_options: Mapping[str, Any] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-        return spark.read.load(folder, self.name, schema, **self.read_options)
+    def read(
+        self, spark: SparkSession, folders: list[str], schema: StructType, **options: str
+    ) -> DataFrame:
+        return spark.read.load(folders, self.name, schema, **self.read_options, **options)
 
     def write(
         self,

@@ -111,6 +111,20 @@ SCHEMAS = {
     "review_lexicon": _schema(
         term=_TEXT, valence=_DOUBLE, is_negator=_FLAG, is_stop_word=_FLAG, theme=_TEXT
     ),
+    "market_spend": _schema(market_id=_LONG, date_id=_INT, channel=_TEXT, spend=_MONEY),
+    "market_orders": _schema(market_id=_LONG, date_id=_INT, order_count=_LONG),
+}
+
+# Locations come only as a CSV export.
+EXPORT_SCHEMAS = {
+    **SCHEMAS,
+    "raw_geolocation": _schema(
+        geolocation_zip_code_prefix=_TEXT,
+        geolocation_lat=_DOUBLE,
+        geolocation_lng=_DOUBLE,
+        geolocation_city=_TEXT,
+        geolocation_state=_TEXT,
+    ),
 }
 
 MARKETING_FACT = _schema(

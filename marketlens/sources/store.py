@@ -4,7 +4,7 @@ Overwriting a folder deletes the old rows before the new ones exist, and a job c
 the table it is reading. So every write goes to a new folder, and one small manifest, published
 last, says which folders make up each table:
 
-    <root>/fact_orders/<version>/partition_month=201801/part-....parquet
+    <root>/fact_orders/stored_version=<id>/partition_month=201801/part-....parquet
     <root>/_manifests/000000007.json
 
 A job that fails leaves the earlier manifest in force, and a frame that was read before a change
@@ -17,7 +17,6 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlens.functions.dates import month_id
-from marketlens.session import broadcast_if_small, concurrently
+from marketlens.session import concurrently
 from marketlens.sources.files import FileSystem
 from marketlens.sources.formats import PARQUET, FileFormat, file_format
 
 MONTH = "partition_month"
-
-_FOLDERS_PER_FOLD = 8
+BUCKET = "partition_bucket"
 
 
 def by_month(rows: DataFrame, date_id: str = "date_id") -> DataFrame:
@@ -39,9 +37,14 @@ def by_month(rows: DataFrame, date_id: str = "date_id") -> DataFrame:
     return rows.withColumn(MONTH, month_id(date_id))
 
 
-def months_in(rows: DataFrame) -> list[int]:
-    """The partitions that the rows fall in; the calendar bounds their number."""
-    return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())
+def partitions_in(rows: DataFrame) -> list[int]:
+    """The months or buckets that the rows fall in, of which there is a bounded number."""
+    values = rows.select(_partition_column(rows.columns)).distinct()
+    return sorted(value for (value,) in values.collect())
+
+
+def _partition_column(columns: Sequence[str]) -> str | None:
+    return next((name for name in (MONTH, BUCKET) if name in columns), None)
 
 
 class TableStore:
@@ -51,6 +54,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = FileSystem(spark, root)
+        self._known_commits = 0
 
     def __getitem__(self, name: str) -> DataFrame:
         return Transaction(self)[name]
@@ -89,7 +93,7 @@ class TableStore:
     def replace(self, tables: Mapping[str, DataFrame], form: FileFormat = PARQUET) -> None:
         """Write several tables side by side and switch to all of them at once."""
         with self.transaction() as changes:
-            concurrently(self.spark, lambda name: changes.replace(name, tables[name], form), tables)
+            changes.replace_all(tables, form)
 
     @property
     def namespace(self) -> str:
@@ -108,20 +112,32 @@ class TableStore:
         ]
         concurrently(self.spark, self.spark.sql, statements)
 
+    def manifest_path(self, number: int) -> str:
+        return f"{self.root}/_manifests/{number:09d}.json"
+
+    def commits(self) -> int:
+        """The number of the latest manifest. They have no gaps, so a few probes find it."""
+        found, stride = self._known_commits, 1
+        while stride:
+            if self.files.exists(self.manifest_path(found + stride)):
+                found, stride = found + stride, 2 * stride
+            else:
+                stride //= 2
+        self._known_commits = found
+        return found
+
 
 class Transaction:
     """The latest manifest of a store, with the changes made since it was read.
 
-    A table's `versions` map each folder to the months in force there, or to None for all of it.
+    A table's `versions` map each folder to its partitions in force, or to None for all of it.
     """
 
     def __init__(self, store: TableStore) -> None:
         self._store = store
-        self._manifests = f"{store.root}/_manifests"
-        latest = store.files.last_name(f"{self._manifests}/*.json")
-        text = store.files.read_text(f"{self._manifests}/{latest}") if latest else "{}"
-        manifest = json.loads(text)
-        self._number = manifest.get("number", 0) + 1
+        latest = store.commits()
+        manifest = json.loads(store.files.read_text(store.manifest_path(latest))) if latest else {}
+        self._number = latest + 1
         self.tables: dict[str, dict[str, Any]] = manifest.get("tables", {})
         self.marks: dict[str, Any] = manifest.get("marks", {})
 
@@ -131,81 +147,65 @@ class Transaction:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.tables:
             raise KeyError(f"no table {name} in {self._store.root}")
-        return self._read(name, self._versions(name))
+        return self._read(name)
 
-    def get(self, name: str, like: DataFrame) -> DataFrame:
-        """The table, or before its first write an empty frame with the columns of `like`."""
-        return self[name] if name in self else like.limit(0)
+    def get(self, name: str, like: DataFrame, partitions: Sequence[int] | None = None) -> DataFrame:
+        """The table or some of its partitions; before its first write, no rows of `like`."""
+        return self._read(name, partitions) if name in self else self._no_rows(like.schema)
+
+    def by_key(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Have a table stored in hash buckets, which its readers do not see.
+
+        A store keeps as many as its session had shuffle partitions when it first needed them.
+        """
+        default = int(self._store.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = self.marks.setdefault("buckets", default)
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
     def sql_text(self, name: str) -> str:
         """A SELECT statement over the files of a Parquet table."""
-        columns = ", ".join(f"`{column}`" for column in self._schema(name).names)
+        schema = self._schema(name)
+        columns = ", ".join(f"`{column}`" for column in schema.names if column != BUCKET)
         selects = []
-        for version, months in self._versions(name).items():
-            where = f" WHERE {MONTH} IN ({', '.join(map(str, months))})" if months else ""
-            folder = self._store.files.absolute(self._folder(name, version))
+        for version, held in self._versions(name).items():
+            values = ", ".join(map(str, held or ()))
+            where = f" WHERE {_partition_column(schema.names)} IN ({values})" if held else ""
+            folder = self._store.files.absolute(f"{self._store.root}/{name}/{version}")
             selects.append(f"SELECT {columns} FROM parquet.`{folder}`{where}")
-        return " UNION ALL ".join(selects)
+        return " UNION ALL ".join(selects) or _select_nothing(schema)
 
     def replace(self, name: str, rows: DataFrame, form: FileFormat = PARQUET) -> DataFrame:
         """Make `rows` the whole table, and return them as read back from storage."""
         self._write(name, rows, form, kept={})
         return self[name]
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to the stored ones.
+    def replace_all(self, tables: Mapping[str, DataFrame], form: FileFormat = PARQUET) -> None:
+        """Replace several tables, writing them side by side."""
+        concurrently(self._store.spark, lambda name: self.replace(name, tables[name], form), tables)
 
-        Every 8th append takes in the 7 folders before it, every 64th also the 7 before those, and
-        so on, so that a stream leaves few folders and rewrites each row only a few times.
-        """
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add a folder of rows. Replacing a table by itself gathers its folders into one."""
         self._require_same_columns(name, rows)
-        versions = list(self._versions(name).items())
-        appends = self.tables.get(name, {}).get("appends", 0) + 1
-        folded, remaining = 0, appends
-        while remaining % _FOLDERS_PER_FOLD == 0:
-            folded, remaining = folded + _FOLDERS_PER_FOLD - 1, remaining // _FOLDERS_PER_FOLD
-        if folded:
-            rows = rows.unionByName(self._read(name, dict(versions[-folded:])))
-        self._write(name, rows, PARQUET, kept=dict(versions[: len(versions) - folded]))
-        self.tables[name]["appends"] = appends
-
-    def replace_months(self, name: str, rows: DataFrame, months: Sequence[int]) -> None:
-        """Make `rows` the content of the given months, and leave the other months' files alone."""
+        self._write(name, rows, PARQUET, kept=self._versions(name))
+
+    def replace_partitions(self, name: str, rows: DataFrame, partitions: Sequence[int]) -> None:
+        """Make `rows` the content of some months or buckets, and leave the others' files alone."""
         self._require_same_columns(name, rows)
-        kept = {}
+        kept, replaced = {}, set(partitions)
         for version, held in self._versions(name).items():
-            if untouched := [month for month in held or () if month not in months]:
+            if untouched := [value for value in held if value not in replaced]:
                 kept[version] = untouched
         self._write(name, rows, PARQUET, kept)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put `rows` in place of the stored rows with the same keys, and add the rest.
-
-        Of a table stored by month, only the months that gain or lose a row are rewritten.
-        """
-        if name not in self:
-            self.replace(name, rows)
-            return
-        stored, changed_keys = self[name], broadcast_if_small(rows.select(*keys))
-        unchanged = stored.join(changed_keys, list(keys), "left_anti")
-        if MONTH not in rows.columns:
-            self.replace(name, rows.unionByName(unchanged))
-            return
-        outdated = stored.join(changed_keys, list(keys), "left_semi")
-        months = months_in(rows.select(MONTH).union(outdated.select(MONTH)))
-        neighbours = unchanged.where(F.col(MONTH).isin(months))
-        self.replace_months(name, rows.unionByName(neighbours), months)
-
     def commit(self) -> None:
-        manifest = {"number": self._number, "tables": self.tables, "marks": self.marks}
-        path = f"{self._manifests}/{self._number:09d}.json"
-        self._store.files.publish_text(path, json.dumps(manifest))
+        manifest = json.dumps({"tables": self.tables, "marks": self.marks})
+        self._store.files.publish_text(self._store.manifest_path(self._number), manifest)
 
     def _require_same_columns(self, name: str, rows: DataFrame) -> None:
         """New files must fit beside the stored ones."""
         if name in self:
-            stored = {field.name: field.dataType for field in self._schema(name)}
-            if stored != {field.name: field.dataType for field in rows.schema}:
+            stored = {field.name: field.dataType.simpleString() for field in self._schema(name)}
+            if stored != dict(rows.dtypes):
                 raise ValueError(f"{name} is stored as {self._schema(name).simpleString()}")
 
     def _schema(self, name: str) -> StructType:
@@ -214,33 +214,42 @@ class Transaction:
     def _versions(self, name: str) -> dict[str, list[int] | None]:
         return self.tables[name]["versions"] if name in self else {}
 
-    def _folder(self, name: str, version: str) -> str:
-        return f"{self._store.root}/{name}/{version}"
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        return self._store.spark.sql(_select_nothing(schema))
 
-    def _read(self, name: str, versions: Mapping[str, list[int] | None]) -> DataFrame:
+    def _read(self, name: str, partitions: Sequence[int] | None = None) -> DataFrame:
         schema, form = self._schema(name), file_format(self.tables[name]["format"])
-        parts = []
-        for version, months in versions.items():
-            part = form.read(self._store.spark, self._folder(name, version), schema)
-            parts.append(part if months is None else part.where(F.col(MONTH).isin(months)))
-        return reduce(DataFrame.unionByName, parts)
+        base, column = f"{self._store.root}/{name}", _partition_column(schema.names)
+        folders = []
+        for version, held in self._versions(name).items():
+            if held is None:
+                folders.append(f"{base}/{version}")
+            else:
+                wanted = held if partitions is None else sorted(set(held).intersection(partitions))
+                folders += [f"{base}/{version}/{column}={value}" for value in wanted]
+        if not folders:
+            return self._no_rows(schema)
+        rows = form.read(self._store.spark, folders, schema, basePath=base)
+        return rows.select(schema.names).drop(BUCKET)
 
     def _write(self, name: str, rows: DataFrame, form: FileFormat, kept: Mapping) -> None:
-        version = f"{self._number:09d}-{uuid.uuid4().hex[:8]}"
-        folder = self._folder(name, version)
-        months = None
-        if MONTH in rows.columns:
-            # Rebalancing gives a quiet month one file and splits a busy month over many tasks.
-            form.write(rows.hint("rebalance", MONTH), folder, partition_by=[MONTH])
-            written = self._store.files.names(f"{folder}/{MONTH}=*")
-            months = [int(partition.partition("=")[2]) for partition in written] or None
-            if months is None:
-                # No rows means no partitions, so leave one empty file that carries the columns.
-                form.write(rows.limit(0), folder, mode="append")
+        version = f"stored_version={self._number:09d}-{uuid.uuid4().hex[:8]}"
+        folder, held = f"{self._store.root}/{name}/{version}", None
+        if column := _partition_column(rows.columns):
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            form.write(rows.hint("rebalance", column), folder, partition_by=[column])
+            written = self._store.files.names(f"{folder}/{column}=*")
+            held = [int(partition.partition("=")[2]) for partition in written]
         else:
             form.write(rows, folder)
         self.tables[name] = {
             "format": form.name,
             "schema": rows.schema.jsonValue(),
-            "versions": {**kept, version: months},
+            "versions": dict(kept) if held == [] else {**kept, version: held},
         }
+
+
+def _select_nothing(schema: StructType) -> str:
+    fields = [field for field in schema if field.name != BUCKET]
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields)
+    return f"SELECT {', '.join(nulls)} WHERE false"

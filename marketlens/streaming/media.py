@@ -11,7 +11,7 @@ from marketlens.operators.audits import daily_balance, drift_category, is_balanc
 from marketlens.operators.campaigns import SERIES, latest_stock
 from marketlens.operators.media import CHANNEL_DAY
 from marketlens.sources.store import TableStore, Transaction
-from marketlens.streaming.history import add_to_history
+from marketlens.streaming.history import BatchKeys
 from marketlens.streaming.sink import maintain, mirror
 
 CHANNEL_DAYS = "channel_daily_media"
@@ -57,7 +57,8 @@ def follow_campaign_stocks(
     """
 
     def apply(changes: Transaction, reports: DataFrame) -> None:
-        history = add_to_history(changes, CAMPAIGN_SPEND, reports, SERIES, "spend")
-        changes.upsert(CAMPAIGN_STOCKS, latest_stock(history, params), SERIES)
+        campaigns = BatchKeys(changes, reports.select(*SERIES))
+        history = campaigns.add_up(CAMPAIGN_SPEND, reports, "spend")
+        campaigns.replace(CAMPAIGN_STOCKS, latest_stock(history, params))
 
     return maintain(store, CAMPAIGN_STOCKS, feed.select(*SERIES, "date_id", "spend"), apply, every)

@@ -10,15 +10,16 @@ from marketlens.operators.ranking import top_per_group
 from marketlens.operators.relational import lookup, stack
 from marketlens.operators.subscriptions import seller_subscriptions
 from marketlens.operators.warehouse import ITEM_KEY, with_purchase_day
-from marketlens.session import materialize
-from marketlens.sources.store import TableStore, Transaction, by_month
-from marketlens.streaming.history import add_to_history, append_unseen, recall
+from marketlens.session import broadcast_if_small, materialize
+from marketlens.sources.store import TableStore, Transaction
+from marketlens.streaming.history import BatchKeys, append_unseen
 from marketlens.streaming.sink import maintain, mirror
 
 ORDER_FACTS = "live_order_facts"
 KNOWN_ORDERS = "known_orders"
 WAITING_ITEMS = "waiting_items"
 ORDER_CHANNELS = "order_channels"
+ORDER_MONTHS = "order_months"
 SELLER_SALES = "seller_monthly_sales"
 SELLER_PLANS = "seller_plans"
 
@@ -40,12 +41,12 @@ def follow_order_facts(
     def apply(changes: Transaction, arrived: DataFrame) -> None:
         new_orders = arrived.where(has_order).select(headers.columns)
         new_items = arrived.where(~has_order).select(lines.columns)
-        open_items = new_items.unionByName(changes.get(WAITING_ITEMS, like=new_items))
-        earlier = recall(changes, KNOWN_ORDERS, open_items.select("order_id"), like=new_orders)
-        known = new_orders.unionByName(earlier)
+        touched = BatchKeys(changes, arrived.select("order_id"))
+        open_items = new_items.unionByName(touched.recall(WAITING_ITEMS, like=new_items))
+        known = new_orders.unionByName(touched.recall(KNOWN_ORDERS, like=new_orders))
         joined = materialize(lookup(open_items.distinct(), known, "order_id"))
-        changes.append(KNOWN_ORDERS, new_orders)
-        changes.replace(WAITING_ITEMS, joined.where(~has_order).select(lines.columns))
+        changes.append(KNOWN_ORDERS, changes.by_key(new_orders, touched.names))
+        touched.replace(WAITING_ITEMS, joined.where(~has_order).select(lines.columns))
         facts = joined.where(has_order).select(
             *ITEM_KEY,
             "customer_id",
@@ -63,31 +64,62 @@ def follow_order_facts(
 def follow_order_channels(
     store: TableStore, ledger: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each order's latest tracked channel current, with how many it has had.
+    """Keep each order's latest tracked channel current, with all the `channels` it has had.
 
-    The table is stored by `first_date_id`, so a batch of recent bookings rewrites recent months.
+    The table is the only state: a batch merges its bookings into the rows of their orders.
     """
     tagged_entry = F.when(F.col("marketing_channel").isNotNull(), F.col("entry_id"))
-    channels = ledger.groupBy("order_id").agg(
-        F.max_by("marketing_channel", tagged_entry).alias("marketing_channel"),
-        F.max(tagged_entry).alias("channel_entry_id"),
-        F.size(F.collect_set("marketing_channel")).alias("channels_seen"),
-        F.min("date_id").alias("first_date_id"),
+    bookings = ledger.select(
+        "order_id",
+        "marketing_channel",
+        tagged_entry.alias("channel_entry_id"),
+        F.array("marketing_channel").alias("channels"),
     )
-    return mirror(store, ORDER_CHANNELS, by_month(channels, "first_date_id"), ["order_id"], every)
+
+    def apply(changes: Transaction, booked: DataFrame) -> None:
+        touched = BatchKeys(changes, booked.select("order_id"))
+        merged = (
+            booked.unionByName(touched.recall(ORDER_CHANNELS, like=booked))
+            .withColumn("channel", F.explode_outer("channels"))
+            .groupBy("order_id")
+            .agg(
+                F.max_by("marketing_channel", "channel_entry_id").alias("marketing_channel"),
+                F.max("channel_entry_id").alias("channel_entry_id"),
+                F.sort_array(F.collect_set("channel")).alias("channels"),
+            )
+        )
+        touched.replace(ORDER_CHANNELS, merged)
+
+    return maintain(store, ORDER_CHANNELS, bookings, apply, every)
 
 
 def follow_seller_plans(
     store: TableStore, items: DataFrame, orders: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each seller's plan for their latest month current. `orders` is a static table."""
+    """Keep each seller's plan for their latest month current.
+
+    `orders` is a static table. The first batch stores its months by order id, so that later ones
+    go back to it only for items whose order was not in it then.
+    """
     months = with_purchase_day(orders).select("order_id", month_start_id().alias("date_id"))
 
+    def with_month(changes: Transaction, sold: DataFrame) -> DataFrame:
+        if ORDER_MONTHS not in changes:
+            changes.replace(ORDER_MONTHS, changes.by_key(months, ["order_id"]))
+        stored = BatchKeys(changes, sold.select("order_id")).recall(ORDER_MONTHS, like=months)
+        dated = materialize(lookup(sold, stored, "order_id"))
+        undated = dated.where(F.col("date_id").isNull()).drop("date_id")
+        if undated.isEmpty():
+            return dated
+        late = months.join(broadcast_if_small(undated), "order_id")
+        return materialize(dated.where(F.col("date_id").isNotNull()).unionByName(late))
+
     def apply(changes: Transaction, sold: DataFrame) -> None:
-        dated = sold.join(months, "order_id")
-        history = add_to_history(changes, SELLER_SALES, dated, ["seller_id"], "price")
-        latest = top_per_group(seller_subscriptions(history), ["seller_id"], [F.desc("date_id")], 1)
-        changes.upsert(SELLER_PLANS, latest.drop("gmv", "position"), ["seller_id"])
+        dated = with_month(changes, sold)
+        sellers = BatchKeys(changes, dated.select("seller_id"))
+        bills = seller_subscriptions(sellers.add_up(SELLER_SALES, dated, "price"))
+        latest = top_per_group(bills, ["seller_id"], [F.desc("date_id")], 1)
+        sellers.replace(SELLER_PLANS, latest.drop("gmv", "position"))
 
     sales = items.select("order_id", "seller_id", "price")
     return maintain(store, SELLER_PLANS, sales, apply, every)

@@ -9,8 +9,8 @@ from marketlens.functions.dates import to_date_id
 from marketlens.operators.sentiment import MESSAGE, score_reviews
 from marketlens.operators.warehouse import REVIEW_KEY
 from marketlens.session import materialize
-from marketlens.sources.store import MONTH, TableStore, Transaction
-from marketlens.streaming.history import append_unseen
+from marketlens.sources.store import TableStore, Transaction
+from marketlens.streaming.history import append_unseen, upsert_summary
 from marketlens.streaming.sink import maintain
 
 SCORED_REVIEWS = "scored_reviews"
@@ -27,8 +27,7 @@ def follow_sentiment(
         scored = materialize(score_reviews(arrived, lexicon, keep=["date_id"]))
         months = append_unseen(changes, SCORED_REVIEWS, scored, REVIEW_KEY)
         days = (
-            changes[SCORED_REVIEWS]
-            .where(F.col(MONTH).isin(months))
+            changes.get(SCORED_REVIEWS, like=scored, partitions=months)
             .groupBy("date_id")
             .agg(
                 F.count("*").alias("review_count"),
@@ -37,7 +36,7 @@ def follow_sentiment(
                 ratio(F.sum("hybrid_score"), F.count("*")).alias("avg_hybrid_score"),
             )
         )
-        changes.upsert(DAILY_SENTIMENT, days, ["date_id"])
+        upsert_summary(changes, DAILY_SENTIMENT, days, ["date_id"])
 
     dated = reviews.select(*REVIEW_KEY, "review_score", MESSAGE, day)
     return maintain(store, DAILY_SENTIMENT, dated, apply, every)

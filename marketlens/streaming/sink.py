@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.session import materialize
 from marketlens.sources.store import TableStore, Transaction
+from marketlens.streaming.history import upsert_summary
 
 
 def maintain(
@@ -51,9 +51,9 @@ def mirror(
     keys: Sequence[str],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate, by upserting the groups that changed."""
+    """Keep a small table equal to a streaming aggregate, by upserting the groups that changed."""
 
     def apply(changes: Transaction, changed: DataFrame) -> None:
-        changes.upsert(table, materialize(changed), keys)
+        upsert_summary(changes, table, changed, keys)
 
     return maintain(store, table, aggregate, apply, every)

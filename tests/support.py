@@ -38,6 +38,7 @@ DEFAULTS = {
     "review_score": 5,
     "review_creation_date": "2018-01-20",
     "campaign_id": 1,
+    "market_id": 1,
     "date_id": 20180105,
     "channel": "A",
     "reported_at": "2018-01-06 02:00",

@@ -162,3 +162,8 @@ def test_repeating_a_channel_correction_changes_nothing(spark, store, awkward):
     corrections = corrected.select("order_id", "marketing_channel").distinct()
     assert tuples(corrections) == [("o1", "A")]
     assert_same_rows(update_channels(store, plans.TRACKED_FACTS, corrections), merged)
+
+
+def test_attribution_stores_its_totals(spark, store, awkward):
+    plans.attribute_orders(spark, awkward.folder, store.root)
+    assert_same_rows(store["attribution_totals"], awkward.sql(attribution_sql.ATTRIBUTION_TOTALS))

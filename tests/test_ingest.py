@@ -1,8 +1,9 @@
 """Getting data in and out: CSV exports, JSON records and a relational database."""
 
 import json
+import random
 import uuid
-from dataclasses import replace
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -10,12 +11,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marketlens.jobs import ingest, marketing
-from marketlens.sources.csv import read_csv, read_lines
+from marketlens.sources.csv import read_csv
 from marketlens.sources.database import Database
 from marketlens.sources.formats import CSV
-from marketlens.sources.schemas import SCHEMAS
+from marketlens.sources.records import read_lines
+from marketlens.sources.schemas import EXPORT_SCHEMAS, SCHEMAS
 from marketlens.sources.tables import DataFolder
-from tests.support import assert_same_rows, table, tuples, write_exports
+from tests.support import assert_same_rows, settings, table, tuples, write_exports
 
 
 def empty_as_null(rows):
@@ -42,12 +44,14 @@ def test_unreadable_exports_are_reported_and_keep_their_earlier_table(spark, sto
     header = ",".join(SCHEMAS["raw_payments"].names)
     (tmp_path / "payments.csv").write_text(f"{header}\no1,first,voucher,1,5.00\n")
     (tmp_path / "sellers.csv").write_text("seller_id,colour\ns1,red\n")
-    (tmp_path / "geolocation.csv").write_text("zip,lat\n00123,\n")
+    header = ",".join(EXPORT_SCHEMAS["raw_geolocation"].names)
+    (tmp_path / "geolocation.csv").write_text(f"{header}\n00123,-1.5,,,\n,,,,\n")
     report = ingest.ingest_report(store, ingest.ingest(store, str(tmp_path)))
     found = {name: tuple(rest) for name, *rest in report.collect()}
     assert found["raw_payments"] == found["raw_sellers"] == ("failed", None, None, None)
     assert found["raw_orders"] == ("missing", None, None, None)
-    assert found["raw_geolocation"] == ("loaded", 1, 1, 5)
+    assert found["raw_geolocation"] == ("loaded", 2, 8, 5)
+    assert tuples(store["raw_geolocation"])[1] == ("00123", -1.5, None, None, None)
     assert store.names() == ["raw_geolocation", "raw_payments"]
     assert tuples(store["raw_payments"], "payment_value") == [(110,)]
 
@@ -65,8 +69,9 @@ def test_columns_are_found_by_name_behind_a_byte_order_mark(spark, tmp_path, mul
 def test_parts_with_different_headers_fail_instead_of_swapping_columns(store, tmp_path):
     parts = tmp_path / "geolocation.csv"
     parts.mkdir()
-    (parts / "1.csv").write_text("a,b\n1,2\n")
-    (parts / "2.csv").write_text("b,a\n2,1\n")
+    names = EXPORT_SCHEMAS["raw_geolocation"].names
+    (parts / "1.csv").write_text(",".join(names) + "\n1,2,3,4,5\n")
+    (parts / "2.csv").write_text(",".join(reversed(names)) + "\n5,4,3,2,1\n")
     assert ingest.ingest(store, str(tmp_path))["raw_geolocation"] == "failed"
 
 
@@ -84,10 +89,44 @@ def test_one_large_file_of_multi_line_records_is_read_in_pieces(spark, dataset,
     session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     folder = write_exports(dataset, tmp_path / "exports", line_end)
     assert read_lines(session, f"{folder}/reviews.csv").select("piece").distinct().count() > 3
-    rows = replace(ingest.REVIEW_EXPORT, max_task_bytes=3000).read(session, folder)
+    rows = ingest.REVIEW_EXPORT.read(session, folder)
     assert_same_rows(rows, empty_as_null(DataFolder(spark, dataset.folder)["raw_reviews"]))
 
 
+# Made-up fields as a file spells them, and what they mean.
+SPELLINGS = {
+    'tela de 5" boa': 'tela de 5" boa',
+    'ends in 7"': 'ends in 7"',
+    '"say ""hi"", twice"': 'say "hi", twice',
+    '"one\r\ntwo\n\n,three"': "one\r\ntwo\n\n,three",
+    '"\n"",""\n"': '\n","\n',
+    '"a,\n"': "a,\n",
+    '"' + "long,\n" * 90 + '"': "long,\n" * 90,
+    "": None,
+}
+
+
+@pytest.mark.parametrize("split_bytes", [400, 2**27])
+@pytest.mark.parametrize("place", ["1.csv", ""], ids=["file", "folder"])
+def test_records_are_the_same_at_any_split_size(spark, tmp_path, split_bytes, place):
+    records = [random.Random(seed).choices(list(SPELLINGS), k=2) for seed in range(40)]
+    for name, line_end in (("1.csv", "\r\n"), ("2.csv", "\n")):
+        (tmp_path / name).write_bytes(line_end.join(["a,b", *map(",".join, records)]).encode())
+    meant = [tuple(SPELLINGS[field] for field in record) for record in records]
+    path = str(tmp_path / place)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        found = read_csv(spark, path, multi_line=True).collect()
+        tasks = read_lines(spark, path).select(F.spark_partition_id()).distinct().count()
+    assert Counter(map(tuple, found)) == Counter(meant if place else meant * 2)
+    assert (tasks > 10) == (split_bytes == 400)
+
+
+def test_a_file_that_is_cut_off_inside_quotes_is_refused(spark, tmp_path):
+    (tmp_path / "cut.csv").write_text('a,b\n1,"never\nclosed\n')
+    with pytest.raises(PySparkException, match="ends inside a quoted field"):
+        read_csv(spark, str(tmp_path), multi_line=True).collect()
+
+
 def test_written_csv_reads_back_exactly(spark, store, awkward):
     data = DataFolder(spark, awkward.folder)
     tables = {name: data[name] for name in ("raw_reviews", "raw_orders")}
@@ -109,11 +148,29 @@ def test_a_database_table_is_replaced_appended_to_and_read_in_parts(spark):
     assert dict(stored.dtypes)["spend"] == "decimal(18,2)"
 
 
-def test_a_staged_append_survives_repeated_and_failed_tasks(spark):
+def test_staged_writes_survive_failed_and_repeated_tasks(spark, monkeypatch):
     database = Database.in_process(spark, f"trial_{uuid.uuid4().hex}")
     database.replace("numbers", spark.range(1))
-    failing = spark.range(5, 9, numPartitions=4).where("if(id = 8, raise_error('lost'), true)")
-    with pytest.raises(PySparkException):
-        database.append_distinct("numbers", failing)
-    database.append_distinct("numbers", spark.range(1, 3).union(spark.range(1, 3)))
-    assert tuples(database.read_table(spark, "numbers")) == [(0,), (1,), (2,)]
+    fill = Database._write
+
+    def fill_and_fail(self, name, rows, mode, **options):
+        fill(self, name, rows, mode, **options)
+        if not rows.isEmpty():
+            raise ConnectionError("lost")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Database, "_write", fill_and_fail)
+        database.replace("numbers", spark.range(5, 9))
+
+    def fill_twice(self, name, rows, mode, **options):
+        fill(self, name, rows.union(rows), mode, **options)
+
+    monkeypatch.setattr(Database, "_write", fill_twice)
+    database.append("numbers", spark.range(1, 3).union(spark.range(2, 3)))
+    assert tuples(database.read_table(spark, "numbers")) == [(0,), (1,), (2,), (2,)]
+
+
+def test_text_that_a_column_cannot_hold_is_refused(spark):
+    database = Database.in_process(spark, f"trial_{uuid.uuid4().hex}")
+    with pytest.raises(PySparkException, match="longer"):
+        database.replace("notes", spark.range(1).select(F.lit("x" * 4001).alias("note")))

@@ -1,11 +1,15 @@
 """Building the warehouse whole, and keeping it current in batches."""
 
+import csv
 import json
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
 
-from marketlens.jobs import incremental, warehouse
+from marketlens.jobs import incremental, plan_history, publishing, warehouse
+from marketlens.plans import deliveries, finance
+from marketlens.plans.finance_sql import SELLER_PLAN_HISTORY
 from marketlens.sources.schemas import SCHEMAS
 from marketlens.sources.store import MONTH, TableStore
 from marketlens.sources.tables import DataFolder
@@ -67,3 +71,32 @@ def test_a_stopped_load_resumes_with_the_batches_it_lacks(spark, store, batches)
     incremental.load_new_batches(reopened, batches)
     assert tuples(reopened[incremental.TABLE].drop(MONTH)) == LOADED
     assert february <= set(reopened[incremental.TABLE].inputFiles())
+
+
+def test_the_plan_history_depends_on_neither_load_sizes_nor_replays(spark, store, small):
+    bills = finance.seller_subscriptions(spark, small.folder)
+    plan_history.load_history(store, bills, months_per_load=7)
+    plan_history.apply_bills(store, bills.where("date_id > 20170600"))
+    history = store[plan_history.TABLE].drop("billed_until")
+    assert_same_rows(history, small.sql(SELLER_PLAN_HISTORY))
+
+
+def test_the_analysis_folder_holds_only_the_current_rows(spark, awkward, tmp_path):
+    (tmp_path / "dim_sellers").mkdir()
+    (tmp_path / "dim_sellers" / "earlier.csv").write_text("seller_id\ngone\n")
+    report = deliveries.export_analysis_folder(spark, awkward.folder, str(tmp_path)).collect()
+    assert {row.export_name for row in report} == set(publishing.ANALYSIS_EXPORTS)
+    exported = {}
+    for name, row_count, amount, city_chars in report:
+        rows = exported[name] = []
+        for path in (tmp_path / name).rglob("*.csv"):
+            with open(path, newline="", encoding="utf-8") as file:
+                rows += csv.DictReader(file)
+        summed = publishing.BOOKS.get(name)
+        cities = [value for row in rows for column, value in row.items() if "_city" in column]
+        assert row_count == len(rows) > 0
+        assert amount == (summed and sum(Decimal(row[summed]) for row in rows))
+        assert city_chars == (len("".join(cities)) if cities else None)
+    sellers = awkward.read("raw_sellers").to_pylist()
+    spelled = [{column: value or "" for column, value in row.items()} for row in sellers]
+    assert sorted(exported["dim_sellers"], key=str) == sorted(spelled, key=str)

@@ -5,10 +5,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators.mix_model import fit_mix_model
+from marketlens.operators.mix_model import as_one_market, fit_mix_model
 from marketlens.plans import media, profiles
 from marketlens.plans.inputs_sql import SOLD_ITEMS, money_sum
-from tests.support import assert_same_rows, table, tuples, write_folder
+from tests.support import Dataset, assert_same_rows, table, tuples, write_folder
 
 
 def carried_over(spend, decay):
@@ -86,14 +86,90 @@ def test_the_mix_model_recovers_planted_effects(spark):
         "date_id", F.explode(F.sequence(F.lit(1), "n"))
     )
     params = table(spark, "channel_params", [{"channel": name} for name in [*planted, "unused"]])
-    fitted = fit_mix_model(orders, table(spark, "media_feed", feed), params)
+    fitted = fit_mix_model(*as_one_market(orders, table(spark, "media_feed", feed)), params)
     found = {row.channel: row for row in fitted.collect()}
     assert set(found) == set(planted)
     for channel in ("quick", "lasting"):
         assert found[channel].adstock_decay == planted[channel][0]
         assert found[channel].added_orders == pytest.approx(added[channel].sum(), rel=0.1)
     assert found["useless"].order_share < 0.03
-    assert found["quick"].holdout_r2 > 0.95
+    quick = found["quick"]
+    assert quick.holdout_r2 > 0.95 > 0.5 > quick.baseline_holdout_r2
+    assert quick.converged and not quick.on_grid_edge
+    assert quick.cost_per_added_order == pytest.approx(float(quick.spend) / quick.added_orders)
+
+
+def test_markets_of_any_size_share_their_curves_and_doubtful_fits_are_flagged(spark):
+    chance = np.random.default_rng(3)
+    keys = [int(f"{day:%Y%m%d}") for day in pd.date_range("2017-03-01", periods=150)]
+    demand, charges, added = [], [], 0
+    for market, size in enumerate([1, 4, 20]):
+        spend = (chance.exponential(100, 150) * (chance.random(150) < 0.4)).round(2)
+        stock = carried_over(spend, 0.5)
+        effect = size * 200 * stock / (stock + 40)
+        added += effect[10:].sum()
+        for number, day in enumerate(keys):
+            count = None if number < 10 else round(size * 300 + effect[number])
+            demand += [{"market_id": market, "date_id": day, "order_count": count}] * 2
+            charges.append({"market_id": market, "date_id": day, "spend": spend[number]})
+            charges += charges[-1:] * (size - 1)
+    demand += [{"market_id": 7, "order_count": 0}, {"market_id": 8, "order_count": 3}]
+    tables = {"market_orders": demand, "market_spend": charges, "channel_params": [{}]}
+    inputs = [table(spark, name, rows) for name, rows in tables.items()]
+
+    (fitted,) = fit_mix_model(*inputs).collect()
+    assert (fitted.adstock_decay, fitted.added_orders) == (0.5, pytest.approx(added, rel=0.1))
+    (narrow,) = fit_mix_model(*inputs, saturations=(4.0, 8.0, 16.0), max_sweeps=1).collect()
+    assert narrow.on_grid_edge and not narrow.converged and narrow.cost_per_added_order is None
+
+
+def best_clicks(rows, params):
+    """The most clicks over all splits of the budget into 400 steps, by dynamic programming."""
+    steps, best = np.linspace(0, float(rows.spend.sum()), 401), np.zeros(401)
+    for row in rows.itertuples():
+        clicks = month_clicks(steps, row.month_id, params.loc[row.channel])
+        best = np.array([(best[n::-1] + clicks[: n + 1]).max() for n in range(401)])
+    return best[-1]
+
+
+def month_clicks(spend, month_id, channel):
+    days = pd.Period(year=month_id // 100, month=month_id % 100, freq="M").days_in_month
+    exposure = spend / days / float(channel.cpm) * 1000
+    fatigue = (exposure / channel.saturation_cap) ** 1.5 if channel.saturation_cap > 0 else 0
+    return days * exposure * channel.base_ctr / (1 + fatigue)
+
+
+def test_no_split_of_a_budget_buys_more_clicks(spark, sample, tmp_path):
+    params = [
+        {"channel": "tiring", "base_ctr": 0.05, "saturation_cap": 1000},
+        {"channel": "roomy", "base_ctr": 0.02, "saturation_cap": 50_000},
+        {"channel": "steady"},
+        {"channel": "twin"},
+        {"channel": "useless", "base_ctr": 0},
+    ]
+    spend = [
+        {"market_id": 10 * count + power, "channel": row["channel"], "spend": 10**power / 100}
+        for count in range(1, 6)
+        for power in (0, 4, 6, 9)
+        for row in params[:count]
+    ]
+    extremes = Dataset(write_folder(tmp_path, {"market_spend": spend, "channel_params": params}))
+    for data in (sample, extremes):
+        planned = media.reallocate_channel_budget(spark, data.folder).toArrow()
+        booked = f"""
+            SELECT market_id, date_id // 100 AS month_id, channel, {money_sum("spend")} AS spend
+            FROM market_spend JOIN channel_params USING (channel)
+            WHERE cpm > 0 AND NOT is_organic GROUP BY ALL HAVING sum(spend) > 0"""
+        assert_same_rows(planned.select(range(4)), data.sql(booked))
+        channels = data.read("channel_params").to_pandas().set_index("channel")
+        for _, rows in planned.to_pandas().groupby(["market_id", "month_id"]):
+            assert rows.planned_spend.min() >= 0
+            assert rows.planned_spend.sum() <= float(rows.spend.sum()) * (1 + 1e-9)
+            assert rows.planned_clicks.sum() >= best_clicks(rows, channels) * (1 - 1e-9)
+            for row in rows.itertuples():
+                spent = np.array([float(row.spend), row.planned_spend])
+                clicks = month_clicks(spent, row.month_id, channels.loc[row.channel])
+                assert [row.expected_clicks, row.planned_clicks] == pytest.approx(clicks)
 
 
 def test_the_mix_model_never_subtracts_orders(spark, dataset):

@@ -3,7 +3,7 @@
 import pandas as pd
 import pytest
 
-from marketlens.operators import imputation
+from marketlens.operators import forests, imputation
 from marketlens.plans import products as plans
 from marketlens.plans.products_sql import MEDIAN_FILLED_SIZES
 from tests.support import assert_same_rows, tuples, write_folder
@@ -54,7 +54,10 @@ def test_enrichment_fills_every_gap_plausibly_and_touches_nothing_else(spark, st
     after = after.set_index("product_id").sort_index()
     before = sized_products(large).set_index("product_id").sort_index()
     weighed, labelled = before.product_weight_g > 0, before.category != "Unknown"
-    assert store.names() == ["products_enriched"]
+    counts = after.category[~labelled].value_counts()
+    most = sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))[:10]
+    assert [row[1:] for row in tuples(store["most_predicted_categories"])] == most
+    assert tuples(store["products_still_unknown"]) == [(0,)]
     assert after.weight_imputed.equals(~weighed) and after.category_imputed.equals(~labelled)
     assert after.product_weight_g[weighed].equals(before.product_weight_g[weighed])
     assert after.category[labelled].equals(before.category[labelled])
@@ -101,7 +104,31 @@ def test_a_catalogue_of_a_few_standard_sizes_is_learned_too(spark, tmp_path):
     enriched = plans.enrich_products(spark, write_folder(tmp_path, {"raw_products": products}))
     for product_id, category, weight in tuples(enriched, *enriched.columns[:3]):
         assert product_id.startswith(category)
-        assert weight == pytest.approx(kinds[category][0], rel=0.4)
+        assert weight == pytest.approx(kinds[category][0], rel=0.01)
+
+
+def identical_products(spark, count, category, weight, volume):
+    return spark.range(count).selectExpr(
+        f"concat('{category}-', id) AS product_id",
+        f"'{category}' AS category",
+        f"double({weight}) AS product_weight_g",
+        f"double({volume}) AS volume_cm3",
+    )
+
+
+def test_a_product_that_fills_most_of_the_catalogue_keeps_its_weight(spark, sample):
+    usual = sized_products(sample).query("product_weight_g > 0")
+    standard = identical_products(spark, 50_000, usual.category.mode()[0], 8_000, 1_000)
+    known = spark.createDataFrame(usual[standard.columns]).union(standard)
+    predicted = forests.fit_weight_model(known)(standard.limit(1), "guess").first().guess
+    assert predicted == pytest.approx(8_000, rel=0.02)
+
+
+def test_categories_that_differ_by_a_few_percent_are_told_apart(spark):
+    known = identical_products(spark, 200, "cups", 1_060, 1_060)
+    known = known.union(identical_products(spark, 200, "mugs", 1_140, 1_140))
+    predicted = forests.fit_category_model(known)(known, "guess")
+    assert predicted.where("guess = category").count() == 400
 
 
 @pytest.mark.parametrize("known", [{"product_category_name": "a", "product_weight_g": 5}, {}])

@@ -5,11 +5,18 @@ import pytest
 from marketlens import cli
 from marketlens.jobs import closing
 from marketlens.jobs.rebuild import Rebuild, RebuildError
-from marketlens.plans.finance_sql import profit_and_loss
+from marketlens.operators.attribution import apply_channels, tracked_channels
+from marketlens.operators.finance import daily_pnl_of_facts, item_financials_of_facts
+from marketlens.operators.warehouse import fact_orders
+from marketlens.plans.finance_sql import DAILY_PNL, ITEM_FINANCIALS, profit_and_loss
+from marketlens.plans.inputs import Inputs
 from marketlens.plans.media_sql import MARKETING_DAILY
-from marketlens.sources.store import TableStore
+from marketlens.session import materialize
+from marketlens.sources.database import Database
+from marketlens.sources.schemas import SCHEMAS
+from marketlens.sources.store import MONTH, TableStore
 from marketlens.sources.tables import DataFolder
-from tests.support import assert_same_rows, tuples, write_exports
+from tests.support import Dataset, assert_same_rows, tuples, write_exports, write_folder
 
 
 def run(*arguments):
@@ -59,6 +66,45 @@ def test_a_stopped_run_resumes_to_the_same_tables(
         assert_same_rows(warehouse[name], unbroken[name])
 
 
+def test_an_unreadable_export_stops_the_run_and_leaves_the_books(spark, small, root, tmp_path):
+    folder = write_exports(small, tmp_path / "exports")
+    with open(f"{folder}/orders.csv", "a") as file:
+        file.write("a line that is made up to break the file\n")
+    raw, warehouse = (TableStore(spark, f"{root}/{name}") for name in ("raw", "dwh"))
+    commits = warehouse.commits()
+    with pytest.raises(RebuildError, match="ingest_exports") as stop:
+        Rebuild(folder, DataFolder(spark, small.folder), raw, warehouse).run()
+    (result,) = stop.value.results
+    assert result.outcome == result.details["raw_orders"] == "failed"
+    assert result.details["raw_reviews"] == "loaded"
+    assert run("rebuild", "--exports", folder, "--data", small.folder, "--root", root) == 1
+    assert warehouse.commits() == commits
+
+
+def test_later_data_is_booked_in_a_given_period_and_the_rest_is_reported(spark, tmp_path, caplog):
+    tables = {name: [{}] for name in SCHEMAS}
+    tables["raw_orders"] = [{"order_purchase_timestamp": "2025-03-02"}]
+    tables["media_feed"] = [{"date_id": 20250302, "spend": 70}, {"date_id": 20250401, "spend": 9}]
+    data = Dataset(write_folder(tmp_path / "data", tables))
+    folders = ("--exports", write_exports(data, tmp_path / "csv"), "--data", data.folder)
+    periods = ("--period", "2025-03-01", "2025-03-31", "--calendar", "2025-03-01", "2025-03-31")
+    assert run("rebuild", *folders, "--root", tmp_path, *periods) == 0
+    warehouse = TableStore(spark, f"{tmp_path}/dwh")
+    days = warehouse["fact_daily_pnl"].where("total_marketing_spend > 0")
+    assert tuples(days, "date_id", "total_marketing_spend") == [(20250302, 70)]
+    assert warehouse["dim_date"].count() == 31
+    assert "1 rows of media_feed lie outside" in caplog.text
+
+
+def test_books_closed_from_the_fact_match_those_from_orders_and_items(spark, awkward, plan_of):
+    data = Inputs(spark, awkward.folder)
+    facts = apply_channels(fact_orders(data.orders, data.items), tracked_channels(data.ledger))
+    sales = materialize(facts), data.sellers, data.feed
+    assert_same_rows(item_financials_of_facts(*sales), awkward.sql(ITEM_FINANCIALS))
+    assert_same_rows(daily_pnl_of_facts(*sales), awkward.sql(DAILY_PNL))
+    assert "Arguments: hashpartitioning(order_id" not in plan_of(daily_pnl_of_facts(*sales))
+
+
 def test_a_rebuild_without_exports_signals_failure(spark, small, tmp_path):
     folder = str(tmp_path)
     assert run("rebuild", "--exports", folder, "--data", small.folder, "--root", folder) == 1
@@ -74,10 +120,22 @@ def test_stored_books_can_be_audited_and_queried(root, capsys):
     assert "|2 " in capsys.readouterr().out
 
 
-def test_a_scenario_runs_on_the_stored_raw_tables(small, root, tmp_path, capsys):
-    assert run("scenario", "Easy", tmp_path, "--root", root, "--data", small.folder) == 0
-    assert f"{root}/latest/fact_financials/" in capsys.readouterr().out
+def test_a_scenario_runs_on_the_stored_raw_tables(spark, small, root, tmp_path):
+    options = ("--root", root, "--data", small.folder, "--period", "2018-01-01", "2018-01-31")
+    assert run("scenario", "Easy", tmp_path, *options, "--completed") == 0
     assert list(tmp_path.glob("fact_financials/*.csv"))
+    assert "weight_imputed" in spark.read.csv(f"{root}/latest/dim_products", header=True).columns
+    assert spark.read.csv(f"{root}/latest/dim_date", header=True).count() == 31
+
+
+def test_the_stored_warehouse_is_exported_and_published(spark, root, tmp_path):
+    database = Database.in_process(spark, tmp_path.name)
+    assert run("export", tmp_path, "--root", root) == 0
+    assert run("publish", database.url, "--root", root) == 0
+    stored = TableStore(spark, f"{root}/dwh")["fact_financials"].drop(MONTH)
+    exported = spark.read.csv(f"{tmp_path}/fact_financials", stored.schema, header=True)
+    assert_same_rows(exported, stored)
+    assert_same_rows(database.read_table(spark, "fact_financials"), stored)
 
 
 def test_queries_are_listed_and_written_to_files(spark, small, tmp_path, capsys):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import sentiment, terms
+from marketlens.operators.factorization import factorize
 from marketlens.operators.topics import fit_topics
 from marketlens.plans import reviews as plans
 from marketlens.plans import reviews_sql
@@ -158,7 +159,26 @@ def test_enriched_reviews_join_scores_and_reasons_to_distinct_items(spark, store
         assigned=plans.review_topic_assignments(spark, dataset.folder),
     )
     assert_same_rows(enriched, expected)
-    assert store.names() == ["reviews_enriched"]
+    reasons = store["reviews_enriched"].select("satisfaction_reason").distinct()
+    assert tuples(store["satisfaction_reasons"]) == tuples(reasons)
+    rate = dataset.value("SELECT count(review_comment_message) / count(*) FROM raw_reviews")
+    assert tuples(store["comment_rate"]) == [(pytest.approx(rate),)]
+
+
+def test_scoring_stores_a_preview_and_a_summary(spark, store, small):
+    scores = tuples(plans.satisfaction_scores(spark, small.folder, store.root))
+    assert tuples(store["review_score_preview"]) == scores[:10]
+    values = np.array([row[-1] for row in scores])
+    quartiles = np.quantile(values, [0, 0.25, 0.5, 0.75, 1])
+    (summary,) = tuples(store["satisfaction_summary"])
+    expected = (len(values), values.mean(), values.std(ddof=1), *quartiles)
+    assert summary[1:] == pytest.approx(expected)
+
+
+def test_a_factorisation_that_is_cut_short_says_so(spark, caplog):
+    rows = spark.createDataFrame([("m", [0, 1], [1.0, 2.0])], ["matrix", "columns", "values"])
+    factorize(rows.coalesce(1), {"m": 2}, rank=1, max_passes=1)
+    assert "did not converge" in caplog.text
 
 
 def test_a_cohort_too_small_to_model_keeps_its_name_but_gets_no_reason(spark, lexicon):

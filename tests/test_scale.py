@@ -13,7 +13,7 @@ from marketlens.plans import finance as finance_plans
 from marketlens.plans import scenarios
 from marketlens.plans.inputs import Inputs
 from marketlens.sources.store import TableStore
-from marketlens.streaming.history import recall
+from marketlens.streaming.history import BatchKeys
 from tests.support import assert_same_rows, write_folder
 
 ORDERS, ITEMS = 30_000, 90_000
@@ -56,7 +56,9 @@ def lopsided(spark, tmp_path_factory):
         return F.md5(value.cast("string"))
 
     day = F.date_add(F.lit("2018-01-01"), hot_or(number % 28).cast("int"))
-    fill("raw_orders", ORDERS, order_id=key(number), order_purchase_timestamp=day)
+    ids = dict.fromkeys(["order_id", "customer_id", "product_id", "review_id"], key(number))
+    for name in ("raw_orders", "raw_customers", "raw_products", "raw_reviews"):
+        fill(name, ORDERS, order_purchase_timestamp=day, **ids)
     fill("raw_sellers", 1000, seller_id=key(number))
     tag = F.lit("A")
     fill("order_ledger", ORDERS, order_id=key(number), entry_id=number, marketing_channel=tag)
@@ -65,6 +67,7 @@ def lopsided(spark, tmp_path_factory):
         ITEMS,
         order_id=key(hot_or(F.floor(number / 3))),
         order_item_id=number,
+        product_id=key(hot_or(number % 5000, remainder=2)),
         seller_id=key(hot_or(number % 1000, remainder=1)),
         price=number % 500,
         freight_value=number % 40,
@@ -84,6 +87,9 @@ ROW_LEVEL_RESULTS = {
     "channel update": lambda data: attribution.apply_channels(
         warehouse.fact_orders(data.orders, data.items), attribution.tracked_channels(data.ledger)
     ),
+    "review context": lambda data: warehouse.review_context(
+        data.reviews, warehouse.fact_orders(data.orders, data.items), data.products, data.customers
+    ),
     "pool attribution": lambda data: attribution.attribute_to_pool(positioned(data), data.feed),
     "inventory attribution": lambda data: attribution.attribute_from_inventory(
         data.sold_orders, carryover_pool(data.feed), 0.3, 0.2, seed=1
@@ -120,10 +126,10 @@ def test_results_stay_the_same_when_no_summary_fits_a_broadcast(spark, small, mo
 
 def test_a_small_batch_does_not_shuffle_what_a_stream_has_stored(lopsided, tmp_path, plan_of):
     store = TableStore(lopsided.spark, str(tmp_path))
-    store.replace({"history": lopsided.orders})
     batch = lopsided.items.where("order_item_id < 30").select("order_id")
     with store.transaction() as changes:
-        recalled = recall(changes, "history", batch, like=lopsided.orders)
+        changes.replace("history", changes.by_key(lopsided.orders, ["order_id"]))
+        recalled = BatchKeys(changes, batch).recall("history", like=lopsided.orders)
     assert recalled.count() == 10
     assert "hashpartitioning" not in plan_of(recalled)
 

@@ -11,9 +11,10 @@ from marketlens.jobs.scenario import export_dimensions
 from marketlens.operators import scenarios
 from marketlens.operators.warehouse import dim_date
 from marketlens.plans import scenarios as plans
-from marketlens.plans.inputs_sql import money_sum
+from marketlens.plans.inputs_sql import PRODUCTS, money, money_sum
 from marketlens.plans.scenarios_sql import SCENARIO_MEDIA, SCENARIO_ORDER_COSTS
-from tests.support import assert_same_rows, tuples, write_folder
+from marketlens.sources.exports import ExportFolder
+from tests.support import assert_same_rows, table, tuples, write_folder
 
 
 def read_export(folder):
@@ -70,26 +71,54 @@ def test_a_run_keeps_within_its_pools_and_charges_each_click(spark, dataset):
     assert abs(covered.sum() - 0.315 * len(covered)) <= 5 * math.sqrt(len(covered) * 0.315 * 0.685)
 
 
-def test_each_run_has_its_own_exports_and_replaces_the_latest(spark, store, small, tmp_path):
+def test_each_run_has_its_own_exports_and_replaces_the_latest(spark, small, tmp_path):
     for preset in ("Easy", "Hard"):
-        run = plans.scenario_run(spark, small.folder, store.root, preset, str(tmp_path / preset))
-    assert_same_rows(store["fact_financials"], run)
+        run = plans.scenario_run(spark, small.folder, None, preset, str(tmp_path / preset))
+    shared = Path(spark.conf.get("spark.checkpoint.dir")) / "latest"
+    plain = spark.read.options(header=True, recursiveFileLookup=True).schema(run.schema)
+    assert_same_rows(plain.csv(str(shared / "fact_financials")), run)
     for name in ("fact_financials", "fact_marketing_daily"):
         easy, hard, latest = (
-            sorted(read_export(folder).itertuples(index=False))
-            for folder in (tmp_path / "Easy" / name, tmp_path / "Hard" / name, *store.folders(name))
+            sorted(read_export(folder / name).itertuples(index=False))
+            for folder in (tmp_path / "Easy", tmp_path / "Hard", shared)
         )
         assert latest == hard != easy
-    assert {"dim_customers", "dim_products", "dim_sellers"} < set(store.names())
-    days = read_export(*store.folders("dim_date"))["date"]
+    assert len(list(shared.glob("dim_*"))) == 4
+    days = read_export(shared / "dim_date")["date"]
     assert (days.min(), days.max(), len(days)) == ("2017-01-01", "2018-08-31", 608)
 
 
-def test_a_failed_dimension_export_does_not_stop_the_others(spark, store):
+def test_a_failed_dimension_export_keeps_the_earlier_one_and_stops_no_other(spark, tmp_path):
+    latest = ExportFolder(spark, str(tmp_path))
+    latest.replace("dim_sellers", spark.range(1))
     broken = spark.range(1).where("raise_error('unreadable') IS NULL")
     tables = {"dim_sellers": broken, "dim_date": dim_date(spark)}
-    assert export_dimensions(store, tables, scenarios.SCENARIO_PERIOD) == ["dim_sellers"]
-    assert store.names() == ["dim_date"]
+    assert export_dimensions(latest, tables) == ["dim_sellers"]
+    assert [len(read_export(tmp_path / name)) for name in tables] == [1, 2922]
+
+
+def test_the_price_of_a_click_is_not_rounded_before_it_is_charged(spark):
+    feed, params = table(spark, "media_feed", [{}]), table(spark, "channel_params", [{"cpc": 0.07}])
+    media = scenarios.scenario_media(feed, params, [scenarios.Preset("sharp", ad_eff=3.0)])
+    assert float(media.first().unit_cost) == pytest.approx(0.07 / 3)
+
+
+def test_recosting_changes_only_the_orders_of_completed_products(spark, store, sample):
+    found = plans.recost_with_completed_products(spark, sample.folder, store.root).toArrow()
+    completed = store["products_enriched"].toArrow()
+    as_completed = SCENARIO_ORDER_COSTS.replace(PRODUCTS, "completed")
+    expected = f"""
+        SELECT scenario, order_id, main_product_id, category, product_weight_g,
+               coalesce(weight_imputed OR category_imputed, false) AS was_completed,
+               coalesce(category ILIKE '%furniture%' AND product_weight_g > 5000, false) is_bulky,
+               new.carrier_cost, new.margin, {money("new.margin - old.margin")} AS margin_change
+        FROM ({as_completed}) new JOIN ({SCENARIO_ORDER_COSTS}) old USING (scenario, order_id)
+        JOIN (SELECT order_id, max(product_id) AS main_product_id FROM raw_order_items GROUP BY 1)
+             USING (order_id)
+        LEFT JOIN completed ON product_id = main_product_id"""
+    assert_same_rows(found, sample.sql(expected, completed=completed))
+    changed = "SELECT DISTINCT was_completed FROM found WHERE margin_change <> 0"
+    assert sample.sql(changed, found=found).to_pylist() == [{"was_completed": True}]
 
 
 def test_the_comparison_adds_up_the_single_runs(spark, sample, reshuffled_sample):

@@ -45,18 +45,13 @@ def test_an_unknown_table_is_named_in_the_error(store):
         store["nothing"]
 
 
-def test_upsert_rewrites_only_the_months_it_touches(store, dated):
+def test_replacing_some_months_leaves_the_files_of_the_others(store, dated):
     store.replace({"t": dated(("a", 20180101), ("b", 20180201), ("c", 20180202), ("d", 20180301))})
     january = {path for path in store["t"].inputFiles() if "=201801" in path}
     with store.transaction() as changes:
-        changes.upsert("t", dated(("b", 20180205), ("d", 20180401), ("e", 20180402)), ["k"])
-    assert dict(tuples(store["t"], "k", "date_id")) == {
-        "a": 20180101,
-        "b": 20180205,
-        "c": 20180202,
-        "d": 20180401,
-        "e": 20180402,
-    }
+        rows = dated(("b", 20180205), ("e", 20180402))
+        changes.replace_partitions("t", rows, [201802, 201803, 201804])
+    assert tuples(store["t"], "k", "date_id") == [("a", 20180101), ("b", 20180205), ("e", 20180402)]
     assert january <= set(store["t"].inputFiles())
     written = sorted(path.name for path in Path(store.folders("t")[-1]).glob(f"{MONTH}=*"))
     assert written == [f"{MONTH}=201802", f"{MONTH}=201804"]
@@ -75,16 +70,16 @@ def test_the_catalog_sees_appended_and_empty_tables(spark, store, dated):
 def test_rows_that_do_not_fit_the_stored_table_are_refused(store, dated):
     store.replace({"flat": dated(("a", 20180101)).drop(MONTH)})
     with pytest.raises(ValueError, match="flat is stored as"), store.transaction() as changes:
-        changes.replace_months("flat", dated(("b", 20180201)), [201802])
+        changes.replace_partitions("flat", dated(("b", 20180201)), [201802])
     assert tuples(store["flat"]) == [("a", 20180101)]
 
 
-def test_many_appends_leave_few_folders(spark, store):
-    for number in range(67):
+def test_the_latest_of_any_number_of_commits_is_found(spark, store):
+    for number in range(20):
         with store.transaction() as changes:
             changes.append("log", spark.range(number, number + 1, numPartitions=1))
-    assert tuples(store["log"]) == [(number,) for number in range(67)]
-    assert len(store.folders("log")) == 4
+        assert TableStore(spark, store.root).commits() == number + 1
+    assert tuples(store["log"]) == [(number,) for number in range(20)]
 
 
 def test_a_month_filter_prunes_partitions(store, dated, capsys):

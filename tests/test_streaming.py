@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketlens.plans import audits_sql, streams, streams_sql
+from marketlens.sources.formats import FileFormat
 from marketlens.sources.schemas import SCHEMAS
 from marketlens.sources.store import Transaction
 from marketlens.sources.tables import DataFolder
@@ -64,6 +65,51 @@ def test_shuffled_arrivals_with_a_crash_on_either_side_of_the_commit(
     assert_same_rows(query(spark, str(folder), store.root), small.sql(sql))
 
 
+@pytest.mark.parametrize(
+    ("query", "streamed"),
+    [
+        (streams.stream_order_facts, "raw_order_items"),
+        (streams.stream_order_channels, "order_ledger"),
+        (streams.stream_seller_plans, "raw_order_items"),
+        (streams.stream_campaign_adstock, "media_feed"),
+    ],
+)
+def test_a_batch_of_one_key_touches_one_partition_of_each_table(
+    spark, store, tmp_path, monkeypatch, query, streamed
+):
+    keys = [{"order_id": f"o{number}"} for number in range(1, 25)]
+    months = [{"order_purchase_timestamp": f"2018-{1 + n % 9:02d}-01"} for n in range(24)]
+    tables = {
+        "raw_orders": [{**key, **month} for key, month in zip(keys, months)],
+        "raw_order_items": [{**k, "order_item_id": 2, "seller_id": k["order_id"]} for k in keys],
+        "order_ledger": keys,
+        "media_feed": [{"campaign_id": number, "spend": 5} for number in range(24)],
+        "channel_params": [{}],
+    }
+    folder = write_folder(tmp_path / "arrivals", tables)
+    query(spark, folder, store.root)
+    before = set(Path(store.root).glob("*/*/partition_*"))
+
+    folders_read, read, commit = [], FileFormat.read, Transaction.commit
+
+    def spy(form, session, folders, *arguments, **options):
+        folders_read.append(folders)
+        return read(form, session, folders, *arguments, **options)
+
+    def commit_and_look_away(changes):
+        commit(changes)
+        monkeypatch.undo()
+
+    monkeypatch.setattr(FileFormat, "read", spy)
+    monkeypatch.setattr(Transaction, "commit", commit_and_look_away)
+    add_file(Path(folder), streamed, arrow_table(streamed, [{}]))
+    query(spark, folder, store.root)
+
+    written = [path.parts[-3] for path in set(Path(store.root).glob("*/*/partition_*")) - before]
+    assert len(before) > 4 * len(written) and 0 < len(written) == len(set(written))
+    assert {len(folders) for folders in folders_read} == {1}
+
+
 def test_a_late_booking_clears_the_alert_of_a_running_monitor(spark, store, tmp_path):
     data = DataFolder(spark, write_folder(tmp_path / "arrivals", {"media_feed": [{"spend": 50}]}))
     sources = data.stream("order_ledger"), data.stream("media_feed", files_per_batch=1)
