@@ -53,7 +53,7 @@ def fit_weight_model(known: DataFrame, seed: int = 42, depth: int = 10) -> Predi
 
 
 def fit_category_model(
-    known: DataFrame, seed: int = 42, depth: int = 12, bins: int = 32
+    known: DataFrame, seed: int = 42, depth: int = 10, bins: int = 32
 ) -> Predictor:
     """Learn category from weight, volume and their ratio, which no axis-parallel split shows.
 

@@ -119,8 +119,8 @@ def _counted_days(
     markets = days.groupBy("market_id").agg(F.max("date_id").alias("last"), F.sum("order_count"))
     markets = broadcast_if_small(markets.where(markets[2] > 0).select("market_id", "last"))
     paid = spend.join(params.where(~F.col("is_organic")), "channel", "left_semi")
-    charges = totals(paid, ["market_id", "channel", "date_id"], ["spend"]).join(markets, "market_id")
-    charges = charges.where((F.col("spend") > 0) & (F.col("date_id") <= F.col("last")))
+    charges = totals(paid, ["market_id", "channel", "date_id"], ["spend"]).where(F.col("spend") > 0)
+    charges = charges.join(markets, "market_id").where(F.col("date_id") <= F.col("last"))
     return materialize(days.join(markets, "market_id", "left_semi")), materialize(charges)
 
 

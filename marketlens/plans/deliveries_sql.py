@@ -8,8 +8,9 @@ from marketlens.plans.media_sql import MARKETING_DAILY
 def _monthly_totals(name: str, rows: str, amount: str) -> str:
     return f"""
     SELECT '{name}' AS table_name, date_id // 100 AS month_id, count(*) AS row_count,
-           {whole_sum("nulls")} AS null_cells, {money_sum(amount)} AS amount
-    FROM (SELECT *, list_sum([UNPACK((COLUMNS(*) IS NULL)::INTEGER)]) AS nulls FROM ({rows}))
+           {whole_sum("len(cells) - list_count(cells)")} AS null_cells,
+           {money_sum(amount)} AS amount
+    FROM (SELECT *, list_value(UNPACK(COLUMNS(*)::VARCHAR)) AS cells FROM ({rows}))
     GROUP BY month_id"""
 
 

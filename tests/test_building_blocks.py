@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import shift_date_id
 from marketlens.operators import profiling, ranking, relational, timeseries
 from marketlens.session import broadcast_if_small
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, settings, tuples
 
 
 @pytest.fixture(scope="module")
@@ -53,12 +53,14 @@ def test_rank_descending_equals_sql_rank(lopsided):
     assert_same_rows(ranked, lopsided.withColumn("rank", rank))
 
 
-def test_a_summary_is_broadcast_only_within_the_limit(lopsided):
-    summary = lopsided.groupBy("group").count()
-    assert broadcast_if_small(summary, max_rows=6) is summary
-    checked = broadcast_if_small(summary, max_rows=7)
-    assert checked is not summary
-    assert_same_rows(checked, summary)
+@pytest.mark.parametrize(("max_rows", "is_broadcast"), [(7, True), (6, False)])
+def test_a_summary_is_broadcast_only_within_the_limit(spark, plan_of, max_rows, is_broadcast):
+    rows = spark.range(100).selectExpr("id % 7 AS group")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = rows.join(broadcast_if_small(rows.groupBy("group").count(), max_rows), "group")
+        plan = plan_of(joined)
+    assert ("BroadcastHashJoin" in plan) == is_broadcast
+    assert "HashAggregate" not in plan and joined.count() == 100
 
 
 def test_lookup_fills_defaults_and_never_matches_null(spark):
