@@ -40,7 +40,10 @@ def batch_function(compute: Callable[..., pa.Array], returns: str) -> Callable[.
     bound_batches(SparkSession.active())
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        return compute(*columns)
+        result = compute(*columns)
+        # Workers outlive their tasks, and would hold on to the memory of their largest batch.
+        pa.default_memory_pool().release_unused()
+        return result
 
     # The mark stops the optimizer from evaluating a second copy for a filter on the result.
     return F.arrow_udf(on_batch, returns).asNondeterministic()

@@ -13,9 +13,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import or_zero
 from marketlens.llm.automaton import SuffixAutomaton
 from marketlens.llm.batches import Shared, batch_function, cut_lists, struct_of, text_bytes
 from marketlens.llm.joins import pack, unpack
@@ -59,7 +60,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, limits: Limits = Limits()
     A null or empty text has no words, and an item without words matches nothing. An item with a
     null id is matched but not listed. Repeated items count once; repeated documents stay repeated.
     """
-    searched = _search(pack(documents, "text"), items, limits)
+    *others, last = _automata(items, limits)
+    searched = _with_findings(_search_in_turn(pack(documents, "text"), others), last)
     names = ("n_words", "n_hit", "item_ids", "spans")
     return unpack(searched, {name: F.col("found")[name] for name in names})
 
@@ -72,35 +74,36 @@ def remove_leaks(
     A document goes altogether if more than `max_hit_share` of its words are hit, or if the words
     on both sides of a cut meet in another leak. So no leak is left in the result.
     """
-    found = F.col("found")
-    cut = (
-        _search(pack(documents, "text"), items, limits)
-        .where(found.n_hit <= max_hit_share * found.n_words)
-        .select("row", F.when(found.n_hit > 0, _without(F.col("text"), found.spans)).alias("text"))
+    *others, last = _automata(items, limits)
+    cut = batch_function(partial(_cut, last, max_hit_share), "struct<rest: binary, stays: boolean>")
+    shortened = (
+        _search_in_turn(pack(documents, "text"), others)
+        .select("row", cut("text", "found").alias("cut"))
+        .where("cut.stays")
+        .select("row", F.col("cut.rest").cast("string").alias("text"))
     )
-    clean = _search(cut, items, limits).where(found.n_hit == 0)
+    clean = _search_in_turn(shortened, others).where(or_zero("found.n_hit") == 0)
     return unpack(clean, {"text": F.coalesce("text", "row.text")})
 
 
-def _without(text: Column, spans: Column) -> Column:
-    data = text.cast("binary")
-    starts = F.array_prepend(spans.end_byte, F.lit(0).cast("long"))
-    ends = F.array_append(spans.start_byte, F.octet_length(text).cast("long"))
-    kept = F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start))
-    return F.array_join(kept.cast("array<string>"), "")
+def _automata(items: DataFrame, limits: Limits) -> list[Shared]:
+    groups = _item_groups(items, limits.automaton_bytes)
+    return [Shared(items.sparkSession, _Items(group, limits)) for group in groups]
 
 
-def _search(rows: DataFrame, items: DataFrame, limits: Limits) -> DataFrame:
-    """Add `found` for each `text`. Every automaton adds its leaks to those found before."""
+def _search_in_turn(rows: DataFrame, automata: Sequence[Shared]) -> DataFrame:
+    """Add `found` for each `text`, in one pass per automaton; null if there is none."""
     rows = rows.withColumn("found", F.lit(None).cast(_FINDINGS))
-    for number, group in enumerate(_item_groups(items, limits.automaton_bytes)):
-        if number:
-            rows = materialize(rows)
-        scan = partial(_scan, Shared(rows.sparkSession, _Items(group, limits)))
-        rows = rows.withColumn("found", batch_function(scan, _FINDINGS)("text", "found"))
+    for automaton in automata:
+        rows = materialize(_with_findings(rows, automaton))
     return rows
 
 
+def _with_findings(rows: DataFrame, automaton: Shared) -> DataFrame:
+    scan = batch_function(partial(_scan, automaton), _FINDINGS)
+    return rows.withColumn("found", scan("text", "found"))
+
+
 def _item_groups(items: DataFrame, max_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
     """The items, one bounded group at a time; one empty group if there are none."""
     items = items.where(F.col("text") != "").select(
@@ -185,3 +188,18 @@ def _scan(items: Shared, texts: pa.Array, earlier: pa.Array) -> pa.Array:
         item_ids=pa.array([sorted(ids - {None}) for ids in item_ids], pa.list_(pa.string())),
         spans=cut_lists(spans, np.searchsorted(starts, words.offsets)),
     )
+
+
+def _cut(items: Shared, max_hit_share: float, texts: pa.Array, earlier: pa.Array) -> pa.Array:
+    """The `rest` of each text with leaks, null for a clean one, and whether its row `stays`."""
+    found = _scan(items, texts, earlier)
+    n_words, n_hit = (found.field(name).to_numpy() for name in ("n_words", "n_hit"))
+    rests = [None] * len(texts)
+    for number in np.flatnonzero(n_hit):
+        data, spans = texts[number].as_buffer().to_pybytes(), found[number]["spans"].as_py()
+        starts = [0, *(span["end_byte"] for span in spans)]
+        ends = [*(span["start_byte"] for span in spans), len(data)]
+        rests[number] = b"".join(data[start:end] for start, end in zip(starts, ends))
+    rests = pa.array(rests, pa.binary())
+    still_hit = _scan(items, rests, pa.nulls(len(rests))).field("n_hit").to_numpy()
+    return struct_of(rest=rests, stays=(n_hit <= max_hit_share * n_words) & (still_hit == 0))

@@ -68,18 +68,20 @@ def test_leaks_match_brute_force(spark, limits):
         assert (row.n_words, row.n_hit, row.item_ids) == brute_force(row.text, item_rows, limits)
 
 
-def test_removal_cuts_passages_and_leaves_clean_rows_alone(spark):
+@pytest.mark.parametrize("limits", [Limits(), Limits(automaton_bytes=70)])
+def test_removal_cuts_passages_and_leaves_clean_rows_alone(spark, limits):
     before, after = prose(1, 20) + " é", prose(2, 20)
     rows = [
-        (1, f"{before} {QUESTION.upper()} {after}"),
+        (1, f"{before} {QUESTION.upper()} {after} name a noble gas"),
         (2, QUESTION),
         (3, f"{before} What is the boiling point of water {after}"),
         (4, None),
         (5, ""),
         (6, f"{before} {after} {QUESTION[:35]} {QUESTION} {QUESTION[35:]}"),
     ]
-    kept = remove_leaks(documents(spark, rows), items(spark, [(1, QUESTION)]))
-    assert tuples(kept) == [(1, f"{before} ? {after}"), *rows[2:5]]
+    tests = items(spark, [(1, QUESTION), (2, "Name a noble gas.")])
+    kept = remove_leaks(documents(spark, rows), tests, limits)
+    assert tuples(kept) == [(1, f"{before} ? {after} "), *rows[2:5]]
 
 
 def test_empty_tables_and_clashing_columns(spark):

@@ -62,7 +62,7 @@ def test_an_empty_table(spark):
 
 
 def test_rough_labels_come_from_the_visible_text(spark):
-    pages = [None, "", '<a href="/casino#!">Fish &amp; alphabets</a>', "Best CASINO", "win$$$ now!!"]
+    pages = [None, "", '<a href="/casino#!">Fish &amp; alphabets</a>', "Best CASINO", "win$$$ now!"]
     labels = documents(spark, enumerate(pages)).select("doc_id", looks_unwanted("text"))
     assert [label for _, label in tuples(labels)] == [None, False, False, True, True]
 
