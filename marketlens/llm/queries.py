@@ -142,11 +142,13 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines each document loses to earlier ones, and a digest of what is left."""
+    """How many lines each document loses to earlier ones, and a digest of what is left.
+
+    A null text has the digest of the empty one.
+    """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return drop_repeated_lines(documents).select(
-        "doc_id", "n_lines", "n_dropped", _sha256("text").alias("kept_sha256")
-    )
+    kept = _sha256(F.coalesce("text", F.lit(""))).alias("kept_sha256")
+    return drop_repeated_lines(documents).select("doc_id", "n_lines", "n_dropped", kept)
 
 
 def token_round_trips(

@@ -72,6 +72,9 @@ def test_empty_tables_and_clashing_columns(spark):
     assert keeps_clashing_columns(drop_repeated_lines(wide, batches=1))
 
 
-def test_the_report_matches_sql(spark, sample):
-    expected = sample.sql(REPEATED_LINES, documents=sample.read("documents"))
-    assert_same_rows(queries.repeated_lines(spark, sample.folder), expected)
+def test_the_report_matches_sql(spark, sample, corpus, tmp_path):
+    odd = documents(spark, enumerate(ODD_TEXTS, -20))
+    rows = corpus("documents").select(odd.columns).union(odd)
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = sample.sql(REPEATED_LINES, documents=rows)
+    assert_same_rows(queries.repeated_lines(spark, str(tmp_path)), expected)
