@@ -28,6 +28,9 @@ LEAF_PRODUCTS = 5
 # Labels are whole thousandths of a logarithm, whose sums do not depend on the order of tasks.
 _LOG_STEPS = 1000
 
+# The split statistics that a task gathers in one pass. Less means more passes, not smaller trees.
+_TASK_MB = 32
+
 
 def fit_weight_model(known: DataFrame, seed: int = 42, depth: int = 10) -> Predictor:
     """Learn weight from volume and category. Predictions stay within the known weights' range.
@@ -89,7 +92,9 @@ def _vector(*features: Column) -> Column:
 
 def _grow(forest: Estimator, products: DataFrame, seed: int) -> Model:
     rows = training_rows(products.select("product_id", "features", "label"), "product_id")
-    return forest.setParams(numTrees=TREES, minInstancesPerNode=LEAF_PRODUCTS, seed=seed).fit(rows)
+    return forest.setParams(
+        numTrees=TREES, minInstancesPerNode=LEAF_PRODUCTS, maxMemoryInMB=_TASK_MB, seed=seed
+    ).fit(rows)
 
 
 def _predictor(
