@@ -88,11 +88,12 @@ class Template:
 def format_conversations(
     turns: DataFrame, template: Template = Template(), turns_per_part: int = 512
 ) -> DataFrame:
-    """`conv_id`, `part`, `segments` and `n_out_of_order` from `conv_id`, `turn`, `role`, `text`.
+    """The `segments` of each `conv_id` and `part`, from rows of `conv_id`, `turn`, `role`, `text`.
 
-    A conversation whose turn numbers lie from 0 to `turns_per_part` - 1 is one row. A longer one
-    is formatted by many tasks, into rows of that many turns at most, to be read by rising `part`.
-    Turns that the template does not allow are formatted too, and counted in `n_out_of_order`.
+    A conversation whose turn numbers lie from 0 to `turns_per_part` - 1 is one row, which
+    `is_whole`. A longer one is formatted by many tasks, into rows of that many turns at most, to be
+    read by rising `part`. Turns that the template does not allow are formatted too, and counted in
+    `n_out_of_order`.
 
     A null text or role is empty. Null turn numbers come first, and ties go by role and then text.
     Repeated rows are repeated turns. Rows with a null id make up one conversation. Other columns
@@ -107,19 +108,20 @@ def format_conversations(
     )
     in_order = Window.partitionBy("conv_id", "block").orderBy("is_turn", "turn", "role", "text")
     walked = (
-        turns.unionByName(_entry_states(turns), allowMissingColumns=True)
+        turns.unionByName(_entry_states(turns, turns_per_part), allowMissingColumns=True)
         .withColumn("state", F.lag("role").over(in_order))
+        .withColumn("is_whole", F.first("is_turn").over(in_order))
         .where("is_turn")
         .withColumn("position", F.row_number().over(in_order) - 1)
     )
     emitted = F.struct("position", template.emit(walked.role, walked.text).alias("segments"))
     piece = F.floor(walked.position / turns_per_part).alias("piece")
-    parts = walked.groupBy("conv_id", "block", piece).agg(
+    parts = walked.groupBy("conv_id", "block", piece, "is_whole").agg(
         F.flatten(F.sort_array(F.collect_list(emitted)).segments).alias("segments"),
         F.count_if(~template.allows(walked.state, walked.role)).alias("n_out_of_order"),
     )
     part = F.struct("block", "piece").alias("part")
-    return parts.select("conv_id", part, "segments", "n_out_of_order")
+    return parts.select("conv_id", part, "is_whole", "segments", "n_out_of_order")
 
 
 def formatted_text(segments: ColumnOrName) -> Column:
@@ -132,15 +134,18 @@ def learned_text(segments: ColumnOrName) -> Column:
     return _unescape(formatted_text(F.filter(segments, lambda segment: segment.loss)))
 
 
-def _entry_states(turns: DataFrame) -> DataFrame:
-    """For each block of turns but a conversation's first, a row with the role that spoke before."""
-    last_role = F.max(F.struct("turn", "role")).role.alias("role")
-    following = F.lead("block").over(Window.partitionBy("conv_id").orderBy("block"))
+def _entry_states(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """For each block of a conversation of several parts, a row with the role that spoke before."""
+    blocks = turns.groupBy("conv_id", "block").agg(
+        F.max(F.struct("turn", "role")).role.alias("last_role"), F.count("*").alias("n_turns")
+    )
+    conversation = Window.partitionBy("conv_id")
+    is_split = (F.count("*").over(conversation) > 1) | (blocks.n_turns > turns_per_part)
+    state = F.lag("last_role").over(conversation.orderBy("block"))
     return (
-        turns.groupBy("conv_id", "block")
-        .agg(last_role)
-        .withColumns({"block": following, "is_turn": F.lit(False)})
-        .where(F.col("block").isNotNull())
+        blocks.withColumns({"role": state, "is_split": is_split})
+        .where("is_split")
+        .select("conv_id", "block", "role", F.lit(False).alias("is_turn"))
     )
 
 

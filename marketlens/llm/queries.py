@@ -106,23 +106,41 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame, template: chat.Template = chat.Template()) -> DataFrame:
     """Format conversations, and digest the turns and the learned text that are read back.
 
-    A digest is sequential, so a conversation's parts stream through it one at a time.
+    A conversation of one part is digested where it was formatted. A digest is sequential, so the
+    parts of a longer one are shuffled again and stream through it one at a time.
     """
     bound_batches(turns.sparkSession)
     text = chat.formatted_text("segments")
+    said = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     parts = (
         chat.format_conversations(turns, template)
+        .withColumn("turns", template.read_turns(text))
+        .withColumns(
+            {
+                "n_turns": F.size("turns").cast("long"),
+                "said": F.array_join(said, ""),
+                "learned": chat.learned_text("segments"),
+                "formatted_chars": F.length(text).cast("long"),
+            }
+        )
+        .drop("segments", "turns")
+    )
+    whole = parts.where(parts.is_whole).select(
+        "conv_id",
+        "n_turns",
+        _sha256("said").alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        _sha256("learned").alias("loss_sha256"),
+        "formatted_chars",
+        "n_out_of_order",
+    )
+    split = (
+        parts.where(~parts.is_whole)
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
-        .select(
-            "conv_id",
-            "n_out_of_order",
-            F.length(text).alias("formatted_chars"),
-            template.read_turns(text).alias("turns"),
-            chat.learned_text("segments").alias("learned"),
-        )
+        .mapInArrow(_digest_batches, from_arrow_schema(_CONVERSATION_DIGESTS))
     )
-    return parts.mapInArrow(_digest_batches, from_arrow_schema(_CONVERSATION_DIGESTS))
+    return whole.unionByName(split)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,10 +211,10 @@ def _digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
     turns, learned, counts = hashlib.sha256(), hashlib.sha256(), Counter()
     for part in parts:
-        turns.update("".join("{role}\n{text}\n".format(**turn) for turn in part["turns"]).encode())
+        turns.update(part["said"].encode())
         learned.update(part["learned"].encode())
         counts.update(
-            n_turns=len(part["turns"]),
+            n_turns=part["n_turns"],
             loss_chars=len(part["learned"]),
             formatted_chars=part["formatted_chars"],
             n_out_of_order=part["n_out_of_order"],

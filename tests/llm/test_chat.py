@@ -85,6 +85,31 @@ def test_a_huge_conversation_comes_in_bounded_parts(spark):
     assert [row[:5] for row in found] == list(digests_of(rows))
 
 
+def test_a_part_is_whole_only_if_its_conversation_has_no_other(spark):
+    rows = [
+        *talk(1, "user", "assistant"),
+        *talk(2, "user", "assistant", "user"),
+        *talk(3, "user") * 3,
+        (4, None, "user", "no number"),
+        (4, 0, "assistant", "numbered"),
+        (None, 77, "user", "alone"),
+    ]
+    parts = format_conversations(turns(spark, rows), turns_per_part=2)
+    assert tuples(parts.groupBy("conv_id", "is_whole").count()) == [
+        (None, True, 1),
+        (1, True, 1),
+        (2, False, 2),
+        (3, False, 2),
+        (4, False, 2),
+    ]
+
+
+def test_odd_texts_read_back_from_whole_conversations(spark):
+    rows = [(n, 0, "assistant", text) for n, text in enumerate([*ODD_TEXTS, "100%s %n"])]
+    found = conversation_digests(turns(spark, rows)).collect()
+    assert {row[:5] for row in found} == set(digests_of(rows))
+
+
 def test_the_sample_and_an_empty_table_read_back(corpus):
     rows = corpus("conversations")
     found = conversation_digests(rows).collect()
