@@ -137,9 +137,10 @@ class ByteBpe:
         return batch_function(decode, "array<string>")(ids)
 
     def round_trip(self, text: ColumnOrName) -> Column:
-        """A struct of the `ids`, the same as `little_endian`, and the bytes `decoded` from them.
+        """A struct of the `ids`, their `little_endian` form and the bytes `decoded` from them.
 
-        One Python worker does all of it, where nesting the other functions would take two.
+        That form is unsigned 32-bit integers end to end. One Python worker does all of it, where
+        nesting the other functions would take two.
         """
         encode, token_bytes = self._encoder.ids, self._token_bytes
 
@@ -152,11 +153,6 @@ class ByteBpe:
         return batch_function(there_and_back, returns)(F.make_valid_utf8(text))
 
 
-def little_endian(ids: ColumnOrName) -> Column:
-    """The ids as unsigned 32-bit integers end to end, for checksums and flat exports."""
-    return batch_function(_little_endian, "binary")(ids)
-
-
 def _little_endian(lists: pa.Array) -> pa.Array:
     values, offsets = list_values(lists)
     return cut_bytes(values.astype("<u4"), 4 * offsets).cast(pa.binary())

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marketlens.functions.columns import ColumnOrName
 from marketlens.llm import chat, token_files, urls
 from marketlens.llm.batches import bound_batches
-from marketlens.llm.bpe import ByteBpe, little_endian
+from marketlens.llm.bpe import ByteBpe
 from marketlens.llm.classifier import QualityClassifier, fit_classifier
 from marketlens.llm.decontamination import find_leaks
 from marketlens.llm.extraction import main_text
@@ -92,8 +92,8 @@ def token_file_contents(
     folder = scratch_folder(spark, "token-files")
     documents = read_table(spark, data_dir, "documents")
     token_files.write_corpus(documents, vocabulary.encode_batch, folder)
-    return token_files.read_corpus(spark, folder).select(
-        "doc_id", "start", "n_tokens", F.crc32(little_endian("ids")).alias("ids_crc32")
+    return token_files.read_corpus(spark, folder, as_bytes=True).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
 
 

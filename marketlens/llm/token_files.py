@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.batches import bound_batches, cut_lists, list_values, offsets_of
+from marketlens.llm.batches import bound_batches, cut_bytes, cut_lists, list_values, offsets_of
 from marketlens.llm.planes import Layout, PlaneReader, PlaneWriter
 from marketlens.session import broadcast_if_small, materialize
 from marketlens.sources.files import FileSystem
@@ -72,11 +72,14 @@ def write_corpus(
     index.sortWithinPartitions("start").write.parquet(f"{folder}/index")
 
 
-def read_corpus(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
+def read_corpus(
+    spark: SparkSession, folder: str, where: Column | None = None, as_bytes: bool = False
+) -> DataFrame:
     """`doc_id`, `start`, `n_tokens` and `ids` of each document, its end id included.
 
     `start` counts the ids of all documents before. `where` picks documents by the first three
-    columns, and only the blocks that hold them are read.
+    columns, and only the blocks that hold them are read. `ids` is an array, or with `as_bytes`
+    little-endian unsigned 32-bit integers end to end, which suits checksums and flat exports.
     """
     folder = FileSystem(spark, folder).absolute(folder)
     index = spark.read.parquet(f"{folder}/index")
@@ -84,12 +87,13 @@ def read_corpus(spark: SparkSession, folder: str, where: Column | None = None) -
         index = index.where(where)
     # The index is small against the ids behind it, so its own size must not set the task count.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ids_type = "binary" if as_bytes else "array<int>"
     return (
         index.repartitionByRange(tasks, "start")
         .sortWithinPartitions("start")
         .mapInArrow(
-            partial(_read_documents, f"{folder}/shards"),
-            "doc_id long, start long, n_tokens long, ids array<int>",
+            partial(_read_documents, f"{folder}/shards", _as_bytes if as_bytes else _as_lists),
+            f"doc_id long, start long, n_tokens long, ids {ids_type}",
         )
     )
 
@@ -118,6 +122,7 @@ def _write_shard(
             counts = np.diff(offsets) + 1
             starts = writer.count + offsets_of(counts)[:-1]
             writer.append(np.insert(ids, offsets[1:], end_id))
+            pa.default_memory_pool().release_unused()
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -129,7 +134,11 @@ def _write_shard(
         writer.finish()
 
 
-def _read_documents(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_documents(
+    folder: str,
+    cut: Callable[[np.ndarray, np.ndarray], pa.Array],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
     files, folder = _reach(folder)
     with ExitStack() as open_file:
         current = reader = None
@@ -142,9 +151,16 @@ def _read_documents(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
                     file = open_file.enter_context(files.open_input_file(f"{folder}/{shard}"))
                     current, reader = shard, PlaneReader(file)
                 documents.append(reader.read(start, count))
-            ids = pa.array(np.concatenate(documents)).cast(pa.int32())
-            lists = cut_lists(ids, offsets_of(entries["n_tokens"].to_numpy()))
-            yield entries.select(["doc_id", "start", "n_tokens"]).append_column("ids", lists)
+            ids = cut(np.concatenate(documents), offsets_of(entries["n_tokens"].to_numpy()))
+            yield entries.select(["doc_id", "start", "n_tokens"]).append_column("ids", ids)
+
+
+def _as_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return cut_lists(pa.array(ids).cast(pa.int32()), offsets)
+
+
+def _as_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return cut_bytes(ids.astype("<u4"), 4 * offsets).cast(pa.binary())
 
 
 def _bounded_slices(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

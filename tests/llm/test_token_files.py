@@ -77,6 +77,8 @@ def test_documents_follow_each_other_across_shards(spark, tmp_path, numbers):
     assert [(row.doc_id, row.ids) for row in found] == [(i, [*ids, 9]) for i, ids in ordered]
     assert [row.start for row in found] == [0, *np.cumsum([row.n_tokens for row in found])[:-1]]
     assert read_corpus(spark, str(tmp_path), F.col("doc_id") == 4).first().ids == [1, 2, 3, 9]
+    flat = read_corpus(spark, str(tmp_path), as_bytes=True).orderBy("start").collect()
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in flat] == [row.ids for row in found]
     with pytest.raises(FileExistsError):
         write_corpus(wide, numbers, str(tmp_path))
 
