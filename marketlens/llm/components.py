@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.relational import lookup
+from marketlens.llm.joins import salted_lookup
 from marketlens.session import materialize
 
 
@@ -14,7 +14,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate until every component is a star around its smallest
     node (Kiveris and others, "Connected Components in MapReduce and Beyond", 2014). The number of
-    links never grows, and long chains are about halved each time.
+    links never grows, and long chains are about halved each time. Each step salts a node's links by
+    their other end, so a component that holds much of the graph is worked on by all tasks.
     """
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
@@ -30,14 +31,14 @@ def _smallest_neighbour(links: DataFrame, node_as: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link to that end's smallest neighbour."""
-    moved = lookup(links, _smallest_neighbour(links, "root"), "root")
+    moved = salted_lookup(links, _smallest_neighbour(links, "root"), ["root"], spread_by="node")
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and its other smaller neighbours, to its smallest neighbour."""
     node = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    moved = lookup(links, _smallest_neighbour(links, "node"), "node")
+    moved = salted_lookup(links, _smallest_neighbour(links, "node"), ["node"], spread_by="root")
     return moved.select(node.alias("node"), F.col("smallest").alias("root")).distinct()
 
 

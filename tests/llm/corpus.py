@@ -26,6 +26,15 @@ INNER_NAMES = (
     " _key_hash quality point evidence block is_turn state position shape segment shard is_bad"
 ).split()
 
+# Settings under which neither a broadcast nor adaptive execution spreads a hot key.
+UNAIDED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*rows.columns)))
+    sizes = [size for _, size, _ in tasks.collect()]
+    return max(sizes) / sum(sizes)
+
 
 def ascii_lower(text: str | None) -> str:
     return (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))

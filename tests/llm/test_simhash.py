@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from marketlens.llm import queries
-from marketlens.llm.components import smallest_reachable
+from marketlens.llm.components import _large_star, _small_star, smallest_reachable
 from marketlens.llm.joins import salted_lookup
 from marketlens.llm.simhash import (
     close_links,
@@ -16,8 +16,10 @@ from marketlens.llm.simhash import (
 )
 from tests.llm.corpus import (
     ODD_TEXTS,
+    UNAIDED,
     documents,
     keeps_clashing_columns,
+    largest_task_share,
     prose,
     with_clashing_columns,
 )
@@ -77,14 +79,21 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_a_hot_key_is_spread_over_tasks(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, id, 0) AS key")
-    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, unaided):
+    with settings(spark, UNAIDED):
         joined = salted_lookup(rows, spark.range(9).selectExpr("id key", "id value"), ["key"], "id")
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("value")).collect()
     assert max(task[1] for task in tasks) < 0.3 * 30_000
     assert [sum(task[n] for task in tasks) for n in (1, 2)] == [30_000, 15_005]
 
 
+def test_the_links_of_a_hub_are_spread_over_tasks(spark):
+    spokes = spark.range(1, 5_000)
+    with settings(spark, UNAIDED):
+        assert largest_task_share(_large_star(spokes.selectExpr("id node", "0L root"))) < 0.5
+        moved = _small_star(spokes.selectExpr("5000L node", "id root"))
+        assert tuples(moved) == [(node, 1) for node in range(2, 5_001)]
+
+
 def test_the_report_matches_brute_force(spark, large):
     prints = {row["doc_id"]: simhash(row["text"]) for row in large.read("documents").to_pylist()}
     roots = components(prints, 2)
