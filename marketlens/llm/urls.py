@@ -1,7 +1,8 @@
 """Allowing or blocking URLs, by rules and by a tree of path templates learned per host.
 
 The tree grows one path level at a time over counts per distinct path shape, so it never holds a
-host's URLs in one place. Everything here is a built-in Spark function.
+host's URLs in one place, and every join back to a host or branch is salted. Everything here is a
+built-in Spark function.
 """
 
 import string
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ColumnOrName, first_match, ratio
 from marketlens.llm.joins import salted_lookup
-from marketlens.operators.relational import lookup, totals
+from marketlens.operators.relational import totals
 from marketlens.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -129,7 +130,8 @@ def _rated_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     purity = ratio(F.col("bad") + prior, F.col("labelled") + settings.prior_labels)
     node = ["host", "template"]
     rated = totals(shapes, node, _COUNTS).where(F.col("labelled") > 0)
-    return lookup(shapes.drop(*_COUNTS), rated.select(*node, purity.alias("purity")), node)
+    purities = rated.select(*node, purity.alias("purity"))
+    return salted_lookup(shapes.drop(*_COUNTS), purities, node, spread_by="shape")
 
 
 def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
@@ -140,12 +142,12 @@ def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame
     families = totals(branches, parent, _COUNTS[1:]).toDF(*parent, "all_labelled", "all_bad")
     frequent = branches.where(branches.urls >= settings.min_branch_urls)
     apart = (
-        lookup(frequent, families, parent)
+        salted_lookup(frequent, families, parent, spread_by="segment")
         .where(~_is_like_siblings(settings.max_z))
         .select(*branch, F.col("segment").alias("literal"))
     )
     step = F.when(F.col("segment").isNotNull(), F.coalesce("literal", F.lit("*")))
-    return lookup(shapes, apart, branch).select(
+    return salted_lookup(shapes, apart, branch, spread_by="shape").select(
         "host", "shape", *_COUNTS, F.concat_ws("/", "template", step).alias("template")
     )
 

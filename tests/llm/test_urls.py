@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens import session
 from marketlens.llm import queries
 from marketlens.llm.urls import TreeSettings, judge_urls, looks_unwanted
-from tests.llm.corpus import documents, with_clashing_columns
-from tests.support import tuples
+from tests.llm.corpus import UNAIDED, documents, largest_task_share, with_clashing_columns
+from tests.support import settings, tuples
 
 
 def judged(spark, rows, *arguments):
@@ -57,6 +58,20 @@ def test_templates_are_learned_per_host(spark):
     assert purity == pytest.approx((10 + 4 * 15 / 63) / (10 + 4))
 
 
+def test_a_branch_with_all_paths_of_a_crawl_is_spread_over_tasks(spark, monkeypatch):
+    levels = []
+
+    def materialize(shapes):
+        levels.append(session.materialize(shapes))
+        return levels[-1]
+
+    monkeypatch.setattr("marketlens.llm.urls.materialize", materialize)
+    url = "'http://a.test/wiki/' || translate(id, '0123456789', 'ghijklmnop') AS url"
+    with settings(spark, UNAIDED):
+        judge_urls(spark.range(5_000).selectExpr("id AS page_id", url), F.lit(False))
+        assert len(levels) == 3 and max(map(largest_task_share, levels)) < 0.5
+
+
 def test_an_empty_table(spark):
     assert judged(spark, []).collect() == []
 
