@@ -5,6 +5,8 @@ which also holds `labels` and `benchmark`. All but the last return the columns t
 An empty table stays empty.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from marketlens.llm.joins import pack, unpack
 from marketlens.llm.line_dedup import drop_repeated_lines
 from marketlens.llm.simhash import drop_near_duplicates
 from marketlens.session import scratch_folder
+from marketlens.sources.files import FileSystem
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,13 +68,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, each to the Parquet files that the one before wrote.
 
-    They go to `<output_dir>/<stage>`, which must not exist yet; by default to the shared folder.
+    They go to `<output_dir>/<stage>`, by default in a new part of the shared folder. A stage's
+    folder appears only when it is complete, so giving the `output_dir` of a stopped run resumes it.
     """
     output_dir = output_dir or scratch_folder(spark, "corpus")
+    files = FileSystem(spark, output_dir)
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        folder = f"{output_dir}/{name}"
+        if not files.exists(folder):
+            draft = f"{output_dir}/_drafts/{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            files.move(draft, folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -35,6 +36,20 @@ def test_every_stage_takes_effect(spark, sample, corpus, tmp_path):
     assert tuples(tokens.where("round_trip"), "doc_id") == tuples(clean, "doc_id")
 
 
+def test_a_stopped_run_resumes_at_the_stage_that_failed(spark, small, tmp_path, monkeypatch):
+    def run(**stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(stages.items()))
+        return corpus_pipeline.run(spark, small.folder, str(tmp_path))
+
+    def adding(name, value):
+        return lambda spark, docs, sf_dir: docs.withColumn(name, value)
+
+    with pytest.raises(PySparkException, match="crash"):
+        run(first=adding("a", F.lit(1)), second=adding("b", F.raise_error("crash").cast("int")))
+    resumed = run(first=adding("a", F.lit(-1)), second=adding("b", F.lit(2)))
+    assert tuples(resumed, "a", "b") == [(1, 2)] * small.read("documents").num_rows
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_odd_rows_extra_columns_and_no_rows(spark, small, name):
     stage = dict(corpus_pipeline.STAGES)[name]
