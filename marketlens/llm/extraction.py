@@ -5,7 +5,8 @@ smoothed with a Gaussian kernel, and clustering sets a threshold between dense a
 Dense lines then claim the elements around them, so that an article keeps its short lines too.
 """
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,18 @@ from marketlens.functions.columns import ColumnOrName
 from marketlens.llm.batches import batch_function
 from marketlens.llm.page_lines import HEADINGS, PROSE, Element, Line, read_lines
 
-# How much text counts outside `article` and `main`, on a page that has text inside them.
-_UNMARKED_WEIGHT = 0.05
+# How much text counts where the page's structure says that the article is elsewhere.
+_UNLIKELY_WEIGHT = 0.05
 # The share of the dense text that an element must hold to be the article.
 _REGION_SHARE = 0.6
 # From this share of linked text on, a line that is not prose is a menu entry.
 _MENU_LINK_SHARE = 0.7
+# A line that gives a post's author or date: short, and not a sentence.
+_BYLINE = re.compile(r".{0,59}[^.!?]")
+# The heading of a comment section in English, French, German and Spanish, with or without a count.
+_COMMENTS_HEADING = re.compile(
+    r"(?i)(?:\d+ )?(?:reader )?(?:comments?|replies|commentaires?|kommentare?|comentarios?)[\W\d]*"
+)
 
 
 def main_text(html: ColumnOrName, sigma: float = 1.0) -> Column:
@@ -42,25 +49,27 @@ def main_text(html: ColumnOrName, sigma: float = 1.0) -> Column:
 
 def _article(html: str, kernel: np.ndarray) -> str:
     lines, elements = read_lines(html)
-    furniture = _furniture(elements)
+    furniture = _furniture(lines, elements)
     eligible = [line.element not in furniture and not _is_menu_entry(line) for line in lines]
     if not any(eligible):
         return ""
-    chars = _counted_chars(lines, np.array(eligible))
+    chars = _counted_chars(lines, elements, np.array(eligible))
     ratios = np.log1p(chars / [max(line.tags, 1) for line in lines])
     smoothed = np.convolve(ratios, kernel / kernel.sum())[len(kernel) // 2 :][: len(lines)]
     smoothed *= eligible
     dense = np.flatnonzero(smoothed >= _threshold(smoothed))
-    region = _region(lines, elements, {int(number): chars[number] for number in dense})
+    prose_start = next((n for n in dense if lines[n].element.tag == "p"), len(lines))
+    threads = _in_threads(lines, elements, prose_start)
+    weights = np.where([line.element in threads for line in lines], _UNLIKELY_WEIGHT * chars, chars)
+    region = _region(lines, elements, {int(number): weights[number] for number in dense})
     return " ".join(lines[number].text for number in region if eligible[number])
 
 
-def _furniture(elements: list[Element]) -> set[Element]:
+def _furniture(lines: list[Line], elements: list[Element]) -> set[Element]:
     """The elements that lie in furniture. What wraps the article is none, nor is its headline."""
-    wrappers = set()
+    comments = _comment_sections(lines, elements)
+    wrappers = _headlined_articles(elements)
     for element in reversed(elements):
-        if element.tag == "h1" and element.article:
-            wrappers.add(element.article)
         if element in wrappers or element.tag == "main":
             wrappers.add(element.parent)
     found = set()
@@ -68,7 +77,51 @@ def _furniture(elements: list[Element]) -> set[Element]:
         parent = element.parent
         if element.tag in HEADINGS and element.article and parent.tag == "header":
             parent = parent.parent
-        if element not in wrappers and (element.is_furniture or parent in found):
+        is_furniture = element.is_furniture or element in comments or parent in found
+        if is_furniture and element not in wrappers:
+            found.add(element)
+    return found
+
+
+def _headlined_articles(elements: list[Element]) -> set[Element]:
+    return {element.article for element in elements if element.tag == "h1" and element.article}
+
+
+def _comment_sections(lines: list[Line], elements: list[Element]) -> set[Element]:
+    """Articles nested in the main one, as HTML marks comments, and what a heading calls so."""
+    headlined = _headlined_articles(elements)
+    sections = {e for e in elements if e.tag == "article" and e.parent.article in headlined}
+    for number, line in enumerate(lines[1:], 1):
+        tag, container = line.element.tag, line.element.container
+        opens_section = tag in HEADINGS and tag != "h1" and container.first_line == number
+        if opens_section and _COMMENTS_HEADING.fullmatch(line.text):
+            sections.add(container)
+    return sections
+
+
+def _in_threads(lines: list[Line], elements: list[Element], prose_start: int) -> set[Element]:
+    """The elements within posts: like siblings that follow the prose and open with bylines."""
+    siblings = defaultdict(list)
+    for parent in {e.parent for e in elements[1:] if e.first_line is not None}:
+        siblings[parent.parent, parent.tag, parent.names].append(parent)
+    threads = (
+        group
+        for group in siblings.values()
+        if len(group) > 1 and all(e.first_line > prose_start and _is_post(e, lines) for e in group)
+    )
+    return _with_descendants({post for thread in threads for post in thread}, elements)
+
+
+def _is_post(element: Element, lines: list[Line]) -> bool:
+    opening = lines[element.first_line]
+    is_own = element in (opening.element, opening.element.parent)
+    return is_own and opening.element.tag not in PROSE and bool(_BYLINE.fullmatch(opening.text))
+
+
+def _with_descendants(roots: set[Element], elements: list[Element]) -> set[Element]:
+    found = set(roots)
+    for element in elements:
+        if element.parent in found:
             found.add(element)
     return found
 
@@ -77,10 +130,19 @@ def _is_menu_entry(line: Line) -> bool:
     return line.element.tag not in PROSE and line.link_chars >= _MENU_LINK_SHARE * len(line.text)
 
 
-def _counted_chars(lines: list[Line], eligible: np.ndarray) -> np.ndarray:
+def _counted_chars(lines: list[Line], elements: list[Element], eligible: np.ndarray) -> np.ndarray:
+    """Each line's unlinked characters, discounted for every sign that points to other lines."""
     chars = eligible * np.array([max(len(line.text) - line.link_chars, 1.0) for line in lines])
-    marked = eligible & [line.element.is_marked_main for line in lines]
-    return np.where(marked, chars, _UNMARKED_WEIGHT * chars) if marked.any() else chars
+    headlined = _headlined_articles(elements)
+    lesser = {e for e in elements if e.tag == "article" and headlined and e not in headlined}
+    signs = [
+        [line.element.is_marked_main for line in lines],
+        [line.element.article not in lesser for line in lines],
+    ]
+    for likely in eligible & signs:
+        if likely.any():
+            chars = np.where(likely, chars, _UNLIKELY_WEIGHT * chars)
+    return chars
 
 
 def _threshold(values: np.ndarray) -> float:
@@ -101,10 +163,7 @@ def _region(lines: list[Line], elements: list[Element], dense: dict[int, float])
         weights[element.parent] += weights[element]
     root = _root(elements, weights)
 
-    inside = {root}
-    for element in elements:
-        if element.parent in inside:
-            inside.add(element)
+    inside = _with_descendants({root}, elements)
     claimed = inside if root.article else claimed & inside
     numbers = [number for number, line in enumerate(lines) if line.element.container in claimed]
     first = numbers[0]

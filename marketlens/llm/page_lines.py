@@ -38,12 +38,16 @@ _DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:category|has|no|tag|with)[-_]\S*")
 
 @dataclass(eq=False)
 class Element:
-    """A block element. `is_furniture` is what its own tag and names say, not its ancestors'."""
+    """A block element. `is_furniture` is what its own tag and names say, not its ancestors'.
+
+    `first_line` is the number of the first line anywhere within it, if there is one.
+    """
 
     tag: str
     names: str
     parent: "Element | None"
     is_furniture: bool = False
+    first_line: int | None = None
 
     def __post_init__(self) -> None:
         inherits = self.parent is not None and self.tag not in _CONTAINERS
@@ -132,6 +136,9 @@ class _LineReader(HTMLParser):
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
+            opened = self._open[-1].block
+            while opened and opened.first_line is None:
+                opened.first_line, opened = len(self.lines), opened.parent
             self.lines.append(Line(text, self._link_chars, self._tags, self._open[-1].block))
             self._tags = 0
         self._pieces, self._link_chars = [], 0

@@ -16,6 +16,7 @@ BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 ARTICLE = " ".join(["Title", *PARAGRAPHS])
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8))
 CHATTER = prose(9, 300)
+POSTS = "".join(f"<div><div><b>Reader {n}</b> May {n}</div><p>{CHATTER}</p></div>" for n in (1, 2))
 
 LAYOUTS = {
     "semantic tags": f"""<title>Site</title><script>var p = "</p><p>x";</script>
@@ -40,6 +41,13 @@ LAYOUTS = {
     "form around it all": f"<form><nav>Home</nav><article><h1>Title</h1>{BODY}</article></form>",
     "teaser beside it": f"""<div><h1>Title</h1>{BODY}</div>
         <div><article>Read this next</article></div>""",
+    "a thread longer than it": f"<div><h1>Title</h1>{BODY}</div><div>{POSTS}</div>",
+    "comments under a heading": f"""<article><h1>Title</h1>{BODY}
+        <section><h3>Kommentare (1)</h3><p>{CHATTER}</p></section></article>""",
+    "comments as nested articles": f"""<article><h1>Title</h1>{BODY}
+        <section><article><p>{CHATTER}</p></article></section></article>""",
+    "comments as further articles": f"""<main><article><h1>Title</h1>{BODY}</article>
+        <article><p>{CHATTER}</p></article><article><p>{CHATTER}</p></article></main>""",
 }
 
 
@@ -53,6 +61,18 @@ def test_the_whole_article_and_nothing_else(spark, layout):
     assert extracted(spark, [LAYOUTS[layout]]) == [ARTICLE]
 
 
+def test_what_only_resembles_comments_stays(spark):
+    thread = f"Reader 1 May 1 {CHATTER} Reader 2 May 2 {CHATTER}"
+    expected = {
+        POSTS: thread,
+        f"<article><h1>Title</h1>{BODY}{POSTS}</article>": f"{ARTICLE} {thread}",
+        f"<div><h1>Title</h1>{BODY}<h2>Comments</h2><p>Use #.</div>": f"{ARTICLE} Comments Use #.",
+        f"<div><div>Title</div>{BODY}</div><div><div>Ad</div><p>Buy</div><div>Imprint": ARTICLE,
+        f"<article><article><h1>Title</h1>{BODY}</article></article>": ARTICLE,
+    }
+    assert extracted(spark, expected) == list(expected.values())
+
+
 def test_references_white_space_and_inline_markup(spark):
     page = "<p> Fish&nbsp;&amp;\n\tchips &#233;&lt;b&gt; un<b>bro</b>ken<!-- x --></p>"
     page += '<p><a href="/">A link</a></p><ul><li>one<li>two<br>lines</ul>'
