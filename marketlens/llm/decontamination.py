@@ -1,13 +1,14 @@
 """Finding and removing passages of test items in training documents.
 
 The items' normalised words go into a generalised suffix automaton. Every task streams its
-documents through that automaton, so the corpus is never shuffled.
+documents through that automaton, without a shuffle. Items that fill several automata take a pass
+each, and a pass stores only what it found.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +17,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import or_zero
 from marketlens.llm.automaton import SuffixAutomaton
 from marketlens.llm.batches import Shared, batch_function, cut_lists, struct_of, text_bytes
 from marketlens.llm.joins import pack, unpack
@@ -51,7 +51,7 @@ class Limits:
 
 
 def find_leaks(documents: DataFrame, items: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Add `n_words`, `n_hit`, `item_ids` and `spans` to each row, judged by its `text`.
+    """Add `n_words`, `n_hit`, `item_ids` and `spans` to each row of `doc_id` and `text`.
 
     Words are runs of ASCII letters, ASCII digits and non-ASCII characters, with A-Z lower-cased.
     A word is hit if it lies in a leak. `spans` are the longest runs of hit words, located by word
@@ -59,9 +59,10 @@ def find_leaks(documents: DataFrame, items: DataFrame, limits: Limits = Limits()
 
     A null or empty text has no words, and an item without words matches nothing. An item with a
     null id is matched but not listed. Repeated items count once; repeated documents stay repeated.
+    Documents with a null or shared id are each judged by their own text.
     """
     *others, last = _automata(items, limits)
-    searched = _with_findings(_search_in_turn(pack(documents, "text"), others), last)
+    searched = _with_findings(_search_in_turn(pack(documents, "doc_id", "text"), others), last)
     names = ("n_words", "n_hit", "item_ids", "spans")
     return unpack(searched, {name: F.col("found")[name] for name in names})
 
@@ -77,13 +78,14 @@ def remove_leaks(
     *others, last = _automata(items, limits)
     cut = batch_function(partial(_cut, last, max_hit_share), "struct<rest: binary, stays: boolean>")
     shortened = (
-        _search_in_turn(pack(documents, "text"), others)
-        .select("row", cut("text", "found").alias("cut"))
+        _search_in_turn(pack(documents, "doc_id", "text"), others)
+        .select("row", "doc_id", cut("text", "found").alias("cut"))
         .where("cut.stays")
-        .select("row", F.col("cut.rest").cast("string").alias("text"))
+        .select("row", "doc_id", F.col("cut.rest").cast("string").alias("text"))
     )
-    clean = _search_in_turn(shortened, others).where(or_zero("found.n_hit") == 0)
-    return unpack(clean, {"text": F.coalesce("text", "row.text")})
+    if others:
+        shortened = _search_in_turn(materialize(shortened), others).where(F.col("found").isNull())
+    return unpack(shortened, {"text": F.coalesce("text", "row.text")})
 
 
 def _automata(items: DataFrame, limits: Limits) -> list[Shared]:
@@ -92,11 +94,23 @@ def _automata(items: DataFrame, limits: Limits) -> list[Shared]:
 
 
 def _search_in_turn(rows: DataFrame, automata: Sequence[Shared]) -> DataFrame:
-    """Add `found` for each `text`, in one pass per automaton; null if there is none."""
-    rows = rows.withColumn("found", F.lit(None).cast(_FINDINGS))
-    for automaton in automata:
-        rows = materialize(_with_findings(rows, automaton))
-    return rows
+    """Add `found`: the `item_ids` and `spans` that any automaton finds in `text`, or else null."""
+    nothing = F.lit(None).cast(_FINDINGS)
+    if not automata:
+        return rows.withColumn("found", nothing)
+    # With the id in the key, the copies of a text spread over all tasks. Its hash is never null.
+    key = {"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64("text")}
+    keyed = rows.withColumns(key)
+    texts = keyed.where(F.col("text").isNotNull()).select(*key, "text", nothing.alias("found"))
+
+    def leaks_of(automaton: Shared) -> DataFrame:
+        leaking = _with_findings(texts, automaton).where(F.col("found.n_hit") > 0)
+        return materialize(leaking.drop("text").dropDuplicates(list(key)))
+
+    parts = (F.flatten(F.collect_list(f"found.{n}")).alias(n) for n in ("item_ids", "spans"))
+    leaks = reduce(DataFrame.union, map(leaks_of, automata))
+    merged = leaks.groupBy(*key).agg(F.struct(*parts).alias("found"))
+    return keyed.join(merged, list(key), "left").drop(*key)
 
 
 def _with_findings(rows: DataFrame, automaton: Shared) -> DataFrame:

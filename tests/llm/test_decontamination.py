@@ -4,10 +4,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from marketlens.llm import queries
+from marketlens.llm import decontamination, queries
 from marketlens.llm.automaton import SuffixAutomaton
 from marketlens.llm.decontamination import Limits, find_leaks, remove_leaks
 from marketlens.llm.queries_sql import BENCHMARK_LEAKS
+from marketlens.session import materialize
 from tests.llm.corpus import (
     ODD_TEXTS,
     ascii_lower,
@@ -61,7 +62,7 @@ def test_leaks_match_brute_force(spark, limits):
     item_rows += [(20, None), (21, "?!"), (None, "TWO, words"), (22, "straße"), (22, "straße")]
     texts = [*ODD_TEXTS, *(prose(seed, 40, vocabulary=3) for seed in range(20))]
     texts.append(prose(1, 30_000, vocabulary=4))
-    rows = [*enumerate(texts), (5, texts[5]), (None, texts[-2])]
+    rows = [*enumerate(texts), (5, texts[5]), (5, texts[-3]), (None, texts[-2]), (None, texts[-4])]
     found = find_leaks(documents(spark, rows), items(spark, item_rows), limits).collect()
     assert len(found) == len(rows)
     for row in found:
@@ -84,12 +85,31 @@ def test_removal_cuts_passages_and_leaves_clean_rows_alone(spark, limits):
     assert tuples(kept) == [(1, f"{before} ? {after} "), *rows[2:5]]
 
 
-def test_empty_tables_and_clashing_columns(spark):
-    some, question = documents(spark, [(1, "a clean text")]), items(spark, [(1, QUESTION)])
-    assert remove_leaks(some.limit(0), question).count() == 0
-    assert tuples(find_leaks(some, question.limit(0)), "n_words", "n_hit") == [(3, 0)]
+def test_further_passes_store_only_their_findings(spark, monkeypatch):
+    stored = []
+
+    def store(frame):
+        stored.append(materialize(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", store)
+    item_rows = [(number, prose(-number, 12)) for number in range(1, 5)]
+    rows = [(number, prose(number, 30)) for number in range(10, 200)]
+    rows.append((0, " and ".join(text for _, text in item_rows)))
+    found = find_leaks(documents(spark, rows), items(spark, item_rows), Limits(automaton_bytes=80))
+    assert tuples(found.where("n_hit > 0"), "doc_id", "n_hit") == [(0, 48)]
+    assert [frame.count() for frame in stored] == [1, 1, 1]
+    assert not any({"text", "row"} & set(frame.columns) for frame in stored)
+
+
+@pytest.mark.parametrize("limits", [Limits(), Limits(automaton_bytes=70)])
+def test_empty_tables_and_clashing_columns(spark, limits):
+    some = documents(spark, [(1, "a clean text")])
+    tests = items(spark, [(1, QUESTION), (2, "Name a noble gas.")])
+    assert remove_leaks(some.limit(0), tests, limits).count() == 0
+    assert tuples(find_leaks(some, tests.limit(0), limits), "n_words", "n_hit") == [(3, 0)]
     wide = with_clashing_columns(some)
-    assert keeps_clashing_columns(remove_leaks(wide, with_clashing_columns(question)))
+    assert keeps_clashing_columns(remove_leaks(wide, with_clashing_columns(tests), limits))
 
 
 def test_the_report_matches_sql(spark, sample):
