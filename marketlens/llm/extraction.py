@@ -21,6 +21,8 @@ from marketlens.llm.page_lines import HEADINGS, PROSE, Element, Line, read_lines
 _UNLIKELY_WEIGHT = 0.05
 # The share of the dense text that an element must hold to be the article.
 _REGION_SHARE = 0.6
+# From this much text in paragraphs on, a headline heads an article and not a site's slogan.
+_ARTICLE_CHARS = 200
 # From this share of linked text on, a line that is not prose is a menu entry.
 _MENU_LINK_SHARE = 0.7
 # A line that gives a post's author or date: short, and not a sentence.
@@ -68,14 +70,14 @@ def _article(html: str, kernel: np.ndarray) -> str:
 def _furniture(lines: list[Line], elements: list[Element]) -> set[Element]:
     """The elements that lie in furniture. What wraps the article is none, nor is its headline."""
     comments = _comment_sections(lines, elements)
-    wrappers = _headlined_articles(elements)
+    wrappers = _headlined_articles(elements) or _page_frames(lines, elements)
     for element in reversed(elements):
         if element in wrappers or element.tag == "main":
             wrappers.add(element.parent)
     found = set()
     for element in elements:
         parent = element.parent
-        if element.tag in HEADINGS and element.article and parent.tag == "header":
+        if element.tag in HEADINGS and element.is_marked_main and parent.tag == "header":
             parent = parent.parent
         is_furniture = element.is_furniture or element in comments or parent in found
         if is_furniture and element not in wrappers:
@@ -87,6 +89,27 @@ def _headlined_articles(elements: list[Element]) -> set[Element]:
     return {element.article for element in elements if element.tag == "h1" and element.article}
 
 
+def _page_frames(lines: list[Line], elements: list[Element]) -> set[Element]:
+    """Forms and boxes, named like "content-sidebar", that hold a headline and its paragraphs.
+
+    There are none if the page has a headline, or more text in paragraphs, outside all furniture.
+    """
+    prose = Counter()
+    for line in lines:
+        if line.element.tag == "p":
+            prose[line.element] += len(line.text) - line.link_chars
+    headlined = {element for element in elements if element.tag == "h1"}
+    for element in reversed(elements[1:]):
+        if not element.is_furniture:
+            prose[element.parent] += prose[element]
+            if element in headlined:
+                headlined.add(element.parent)
+    if elements[0] in headlined:
+        return set()
+    enough = max(prose[elements[0]], _ARTICLE_CHARS)
+    return {e for e in headlined if e.tag in ("div", "form", "section") and prose[e] > enough}
+
+
 def _comment_sections(lines: list[Line], elements: list[Element]) -> set[Element]:
     """Articles nested in the main one, as HTML marks comments, and what a heading calls so."""
     headlined = _headlined_articles(elements)
@@ -167,11 +190,16 @@ def _region(lines: list[Line], elements: list[Element], dense: dict[int, float])
     claimed = inside if root.article else claimed & inside
     numbers = [number for number, line in enumerate(lines) if line.element.container in claimed]
     first = numbers[0]
-    while first and not root.article and lines[first - 1].element.tag in HEADINGS:
+    while first and not root.article and _introduces(lines[first - 1].element, inside):
         first -= 1
     return range(first, numbers[-1] + 1)
 
 
+def _introduces(element: Element, region: set[Element]) -> bool:
+    """Whether a block before the dense text is a heading, or part of the region's own header."""
+    return element.tag in HEADINGS or (element in region and element.container.tag == "header")
+
+
 def _root(elements: list[Element], weights: Counter) -> Element:
     """The innermost element with most of the dense text, widened to the whole it is a part of."""
     enough = _REGION_SHARE * weights[elements[0]]

@@ -22,6 +22,7 @@ _NEVER_READ = frozenset(
     " video".split()
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+_HIDING_STYLES = ("display:none", "visibility:hidden")
 
 # Words in classes, ids and roles by which sites name what surrounds an article.
 _FURNITURE_WORDS = frozenset(
@@ -32,8 +33,10 @@ _FURNITURE_WORDS = frozenset(
     " social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Names such as "has-sidebar" or "tag-social" describe the content instead.
-_DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:category|has|no|tag|with)[-_]\S*")
+# Names such as "has-sidebar", "comments-open" or "post-header" describe the content instead.
+_DESCRIPTIVE_NAME = re.compile(
+    r"\b(?:category|has|no|tag|with)[-_]|[-_](?:closed|open)$|(?:article|entry|post)[-_]+header$"
+)
 
 
 @dataclass(eq=False)
@@ -78,7 +81,8 @@ def read_lines(html: str) -> tuple[list[Line], list[Element]]:
 
 
 def _names_furniture(names: str, in_article: bool) -> bool:
-    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
+    telling = " ".join(name for name in names.split() if not _DESCRIPTIVE_NAME.search(name))
+    words = {word.lower() for word in _NAME_WORD.findall(telling)}
     return not words.isdisjoint(_FURNITURE_WORDS) or ("header" in words and not in_article)
 
 
@@ -154,11 +158,12 @@ class _LineReader(HTMLParser):
             if hints := f"{names} {own_id} {attributes.get('role', '')}".strip():
                 is_furniture |= _names_furniture(hints, block.article is not None)
             style = attributes.get("style", "").replace(" ", "").lower()
-            is_unread |= "hidden" in attributes or "display:none" in style
+            is_unread |= "hidden" in attributes or any(rule in style for rule in _HIDING_STYLES)
         if tag in _BLOCKS:
             block = Element(tag, names, block, is_furniture)
             self.elements.append(block)
-        elif tag != "a":
+        elif tag != "a" and not (self._open_counts["pre"] or self._open_counts["code"]):
+            # Within source code, a name such as "comment" only picks a colour.
             is_unread |= is_furniture
         self._open.append(_Open(tag, block, is_unread, outer.is_link or "href" in attributes))
         self._open_counts[tag] += 1

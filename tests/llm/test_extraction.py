@@ -39,6 +39,15 @@ LAYOUTS = {
     "table layout": f"""<table><tr><td><ul>{LINKS}</ul>
         <td><h1>Title</h1>{"<br>".join(PARAGRAPHS)}<td>Weather: fine</table>""",
     "form around it all": f"<form><nav>Home</nav><article><h1>Title</h1>{BODY}</article></form>",
+    "form around plain boxes": f"""<form id="page"><nav>Home</nav><div><h1>Title</h1>{BODY}</div>
+        <div class="newsletter"><p>{CHATTER}</p></div></form>""",
+    "frame named after its parts": f"""<div class="content-sidebar"><div><h1>Title</h1>{BODY}</div>
+        <div class="sidebar"><p>{CHATTER}</p></div></div><p>Imprint</p>""",
+    "state in a class name": f'<article class="post comments-open"><h2>Title</h2>{BODY}</article>',
+    "headline in the main header": f"<main><header><h1>Title</h1><p>By me</header>{BODY}</main>",
+    "headline in a box of its own": f"""<div class="site-header"><h1>Site</h1></div>
+        <div><div class="post-header"><h1>Title</h1></div><div>{BODY}</div></div>""",
+    "invisible text": f'<div><h1>Title</h1><p style="visibility: hidden">Keywords</p>{BODY}</div>',
     "teaser beside it": f"""<div><h1>Title</h1>{BODY}</div>
         <div><article>Read this next</article></div>""",
     "a thread longer than it": f"<div><h1>Title</h1>{BODY}</div><div>{POSTS}</div>",
@@ -79,8 +88,15 @@ def test_references_white_space_and_inline_markup(spark):
     assert extracted(spark, [page]) == ["Fish & chips é<b> unbroken A link one two lines"]
 
 
+def test_highlighted_source_code_keeps_its_comments(spark):
+    page = '<p>Try:</p><pre>x = 1 <span class="hljs-comment"># one</span></pre>'
+    assert extracted(spark, [page]) == ["Try: x = 1 # one"]
+
+
 def test_pages_without_an_article_are_empty(spark):
     pages = [None, "", " ", "<html>", f"<ul>{LINKS}</ul><article></article><footer>Imprint"]
+    pages.append('<div class="header"><h1>Site</h1><p>All the news</p></div>')
+    pages.append(f'<div class="comments"><h2>Talk</h2><p>{CHATTER}</p></div>')
     assert extracted(spark, pages) == [""] * len(pages)
     assert extracted(spark, []) == []
 
