@@ -1,11 +1,14 @@
 """Random forests that predict a product's weight and its category, learned from every product."""
 
-from collections.abc import Callable
+import random
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, StringIndexerModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.arrays import constant
 from marketlens.functions.columns import at_least_zero, clamp
 from marketlens.operators.warehouse import WEIGHT
-from marketlens.session import broadcast_if_small, training_rows
+from marketlens.session import broadcast_if_small, concurrently, training_rows
 
 VOLUME = "volume_cm3"
 
@@ -22,6 +25,10 @@ Predictor = Callable[[DataFrame, str], DataFrame]
 
 TREES = 100
 
+# MLlib sends all the trees of a fit to its tasks in every pass, while the cluster waits. Trees are
+# independent, so a forest is grown as groves side by side, each voting in one of these columns.
+_VOTES = [f"_grove_{number}" for number in range(4)]
+
 # The fewest products in a leaf, so that no single wrong entry decides a prediction.
 LEAF_PRODUCTS = 5
 
@@ -29,7 +36,7 @@ LEAF_PRODUCTS = 5
 _LOG_STEPS = 1000
 
 # The split statistics that a task gathers in one pass. Less means more passes, not smaller trees.
-_TASK_MB = 32
+_TASK_MB = 16
 
 
 def fit_weight_model(known: DataFrame, seed: int = 42, depth: int = 10) -> Predictor:
@@ -50,9 +57,12 @@ def fit_weight_model(known: DataFrame, seed: int = 42, depth: int = 10) -> Predi
         return rows.join(categories, "category", "left").withColumn("features", features)
 
     forest = RandomForestRegressor(maxDepth=depth, maxBins=64, featureSubsetStrategy="all")
-    model = _grow(forest, with_features(labelled), seed)
-    weight = clamp(F.exp(F.col("prediction") / _LOG_STEPS + _log(VOLUME)), lightest, heaviest)
-    return _predictor(model, with_features, weight)
+    groves = _grow(forest, with_features(labelled), seed)
+    for grove, vote in zip(groves, _VOTES):
+        grove.setPredictionCol(vote)
+    mean = reduce(add, map(F.col, _VOTES)) / len(_VOTES)
+    weight = clamp(F.exp(mean / _LOG_STEPS + _log(VOLUME)), lightest, heaviest)
+    return _predictor(groves, with_features, weight)
 
 
 def fit_category_model(
@@ -71,10 +81,13 @@ def fit_category_model(
 
     codes = label_codes(known, "category", "label")
     forest = RandomForestClassifier(maxDepth=depth, maxBins=bins)
-    model = _grow(forest, codes.transform(with_features(known)), seed)
-    model.setRawPredictionCol("").setProbabilityCol("")
-    category = F.get(constant(codes.labels, "array<string>"), F.col("prediction").cast("int"))
-    return _predictor(model, with_features, category)
+    groves = _grow(forest, codes.transform(with_features(known)), seed)
+    for grove, vote in zip(groves, _VOTES):
+        grove.setRawPredictionCol(vote).setProbabilityCol("").setPredictionCol("")
+    votes = reduce(_sum_of_arrays, (vector_to_array(F.col(vote)) for vote in _VOTES))
+    winner = F.array_position(votes, F.array_max(votes)).cast("int")
+    category = F.element_at(constant(codes.labels, "array<string>"), winner)
+    return _predictor(groves, with_features, category)
 
 
 def label_codes(rows: DataFrame, column: str, name: str) -> StringIndexerModel:
@@ -90,19 +103,27 @@ def _vector(*features: Column) -> Column:
     return array_to_vector(F.array(*features))
 
 
-def _grow(forest: Estimator, products: DataFrame, seed: int) -> Model:
+def _sum_of_arrays(left: Column, right: Column) -> Column:
+    return F.zip_with(left, right, lambda one, other: one + other)
+
+
+def _grow(forest: Estimator, products: DataFrame, seed: int) -> list[Model]:
     rows = training_rows(products.select("product_id", "features", "label"), "product_id")
-    return forest.setParams(
-        numTrees=TREES, minInstancesPerNode=LEAF_PRODUCTS, maxMemoryInMB=_TASK_MB, seed=seed
-    ).fit(rows)
+    forest.setParams(
+        numTrees=TREES // len(_VOTES), minInstancesPerNode=LEAF_PRODUCTS, maxMemoryInMB=_TASK_MB
+    )
+    # MLlib adds the partition's number to the seed, so neighbouring seeds would share their draws.
+    seeds = random.Random(seed).sample(range(2**31), len(_VOTES))
+    groves = [forest.copy().setSeed(own) for own in seeds]
+    return concurrently(rows.sparkSession, lambda grove: grove.fit(rows), groves)
 
 
 def _predictor(
-    model: Model, with_features: Callable[[DataFrame], DataFrame], value: Column
+    groves: Sequence[Model], with_features: Callable[[DataFrame], DataFrame], value: Column
 ) -> Predictor:
     def predict(products: DataFrame, name: str) -> DataFrame:
-        scored = model.transform(with_features(products)).withColumn(name, value)
-        return scored.select(*dict.fromkeys([*products.columns, name]))
+        voted = PipelineModel(list(groves)).transform(with_features(products))
+        return voted.withColumn(name, value).select(*dict.fromkeys([*products.columns, name]))
 
     return predict
 
