@@ -1,21 +1,22 @@
 """Allowing or blocking URLs, by rules and by a tree of path templates learned per host.
 
-The tree grows one path level at a time over counts per distinct path shape, so it never holds a
-host's URLs in one place, and every join back to a host or branch is salted. Everything here is a
-built-in Spark function.
+The tree grows from fork to fork over counts per distinct path shape, so it never holds a host's
+URLs in one place, and every join back to a host or branch is salted. Everything here is a built-in
+Spark function.
 """
 
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ColumnOrName, first_match, ratio
 from marketlens.llm.joins import salted_lookup
-from marketlens.operators.relational import totals
-from marketlens.session import materialize
+from marketlens.operators.relational import stack, totals
+from marketlens.session import materialize, scratch_folder
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -25,6 +26,9 @@ SPAM_WORDS = ("adult", "bets", "betting", "casino", "pills", "poker", "porn", "v
 # What varies from page to page within a path: UUIDs, long hexadecimal ids and numbers.
 _VARIABLE = r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}|[0-9]+"
 _COUNTS = ("urls", "labelled", "bad")
+# A checkpoint inherits Spark's size estimate, whose digits multiply with each pass of joins until
+# planning stalls. Files are measured afresh, so one pass in this many is stored as files.
+_PASSES_PER_ESTIMATE = 4
 
 
 @dataclass(frozen=True)
@@ -48,7 +52,7 @@ class TreeSettings:
 
     A branch with fewer than `min_branch_urls` URLs is a variable segment. One whose share of bad
     labels is within `max_z` standard errors of its siblings' is like them. Both kinds merge into
-    `*`, subtrees included. Whatever lies below `max_depth` levels is the single wildcard `**`.
+    `*`, subtrees included. Paths are read to their last segment, however deep.
 
     Purity is a template's share of bad labels, smoothed by `prior_labels` labels at the overall
     share. A template that has labels is blocked from `block_purity` on.
@@ -56,7 +60,6 @@ class TreeSettings:
 
     min_branch_urls: int = 5
     max_z: float = 3.0
-    max_depth: int = 6
     prior_labels: float = 4.0
     block_purity: float = 0.7
 
@@ -118,13 +121,8 @@ def judge_urls(
 def _rated_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """The `template` and `purity` of each host and shape; purity is null without labels."""
     shapes = materialize(shapes.withColumn("template", F.lit("")))
-    depth, labelled, bad = shapes.agg(
-        F.max(F.regexp_count("shape", F.lit("/"))), F.sum("labelled"), F.sum("bad")
-    ).first()
-    for level in range(1, min(depth or 0, settings.max_depth) + 1):
-        shapes = materialize(_descend(shapes, level, settings))
-    rest = F.when(_segment(settings.max_depth + 1).isNotNull(), "**")
-    shapes = shapes.withColumn("template", F.concat_ws("/", "template", rest))
+    labelled, bad = shapes.agg(F.sum("labelled"), F.sum("bad")).first()
+    shapes = _grow(shapes, settings)
 
     prior = settings.prior_labels * ((bad or 0) + 1) / ((labelled or 0) + 2)
     purity = ratio(F.col("bad") + prior, F.col("labelled") + settings.prior_labels)
@@ -134,26 +132,71 @@ def _rated_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     return salted_lookup(shapes.drop(*_COUNTS), purities, node, spread_by="shape")
 
 
-def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
+def _grow(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Extend templates until each is as deep as its shape. A pass reads only the open shapes."""
+    is_open = _depth("template") < _depth("shape")
+    finished, extensions = [shapes.where(~is_open)], cycle((_descend, _advance_to_fork))
+    while not (shapes := shapes.where(is_open)).isEmpty():
+        keep = materialize if len(finished) % _PASSES_PER_ESTIMATE else _stored
+        shapes = keep(next(extensions)(shapes, settings))
+        finished.append(shapes.where(~is_open))
+    return stack(finished)
+
+
+def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Extend each template by its next segment if that branch stands apart, and else by `*`."""
-    parent, branch = ["host", "template"], ["host", "template", "segment"]
-    shapes = shapes.withColumn("segment", _segment(level))
-    branches = totals(shapes.where(shapes.segment.isNotNull()), branch, _COUNTS)
-    families = totals(branches, parent, _COUNTS[1:]).toDF(*parent, "all_labelled", "all_bad")
-    frequent = branches.where(branches.urls >= settings.min_branch_urls)
-    apart = (
-        salted_lookup(frequent, families, parent, spread_by="segment")
-        .where(~_is_like_siblings(settings.max_z))
-        .select(*branch, F.col("segment").alias("literal"))
+    parent = ["host", "template"]
+    shapes = shapes.withColumn("segment", F.get(_segments_left(), 0))
+    apart = _steps(shapes, parent, settings).where(F.col("step") != "*")
+    template = F.concat_ws("/", "template", F.coalesce("step", F.lit("*")))
+    return salted_lookup(shapes, apart, [*parent, "segment"], spread_by="shape").select(
+        "host", "shape", *_COUNTS, template.alias("template")
     )
-    step = F.when(F.col("segment").isNotNull(), F.coalesce("literal", F.lit("*")))
-    return salted_lookup(shapes, apart, branch, spread_by="shape").select(
-        "host", "shape", *_COUNTS, F.concat_ws("/", "template", step).alias("template")
+
+
+def _advance_to_fork(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Extend each template by all the levels above the first at which its shapes part ways.
+
+    Until then they stay siblings, so these levels can be tested at once, as `_descend` would.
+    """
+    # A digest, so that a long template is not copied to each of its shapes' segments.
+    shapes = shapes.withColumn("node", F.unhex(F.sha2(F.concat("host", "template"), 256)))
+    segments = shapes.select("node", *_COUNTS, F.posexplode(_segments_left()).alias("n", "segment"))
+    shared = F.when(F.min("step") == F.max("step"), F.concat(F.lit("/"), F.min("step")))
+    level = ["node", "n"]
+    levels = _steps(segments, level, settings).groupBy(*level).agg(shared.alias("step"))
+    steps = F.sort_array(F.collect_list(F.struct("n", "step")))["step"]
+    fork = F.coalesce(F.min(F.when(F.col("step").isNull(), F.col("n"))), F.max("n") + 1)
+    trunks = levels.groupBy("node").agg(F.array_join(F.slice(steps, 1, fork), "").alias("trunk"))
+    longest = F.concat("template", "trunk")
+    template = F.call_function("substring_index", longest, F.lit("/"), _depth("shape") + 1)
+    return salted_lookup(shapes, trunks, ["node"], spread_by="shape").select(
+        "host", "shape", *_COUNTS, template.alias("template")
     )
 
 
-def _segment(level: int) -> Column:
-    return F.get(F.split("shape", "/", level + 2), level)
+def _steps(segments: DataFrame, parent: list[str], settings: TreeSettings) -> DataFrame:
+    """The `step` of each branch of a parent: its `segment` if it stands apart, and else `*`."""
+    branches = totals(segments, [*parent, "segment"], _COUNTS)
+    families = totals(branches, parent, _COUNTS[1:]).toDF(*parent, "all_labelled", "all_bad")
+    is_apart = (F.col("urls") >= settings.min_branch_urls) & ~_is_like_siblings(settings.max_z)
+    return salted_lookup(branches, families, parent, spread_by="segment").select(
+        *parent, "segment", F.when(is_apart, F.col("segment")).otherwise("*").alias("step")
+    )
+
+
+def _depth(path: str) -> Column:
+    return F.regexp_count(path, F.lit("/"))
+
+
+def _segments_left() -> Column:
+    return F.slice(F.split("shape", "/"), _depth("template") + 2, _depth("shape"))
+
+
+def _stored(shapes: DataFrame) -> DataFrame:
+    folder = scratch_folder(shapes.sparkSession, "url-shapes")
+    shapes.write.parquet(folder)
+    return shapes.sparkSession.read.schema(shapes.schema).parquet(folder)
 
 
 def _is_like_siblings(max_z: float) -> Column:

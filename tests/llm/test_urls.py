@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlens import session
 from marketlens.llm import queries
-from marketlens.llm.urls import TreeSettings, judge_urls, looks_unwanted
+from marketlens.llm.urls import judge_urls, looks_unwanted
 from tests.llm.corpus import UNAIDED, documents, largest_task_share, with_clashing_columns
 from tests.support import settings, tuples
 
@@ -46,18 +46,43 @@ def test_templates_are_learned_per_host(spark):
         *urls("http://b.test/tag/topic-{1}/feed", [False] * 10),
         *urls("http://c.test/only/one/label/so/far", [True]),
     ]
-    found = judged(spark, rows, (), TreeSettings(max_depth=3))
+    found = judged(spark, rows)
     assert tuples(found.groupBy("host", "template", "verdict").count()) == [
         ("a.test", "/*/*.html", "allow", 40),
         ("a.test", "/tag/*/feed", "block", 20),
         ("a.test", "/unseen/*", "allow", 6),
         ("b.test", "/tag/*/feed", "allow", 10),
-        ("c.test", "/*/*/*/**", "allow", 1),
+        ("c.test", "/*/*/*/*/*", "allow", 1),
     ]
     purity = found.where("verdict = 'block'").first().purity
     assert purity == pytest.approx((10 + 4 * 15 / 63) / (10 + 4))
 
 
+@pytest.mark.parametrize("depth", [6, 2_000])
+def test_branches_are_told_apart_below_a_long_common_prefix(spark, depth):
+    prefix = "/a" * depth
+    rows = [(f"http://a.test{prefix}/ads/{n}", True) for n in range(100)]
+    rows += [(f"http://a.test{prefix}/news/{n}", False) for n in range(100)]
+    rows.append(("http://a.test/a/a/a", False))
+    assert tuples(judged(spark, rows).groupBy("template", "verdict").count()) == [
+        ("/a/a/a", "allow", 1),
+        (f"{prefix}/ads/*", "block", 100),
+        (f"{prefix}/news/*", "allow", 100),
+    ]
+
+
+def test_a_tree_that_forks_at_every_level(spark):
+    expected = {"/on" * depth + "/ads/*": ("block", 20) for depth in range(8)}
+    expected["/on" * 8 + "/*"] = ("allow", 400)
+    rows = [
+        (f"http://a.test{template[:-1]}{n}", verdict == "block")
+        for template, (verdict, urls) in expected.items()
+        for n in range(urls)
+    ]
+    found = judged(spark, rows).groupBy("template", "verdict").count()
+    assert {row[0]: row[1:] for row in tuples(found)} == expected
+
+
 def test_a_branch_with_all_paths_of_a_crawl_is_spread_over_tasks(spark, monkeypatch):
     levels = []
 
