@@ -19,8 +19,8 @@ from marketlens.llm.page_lines import HEADINGS, PROSE, Element, Line, read_lines
 
 # How much text counts where the page's structure says that the article is elsewhere.
 _UNLIKELY_WEIGHT = 0.05
-# The share of the dense text that an element must hold to be the article.
-_REGION_SHARE = 0.6
+# The share of the dense text that makes an element the core, from which the article is widened.
+_CORE_SHARE = 0.6
 # From this much text in paragraphs on, a headline heads an article and not a site's slogan.
 _ARTICLE_CHARS = 200
 # From this share of linked text on, a line that is not prose is a menu entry.
@@ -63,7 +63,8 @@ def _article(html: str, kernel: np.ndarray) -> str:
     prose_start = next((n for n in dense if lines[n].element.tag == "p"), len(lines))
     threads = _in_threads(lines, elements, prose_start)
     weights = np.where([line.element in threads for line in lines], _UNLIKELY_WEIGHT * chars, chars)
-    region = _region(lines, elements, {int(number): weights[number] for number in dense})
+    dense = {int(number): weights[number] for number in dense}
+    region = _region(lines, elements, dense, threads | furniture)
     return " ".join(lines[number].text for number in region if eligible[number])
 
 
@@ -176,23 +177,79 @@ def _threshold(values: np.ndarray) -> float:
     return border
 
 
-def _region(lines: list[Line], elements: list[Element], dense: dict[int, float]) -> range:
-    """The numbers of the article's lines, given the weight of each dense line."""
+def _region(
+    lines: list[Line], elements: list[Element], dense: dict[int, float], unwanted: set[Element]
+) -> list[int]:
+    """The numbers of the article's lines, given the weight of each dense line.
+
+    The article is its core, every other box of dense text that the page does not set apart, however
+    small its share, their headline, and what lies between these.
+    """
     weights = Counter()
     for number, weight in dense.items():
         weights[lines[number].element.container] += weight
-    claimed = set(weights)
     for element in reversed(elements[1:]):
         weights[element.parent] += weights[element]
-    root = _root(elements, weights)
+    core = _core(elements, weights)
+    apart = (unwanted | _surroundings(elements, core)) - _with_descendants({core}, elements)
+    kept = [number for number in dense if lines[number].element not in apart]
+    text = _running_text(lines, kept)
+    anchors = [*_headline(lines, text[0], apart), *text] if text else []
+
+    boxes = {core, *(lines[n].element.article or lines[n].element.container for n in text)}
+    root = _common_ancestor({core, *(lines[n].element.container for n in anchors)}, elements)
+    inside = _with_descendants(boxes if root.tag in ("", "html", "body") else {root}, elements)
+    claimed = {lines[number].element.container for number in kept} & inside
+    claimed |= _with_descendants({box for box in boxes if box.article}, elements)
+    numbers = anchors + [n for n, line in enumerate(lines) if line.element.container in claimed]
+    region = {n for n in range(min(numbers), max(numbers) + 1) if lines[n].element not in apart}
+    for number in reversed(range(max(numbers))):
+        if number + 1 in region and not root.article and _introduces(lines[number].element, inside):
+            region.add(number)
+    return sorted(region)
+
+
+def _surroundings(elements: list[Element], core: Element) -> set[Element]:
+    """What lies outside the marked main content, and the pieces listed beside the main article."""
+    articles = {element for element in elements if element.tag == "article"}
+    headlined = _headlined_articles(elements)
+    is_list = len(articles) > 1 and not core.article
+    teasers = articles - headlined if headlined or is_list else set()
+    unmarked = {e for e in elements if core.is_marked_main and not e.is_marked_main}
+    return unmarked | {element for element in elements if element.article in teasers}
+
 
-    inside = _with_descendants({root}, elements)
-    claimed = inside if root.article else claimed & inside
-    numbers = [number for number, line in enumerate(lines) if line.element.container in claimed]
-    first = numbers[0]
-    while first and not root.article and _introduces(lines[first - 1].element, inside):
-        first -= 1
-    return range(first, numbers[-1] + 1)
+def _running_text(lines: list[Line], dense: list[int]) -> list[int]:
+    """The dense lines that make their box a part of the article, wherever it lies.
+
+    Headings do not. Nor does a remark that lies loose in its box, as unnamed notices do, unless it
+    reads as a sentence on a page without paragraphs. Both stay only with the text around them.
+    """
+    text = {n: lines[n].element for n in dense if lines[n].element.tag not in HEADINGS}
+    loose = Counter()
+    for number, element in text.items():
+        if element is element.container:
+            loose[element] += len(lines[number].text)
+    remarks = {n for n, element in text.items() if 0 < loose[element] < _ARTICLE_CHARS}
+    if all(element in loose for element in text.values()):
+        remarks = {number for number in remarks if _BYLINE.fullmatch(lines[number].text)}
+    return [number for number in text if number not in remarks]
+
+
+def _headline(lines: list[Line], text_start: int, apart: set[Element]) -> list[int]:
+    """The number of the last heading before the text, if that is an `h1`."""
+    blocks = enumerate(line.element for line in lines[:text_start])
+    headings = [number for number, e in blocks if e.tag in HEADINGS and e not in apart]
+    return [number for number in headings[-1:] if lines[number].element.tag == "h1"]
+
+
+def _common_ancestor(parts: set[Element], elements: list[Element]) -> Element:
+    held = Counter(parts)
+    for element in reversed(elements[1:]):
+        if held[element] == len(parts):
+            return element
+        held[element.parent] += held[element]
+    return elements[0]
 
 
 def _introduces(element: Element, region: set[Element]) -> bool:
@@ -200,12 +257,12 @@ def _introduces(element: Element, region: set[Element]) -> bool:
     return element.tag in HEADINGS or (element in region and element.container.tag == "header")
 
 
-def _root(elements: list[Element], weights: Counter) -> Element:
+def _core(elements: list[Element], weights: Counter) -> Element:
     """The innermost element with most of the dense text, widened to the whole it is a part of."""
-    enough = _REGION_SHARE * weights[elements[0]]
-    root = next(element for element in reversed(elements) if weights[element] >= enough)
-    if root.article:
-        return root.article
-    kind = root.parent, root.tag, root.names
+    enough = _CORE_SHARE * weights[elements[0]]
+    core = next(element for element in reversed(elements) if weights[element] >= enough)
+    if core.article:
+        return core.article
+    kind = core.parent, core.tag, core.names
     parts = [e for e in elements if (e.parent, e.tag, e.names) == kind and weights[e]]
-    return root.parent if len(parts) > 1 and (root.names or root.tag == "section") else root
+    return core.parent if len(parts) > 1 and (core.names or core.tag == "section") else core

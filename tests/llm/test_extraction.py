@@ -59,6 +59,18 @@ LAYOUTS = {
         <article><p>{CHATTER}</p></article><article><p>{CHATTER}</p></article></main>""",
 }
 
+SPLIT_LAYOUTS = {
+    "named boxes": """<div class="post"><h1>Title</h1><div class="intro"><p>{}</p></div>
+        <div class="body"><p>{}</p></div></div>""",
+    "in main": '<main><h1>Title</h1><div class="lead"><p>{}</div><div><p>{}</div></main>',
+    "beside an article": "<main><h1>Title</h1><div><p>{}</div><article><p>{}</article></main>",
+    "unnamed boxes": "<div><h1>Title</h1><p>{}</p></div><div><p>{}</p></div>",
+    "without paragraphs": "<h1>Title</h1><div>{}</div><div>{}</div>",
+    "partly in paragraphs": "<div><h1>Title</h1><div>{}</div><div><p>{}</p></div></div>",
+    "around an advert": """<div><div><h1>Title</h1><p>{}</p></div></div><div class="ad">Buy</div>
+        <section><div class="more"><p>{}</p></div></section>""",
+}
+
 
 def extracted(spark, pages):
     texts = documents(spark, enumerate(pages)).select("doc_id", main_text("text"))
@@ -70,6 +82,21 @@ def test_the_whole_article_and_nothing_else(spark, layout):
     assert extracted(spark, [LAYOUTS[layout]]) == [ARTICLE]
 
 
+@pytest.mark.parametrize("layout", SPLIT_LAYOUTS)
+def test_an_article_split_unevenly_over_boxes_stays_whole(spark, layout):
+    splits = [(prose(4, words), prose(5, 200 - words)) for words in (20, 60, 140, 180)]
+    pages = [SPLIT_LAYOUTS[layout].format(*parts) for parts in splits]
+    assert extracted(spark, pages) == [" ".join(["Title", *parts]) for parts in splits]
+
+
+def test_a_split_article_takes_in_no_comments_or_furniture(spark):
+    intro, ending = prose(4, 50), prose(5, 50)
+    page = f"""<div class="intro"><h1>Title</h1><p>{intro}</p></div><div class="body">{BODY}</div>
+        <div>{POSTS}</div><div class="sidebar"><p>{CHATTER}</p></div>
+        <div class="ending"><p>{ending}</p></div><div>We use cookies on this site.</div>"""
+    assert extracted(spark, [page]) == [" ".join(["Title", intro, *PARAGRAPHS, ending])]
+
+
 def test_what_only_resembles_comments_stays(spark):
     thread = f"Reader 1 May 1 {CHATTER} Reader 2 May 2 {CHATTER}"
     expected = {
