@@ -29,6 +29,8 @@ _COUNTS = ("urls", "labelled", "bad")
 # A checkpoint inherits Spark's size estimate, whose digits multiply with each pass of joins until
 # planning stalls. Files are measured afresh, so one pass in this many is stored as files.
 _PASSES_PER_ESTIMATE = 4
+# Thresholds are tried at so many even steps of purity.
+_PURITY_STEPS = 1024
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,8 @@ class TreeSettings:
     `*`, subtrees included. Paths are read to their last segment, however deep.
 
     Purity is a template's share of bad labels, smoothed by `prior_labels` labels at the overall
-    share. A template that has labels is blocked from `block_purity` on.
+    share. A template that has labels is blocked from `block_purity` on. Smoothing understates small
+    templates, so lower purities are blocked too where that share of held-out labels proves bad.
     """
 
     min_branch_urls: int = 5
@@ -103,10 +106,11 @@ def judge_urls(
         .toDF("host", "shape", *_COUNTS)
     )
     urls = pages.select("page_id", *located, path.alias("path"))
-    urls = salted_lookup(urls, _rated_templates(shapes, settings), ["host", "shape"], "page_id")
+    templates, threshold = _rated_templates(shapes, settings)
+    urls = salted_lookup(urls, templates, ["host", "shape"], "page_id")
     longest_first = sorted(rules, key=lambda rule: -len(str(rule)))
     fitting = [(rule.fits(F.col("host"), F.col("path")), rule) for rule in longest_first]
-    learned = F.when(F.col("purity") >= settings.block_purity, BLOCK).otherwise(ALLOW)
+    learned = F.when(F.col("purity") >= threshold, BLOCK).otherwise(ALLOW)
     return urls.select(
         "page_id",
         "host",
@@ -118,8 +122,8 @@ def judge_urls(
     )
 
 
-def _rated_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The `template` and `purity` of each host and shape; purity is null without labels."""
+def _rated_templates(shapes: DataFrame, settings: TreeSettings) -> tuple[DataFrame, float]:
+    """Each host and shape's `template` and `purity` (null without labels), and where to block."""
     shapes = materialize(shapes.withColumn("template", F.lit("")))
     labelled, bad = shapes.agg(F.sum("labelled"), F.sum("bad")).first()
     shapes = _grow(shapes, settings)
@@ -129,7 +133,30 @@ def _rated_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     node = ["host", "template"]
     rated = totals(shapes, node, _COUNTS).where(F.col("labelled") > 0)
     purities = rated.select(*node, purity.alias("purity"))
-    return salted_lookup(shapes.drop(*_COUNTS), purities, node, spread_by="shape")
+    templates = salted_lookup(shapes.drop(*_COUNTS), purities, node, spread_by="shape")
+    return templates, _calibrated_threshold(rated, prior, settings)
+
+
+def _calibrated_threshold(templates: DataFrame, prior: float, settings: TreeSettings) -> float:
+    """The purity down to which held-out labels are bad at a share above `block_purity`.
+
+    Each label is scored by the purity that its template would have without it.
+    """
+
+    def held_out(is_bad: int, labels: Column) -> Column:
+        purity = ratio(F.col("bad") - is_bad + prior, F.col("labelled") - 1 + settings.prior_labels)
+        step = F.floor(purity * _PURITY_STEPS)
+        return F.struct(step.alias("step"), labels.alias("labels"), (is_bad * labels).alias("bad"))
+
+    scores = F.array(held_out(1, F.col("bad")), held_out(0, F.col("labelled") - F.col("bad")))
+    scored = templates.where(F.col("labelled") > 1).select(F.inline(scores))
+    steps = totals(scored, ["step"], ["labels", "bad"]).collect()
+    threshold, surplus = settings.block_purity, 0.0
+    for step, labels, bad in sorted(steps, reverse=True):
+        surplus += bad - settings.block_purity * labels
+        if surplus > 0:
+            threshold, surplus = min(threshold, step / _PURITY_STEPS), 0.0
+    return threshold
 
 
 def _grow(shapes: DataFrame, settings: TreeSettings) -> DataFrame:

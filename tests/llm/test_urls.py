@@ -83,6 +83,15 @@ def test_a_tree_that_forks_at_every_level(spark):
     assert {row[0]: row[1:] for row in tuples(found)} == expected
 
 
+@pytest.mark.parametrize("mixed_hosts, verdict", [(0, "block"), (10, "allow")])
+def test_small_hosts_are_blocked_if_held_out_labels_bear_it_out(spark, mixed_hosts, verdict):
+    labels = {"good": [False] * 100, "small": [True] * 3}
+    labels |= {f"mixed{n}": [True, True, False] for n in range(mixed_hosts)}
+    rows = [(f"http://{host}.test/", spam) for host in labels for spam in labels[host]]
+    verdicts = dict(tuples(judged(spark, rows).select("host", "verdict").distinct()))
+    assert verdicts.pop("small.test") == verdict and set(verdicts.values()) == {"allow"}
+
+
 def test_a_branch_with_all_paths_of_a_crawl_is_spread_over_tasks(spark, monkeypatch):
     levels = []
 
@@ -107,10 +116,12 @@ def test_rough_labels_come_from_the_visible_text(spark):
     assert [label for _, label in tuples(labels)] == [None, False, False, True, True]
 
 
-def test_the_report_blocks_spam_hosts_that_no_rule_names(spark, large, plan_of):
-    found = queries.url_verdicts(spark, large.folder)
+@pytest.mark.parametrize("size", ["sample", "large"])
+def test_the_report_blocks_spam_hosts_that_no_rule_names(spark, request, size, plan_of):
+    crawl = request.getfixturevalue(size)
+    found = queries.url_verdicts(spark, crawl.folder)
     assert "Python" not in plan_of(found)
-    assert found.count() == large.read("pages").num_rows
+    assert found.count() == crawl.read("pages").num_rows
     is_spam = F.col("host").rlike("casino|bets|pills")
     unruled = found.where("rule IS NULL").select(is_spam, "verdict").distinct()
     assert tuples(unruled) == [(False, "allow"), (True, "block")]
