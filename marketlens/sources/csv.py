@@ -1,5 +1,8 @@
 """Reading CSV exports by header name."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -27,20 +30,23 @@ def read_csv(
     whose header differs from the others, fails the read instead of yielding wrong values.
 
     Files are split over tasks either way. With `multi_line`, quoted fields may hold line breaks,
-    and the lines are shuffled once to find the records.
+    and the files are scanned for these at once. Files that have any are shuffled to find records.
     """
     layout = _layout(spark, path, schema)
     if multi_line:
-        return _declared(_parsed(whole_records(read_lines(spark, path)), layout), schema)
+        named = (F.col("text").contains(_plain(name)) for name in layout.names)
+        records = whole_records(read_lines(spark, path), reduce(and_, named, F.lit(True)))
+        return _declared(_parsed(records, layout), schema)
     return _declared(spark.read.csv(path, layout, **_STRICT), schema)
 
 
 def _parsed(records: DataFrame, layout: StructType) -> DataFrame:
-    text = F.regexp_replace("text", r"\r\z", "")
+    text = F.col("text")
+    text = F.when(text.endswith("\r"), F.regexp_replace(text, r"\r\z", "")).otherwise(text)
     header = ",".join(map(_plain, layout.names))
     is_expected = F.translate(text, f'{BYTE_ORDER_MARK}"', "") == header
     is_data = (
-        F.when(F.col("record") > 1, F.trim(text) != "")
+        F.when(~F.col("is_first"), F.trim(text) != "")
         .when(is_expected, False)
         .otherwise(F.raise_error(f"a file does not begin with the header {header}"))
     )

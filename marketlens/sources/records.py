@@ -2,13 +2,15 @@
 
 A line begins either outside or inside a quoted field, and for each case its own text says how it
 ends. Chaining that over the lines of a piece, and then over the pieces of a file, tells how every
-line really begins, without any task reading a whole file.
+line really begins, without any task reading a whole file. That takes a shuffle, which is spared
+for files in which no line leaves a field open.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import or_zero
+from marketlens.session import broadcast_if_small
 
 # Only a quote at the start of a field opens it. Any other, as in 5" screen, is plain text.
 _OPEN_FIELD = '"(?:[^"]++|"")*+'
@@ -27,16 +29,45 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def whole_records(lines: DataFrame) -> DataFrame:
-    """The `text` of each record of `read_lines`, and its number in its file, `record`, from 1.
+def whole_records(lines: DataFrame, like_header: Column) -> DataFrame:
+    """The `text` of each record of `read_lines`, and whether it `is_first` in its file.
 
-    A file that ends inside a quoted field is an error.
+    A file that ends inside a quoted field is an error. `like_header` tests a line's `text` and has
+    no effect on the result: where only the first line passes, no sort is needed to find that line.
     """
+    early_line = F.when(F.col("piece") == 0, F.col("line"))
+    is_plain = (
+        ~F.bool_or(_opens())
+        & (F.count_if(like_header) == 1)
+        & F.min_by(like_header, early_line).eqNullSafe(True)
+    )
+    files = lines.groupBy("file").agg(is_plain.alias("is_plain"))
+    tangled = broadcast_if_small(files.where(~F.col("is_plain")))
+    # Spark would push a check of `is_first` below an anti join, onto the lines of tangled files.
+    in_plain_file = F.col("is_plain").isNull()
+    plain = (
+        lines.join(tangled, "file", "left")
+        .where(in_plain_file)
+        .select((in_plain_file & like_header).alias("is_first"), "text")
+    )
+    if tangled.isEmpty():
+        return plain
+    return plain.union(_stitched_records(lines.join(tangled, "file", "left_semi")))
+
+
+def _opens() -> Column:
+    """Whether a line that begins outside a quoted field ends inside one."""
+    return F.col("text").contains('"') & F.col("text").rlike(_ENDS_IN_OPEN_FIELD)
+
+
+def _stays_open() -> Column:
+    """Whether a line that begins inside a quoted field ends inside one."""
+    return ~F.col("text").contains('"') | F.concat(F.lit('"'), "text").rlike(_ENDS_IN_OPEN_FIELD)
+
+
+def _stitched_records(lines: DataFrame) -> DataFrame:
     in_piece = Window.partitionBy(*_PIECE).orderBy("line")
-    endings = {
-        "opens": F.col("text").rlike(_ENDS_IN_OPEN_FIELD),
-        "stays_open": F.concat(F.lit('"'), "text").rlike(_ENDS_IN_OPEN_FIELD),
-    }
+    endings = {"opens": _opens(), "stays_open": _stays_open()}
     lines = _chained(lines.repartition(*_PIECE).withColumns(endings), in_piece)
 
     entered_open = F.col("entered_open")
@@ -45,17 +76,21 @@ def whole_records(lines: DataFrame) -> DataFrame:
         "record", F.col("records_before") + begun
     )
     spans_lines = _begins_open(entered_open) | _ends_open(entered_open)
-    in_order = F.sort_array(F.collect_list(F.struct("piece", "line", "text")))
+    # Raised in one branch only: Spark wraps the errors of two stages in one that names no cause.
+    complaint = F.raise_error(F.concat("file", F.lit(" ends inside a quoted field")))
+    text = F.when(F.col("is_cut_off"), complaint).otherwise(F.col("text")).alias("text")
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "line", text)))
     stitched = (
         numbered.where(spans_lines)
         .groupBy("file", "record")
         .agg(F.array_join(in_order["text"], "\n").alias("text"))
     )
-    return numbered.where(~spans_lines).select("record", "text").union(stitched.drop("file"))
+    records = numbered.where(~spans_lines).select("record", "text").union(stitched.drop("file"))
+    return records.select((F.col("record") == 1).alias("is_first"), "text")
 
 
 def _piece_entries(lines: DataFrame) -> DataFrame:
-    """Whether each piece is `entered_open`, and how many records of its file begin before it."""
+    """Whether each piece is `entered_open` or `is_cut_off`, and its file's `records_before` it."""
     closed, opened = F.lit(False), F.lit(True)
     pieces = lines.groupBy(*_PIECE).agg(
         F.max_by(_ends_open(closed), "line").alias("opens"),
@@ -67,10 +102,10 @@ def _piece_entries(lines: DataFrame) -> DataFrame:
     entered_open = _begins_open(closed)
     records = F.when(entered_open, F.col("records_if_open")).otherwise(F.col("records_if_closed"))
     is_cut_off = F.lead("piece").over(in_file).isNull() & _ends_open(closed)
-    complaint = F.raise_error(F.concat("file", F.lit(" ends inside a quoted field")))
     return _chained(pieces, in_file).select(
         *_PIECE,
-        F.when(is_cut_off, complaint).otherwise(entered_open).alias("entered_open"),
+        entered_open.alias("entered_open"),
+        is_cut_off.alias("is_cut_off"),
         or_zero(F.sum(records).over(_up_to(in_file, -1))).alias("records_before"),
     )
 

@@ -121,6 +121,30 @@ def test_records_are_the_same_at_any_split_size(spark, tmp_path, split_bytes, pl
     assert (tasks > 10) == (split_bytes == 400)
 
 
+def test_files_without_line_breaks_in_fields_are_read_without_a_shuffle(spark, tmp_path, plan_of):
+    (tmp_path / "1.csv").write_bytes(b'id,city\r\n1,"Rio, RJ"\r\n2,5" wide\r\n')
+    (tmp_path / "2.csv").write_bytes(b'id,city\n\n3,"say ""hi"""\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "12"}):
+        rows = read_csv(spark, str(tmp_path), multi_line=True)
+        assert "hashpartitioning" not in plan_of(rows)
+        assert tuples(rows) == [("1", "Rio, RJ"), ("2", '5" wide'), ("3", 'say "hi"')]
+
+
+def test_files_with_and_without_line_breaks_lose_only_their_first_record(spark, tmp_path):
+    bodies = ["1,Rio\n", '2,"Sao\nPaulo"\n', "id,city\n3,Natal\n", ""]
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number}.csv").write_text(f"id,city\n{body}")
+    rows = read_csv(spark, str(tmp_path), multi_line=True)
+    assert tuples(rows) == [("1", "Rio"), ("2", "Sao\nPaulo"), ("3", "Natal"), ("id", "city")]
+
+
+def test_a_file_whose_header_comes_second_is_refused(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("id,city\n" + "1,Rio\n" * 9)
+    (tmp_path / "2.csv").write_text("2,Natal\nid,city\n")
+    with pytest.raises(PySparkException, match="does not begin with the header"):
+        read_csv(spark, str(tmp_path), multi_line=True).collect()
+
+
 def test_a_file_that_is_cut_off_inside_quotes_is_refused(spark, tmp_path):
     (tmp_path / "cut.csv").write_text('a,b\n1,"never\nclosed\n')
     with pytest.raises(PySparkException, match="ends inside a quoted field"):
