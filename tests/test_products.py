@@ -2,6 +2,9 @@
 
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from marketlens.operators import forests, imputation
 from marketlens.plans import products as plans
@@ -131,6 +134,34 @@ def test_categories_that_differ_by_a_few_percent_are_told_apart(spark):
     assert predicted.where("guess = category").count() == 400
 
 
+def test_trees_are_walked_once_per_region_and_vote_as_for_each_product(spark, monkeypatch):
+    products = spark.range(20_000).selectExpr(
+        "string(id) AS product_id",
+        "string(pmod(hash(id), 3)) AS category",
+        "double(id % 200) AS product_weight_g",
+        "double(id div 200) AS volume_cm3",
+    )
+    endless = [identical_products(spark, 1, "0", value, 5) for value in ("'inf'", "'nan'")]
+    known = products.where("product_weight_g % 40 = 20 AND volume_cm3 % 4 = 2")
+    products = products.union(endless[0]).union(endless[1].replace("0-0", "0-1"))
+    walks, walk = [], PipelineModel.transform
+
+    def counted_walk(forest, rows):
+        walks.append((forest, rows.count()))
+        return walk(forest, rows)
+
+    monkeypatch.setattr(PipelineModel, "transform", counted_walk)
+    predicted = forests.fit_category_model(known)(products, "guess")
+    found = dict(tuples(predicted, "product_id", "guess"))
+    [(forest, walked)] = walks
+    assert walked < 2_000
+
+    weight, volume = F.log1p("product_weight_g"), F.log1p("volume_cm3")
+    features = array_to_vector(F.array(weight, volume, weight - volume)).alias("features")
+    voted = walk(forest, products.select("product_id", features)).drop("features").collect()
+    assert found == {key: str(sum(v.toArray() for v in votes).argmax()) for key, *votes in voted}
+
+
 @pytest.mark.parametrize("known", [{"product_category_name": "a", "product_weight_g": 5}, {}])
 def test_no_model_is_fitted_when_all_or_nothing_is_known(spark, tmp_path, monkeypatch, known):
     monkeypatch.setattr(imputation, "fit_weight_model", pytest.fail)
