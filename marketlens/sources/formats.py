@@ -42,7 +42,8 @@ class FileFormat:
         rows.write.save(folder, self.name, mode, partition_by, **self.write_options)
 
 
-PARQUET = FileFormat("parquet")
+# Spark's default, Snappy, only removes repeats, and leaves ids and other varied text at full size.
+PARQUET = FileFormat("parquet", write_options={"compression": "zstd"})
 CSV = FileFormat("csv", {**CSV_DIALECT, "multiLine": True}, {**CSV_DIALECT, **_TO_THE_MICROSECOND})
 
 # One record per line, as a single array could not be written in parallel.

@@ -97,3 +97,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_ids_that_never_repeat_are_stored_compressed(spark, store):
+    ids = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS order_id")
+    store.replace({"ids": ids})
+    stored = sum(file.stat().st_size for file in Path(store.folders("ids")[0]).glob("*.parquet"))
+    assert stored < 0.7 * 32 * 20_000
+    assert tuples(store["ids"]) == tuples(ids)
